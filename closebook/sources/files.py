@@ -1,0 +1,93 @@
+"""Small control files and folder listings, on any file system that Spark can write to."""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 16
+
+
+class Files:
+    """The Hadoop file systems of one session."""
+
+    def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
+        self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = self._hadoop("fs.Path")
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones; none if the folder is missing."""
+        system, location = self._locate(folder)
+        entries = system.listStatus(location) if system.exists(location) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_json(self, path: str) -> Any:
+        """Parse a control file; None if it is missing."""
+        system, location = self._locate(path)
+        if not system.exists(location):
+            return None
+        stream = system.open(location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, value: Any) -> None:
+        """Write a control file."""
+        with self.create(path) as stream:
+            stream.write(json.dumps(value, ensure_ascii=False).encode())
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[JavaObject]:
+        """Open a byte stream whose content appears under ``path`` only once it is complete."""
+        system, location = self._locate(path)
+        draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = system.create(draft)
+        try:
+            yield stream
+        finally:
+            stream.close()
+        rename = self._hadoop("fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._configuration)
+        context.rename(system.makeQualified(draft), system.makeQualified(location), options)
+
+    def copy_into(self, stream: JavaObject, path: str, skip: int = 0) -> bool:
+        """Stream a file into ``stream``, less its first ``skip`` bytes. False if the file is empty."""
+        system, location = self._locate(path)
+        if system.getFileStatus(location).getLen() == 0:
+            return False
+        source = system.open(location)
+        try:
+            source.seek(skip)
+            self._hadoop("io.IOUtils").copyBytes(source, stream, _COPY_BUFFER_BYTES)
+        finally:
+            source.close()
+        return True
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a new, uniquely named folder under ``parent`` that lasts as long as the application."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return folder
+
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{class_name}")
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location

@@ -1,0 +1,52 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from functools import cache
+from typing import Any
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from closebook.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir``. Its content goes when the application ends."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _fallback_folder(spark.sparkContext)
+    return f"{_application_folder(spark, shared)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and read them back from shared storage.
+
+    This cuts the lineage like a checkpoint, and also gives Spark the true size of the result,
+    so that later joins are planned on a measured size instead of an estimate.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate SQL aggregates over them in the same pass."""
+    observation = Observation()
+    metrics = [F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()]
+    return materialize(rows.observe(observation, *metrics)), observation.get
+
+
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    return Files(spark).make_temporary_folder(shared, "closebook")
+
+
+def _fallback_folder(context: SparkContext) -> str:
+    """The context's checkpoint folder or, only on a single machine, its temporary folder."""
+    if folder := context.getCheckpointDir():
+        return folder
+    if context.master == "local" or context.master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")

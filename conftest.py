@@ -1,0 +1,49 @@
+"""One Spark session for the whole test run, and the folders of tables that plans are checked on."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from closebook.session import build_session
+from tests.support.awkward import awkward_tables, write_tables
+from tests.support.datasets import Dataset
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A zone with daylight saving shows up any date or time that gets shifted.
+        "spark.sql.session.timeZone": "Europe/Paris",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("closebook-tests", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample():
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    return Dataset(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    return Dataset(write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def dataset(request):
+    return request.getfixturevalue(request.param)
