@@ -9,3 +9,15 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Resolve a column name; pass a column through."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def sql_literal(value: str | float) -> str:
+    """Write a text or a number as a Spark SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def sql_name(name: str) -> str:
+    """Quote a column name for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"

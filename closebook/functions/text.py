@@ -1,13 +1,14 @@
 """Text clean-up, company-name normalisation and pseudonyms, all inside the JVM."""
 
 import json
+import re
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closebook.functions import ColumnOrName, as_column
+from closebook.functions import ColumnOrName
 
 # French legal forms, in the order in which they are removed from a name.
 LEGAL_FORMS = ("SARL", "SAS", "SA", "ET FILS", "EURL")
@@ -42,16 +43,16 @@ def fold_to_ascii(text: ColumnOrName) -> Column:
     return F.array_join(folded, "")
 
 
-def normalize_name(name: ColumnOrName, legal_forms: tuple[str, ...] = LEGAL_FORMS) -> Column:
+def normalize_name(name: ColumnOrName, legal_forms: tuple[str, ...] = LEGAL_FORMS, whole_words: bool = False) -> Column:
     """Reduce a company name to a comparable form: no accents, case, dots or legal forms.
 
     A legal form is deleted with the one space before it, even where the word goes on, so
-    'Dorval Sabrix' becomes 'DORVALBRIX'. Both sides of a comparison lose the same letters.
+    'Dorval Sabrix' becomes 'DORVALBRIX'. With ``whole_words`` it must also end a word.
     """
     nothing = F.lit("")
-    reduced = F.upper(fold_to_ascii(name))
-    for unwanted in (".", *(f" {form}" for form in legal_forms)):
-        reduced = F.replace(reduced, F.lit(unwanted), nothing)
+    reduced = F.replace(F.upper(fold_to_ascii(name)), F.lit("."), nothing)
+    for form in legal_forms:
+        reduced = F.regexp_replace(reduced, re.escape(f" {form}") + (r"\b" if whole_words else ""), nothing)
     return F.trim(F.regexp_replace(reduced, f"{_WHITE_SPACE}+", " "))
 
 

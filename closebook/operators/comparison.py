@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from closebook.functions import sql_name
 from closebook.sources.scratch import materialize_measured
 
 NUMBER = "decimal(38,2)"
@@ -20,7 +21,7 @@ def canonical_rows(result: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     numbers, texts = [], []
     values = [field for field in result.schema if field.name not in by]
     for field in values:
-        column = "`" + field.name.replace("`", "``") + "`"
+        column = sql_name(field.name)
         if isinstance(field.dataType, NumericType):
             numbers.append(f"try_cast({column} AS {NUMBER})")
             texts.append(f"IF({numbers[-1]} IS NULL, string({column}), NULL)")

@@ -11,19 +11,14 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.functions import sql_literal, sql_name
+
 _SPARK_TYPES = {"string": "string", "integer": "bigint", "number": "decimal(18,2)"}
 _ANNOTATIONS = {"$schema", "title", "description"}
 _OBJECT_KEYWORDS = {"type", "properties", "required", "additionalProperties"}
 _FIELD_KEYWORDS = {"type", "minimum", "exclusiveMinimum", "minLength", "pattern", "enum"}
 
 
-def sql_literal(value: str | float) -> str:
-    """Write a text or a number as a Spark SQL literal."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
-
-
 def sql_violation(field: str, rule: str) -> str:
     """SQL for the (field, rule) struct that reports a broken rule."""
     return f"named_struct('field', {sql_literal(field)}, 'rule', '{rule}')"
@@ -46,7 +41,7 @@ class Field:
     @property
     def column(self) -> str:
         """The name, quoted for SQL."""
-        return "`" + self.name.replace("`", "``") + "`"
+        return sql_name(self.name)
 
     @property
     def json_type(self) -> str:

@@ -7,12 +7,12 @@ value before the shuffle, and parent keys travel with them, so no join meets a h
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.contracts import sql_literal
+from closebook.functions import sql_literal
+from closebook.operators.reshape import union_all
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def run_tests(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) ->
         for table, entries in probes.items()
     )
     values = (
-        reduce(DataFrame.union, observed)
+        union_all(observed)
         .groupBy("probe", "value")
         .agg(F.expr("sum(weight) AS row_count"), F.expr("min(weight) = 0 AS has_parent"))
     )

@@ -11,7 +11,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closebook.operators.contracts import Contract, Field, sql_literal, sql_violation
+from closebook.functions import sql_literal
+from closebook.operators.contracts import Contract, Field, sql_violation
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _SPACE = r"[ \t\r\n]*+"
@@ -23,6 +24,11 @@ def members(document: str) -> Column:
     return F.expr(_members(document))
 
 
+def plainly_valid(document: str, contract: Contract) -> Column:
+    """True for documents that conform and are written the usual way; False proves nothing."""
+    return F.col(document).rlike(_plainly_valid(contract))
+
+
 def violations(document: str, contract: Contract) -> Column:
     """All the rules that a document breaks, as an array of (field, rule).
 
@@ -64,8 +70,7 @@ def _violations(document: str, contract: Contract) -> str:
         concat({per_field}, transform(
             array_except(parsed.keys, array({declared})),
             extra -> named_struct('field', extra, 'rule', 'additionalProperties'))))"""
-    plainly_valid = sql_literal(_plainly_valid(contract))
-    return f"IF({document} RLIKE {plainly_valid}, array(), {_let('parsed', parsed, exact)})"
+    return f"IF({document} RLIKE {sql_literal(_plainly_valid(contract))}, array(), {_let('parsed', parsed, exact)})"
 
 
 def _field_violations(field: Field, variant: str) -> str:

@@ -11,14 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
+from closebook.operators.reshape import aggregate_rows, union_all
+from closebook.sources.scratch import materialize
 
 DISTANCE_THRESHOLD = 0.1
 SIGNIFICANCE = 0.05
 SMALLEST_P_VALUE = 1e-9
 SMALLEST_DEVIATION = 0.001
+LARGEST_TESTED_BASELINE = 1000
+MOST_CATEGORY_LIKE_NUMBERS = 5
 # Running sums are taken within bands of this width: at most 100,000 distinct amounts in cents.
 BAND_WIDTH = 1000
 
+_BOTH_SIDES = "baseline_rows > 0 AND current_rows > 0"
+
 
 def count_values(
     rows: DataFrame,
@@ -39,11 +45,15 @@ def count_values(
 
 
 def count_by_side(
-    rows: DataFrame, in_baseline: Column, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
+    rows: DataFrame,
+    in_baseline: Column,
+    numeric: Sequence[str] = (),
+    categorical: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Count each value on either side of ``in_baseline``; the comparisons' key is ``column_name``."""
-    counters = [F.expr("count_if(_in_baseline) AS baseline"), F.expr("count_if(NOT _in_baseline) AS current")]
-    return count_values(rows.withColumn("_in_baseline", in_baseline), numeric, categorical, counters)
+    """Count each value on either side of ``in_baseline``. The keys are ``by`` and ``column_name``."""
+    counters = [F.expr("count_if(older) AS baseline"), F.expr("count_if(NOT older) AS current")]
+    return count_values(rows.withColumn("older", in_baseline), numeric, categorical, counters, by)
 
 
 def kolmogorov_smirnov(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +68,10 @@ def kolmogorov_smirnov(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def wasserstein(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The area between the two distribution functions, in baseline standard deviations."""
+    """The area between the two distribution functions, in baseline standard deviations.
+
+    A value may come on several rows: the step between them has no width.
+    """
     deviation = "sqrt(sum(baseline * pow(number - baseline_mean, 2)) / baseline_rows)"
     return (
         _distribution_gaps(counts, keys)
@@ -90,26 +103,50 @@ def chi_square(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def two_proportion_z(rows: DataFrame, in_baseline: Column, flags: Sequence[str]) -> DataFrame:
     """The pooled Z test on each boolean column, from one aggregate over the rows."""
-    tallies = (
-        f"struct('{flag}' AS column_name, count_if({flag} AND older) AS before, count_if({flag} AND NOT older) AS after)"
+    tallies = {
+        flag: {
+            "baseline_rows": "count_if(older)",
+            "current_rows": "count_if(NOT older)",
+            "baseline": f"count_if({flag} AND older)",
+            "current": f"count_if({flag} AND NOT older)",
+        }
         for flag in flags
-    )
-    counted = rows.withColumn("older", in_baseline).selectExpr(
-        "count_if(older) AS b", "count_if(NOT older) AS c", f"array({', '.join(tallies)}) AS tallies"
-    )
-    pooled = "(before + after) / (b + c)"
-    standard_error = f"sqrt({pooled} * (1 - {pooled}) * (1 / b + 1 / c))"
-    tested = (
-        counted.where("b > 0 AND c > 0")
-        .selectExpr("b", "c", "inline(tallies)")
-        .selectExpr(
-            "column_name",
-            "before / b AS baseline_share",
-            "after / c AS current_share",
-            f"coalesce(try_divide(after / c - before / b, {standard_error}), 0) AS z",
+    }
+    return _z_test(aggregate_rows(rows.withColumn("older", in_baseline), "column_name", tallies), ["column_name"])
+
+
+def judge_by_size(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each comparison the ``method`` that suits it, with its ``statistic``, ``p_value`` and verdict.
+
+    On a large baseline every tiny shift is significant, so a distance decides there, and has no
+    p-value. A small baseline gets a test. A numeric column with few values counts as categorical.
+    """
+    large = f"sum(baseline) > {LARGEST_TESTED_BASELINE}"
+    method = f"""CASE
+        WHEN count(number) > {MOST_CATEGORY_LIKE_NUMBERS} THEN IF({large}, 'wasserstein', 'kolmogorov_smirnov')
+        WHEN {large} THEN 'jensen_shannon' WHEN count(*) > 2 THEN 'chi_square' ELSE 'z_test' END AS method"""
+    routed = materialize(counts.join(counts.groupBy(*keys).agg(F.expr(method)), list(keys)))
+    keys = [*keys, "method"]
+
+    def z_test(two_valued: DataFrame, keys: Sequence[str]) -> DataFrame:
+        tallies = two_valued.groupBy(*keys).agg(
+            *_sizes(), F.expr("max(struct(number, label, baseline, current)) AS top")
         )
+        return _z_test(tallies.select("*", "top.*"), keys).withColumnRenamed("z", "statistic")
+
+    by_test = ("statistic", "p_value", "drifted")
+    by_distance = ("distance", "double(NULL)", f"distance >= {DISTANCE_THRESHOLD}D")
+    methods = {
+        "kolmogorov_smirnov": (kolmogorov_smirnov, by_test),
+        "chi_square": (chi_square, by_test),
+        "z_test": (z_test, by_test),
+        "wasserstein": (wasserstein, by_distance),
+        "jensen_shannon": (jensen_shannon, by_distance),
+    }
+    return union_all(
+        measure(routed.where(F.col("method") == name), keys).selectExpr(*keys, *outcome).toDF(*keys, *by_test)
+        for name, (measure, outcome) in methods.items()
     )
-    return _with_verdict(tested, two_sided_normal_tail("z"))
 
 
 def approximate_kolmogorov_smirnov(
@@ -140,14 +177,29 @@ def approximate_kolmogorov_smirnov(
             'x', next.x,
             'gap', walk.gap + next.step,
             'widest', IF(next.x < walk.x, greatest(walk.widest, abs(walk.gap)), walk.widest))).widest"""
-    return sketched.where("baseline_rows > 0 AND current_rows > 0").selectExpr(
+    return sketched.where(_BOTH_SIDES).selectExpr(
         *by, "baseline_rows", "current_rows", f"{widest} / {points} AS statistic"
     )
 
 
+def _sizes() -> list[Column]:
+    return [F.expr("sum(baseline) AS baseline_rows"), F.expr("sum(current) AS current_rows")]
+
+
 def _with_sizes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = counts.groupBy(*keys).agg(F.expr("sum(baseline) AS baseline_rows"), F.expr("sum(current) AS current_rows"))
-    return counts.join(sizes.where("baseline_rows > 0 AND current_rows > 0"), list(keys))
+    return counts.join(counts.groupBy(*keys).agg(*_sizes()).where(_BOTH_SIDES), list(keys))
+
+
+def _z_test(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    shares = tallies.where(_BOTH_SIDES).selectExpr(
+        "*",
+        "baseline / baseline_rows AS baseline_share",
+        "current / current_rows AS current_share",
+        "(baseline + current) / (baseline_rows + current_rows) AS pooled",
+    )
+    standard_error = "sqrt(pooled * (1 - pooled) * (1 / baseline_rows + 1 / current_rows))"
+    z = f"coalesce(try_divide(current_share - baseline_share, {standard_error}), 0) AS z"
+    return _with_verdict(shares.selectExpr(*keys, "baseline_share", "current_share", z), two_sided_normal_tail("z"))
 
 
 def _distribution_gaps(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -176,13 +228,14 @@ def _distribution_gaps(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             f"sum(c) OVER ({whole}) AS current_rows",
             f"try_divide(sum(mass) OVER ({whole}), sum(b) OVER ({whole})) AS baseline_mean",
         )
-        .where("baseline_rows > 0 AND current_rows > 0")
+        .where(_BOTH_SIDES)
     )
     rising = Window.partitionBy(*keys, "band").orderBy("number")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = banded.withColumns(
         {
-            "baseline_in_band": F.sum("baseline").over(rising),
-            "current_in_band": F.sum("current").over(rising),
+            "baseline_in_band": F.sum("baseline").over(so_far),
+            "current_in_band": F.sum("current").over(so_far),
             "next_in_band": F.lead("number").over(rising),
         }
     )

@@ -65,7 +65,8 @@ def reached_from(seeds: DataFrame, edges: DataFrame, nearest_only: bool = False)
 
 def _best_offers(offers: DataFrame, nearest_only: bool) -> DataFrame:
     if nearest_only:
-        return offers.groupBy("node").agg(F.expr("min(struct(distance, label)) AS best")).select("node", "best.*")
+        nearest = offers.groupBy("node").agg(F.expr("min(struct(distance, label)) AS best"))
+        return nearest.select("node", "best.label", "best.distance")
     return offers.groupBy("node", "label").agg(F.expr("min(distance) AS distance"))
 
 

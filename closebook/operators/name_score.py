@@ -64,7 +64,8 @@ def with_name_score(pairs: DataFrame, left: str, right: str) -> DataFrame:
         }
     )
     shared_length = "length(concat_ws(' ', _shared))"
-    covered = f"200 * {shared_length} / ({shared_length} + least(length({distinct_words[0]}), length({distinct_words[1]})))"
+    shorter_list = f"least(length({distinct_words[0]}), length({distinct_words[1]}))"
+    covered = f"200 * {shared_length} / ({shared_length} + {shorter_list})"
     words_window = "IF(size(_shared) > 0, 100, greatest(_sorted_window, _distinct_window))"
     score = f"""greatest(_direct, CASE
         WHEN _similar THEN {REORDERED}D * greatest(_sorted, _regrouped, {covered})

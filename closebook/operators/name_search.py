@@ -1,22 +1,23 @@
 """Find each name's best-scoring master name without setting every name against every other.
 
-A score of 85 or more can come about in only four ways (see ``name_score``), and each leaves a
+A score of 85 or more can come about in only three ways (see ``name_score``), and each leaves a
 trace that an equi-join can follow:
 
-* alike: the names, or their reordered words, differ by few characters. A missing character spoils
-  two character pairs and an extra one spoils one, so the names share most of their pairs.
-* inside: one name nearly occurs within a longer one, which then has most of its character triples.
-* covered: most of one name's words are words of the other.
-* one shared word between names of uneven length. That scores the same for every such pair, so
-  one master name per word and length stands for all, however common the word.
+* The names, or their reordered words, differ by few characters. A missing character spoils two
+  character pairs and an extra one spoils one, so the names share most of their pairs.
+* One name, or most of its words, nearly occurs within the other. The outer name then has most
+  of the inner one's character triples.
+* Names of uneven length share a word. That scores the same for every such pair, so one master
+  name per word and length stands for all of them, however common the word is.
 
-The first three are overlap joins. Bit masks of each name's tokens and letters discard nearly all
-chance meetings inside the join, and only the pairs that remain are scored.
+The first two are an overlap join. Bit masks of each name's grams and letters screen out nearly
+all chance meetings inside that join, and only the pairs that remain are scored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.grams import gram_set, letter_mask
 from closebook.operators.name_score import (
     PARTIAL,
     REMOTE_BEYOND,
@@ -26,27 +27,28 @@ from closebook.operators.name_score import (
     comparable,
     with_name_score,
 )
-from closebook.operators.overlap import overlap_join
+from closebook.operators.overlap import Balancing, overlap_join
 from closebook.operators.skew import spread
 from closebook.sources.scratch import materialize, materialize_measured
 
 MATCH_THRESHOLD = 85
-# A large search asks for near-identical names first. That is cheap and settles most names, so
-# that few are left for the wide search, even in large families of similar names.
-STRICT_FLOORS = (94,)
-# Up to this many possible pairs, one pass without balancing is quicker.
-SMALL_SEARCH_PAIRS = 50_000_000
+SHARED_WORD_SCORE = round(100 * REORDERED * PARTIAL, SCORE_PLACES)
+# From these numbers of possible pairs on, a search first asks only for scores from these floors.
+# That is cheap and settles most names, so that even a large family of similar names leaves few
+# for the wide search.
+STRICT_FLOORS = {94: 1e9, 90: 1e12}
 
-_FREQUENCY_SLOTS = 1 << 13
-_NAME_BYTES_PER_TASK = 8 << 10
+# How many grams are ranked by frequency. The others count as rare, which costs time but no match.
+_RANKED_GRAMS = 5000
+_NAME_BYTES_PER_TASK = 24 << 10
 
 
 def best_matches(
     wanted: DataFrame,
     master: DataFrame,
     threshold: float = MATCH_THRESHOLD,
-    max_slack: int | None = None,
-    small_search_pairs: int = SMALL_SEARCH_PAIRS,
+    max_skips: int | None = None,
+    balancing: Balancing = Balancing(),
 ) -> DataFrame:
     """Match the normalised names in ``wanted`` (name) to those in ``master`` (name, id).
 
@@ -54,8 +56,8 @@ def best_matches(
     ``threshold``. A master name stands for the largest id that carries it; among equal scores
     the one whose smallest id is lowest wins. Null and empty names match nothing.
 
-    The search is exact unless ``max_slack`` is given. Alike names must then share one of their
-    ``max_slack + 1`` rarest character pairs, which saves work and may miss a distant match.
+    The search is exact unless ``max_skips`` is given. Similar names must then share one of their
+    ``max_skips + 1`` rarest character pairs, which saves work and may miss a distant match.
     """
     if not MATCH_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The search is built for thresholds from {MATCH_THRESHOLD} to 100, got {threshold}")
@@ -72,162 +74,158 @@ def best_matches(
     if not possible_pairs:
         return found
 
-    large = possible_pairs > small_search_pairs
-    profiles = _rare_tokens_first(materialize(_profiles(spread(names, _NAME_BYTES_PER_TASK))))
-    if large:
-        profiles = materialize(profiles)
-    masters, unknown = profiles.where("first_id IS NOT NULL"), profiles.where("first_id IS NULL")
-    for floor in (floor for floor in STRICT_FLOORS if large and floor > threshold):
-        settled = _best_from(floor, unknown, masters, max_slack, large)
+    strict = [floor for floor, from_pairs in STRICT_FLOORS.items() if floor > threshold and possible_pairs > from_pairs]
+    floors = [*strict, threshold]
+    allowances = {f"allowance_{step}": _allowance(floor, max_skips) for step, floor in enumerate(floors)}
+    traces = materialize(_traces(spread(names, _NAME_BYTES_PER_TASK)).withColumns(allowances))
+    for floor, allowance in zip(floors, allowances):
+        rows = traces.select("*", f"{allowance}.*").drop(*allowances).where("letters_allowed >= 0")
+        pairs = overlap_join(rows, _screen(), balancing if possible_pairs > balancing.from_pairs else None)
+        candidates = pairs.selectExpr("left_name AS name", "right_first_id AS first_id", "right_last_id", "right_name")
+        offers = with_name_score(candidates, "name", "right_name").toDF(
+            "name", "first_id", "match_id", "match", "score"
+        )
+        if floor <= SHARED_WORD_SCORE:
+            offers = offers.union(_sharing_a_word(traces.where("role = 'outer'")))
+        settled = materialize(_best_of(offers, floor))
         found = found.unionByName(settled)
-        unknown = materialize(unknown.join(settled, "name", "anti"))
-    return found.unionByName(_best_from(threshold, unknown, masters, max_slack, large))
-
-
-def _best_from(floor: float, unknown: DataFrame, masters: DataFrame, max_slack: int | None, large: bool) -> DataFrame:
-    """The best match of each unknown name that has one scoring ``floor`` or more."""
-    # Just under the floor, so that neither rounding nor floating point can cost a candidate.
-    share = (floor - 10**-SCORE_PLACES) / 100
-    pairs = overlap_join(_entries(unknown.unionByName(masters), share, max_slack), _within_reach(share), large)
-    candidates = pairs.selectExpr("left_name AS name", "right_name AS match", "right_first_id", "right_last_id")
-    if share <= REORDERED * PARTIAL:
-        candidates = candidates.union(_sharing_a_word(unknown, masters))
-    ranked = with_name_score(candidates, "name", "match").withColumn("level", comparable())
-    best = ranked.groupBy("name").agg(
-        F.expr("min(struct(-level AS behind, right_first_id, match, right_last_id AS match_id, score)) AS best")
-    )
-    return materialize(best.where(f"-best.behind >= {floor}").select("name", "best.match", "best.match_id", "best.score"))
+        if floor > threshold:
+            unsettled = materialize(traces.where("on_left").join(settled, "name", "anti"))
+            traces = traces.where("NOT on_left").unionByName(unsettled)
+    return found
 
 
-def _profiles(names: DataFrame) -> DataFrame:
-    """One row per name and kind of trace, with its tokens and the bit masks of its tokens and letters.
+def _traces(names: DataFrame) -> DataFrame:
+    """One row per name, ``role`` and text that the score compares, with that text's grams and letters.
 
-    ``span`` is the length of the text that gets compared. A name with a repeated word is also
-    compared without the repeats, and so has a second 'alike' row. Inside another it may appear as
-    written or as either word list; as the outer name it offers the triples of all three.
+    'similar' rows hold character pairs, which don't depend on the order of the words. A name with
+    a repeated word is also compared without the repeats, and so has two. 'inner' rows hold the
+    triples of the name as written and of its word lists; the 'outer' row those of all of them.
     """
 
-    def grams(text: str, width: int) -> str:
-        return f"transform(sequence(0, greatest(length({text}) - {width}, 0)), i -> substr({text}, i + 1, {width}))"
-
-    def trace(kind: str, text: str, pieces: str) -> str:
-        return f"named_struct('kind', '{kind}', 'text', {text}, 'pieces', {pieces})"
-
-    def mask(positions: str, half: int) -> str:
-        return f"aggregate({positions}, 0L, (mask, bit) -> mask | shiftleft(bigint((bit & 64) = {64 * half}), bit))"
-
-    forms = (
+    def trace(role: str, text: str, source: str, width: int, when: str = "true") -> str:
+        return f"'{role}', IF({when}, {text}, NULL), {source}, {width}"
+
+    padded = "concat(' ', name, ' ')"
+    rows = [
+        trace("similar", "name", padded, 2),
+        trace("similar", "once", padded, 2, when="once != sorted"),
+        trace("inner", "name", "name", 3),
+        trace("inner", "sorted", "sorted", 3, when="sorted != name"),
+        trace("inner", "once", "once", 3, when="once != sorted"),
+        trace("outer", "name", "concat_ws(' ', '', array_distinct(array(name, sorted, once)), '')", 3),
+    ]
+    texts = (
         names.selectExpr("name", "first_id", "last_id", "sort_array(split(name, ' ')) AS words")
-        .selectExpr("*", "concat_ws(' ', array_distinct(words)) AS once", "concat(' ', name, ' ') AS padded")
-        .selectExpr("*", "array_distinct(array(name, concat_ws(' ', words), once)) AS forms")
+        .selectExpr("*", "concat_ws(' ', words) AS sorted", "concat_ws(' ', array_distinct(words)) AS once")
+        .selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS (role, text, source, width)")
+        .where("text IS NOT NULL")
     )
-    triples = f"IF(length(form) < 3, array(), {grams('form', 3)})"
-    traces = f"""concat(
-        transform(
-            IF(length(once) < length(name), array(name, once), array(name)),
-            form -> {trace("alike", "form", grams("padded", 2))}),
-        transform(forms, form -> {trace("inner", "form", triples)}),
-        array({trace("outer", "name", f"flatten(transform(forms, form -> {triples}))")}),
-        array({trace("words", "once", "words")}))"""
-    hashed = forms.selectExpr("name", "first_id", "last_id", f"inline({traces})").selectExpr(
-        "*", "array_distinct(transform(pieces, piece -> hash(piece))) AS tokens", "sort_array(split(text, '')) AS chars"
+    profiled = texts.withColumns(
+        {"grams": gram_set("source", "width", _common_grams(names)), "letters": letter_mask("text")}
     )
-    # The nth occurrence of a letter gets a bit of its own, so the mask counts letters up to four.
-    letters = "transform(chars, (c, i) -> ascii(c) % 32 + 32 * int(i + 1 - array_position(chars, c))) AS letters"
-    return hashed.selectExpr("*", letters).selectExpr(
+    return profiled.selectExpr(
+        "monotonically_increasing_id() AS id",
         "name",
         "first_id",
         "last_id",
-        "kind",
-        "tokens",
+        "first_id IS NULL AS on_left",
+        "role",
+        # Similar texts meet each other, and an inner text meets the outer texts of the other side.
+        "CASE WHEN role = 'similar' THEN 0L WHEN (role = 'inner') = (first_id IS NULL) THEN 1 ELSE 2 END AS bucket",
+        "int(role != 'outer') AS counted",
         "length(text) AS span",
         "text = name AS as_written",
-        "array_min(transform(pieces, piece -> length(piece))) AS shortest_piece",
-        *(f"{mask(positions, half)} AS {positions}{half}" for positions in ("tokens", "letters") for half in (0, 1)),
+        "IF(text = once, size(array_distinct(words)), NULL) AS distinct_words",
+        "array_min(transform(words, word -> length(word))) AS shortest_word",
+        "grams.tokens",
+        *(f"{mask}.{half} AS {mask}_{half}" for mask in ("grams", "letters") for half in ("low", "high")),
     )
 
 
-def _rare_tokens_first(profiles: DataFrame) -> DataFrame:
-    """Sort each row's tokens by how often they occur, as counted in a table of fixed size."""
-    slot = f"token & {_FREQUENCY_SLOTS - 1}"
-    tokens = profiles.where("kind != 'inner'").selectExpr("explode(tokens) AS token")
-    counts = dict(tokens.groupBy(F.expr(slot)).count().collect())
-    table = ",".join(str(min(counts.get(index, 0), 2**31 - 1)) for index in range(_FREQUENCY_SLOTS))
-    frequency = f"CAST(split('{table}', ',') AS array<bigint>)[{slot}]"
-    ordered = f"sort_array(transform(tokens, token -> shiftleft({frequency}, 32) + token + {2**31}))"
-    return profiles.withColumn("tokens", F.expr(ordered))
-
-
-def _entries(profiles: DataFrame, share: float, max_slack: int | None) -> DataFrame:
-    """Rows for the overlap join: what each trace may lack in a partner that scores ``share`` or more."""
-
-    def dropped(ratio: str, times: int = 1) -> str:
-        """The most characters of a text that a partner can lack while their R is still ``ratio``."""
-        return f"int(floor({times} * span * (1 - {ratio} / (2 - {ratio}))))"
-
-    def entry(bucket: str, lost_tokens: str = "size(tokens)", lost_letters: str = "span") -> str:
-        return f"named_struct('bucket', xxhash64({bucket}), 'lost_tokens', {lost_tokens}, 'lost_letters', {lost_letters})"
-
-    alike, words = f"{share}D", f"{share / REORDERED}D"
-    window = f"IF(as_written, {share / PARTIAL}D, {share / PARTIAL / REORDERED}D)"
-    # Of all the edits a window allows, each spoils two triples, and a missing character a third.
-    spoiled_triples = f"2 * int(floor(2 * span * (1 - {window}))) + {dropped(window)}"
-    dropped_words = f"int({dropped(words)} div (shortest_piece + 1))"
-    entries = f"""CASE kind
-        WHEN 'alike' THEN array({entry("'alike'", dropped(alike, times=2), dropped(alike))})
-        WHEN 'inner' THEN array({entry("'inside', on_left", spoiled_triples, dropped(window))})
-        WHEN 'outer' THEN array({entry("'inside', NOT on_left")})
-        ELSE array({entry("'covered', on_left", dropped_words, dropped(words))}, {entry("'covered', NOT on_left")}) END"""
-    ceilings = {"alike": 1, "words": REORDERED, "inner": PARTIAL, "outer": PARTIAL}
-    possible = profiles.where(F.col("kind").isin([kind for kind, ceiling in ceilings.items() if share <= ceiling]))
-    slack = "lost_tokens" if max_slack is None else f"IF(kind = 'alike', least(lost_tokens, {max_slack}), lost_tokens)"
-    return (
-        possible.selectExpr("*", "first_id IS NULL AS on_left")
-        .selectExpr("*", f"inline({entries})")
-        .where("lost_letters >= 0")
-        .selectExpr(
-            "* EXCEPT (kind, as_written, shortest_piece)",
-            f"{slack} AS slack",
-            "length(name) AS length",
-            "kind = 'alike' AS alike",
-            "kind IN ('inner', 'outer') AS inside",
-        )
+def _common_grams(names: DataFrame) -> list[str]:
+    """The most frequent character pairs and triples, by rising frequency."""
+    grams = (
+        names.selectExpr("concat(' ', name, ' ') AS padded", "explode(sequence(1, length(name) + 1)) AS start")
+        .selectExpr("explode(array(substr(padded, start, 2), substr(padded, start - 1, 3))) AS gram")
+        .groupBy("gram")
+        .count()
     )
+    return grams.orderBy(F.desc("count"), "gram").limit(_RANKED_GRAMS).toArrow()["gram"].to_pylist()[::-1]
 
 
-def _within_reach(share: float) -> Column:
-    """Rules out the pairs whose masks and lengths prove that they score under ``share``."""
+def _allowance(floor: float, max_skips: int | None) -> Column:
+    """What a text may lack in a partner with which it scores ``floor`` or more.
 
-    def lacking(side: str, other: str, mask: str) -> str:
-        return " + ".join(f"bit_count({side}_{mask}{half} & ~{other}_{mask}{half})" for half in (0, 1))
+    At a ratio R of r, texts of lengths m and n are at most (1 - r)(m + n) edits apart, and the
+    first lacks at most m(1 - r / (2 - r)) of its characters in the second. A comparison whose
+    weight keeps it below the floor would need r above 1, and gets a negative allowance.
+    """
+    # Just under the floor, so that neither rounding nor floating point can cost a candidate.
+    share = (floor - 10**-SCORE_PLACES) / 100
 
-    sides = (("left", "right"), ("right", "left"))
-    within_own_bounds = " AND ".join(
-        f"{lacking(side, other, mask)} <= {side}_lost_{mask}" for mask in ("tokens", "letters") for side, other in sides
-    )
-    # Once both lengths are known, so is the shortest common subsequence that would do.
-    common = f"ceil({share}D * (left_span + right_span) / 2)"
-    within_joint_bounds = " AND ".join(
-        f"{lacking(side, other, 'letters')} <= {side}_span - {common}"
-        f" AND {lacking(side, other, 'tokens')} <= 2 * {side}_span + {other}_span - 3 * {common}"
-        for side, other in sides
+    def missing(weight: float, times: int = 1) -> str:
+        return f"floor(span * {times * (1 - share / (2 * weight - share))}D)"
+
+    def in_window(weight: float) -> tuple[str, str]:
+        # Every edit spoils two triples, and a missing character a third.
+        return missing(weight), f"2 * floor(span * {2 * (1 - share / weight)}D) + {missing(weight)}"
+
+    def allowance(letters: str, grams: str, slack: str, skips: str | None = None) -> str:
+        return f"""named_struct('letters_allowed', float({letters}), 'grams_allowed', float({grams}),
+            'slack', int({slack}), 'skips', int({skips or slack}))"""
+
+    # Similar texts each bring their half of the pair's edits. An edit spoils three pairs in all.
+    edits, slack = f"(span * {1 - share}D + 0.001)", missing(1, times=2)
+    similar = allowance(edits, f"3 * {edits}", slack, None if max_skips is None else f"least({slack}, {max_skips})")
+    # Among another's words, a name loses whole words only, and the triples that bridge two words.
+    dropped = f"CASE WHEN distinct_words IS NULL THEN NULL WHEN {missing(REORDERED)} BETWEEN 0 AND shortest_word THEN 0"
+    dropped += f" ELSE {missing(REORDERED)} END"
+    letters, triples = (
+        f"greatest(IF(as_written, {written}, {listed}), {among_words})"
+        for written, listed, among_words in zip(
+            in_window(PARTIAL), in_window(PARTIAL * REORDERED), (dropped, f"{dropped} + distinct_words - 1")
+        )
     )
-    uneven = f"greatest(left_length, right_length) >= {UNEVEN_FROM}D * least(left_length, right_length)"
-    return F.expr(f"{within_own_bounds} AND left_inside = ({uneven}) AND (NOT left_alike OR {within_joint_bounds})")
+    inner, outer = allowance(letters, triples, triples), allowance("0", "0", "size(tokens)")
+    return F.expr(f"CASE role WHEN 'similar' THEN {similar} WHEN 'inner' THEN {inner} ELSE {outer} END")
+
+
+def _screen() -> Column:
+    """False for the pairs whose masks differ by more than their joint allowance.
 
+    A bit that one mask has and the other lacks proves a missing letter or gram, so this never
+    rejects a true match. What an outer text has in excess isn't counted.
+    """
 
-def _sharing_a_word(unknown: DataFrame, masters: DataFrame) -> DataFrame:
-    """For each unknown name, the first master name of uneven length that shares a word with it."""
+    def lacking(side: str, other: str, mask: str) -> str:
+        bits = " + ".join(f"bit_count({side}_{mask}_{half} & ~{other}_{mask}_{half})" for half in ("low", "high"))
+        return f"{side}_counted * ({bits})"
+
+    return F.expr(
+        " AND ".join(
+            f"{lacking('left', 'right', mask)} + {lacking('right', 'left', mask)}"
+            f" <= left_{mask}_allowed + right_{mask}_allowed"
+            for mask in ("letters", "grams")
+        )
+    )
 
-    def by_word(profiles: DataFrame) -> DataFrame:
-        return profiles.where("kind = 'words'").selectExpr("*", "explode(array_distinct(split(name, ' '))) AS word")
 
+def _sharing_a_word(names: DataFrame) -> DataFrame:
+    """Offer each unknown name, per word and uneven length, the first master name that has that word."""
+    words = names.selectExpr("*", "explode(array_distinct(split(name, ' '))) AS word")
     firsts = (
-        by_word(masters)
-        .groupBy("word", F.expr("length(name) AS master_length"))
+        words.where("NOT on_left")
+        .groupBy("word", F.col("span").alias("master_span"))
         .agg(F.expr("min(struct(first_id, last_id, name)) AS first"))
     )
-    stretch = "greatest(length(name), master_length) / least(length(name), master_length)"
-    offers = by_word(unknown).join(firsts, "word").where(f"{stretch} BETWEEN {UNEVEN_FROM} AND {REMOTE_BEYOND}")
-    chosen = offers.groupBy("name").agg(F.expr("min(first) AS first"))
-    return chosen.selectExpr("name", "first.name AS match", "first.first_id", "first.last_id")
+    stretch = "greatest(span, master_span) / least(span, master_span)"
+    offers = words.where("on_left").join(firsts, "word").where(f"{stretch} BETWEEN {UNEVEN_FROM} AND {REMOTE_BEYOND}")
+    return offers.selectExpr("name", "first.*", f"{SHARED_WORD_SCORE}D AS score")
+
+
+def _best_of(offers: DataFrame, floor: float) -> DataFrame:
+    """Each name's best offer, if it reaches ``floor``."""
+    ranked = offers.withColumn("behind", -comparable())
+    best = ranked.groupBy("name").agg(F.expr("min(struct(behind, first_id, match, match_id, score)) AS best"))
+    return best.where(f"-best.behind >= {floor}").select("name", "best.match", "best.match_id", "best.score")

@@ -7,64 +7,68 @@ goes into that many buckets, and only rows in the same bucket meet (Chaudhuri, G
 that saves work; one that stays crowded is cut into tiles for separate tasks. No pair is dropped.
 """
 
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.reshape import union_all
 from closebook.sources.scratch import materialize, materialize_measured
 
-# Shuffling one more row costs about as much as testing this many pairs inside the join.
-PAIRS_PER_ROW = 100
-# A tile sets at most about this many rows of one side against as many of the other.
-TILE_ROWS = 4000
-
-
-def overlap_join(
-    rows: DataFrame,
-    condition: Column,
-    balance: bool = True,
-    pairs_per_row: float = PAIRS_PER_ROW,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """Pair left and right rows that may each lack at most their ``slack`` tokens in the other.
-
-    ``rows`` has ``on_left``, a starting ``bucket`` that partners share, distinct ``tokens`` as
-    rising non-negative integers, and ``slack``. Its other columns, and ``slack``, come back as
-    ``left_<name>`` and ``right_<name>``. Each pair comes once, and only if it meets ``condition``,
-    which runs inside the join and should discard the pairs that merely share a bucket.
-    ``balance=False`` skips the counting jobs, for inputs known to be small.
+
+@dataclass(frozen=True)
+class Balancing:
+    """When buckets are divided and tiled. These settings change the work, never the result."""
+
+    # With fewer possible pairs than this no bucket can hold up a task, so buckets aren't counted.
+    from_pairs: float = 1e9
+    # Shuffling one more row costs about as much as screening this many pairs inside the join.
+    pairs_per_row: float = 150
+    # A tile sets about this many rows of one side against as many of the other.
+    tile_rows: int = 20_000
+
+
+def overlap_join(rows: DataFrame, screen: Column, balancing: Balancing | None = None) -> DataFrame:
+    """The pairs of a left and a right row in which each lacks at most its ``slack`` tokens in the other.
+
+    ``rows`` is read several times, so it should come from storage. It has a unique ``id``,
+    ``on_left``, a starting ``bucket`` that partners share, ``tokens`` as rising non-negative
+    integers, ``slack``, and ``skips``: the leading tokens that may go unmatched, equal to
+    ``slack`` for an exact join. Every column comes back as ``left_<name>`` and ``right_<name>``.
+
+    ``screen`` is a further condition on such columns. It runs inside the join, so that rows which
+    merely share a bucket are never emitted; it should be cheap and read only numbers.
     """
-    carried = [name for name in rows.columns if name not in ("on_left", "bucket", "tokens")]
-    # The closing token -1 is common to all, which catches sets allowed to lack everything else.
-    start = rows.withColumns(
-        {"tokens": F.expr("concat(tokens, array(-1L))"), "skipped": F.expr("CAST(array() AS array<bigint>)")}
-    )
-    placed = _divide(start)
-    if balance:
-        placed = _balance(placed, pairs_per_row, tile_rows)
-    left, right = (
-        placed.where(chosen).selectExpr(*(f"{name} AS {side}_{name}" for name in ("bucket", "skipped", *carried)))
-        for side, chosen in (("left", "on_left"), ("right", "NOT on_left"))
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        chosen = table.where("on_left" if name == "left" else "NOT on_left")
+        return chosen.toDF(*(f"{name}_{column}" for column in table.columns))
+
+    # The closing token -1 is common to all, which catches sets that may lack everything else.
+    placed = _divide(rows.withColumn("tokens", F.expr("concat(tokens, array(-1))")))
+    if balancing:
+        placed = _balance(placed, balancing)
+    # Size estimates ignore how many buckets a row enters, so they mustn't lead to a broadcast here.
+    met = side(placed, "left").join(side(placed, "right").hint("merge"), F.expr("left_bucket = right_bucket") & screen)
+    # Pairs of ids are few in bytes but costly to follow up, so their tasks aren't sized by bytes.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    pairs = met.select("left_id", "right_id").repartition(tasks, "left_id", "right_id").distinct()
+    return pairs.join(side(rows, "left"), "left_id").join(side(rows, "right"), "right_id").where(
+        "size(array_except(left_tokens, right_tokens)) <= left_slack"
+        " AND size(array_except(right_tokens, left_tokens)) <= right_slack"
     )
-    # A pair that skipped a common token has already met in that token's bucket.
-    first_meeting = F.expr("NOT arrays_overlap(left_skipped, right_skipped)")
-    # The size estimates ignore how many buckets a row enters, so they mustn't trigger a broadcast.
-    pairs = left.join(right.hint("merge"), F.expr("left_bucket = right_bucket") & condition & first_meeting)
-    return pairs.drop("left_bucket", "right_bucket", "left_skipped", "right_skipped")
 
 
 def _divide(rows: DataFrame) -> DataFrame:
     """Move each row into one sub-bucket per token that could be its next common one."""
-    choices = rows.selectExpr("*", "posexplode(slice(tokens, 1, slack - size(skipped) + 1)) AS (passed, token)")
-    return choices.withColumns(
-        {
-            "parent": F.col("bucket"),
-            "bucket": F.expr("xxhash64(bucket, token)"),
-            "skipped": F.expr("concat(skipped, slice(tokens, 1, passed))"),
-            "tokens": F.expr("slice(tokens, passed + 2, size(tokens))"),
-        }
-    ).drop("passed", "token")
+    choices = rows.drop("parent").selectExpr("*", "posexplode(slice(tokens, 1, skips + 1)) AS (skipped, token)")
+    return choices.selectExpr(
+        "* EXCEPT (bucket, tokens, skips, skipped, token)",
+        "bucket AS parent",
+        "xxhash64(bucket, token) AS bucket",
+        "slice(tokens, skipped + 2, size(tokens)) AS tokens",
+        "skips - skipped AS skips",
+    )
 
 
 def _count_buckets(rows: DataFrame) -> DataFrame:
@@ -73,30 +77,31 @@ def _count_buckets(rows: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(on_left) AS lefts"),
             F.expr("count_if(NOT on_left) AS rights"),
-            F.expr("sum(least(slack - size(skipped) + 1, size(tokens))) AS rows_if_divided"),
+            F.expr("sum(least(skips + 1, size(tokens))) AS rows_if_divided"),
         )
         .selectExpr("*", "double(lefts) * rights AS pairs")
         .where("pairs > 0")
     )
 
 
-def _balance(rows: DataFrame, pairs_per_row: float, tile_rows: int) -> DataFrame:
+def _balance(rows: DataFrame, balancing: Balancing) -> DataFrame:
     """Divide the buckets where a trial count shows that it pays, then tile those still too large."""
-    crowded = f"rows_if_divided > 0 AND pairs > {pairs_per_row} * rows_if_divided"
-    oversized = f"greatest(lefts, rights) > {tile_rows}"
+    cost_of_dividing = f"{balancing.pairs_per_row} * rows_if_divided"
+    crowded = f"rows_if_divided > 0 AND pairs > {cost_of_dividing}"
+    oversized = f"greatest(lefts, rights) > {balancing.tile_rows}"
     measures = {"crowded": f"count_if({crowded})", "oversized": f"count_if({oversized})"}
     counts, seen = materialize_measured(_count_buckets(rows), **measures)
     settled = []
     while True:
         tiled = materialize(counts.where(oversized).select("bucket", "lefts", "rights")) if seen["oversized"] else None
         if not seen["crowded"]:
-            return reduce(DataFrame.unionByName, settled, _tile(rows, tiled, tile_rows))
+            return union_all([*settled, _tile(rows, tiled, balancing.tile_rows)])
         tried = materialize(counts.where(crowded).select("bucket", "pairs", "rows_if_divided"))
         counts, seen = materialize_measured(_count_buckets(_divide(rows.join(tried, "bucket", "semi"))), **measures)
         remaining = counts.groupBy(F.col("parent").alias("bucket")).agg(F.expr("sum(pairs) AS pairs_if_divided"))
-        saves_work = f"coalesce(pairs_if_divided, 0) + {pairs_per_row} * rows_if_divided < pairs"
+        saves_work = f"coalesce(pairs_if_divided, 0) + {cost_of_dividing} < pairs"
         divided = materialize(tried.join(remaining, "bucket", "left").where(saves_work).select("bucket"))
-        settled.append(_tile(rows.join(divided, "bucket", "anti"), tiled, tile_rows))
+        settled.append(_tile(rows.join(divided, "bucket", "anti"), tiled, balancing.tile_rows))
         rows = _divide(rows.join(divided, "bucket", "semi"))
         counts = counts.join(divided.toDF("parent"), "parent", "semi")
 
@@ -105,12 +110,9 @@ def _tile(rows: DataFrame, oversized: DataFrame | None, tile_rows: int) -> DataF
     """Cut buckets into a grid: a row lies in one strip of its side and meets every strip of the other."""
     if oversized is None:
         return rows
-    own, other = (
-        f"coalesce(ceil(IF({side}, lefts, rights) / {tile_rows}), 1)" for side in ("on_left", "NOT on_left")
-    )
-    content = ", ".join(name for name in rows.columns if name not in ("tokens", "parent"))
+    own, other = (f"coalesce(ceil(IF({side}, lefts, rights) / {tile_rows}), 1)" for side in ("on_left", "NOT on_left"))
     strips = rows.join(oversized, "bucket", "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({content}), {own}) AS own", f"explode(sequence(0, {other} - 1)) AS other"
+        *rows.columns, f"pmod(xxhash64(id), {own}) AS own", f"explode(sequence(0, {other} - 1)) AS other"
     )
     tile = F.expr("IF(on_left, xxhash64(bucket, own, other), xxhash64(bucket, other, own))")
     return strips.withColumn("bucket", tile).drop("own", "other")

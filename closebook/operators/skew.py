@@ -13,6 +13,7 @@ HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
+_BYTES_PER_ROW = 32
 # Spark gives a task at least this many bytes of files, so a smaller input is read by one task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SPREAD_BYTES_PER_TASK = 128 << 10
@@ -48,8 +49,8 @@ def salted_join(
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, got {how!r}")
     keys = list(keys)
-    # A hot key needs rows, and at some bytes a row an input this small can't hold that many.
-    if estimated_bytes(rows) < 4 * hot_key_rows:
+    # Counting an input this small would take longer than its hottest key could.
+    if estimated_bytes(rows) < _BYTES_PER_ROW * hot_key_rows:
         return rows.join(lookup, keys, how)
     hot = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {hot_key_rows}")
     if hot.isEmpty():

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import month_start, parse_iso_date
 from closebook.functions.money import AMOUNT, TOTAL, rounded_ratio, total
+from closebook.operators.reshape import union_all
 from closebook.operators.skew import salted_join
 from closebook.operators.variance import GRAIN, latest_per_key, monthly_actuals
 from closebook.sources.tables import Sources
@@ -97,10 +97,7 @@ def actual_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "montant_budget": _budget_in_force(sources),
         "montant_forecast": current_forecast(sources.forecast()).withColumnRenamed("periode_cible", "periode"),
     }
-    stacked = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        (rows.select(*GRAIN, amount) for amount, rows in sides.items()),
-    )
+    stacked = union_all(rows.select(*GRAIN, amount) for amount, rows in sides.items())
     aligned = stacked.groupBy(*GRAIN).agg(*(F.expr(f"max({amount}) AS {amount}") for amount in sides))
     return aligned.selectExpr(
         "*",

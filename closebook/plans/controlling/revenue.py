@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import month_label, month_start
-from closebook.functions.money import total
+from closebook.functions.money import TOTAL, rounded_ratio, total
 from closebook.operators.hierarchy import roll_up
 from closebook.operators.ordering import with_rows_before
 from closebook.operators.skew import salted_join
@@ -77,13 +77,8 @@ def calendar_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_segment_and_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice quarterly revenue by customer segment and product family. A null stands for all of them."""
     sources = Sources(spark, data_dir)
-    sales = sources.sales().join(sources.table("crm_produit").select("produit_id", "famille"), "produit_id", "left")
-    sales = sales.selectExpr(
-        "trunc(date_vente, 'quarter') AS quarter",
-        "client_id",
-        f"coalesce(famille, '{UNKNOWN_MEMBER}') AS famille",
-        "montant_reel AS ca",
-        "quantite",
+    sales = _with_family(sources.sales(), sources.table("crm_produit")).selectExpr(
+        "trunc(date_vente, 'quarter') AS quarter", "client_id", "famille", "montant_reel AS ca", "quantite"
     )
     sums = (total("ca").alias("ca"), F.expr("sum(quantite) AS quantite"))
     keys = ["quarter", "client_id", "famille"]
@@ -100,6 +95,43 @@ def revenue_by_segment_and_family(spark: SparkSession, data_dir: str) -> DataFra
     return slices.selectExpr(label, "segment", "famille", "ca", "quantite", "clients_actifs")
 
 
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each family's revenue change against the same month a year before by price, volume and mix.
+
+    Price is what each product's units brought beyond last year's unit price. Volume is the change
+    in units at the family's former mean price. Mix is the rest, so the three add up to the change.
+    """
+    sources = Sources(spark, data_dir)
+    monthly = (
+        sources.sales()
+        .groupBy(month_start("date_vente").alias("sold_in"), "produit_id")
+        .agg(total("montant_reel").alias("amount"), F.expr("sum(quantite) AS units"))
+    )
+    products = (
+        monthly.selectExpr("*", "stack(2, sold_in, true, add_months(sold_in, 12), false) AS (periode, this_year)")
+        .groupBy("periode", "produit_id")
+        .agg(
+            total(F.expr("IF(this_year, amount, 0)")).alias("ca"),
+            total(F.expr("IF(this_year, 0, amount)")).alias("ca_before"),
+            F.expr("sum(IF(this_year, units, 0)) AS units"),
+            F.expr("sum(IF(this_year, 0, units)) AS units_before"),
+        )
+        .withColumn("price_effect", F.col("ca") - rounded_ratio(F.expr("units * ca_before"), "units_before", 2))
+    )
+    families = (
+        _with_family(products, sources.table("crm_produit"))
+        .groupBy("periode", "famille")
+        .agg(
+            *(total(amount).alias(amount) for amount in ("ca_before", "ca", "price_effect")),
+            rounded_ratio(F.expr("sum(units - units_before) * sum(ca_before)"), F.sum("units_before"), 2).alias(
+                "volume_effect"
+            ),
+        )
+    )
+    mix = f"CAST(ca - ca_before - price_effect - volume_effect AS {TOTAL}) AS mix_effect"
+    return families.where("ca > 0 AND ca_before > 0").selectExpr("*", mix)
+
+
 def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate active customers per account by month, year and overall, from mergeable monthly sketches."""
     months = (
@@ -138,5 +170,9 @@ def centre_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(sources.table("fin_centre"), "centre_cout_id", "centre_parent_id", totals)
 
 
+def _with_family(rows: DataFrame, products: DataFrame) -> DataFrame:
+    return rows.join(products.select("produit_id", "famille"), "produit_id", "left").fillna(UNKNOWN_MEMBER, ["famille"])
+
+
 def _centre_revenue(sources: Sources, salt: str) -> DataFrame:
     return materialize(centre_revenue(sources.sales(), flows.CENTRES.pseudonymize(sources.table("fin_centre"), salt)))

@@ -14,6 +14,7 @@ from closebook.operators.variance import (
     variance,
     with_variance,
 )
+from closebook.sources.files import Files
 from closebook.sources.scratch import scratch_path
 from closebook.sources.tables import Sources
 
@@ -91,7 +92,8 @@ def answer_questions(gaps: DataFrame, centres: DataFrame) -> DataFrame:
     )
     picked = levels.selectExpr(
         "max(answers) FILTER (WHERE overall) AS answers",
-        "min_by(libelle, struct(-ecart, libelle)) FILTER (WHERE libelle IS NOT NULL AND ecart IS NOT NULL) AS top_centre",
+        "min_by(libelle, struct(-ecart, libelle))"
+        " FILTER (WHERE libelle IS NOT NULL AND ecart IS NOT NULL) AS top_centre",
     )
     about_centres = centres.selectExpr(
         "struct(max(IF(centre_cout_id = 1, libelle, NULL)) AS libelle_centre_1, count(*) + 1 AS nb_centres)"
@@ -127,6 +129,7 @@ def export_close(gaps: DataFrame, root: str, month: str) -> DataFrame:
         raise ValueError(f"The closing month is written YYYY-MM, got {month!r}")
     pack = gaps.where("montant_reel IS NOT NULL AND montant_budget IS NOT NULL").select(*GRAIN, *FIGURES)
     path = f"{root}/cloture/liasse_ecarts_{month}"
+    Files(gaps.sparkSession).require_replaceable(path)
     pack.orderBy(*GRAIN, "montant_budget").write.csv(path, mode="overwrite", header=True)
     return gaps.sparkSession.read.csv(path, schema=pack.schema, header=True)
 

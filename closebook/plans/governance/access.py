@@ -1,14 +1,17 @@
 """Who may see what of the variance mart, and the audit that proves it."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.money import TOTAL
 from closebook.operators.policies import AccessDenied, AccessPolicy, Grant
+from closebook.operators.reshape import union_all
 from closebook.plans.controlling.variance import budget_variance
+from closebook.session import in_parallel
 from closebook.sources.scratch import materialize
+from closebook.sources.store import TableStore
 
 AMOUNTS = frozenset({"montant_reel", "montant_budget", "ecart"})
 VARIANCE_POLICY = AccessPolicy(
@@ -30,6 +33,12 @@ def profile_datasets(gaps: DataFrame, policy: AccessPolicy = VARIANCE_POLICY) ->
     return {profile: policy.view(gaps, profile) for profile in policy.grants}
 
 
+def store_profile_datasets(gaps: DataFrame, store: TableStore, policy: AccessPolicy = VARIANCE_POLICY) -> None:
+    """Write each profile's dataset to a folder of its own, to which storage rights can be given."""
+    datasets = profile_datasets(gaps, policy).items()
+    in_parallel(store.spark, (partial(store.replace, profile.replace("-", "_"), rows) for profile, rows in datasets))
+
+
 def audit_access(gaps: DataFrame, policy: AccessPolicy = VARIANCE_POLICY) -> DataFrame:
     """Query the mart as each profile: the rows it sees, and the total it gets or is refused.
 
@@ -51,14 +60,14 @@ def audit_access(gaps: DataFrame, policy: AccessPolicy = VARIANCE_POLICY) -> Dat
             f"CAST({'NULL' if refused else 'sum(montant_reel)'} AS {TOTAL}) AS montant_visible",
         )
 
-    return reduce(DataFrame.union, map(measure, policy.grants))
+    return union_all(map(measure, policy.grants))
 
 
 def governed_variance_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every profile's dataset together; a column that a profile lacks appears here as null."""
     gaps = materialize(budget_variance(spark, data_dir))
     views = (view.withColumn("profile", F.lit(profile)) for profile, view in profile_datasets(gaps).items())
-    combined = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), views)
+    combined = union_all(views)
     return combined.select("profile", *gaps.columns)
 
 

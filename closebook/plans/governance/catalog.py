@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators.ordering import successive_values
-from closebook.operators.skew import salted_join
+from closebook.operators.skew import salted_join, spread
 from closebook.sources.files import Files
 from closebook.sources.scratch import materialize_measured
 from closebook.sources.tables import Sources
@@ -47,7 +47,7 @@ class CatalogHistory:
         report, seen = materialize_measured(offered, new="count_if(added)")
         if seen["new"]:
             new = report.where("added").select("snapshot_at")
-            writer = _column_rows(catalog.join(new, "snapshot_at", "semi")).write.partitionBy("snapshot")
+            writer = _column_rows(spread(catalog).join(new, "snapshot_at", "semi")).write.partitionBy("snapshot")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._columns)
             new.write.mode("append").parquet(self._snapshots)
         return report
@@ -116,13 +116,14 @@ def summarize_outcomes(nodes: DataFrame) -> DataFrame:
         .where("col_name IS NOT NULL")
         .selectExpr("node_id", "col_name", "explode(tests.status) AS word")
     )
-    counts = (F.count_if(F.col("word").isin(*words)).alias(outcome) for outcome, words in TEST_OUTCOMES.items())
-    columns = tests.groupBy("node_id", "col_name").agg(*counts, F.expr("count(*) AS tests"))
-    overall = tests.agg(F.struct(F.count_if(F.col("word").isin(*TEST_OUTCOMES["ok"])).alias("ok"), F.count("*").alias("tests")))
-    return columns.withColumn("overall", overall.scalar()).selectExpr(
+    counts = [F.count_if(F.col("word").isin(*words)).alias(outcome) for outcome, words in TEST_OUTCOMES.items()]
+    counts.append(F.count("*").alias("tests"))
+    status = "CASE WHEN fail > 0 THEN 'fail' WHEN warn > 0 THEN 'warn' WHEN ok < tests THEN 'unknown' ELSE 'ok' END"
+    columns = tests.groupBy("node_id", "col_name").agg(*counts)
+    return columns.withColumn("overall", tests.agg(F.struct(*counts)).scalar()).selectExpr(
         "node_id",
         "col_name",
-        "CASE WHEN fail > 0 THEN 'fail' WHEN warn > 0 THEN 'warn' WHEN ok < tests THEN 'unknown' ELSE 'ok' END AS status",
+        f"{status} AS status",
         *(f"{outcome} AS {outcome}_count" for outcome in TEST_OUTCOMES),
         "tests - ok - warn - fail AS unknown_count",
         "overall.ok AS tests_ok",
@@ -146,7 +147,9 @@ def guess_foreign_keys(nodes: DataFrame) -> DataFrame:
         .where("endswith(col_name, '_id')")
         .selectExpr("*", "lower(left(col_name, length(col_name) - 3)) AS stem")
     )
-    guesses = salted_join(pointers, targets, ["system_name", "stem"]).where("target.has_id AND target.node_id != node_id")
+    guesses = salted_join(pointers, targets, ["system_name", "stem"]).where(
+        "target.has_id AND target.node_id != node_id"
+    )
     return guesses.selectExpr("node_id", "col_name", "target.node_id AS ref_node_id", "'id' AS ref_col_name")
 
 

@@ -63,7 +63,9 @@ def column_origins(nodes: DataFrame) -> DataFrame:
 def personal_columns(nodes: DataFrame) -> DataFrame:
     """The columns that are personal or derive from a personal one, with the nearest such table."""
     columns, edges = _column_graph(nodes)
-    seeds = columns.where(F.col("node.col_name").rlike(PERSONAL_COLUMN_NAME)).selectExpr("node", "node.node_id AS label")
+    seeds = columns.where(F.col("node.col_name").rlike(PERSONAL_COLUMN_NAME)).selectExpr(
+        "node", "node.node_id AS label"
+    )
     reached = reached_from(seeds, edges, nearest_only=True).selectExpr("node.*", "distance", "label AS nearest_node_id")
     layered = reached.join(nodes.select("node_id", "layer"), "node_id")
     return layered.select("node_id", "col_name", "layer", "distance", "nearest_node_id")

@@ -1,7 +1,7 @@
 """Publishing tables for consumers, with monthly partitions and a retention period."""
 
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from closebook.functions.dates import month_label
 from closebook.functions.money import AMOUNT, TOTAL
+from closebook.operators.reshape import union_all
 from closebook.plans.controlling.variance import budget_variance
 from closebook.plans.warehouse.marts import centre_dimension
 from closebook.session import in_parallel
@@ -70,7 +71,7 @@ def measure_storage(store: TableStore) -> DataFrame:
             files.selectExpr(f"round(coalesce(sum(length), 0) / {1 << 20}, 4)").scalar().alias("size_mib"),
         )
 
-    return reduce(DataFrame.union, map(measure, store.names()))
+    return union_all(map(measure, store.names()))
 
 
 def publish_marts(

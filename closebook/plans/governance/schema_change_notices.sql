@@ -6,7 +6,8 @@ firsts AS (
     SELECT * FROM catalog_columns WHERE col_name IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY snapshot_at, node_id, col_name ORDER BY position) = 1)
 SELECT later AS snapshot_at, node_id, col_name,
-       CASE WHEN o.position IS NULL THEN 'added' WHEN n.position IS NULL THEN 'removed' ELSE 'retyped' END AS change_type,
+       CASE WHEN o.position IS NULL THEN 'added' WHEN n.position IS NULL THEN 'removed' ELSE 'retyped' END
+           AS change_type,
        o.col_type AS old_type, n.col_type AS new_type,
        'Changement de schema detecte — modele: ' || node_id || ', type: ' || change_type AS message
 FROM (SELECT * FROM firsts JOIN steps ON snapshot_at = earlier) o

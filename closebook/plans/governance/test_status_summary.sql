@@ -1,7 +1,8 @@
 -- uses: catalog_columns
 WITH counted AS (
     SELECT node_id, col_name, count(*) FILTER (test.status IN ('pass', 'success')) AS ok_count,
-           count(*) FILTER (test.status = 'warn') AS warn_count, count(*) FILTER (test.status IN ('fail', 'error')) AS fail_count,
+           count(*) FILTER (test.status = 'warn') AS warn_count,
+           count(*) FILTER (test.status IN ('fail', 'error')) AS fail_count,
            count(*) - ok_count - warn_count - fail_count AS unknown_count
     FROM (SELECT *, unnest(tests) AS test FROM catalog_columns WHERE latest AND col_name IS NOT NULL)
     GROUP BY 1, 2)

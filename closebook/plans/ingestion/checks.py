@@ -1,13 +1,13 @@
 """Contract reports for the owners of the sources."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators import documents
+from closebook.operators.reshape import union_all
 from closebook.operators.skew import spread
 from closebook.sources import flows
+from closebook.sources.scratch import materialize
 from closebook.sources.tables import Sources
 
 MASTER_FLOWS = (flows.CUSTOMERS, flows.PRODUCTS, flows.CENTRES, flows.ACCOUNTS, flows.VERSIONS)
@@ -32,7 +32,7 @@ def master_data_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         .toDF("table_name", "row_id", "column_name", "rule")
         for flow in MASTER_FLOWS
     )
-    return reduce(DataFrame.union, per_table)
+    return union_all(per_table)
 
 
 def reject_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,18 @@ def reject_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(f"'{flow.name}' AS flow", "*", "try_divide(rejected, total) AS reject_rate", f"{passes} AS passed")
         for flow, passes in REJECT_GATES.items()
     )
-    return reduce(DataFrame.union, gates)
+    return union_all(gates)
+
+
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each flow's rejects by reason, with their share of the flow, to show what to fix first."""
+    sources = Sources(spark, data_dir)
+    verdicts = union_all(
+        sources.table(flow.table).select(F.lit(flow.name).alias("flow"), flow.reason().alias("motif_rejet"))
+        for flow in flows.FLOWS
+    )
+    reasons = materialize(verdicts.groupBy("flow", "motif_rejet").agg(F.expr("count(*) AS row_count")))
+    # One row per flow, so ten at most.
+    sizes = reasons.groupBy("flow").agg(F.expr("sum(row_count) AS flow_rows"))
+    rejects = reasons.where("motif_rejet IS NOT NULL").join(F.broadcast(sizes), "flow")
+    return rejects.selectExpr("flow", "motif_rejet", "row_count", "row_count / flow_rows AS flow_share")

@@ -1,5 +1,6 @@
 -- uses: event_objects, event_members
-WITH required AS (SELECT unnest(['timestamp', 'event_type', 'niveau', 'client_id', 'session_id', 'user_agent']) AS field),
+WITH required AS (SELECT unnest(['timestamp', 'event_type', 'niveau', 'client_id', 'session_id', 'user_agent'])
+    AS field),
 described AS (
     SELECT event_id, field, coalesce(json_type(member), 'NULL') AS kind, member ->> '$' AS text,
            TRY_CAST(member ->> '$' AS DOUBLE) AS number

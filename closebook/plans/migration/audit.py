@@ -1,12 +1,11 @@
 """Looking at the legacy export as it came: its defects, and the lines behind a figure."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import parse_day_first_date
 from closebook.functions.text import strip
+from closebook.operators.reshape import union_all
 from closebook.operators.skew import salted_join
 from closebook.sources.tables import Sources
 
@@ -52,5 +51,5 @@ def look_up_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
         present = keyed.select("search_value").distinct()
         answers.append(salted_join(keyed, asked, ["search_value"]).withColumn("found", F.lit(True)))
         answers.append(asked.join(present, "search_value", "anti").withColumn("found", F.lit(False)))
-    combined = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), answers)
+    combined = union_all(answers)
     return combined.select("kind", "search_value", "found", *lines.columns)

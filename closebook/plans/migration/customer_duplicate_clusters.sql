@@ -11,5 +11,6 @@ links AS (
 reach (record_key, member) AS (
     SELECT record_key, record_key FROM records
     UNION SELECT record_key, other FROM reach JOIN links ON one = member)
-SELECT record_key, min(member) AS cluster_key, count(*) AS cluster_size, count(*) FILTER (member LIKE 'CRM:%') AS crm_records
+SELECT record_key, min(member) AS cluster_key, count(*) AS cluster_size,
+       count(*) FILTER (member LIKE 'CRM:%') AS crm_records
 FROM reach GROUP BY record_key

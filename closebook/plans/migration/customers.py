@@ -23,7 +23,9 @@ def store_reconciliation(lake: Lake, legacy: DataFrame, master: DataFrame) -> Da
     mustn't hand out the id of a rejected one.
     """
     last_crm_id = master.agg(F.max("client_id")).scalar()
-    return lake.migration.replace(RECONCILIATION_TABLE, reconcile(legacy, master).withColumn("last_crm_id", last_crm_id))
+    return lake.migration.replace(
+        RECONCILIATION_TABLE, reconcile(legacy, master).withColumn("last_crm_id", last_crm_id)
+    )
 
 
 def golden_records(customers: DataFrame, reconciliation: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from closebook.operators.skew import salted_join, spread
 from closebook.plans.ingestion.bronze import ingest_flow
 from closebook.plans.ingestion.staging import unpack
 from closebook.plans.migration.customers import store_reconciliation
-from closebook.plans.migration.matching import customer_tables, measure_matching, reconcile_customers
+from closebook.plans.migration.matching import customer_tables, measure_matching, reconcile, reconcile_customers
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.flows import LEGACY_LINES
@@ -136,3 +136,20 @@ def migration_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     share = F.col("line_count") / F.sum("line_count").over(Window.partitionBy("cdsoc"))
     return outcomes.select("cdsoc", "outcome", "line_count", share.alias("line_share"), "montant_ht")
+
+
+def unmatched_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customer codes whose valid lines stay out of the sales fact for lack of a CRM match.
+
+    The net amount at stake tells which codes are worth matching by hand.
+    """
+    legacy, master = customer_tables(spark, data_dir)
+    valid = parse_lines(Sources(spark, data_dir).accepted(LEGACY_LINES)).where("centre_libelle IS NOT NULL")
+    per_code = valid.groupBy("cdcli").agg(
+        F.expr("count(*) AS line_count"),
+        total_or_zero("montant_ht").alias("montant_ht"),
+        F.expr("max(date_piece) AS last_date"),
+    )
+    crosswalk = reconcile(legacy, master).selectExpr("cdcli", "rscli", "client_id", "true AS listed")
+    unmatched = per_code.join(crosswalk, "cdcli", "left").where("client_id IS NULL").fillna(False)
+    return unmatched.select("cdcli", "listed", "rscli", "line_count", "montant_ht", "last_date")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from closebook.functions.text import normalize_name
 from closebook.operators.name_score import with_name_score
 from closebook.operators.name_search import MATCH_THRESHOLD, best_matches
+from closebook.operators.reshape import aggregate_rows
 from closebook.operators.skew import salted_join
 from closebook.sources.tables import Sources
 
 MINIMUM_PRECISION = 0.75
 # The quick search leaves out the matches that rest on one shared word, and probes fewer rare pairs.
 QUICK_THRESHOLD = 86
-QUICK_MAX_SLACK = 5
+QUICK_MAX_SKIPS = 5
 
 
 def with_business_id_match(legacy: DataFrame, master: DataFrame) -> DataFrame:
@@ -30,12 +31,12 @@ def with_name_match(
     master: DataFrame,
     only: str = "true",
     threshold: float = MATCH_THRESHOLD,
-    max_slack: int | None = None,
+    max_skips: int | None = None,
 ) -> DataFrame:
     """Add ``by_name``, its normalised name ``match`` and ``name_score`` to the rows that meet ``only``."""
     named = legacy.withColumn("name", normalize_name(F.expr(f"IF({only}, rscli, NULL)")))
     known = master.select(normalize_name("libelle").alias("name"), F.expr("client_id AS id"))
-    matches = best_matches(named, known, threshold, max_slack)
+    matches = best_matches(named, known, threshold, max_skips)
     matches = matches.withColumnsRenamed({"match_id": "by_name", "score": "name_score"})
     return salted_join(named, matches, ["name"], "left").drop("name")
 
@@ -56,25 +57,21 @@ def measure_matching(checked: DataFrame, strategies: dict[str, str]) -> DataFram
 
     A wrong proposal is a false positive only, never also a false negative.
     """
-    tallies = ", ".join(
-        f"""struct(
-            '{strategy}' AS strategy,
-            count_if({proposal} = client_crm_id) AS tp,
-            count_if({proposal} IS NOT NULL AND {proposal} IS DISTINCT FROM client_crm_id) AS fp,
-            count_if({proposal} IS NULL AND client_crm_id IS NOT NULL) AS fn)"""
+    tallies = {
+        strategy: {
+            "tp": f"count_if({proposal} = client_crm_id)",
+            "fp": f"count_if({proposal} IS NOT NULL AND {proposal} IS DISTINCT FROM client_crm_id)",
+            "fn": f"count_if({proposal} IS NULL AND client_crm_id IS NOT NULL)",
+        }
         for strategy, proposal in strategies.items()
+    }
+    rates = aggregate_rows(checked, "strategy", tallies).selectExpr(
+        "*",
+        "coalesce(try_divide(tp, tp + fp), 0) AS match_precision",
+        "coalesce(try_divide(tp, tp + fn), 0) AS match_recall",
+        "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1",
     )
-    return (
-        checked.selectExpr(f"array({tallies}) AS tallies")
-        .selectExpr("inline(tallies)")
-        .selectExpr(
-            "*",
-            "coalesce(try_divide(tp, tp + fp), 0) AS match_precision",
-            "coalesce(try_divide(tp, tp + fn), 0) AS match_recall",
-            "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1",
-        )
-        .selectExpr("*", f"match_precision > {MINIMUM_PRECISION} AS passed")
-    )
+    return rates.selectExpr("*", f"match_precision > {MINIMUM_PRECISION} AS passed")
 
 
 def customer_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +120,7 @@ def match_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_by_name_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match names faster, giving up the weakest matches. The scores returned are exact."""
     legacy, master = customer_tables(spark, data_dir)
-    return _matched_codes(with_name_match(legacy, master, threshold=QUICK_THRESHOLD, max_slack=QUICK_MAX_SLACK))
+    return _matched_codes(with_name_match(legacy, master, threshold=QUICK_THRESHOLD, max_skips=QUICK_MAX_SKIPS))
 
 
 def reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:

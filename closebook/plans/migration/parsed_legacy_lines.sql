@@ -7,7 +7,10 @@ SELECT *,
             WHEN cdcc SIMILAR TO '[\s\pZ]*(CC02|CC2)[\s\pZ]*' THEN 'Marketing'
             WHEN cdcc SIMILAR TO '[\s\pZ]*(CC03|CC3|03)[\s\pZ]*' THEN 'Production'
             WHEN cdcc SIMILAR TO '[\s\pZ]*' THEN 'Non affecté' END AS centre_libelle,
-       IF(mtht SIMILAR TO '-?[0-9]+([,.][0-9]{1,2})?', TRY_CAST(replace(mtht, ',', '.') AS DECIMAL(18, 2)), NULL) AS montant_ht,
-       IF(mttva SIMILAR TO '-?[0-9]+([,.][0-9]{1,2})?', TRY_CAST(replace(mttva, ',', '.') AS DECIMAL(18, 2)), NULL) AS montant_tva,
-       IF(mtttc SIMILAR TO '-?[0-9]+([,.][0-9]{1,2})?', TRY_CAST(replace(mtttc, ',', '.') AS DECIMAL(18, 2)), NULL) AS montant_ttc
+       IF(mtht SIMILAR TO '-?[0-9]+([,.][0-9]{1,2})?', TRY_CAST(replace(mtht, ',', '.') AS DECIMAL(18, 2)), NULL)
+           AS montant_ht,
+       IF(mttva SIMILAR TO '-?[0-9]+([,.][0-9]{1,2})?', TRY_CAST(replace(mttva, ',', '.') AS DECIMAL(18, 2)), NULL)
+           AS montant_tva,
+       IF(mtttc SIMILAR TO '-?[0-9]+([,.][0-9]{1,2})?', TRY_CAST(replace(mtttc, ',', '.') AS DECIMAL(18, 2)), NULL)
+           AS montant_ttc
 FROM checked_legacy_lines

@@ -1,7 +1,5 @@
 """Drift in the sales flow: its older half against its newer half, and each day against the last."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +25,6 @@ _DATE_RANGES = {
 }
 
 
-def distances(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The Wasserstein distance for numeric columns and the Jensen-Shannon distance for the others."""
-    numeric = drift.wasserstein(counts, keys).withColumn("method", F.lit("wasserstein"))
-    categorical = drift.jensen_shannon(counts.where("label IS NOT NULL"), keys)
-    return numeric.unionByName(categorical.withColumn("method", F.lit("jensen_shannon")))
-
-
 def store_drift_report(staged_sales: DataFrame, lake: Lake) -> DataFrame:
     """Compare the halves column by column, and store the report with each half's date range.
 
@@ -43,7 +34,11 @@ def store_drift_report(staged_sales: DataFrame, lake: Lake) -> DataFrame:
     counts, ranges = materialize_measured(
         drift.count_by_side(staged_sales, older, NUMERIC, (*CATEGORICAL, "source", "date_vente")), **_DATE_RANGES
     )
-    columns = distances(counts.where("column_name != 'date_vente'"), ["column_name"]).selectExpr(
+    numeric = drift.wasserstein(counts, ["column_name"]).withColumn("method", F.lit("wasserstein"))
+    categorical = drift.jensen_shannon(
+        counts.where("label IS NOT NULL AND column_name != 'date_vente'"), ["column_name"]
+    )
+    columns = numeric.unionByName(categorical.withColumn("method", F.lit("jensen_shannon"))).selectExpr(
         "*", f"{drift.DISTANCE_THRESHOLD}D AS threshold", f"distance >= {drift.DISTANCE_THRESHOLD}D AS drifted"
     )
     verdict = columns.selectExpr("collect_list(struct(*)) AS columns", "avg(int(drifted)) >= 0.5 AS dataset_drifted")
@@ -62,13 +57,17 @@ def daily_drift(sales: DataFrame) -> DataFrame:
         "later AS jour", "earlier AS baseline_jour", "stack(2, earlier, true, later, false) AS (date_vente, older)"
     )
     keys = ["jour", "column_name", "baseline_jour"]
-    counts = materialize(
-        daily.join(F.broadcast(roles), "date_vente")
-        .groupBy(*keys, "number", "label")
-        .agg(F.expr("sum(IF(older, n, 0)) AS baseline"), F.expr("sum(IF(older, 0, n)) AS current"))
+    # Two rows per day: the calendar bounds this broadcast.
+    sides = daily.join(F.broadcast(materialize(roles)), "date_vente").selectExpr(
+        *keys, "number", "label", "IF(older, n, 0) AS baseline", "IF(older, 0, n) AS current"
     )
-    drifted = f"round(distance, 9) >= {drift.DISTANCE_THRESHOLD}D AS drifted"
-    return distances(counts, keys).selectExpr(*keys, "distance", drifted)
+    by_label = (
+        sides.where("label IS NOT NULL")
+        .groupBy(*keys, "label")
+        .agg(F.expr("sum(baseline) AS baseline"), F.expr("sum(current) AS current"))
+    )
+    measured = drift.wasserstein(sides, keys).unionByName(drift.jensen_shannon(by_label, keys))
+    return measured.selectExpr(*keys, "distance", f"round(distance, 9) >= {drift.DISTANCE_THRESHOLD}D AS drifted")
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +106,12 @@ def drift_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_drift(Sources(spark, data_dir).sales())
 
 
+def drift_by_centre_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each centre's amounts, quantities and accounts for drift, by the method that suits its size."""
+    counts = drift.count_by_side(*_halves(spark, data_dir), NUMERIC, ["compte_id"], by=["centre_cout_id"])
+    return drift.judge_by_size(materialize(counts), ["centre_cout_id", "column_name"])
+
+
 def drift_by_centre_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every cost centre for a shift in its sale amounts, to within 0.02."""
     return drift.approximate_kolmogorov_smirnov(*_halves(spark, data_dir), "montant_reel", ["centre_cout_id"])

@@ -12,7 +12,8 @@ counts AS (
     FROM (SELECT *, unnest([jour, baseline_jour]) AS date_vente FROM days) JOIN cells USING (date_vente)
     GROUP BY ALL),
 shares AS (
-    SELECT *, b / sum(b) OVER whole AS p, c / sum(c) OVER whole AS q, sum(b * x::DOUBLE) OVER whole / sum(b) OVER whole AS mean,
+    SELECT *, b / sum(b) OVER whole AS p, c / sum(c) OVER whole AS q,
+           sum(b * x::DOUBLE) OVER whole / sum(b) OVER whole AS mean,
            abs(sum(b) OVER rising / sum(b) OVER whole - sum(c) OVER rising / sum(c) OVER whole)
                * coalesce(lead(x) OVER rising - x, 0) AS area
     FROM counts WINDOW whole AS (PARTITION BY jour, column_name), rising AS (PARTITION BY jour, column_name ORDER BY x))

@@ -7,7 +7,8 @@ WITH flags AS (
 tested AS (
     SELECT column_name, avg(flag) FILTER (older) AS baseline_share, avg(flag) FILTER (NOT older) AS current_share,
            coalesce((current_share - baseline_share) / nullif(sqrt(
-               avg(flag) * (1 - avg(flag)) * (1 / count(*) FILTER (older) + 1 / count(*) FILTER (NOT older))), 0), 0) AS z
+               avg(flag) * (1 - avg(flag)) * (1 / count(*) FILTER (older) + 1 / count(*) FILTER (NOT older))), 0), 0)
+                   AS z
     FROM flags GROUP BY 1 HAVING count(*) >= 2),
 tails AS (
     SELECT *, CASE WHEN z = 0 THEN 1 WHEN abs(z) > 7 THEN 0

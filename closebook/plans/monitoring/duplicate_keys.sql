@@ -6,7 +6,8 @@ WITH keyed (check_name, key_value, content) AS (
     UNION ALL
     SELECT 'forecast_id', forecast_id::VARCHAR, to_json(f) FROM fin_forecast f
     UNION ALL
-    SELECT 'forecast_grain', periode_cible || '|' || date_revision || '|' || centre_cout_id || '|' || compte_id, to_json(f)
+    SELECT 'forecast_grain', periode_cible || '|' || date_revision || '|' || centre_cout_id || '|' || compte_id,
+           to_json(f)
     FROM fin_forecast f
     UNION ALL
     SELECT 'erp_document', cdsoc || '|' || numpce, to_json(e) FROM erp_ligne e)

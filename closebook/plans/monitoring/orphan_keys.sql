@@ -3,7 +3,8 @@ WITH orphans (table_name, column_name, orphan_id) AS (
     UNION ALL SELECT 'crm_vente', 'compte_id', compte_id FROM crm_vente ANTI JOIN fin_compte USING (compte_id)
     UNION ALL SELECT 'crm_vente', 'client_id', client_id FROM crm_vente ANTI JOIN crm_client USING (client_id)
     UNION ALL SELECT 'crm_vente', 'produit_id', produit_id FROM crm_vente ANTI JOIN crm_produit USING (produit_id)
-    UNION ALL SELECT 'fin_budget', 'centre_cout_id', centre_cout_id FROM fin_budget ANTI JOIN fin_centre USING (centre_cout_id)
+    UNION ALL SELECT 'fin_budget', 'centre_cout_id', centre_cout_id FROM fin_budget ANTI JOIN fin_centre
+        USING (centre_cout_id)
     UNION ALL SELECT 'fin_budget', 'compte_id', compte_id FROM fin_budget ANTI JOIN fin_compte USING (compte_id)
     UNION ALL SELECT 'fin_budget', 'version_id', version_id FROM fin_budget ANTI JOIN fin_version USING (version_id)
     UNION ALL SELECT 'fin_forecast', 'centre_cout_id', centre_cout_id

@@ -1,15 +1,14 @@
 """Checks on the sources as delivered: keys, references between tables, and row invariants."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.money import TOTAL
 from closebook.operators import documents
 from closebook.operators.comparison import differences
+from closebook.operators.reshape import aggregate_rows, union_all
 from closebook.operators.skew import spread
-from closebook.sources.flows import LEGACY_AMOUNT_SHAPE
+from closebook.sources.flows import EVENTS, LEGACY_AMOUNT_SHAPE
 from closebook.sources.tables import Sources
 
 # For each table, its foreign keys and the table whose first column they point to.
@@ -52,13 +51,13 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.selectExpr(f"'{parent}' AS parent", f"{rows.columns[0]} AS orphan_id")
 
     used = (
-        reduce(DataFrame.union, map(pointers, FOREIGN_KEYS))
+        union_all(map(pointers, FOREIGN_KEYS))
         .where("orphan_id IS NOT NULL")
         .groupBy("table_name", "column_name", "parent", "orphan_id")
         .agg(F.expr("count(*) AS row_count"))
     )
     parents = sorted({parent for keys in FOREIGN_KEYS.values() for parent in keys.values()})
-    orphans = used.join(reduce(DataFrame.union, map(known_ids, parents)), ["parent", "orphan_id"], "anti")
+    orphans = used.join(union_all(map(known_ids, parents)), ["parent", "orphan_id"], "anti")
     return orphans.select("table_name", "column_name", "orphan_id", "row_count")
 
 
@@ -80,17 +79,26 @@ def repeated_keys(rows: DataFrame, keys: dict[str, list[str]]) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List repeated keys in the exports, telling plain repeats from conflicting rows."""
     sources = Sources(spark, data_dir)
-    return reduce(DataFrame.union, (repeated_keys(sources.table(table), keys) for table, keys in UNIQUE_KEYS.items()))
+    return union_all(repeated_keys(sources.table(table), keys) for table, keys in UNIQUE_KEYS.items())
+
+
+def double_entered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales that agree in everything but their id, with the amount by which they inflate the actuals."""
+    sales = Sources(spark, data_dir).sales()
+    entries = sales.groupBy(*(name for name in sales.columns if name != "vente_id")).agg(
+        F.expr("count(*) AS entries"), F.expr("min(vente_id) AS first_vente_id"), F.expr(
+            "max(vente_id) AS last_vente_id"
+        )
+    )
+    return entries.where("entries > 1").selectExpr("*", f"CAST(montant_reel * (entries - 1) AS {TOTAL}) AS excess")
 
 
 def count_breaches(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Check named SQL conditions on every row in one pass. A null outcome is a breach."""
-    tallies = ", ".join(
-        f"struct('{rule}' AS rule, count(*) AS checked, count_if(({holds}) IS NOT TRUE) AS violations)"
-        for rule, holds in rules.items()
-    )
-    counted = rows.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
-    return counted.selectExpr("*", "violations = 0 AS holds")
+    tallies = {
+        rule: {"checked": "count(*)", "violations": f"count_if(({holds}) IS NOT TRUE)"} for rule, holds in rules.items()
+    }
+    return aggregate_rows(rows, "rule", tallies).selectExpr("*", "violations = 0 AS holds")
 
 
 def source_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,18 +118,30 @@ def source_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
         "vente_produit_range": "produit_id BETWEEN 1 AND last_product",
     }
     amounts = sources.table("erp_ligne").where(F.col("mtht").rlike(rf"^{LEGACY_AMOUNT_SHAPE}\z"))
-    objects = spread(sources.table("app_log")).select(
-        F.explode(F.array_compact(F.array(documents.members("doc")))).alias("members")
-    )
-    event_type = "try_element_at(filter(map_entries(members), member -> member.key = 'event_type'), -1).value"
+    # Exploding keeps the objects without a filter, which Spark would push down and evaluate twice.
+    verdicts = F.explode(F.array_compact(F.array(_message_goes_with_error("doc"))))
+    objects = spread(sources.table("app_log")).select(verdicts.alias("agrees"))
     checks = [
         (bounded_sales, sales_rules),
         (sources.table("fin_budget"), {"budget_positive": "montant_budget > 0"}),
         (sources.table("fin_forecast"), {"forecast_positive": "montant_forecast > 0"}),
         (amounts, {"erp_net_not_negative": "mtht NOT RLIKE '^-.*[1-9]'"}),
-        (objects, {"message_only_on_error": f"map_contains_key(members, 'message') = ({event_type} <=> 'error')"}),
+        (objects, {"message_only_on_error": "agrees"}),
     ]
-    return reduce(DataFrame.union, (count_breaches(rows, rules) for rows, rules in checks))
+    return union_all(count_breaches(rows, rules) for rows, rules in checks)
+
+
+def _message_goes_with_error(document: str) -> Column:
+    """Whether an event has a message exactly if it is an error; null if it is no JSON object."""
+    plain = F.array(F.from_json(document, "event_type string, message string"))
+    in_plain = F.transform(plain, lambda event: event.message.isNotNull() == (event.event_type == "error"))[0]
+
+    def in_any(members: Column) -> Column:
+        event_types = F.filter(F.map_entries(members), lambda member: member.key == "event_type")
+        return F.map_contains_key(members, "message") == F.get(F.reverse(event_types), 0).value.eqNullSafe("error")
+
+    in_other = F.transform(F.array(documents.members(document)), in_any)[0]
+    return F.when(documents.plainly_valid(document, EVENTS.contract), in_plain).otherwise(in_other)
 
 
 def account_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +169,7 @@ def result_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     budget = sources.table("fin_budget").select("periode", "centre_cout_id", "compte_id", "montant_budget")
     forecast = sources.table("fin_forecast").select("montant_forecast", "compte_id", "centre_cout_id", "periode_cible")
-    return differences(budget, forecast).selectExpr(
+    return differences(spread(budget), spread(forecast)).selectExpr(
         "get(texts, 0) AS text_value",
         *(f"CAST(get(numbers, {index}) AS {TOTAL}) AS number_{index + 1}" for index in range(3)),
         "left_count",

@@ -3,7 +3,8 @@
 WITH counts AS (
     SELECT column_name, x::DOUBLE AS x, count(*) FILTER (older) AS b, count(*) FILTER (NOT older) AS c
     FROM (
-        SELECT older, unnest(['montant_reel', 'quantite', 'centre_cout_id', 'compte_id', 'produit_id', 'source']) AS column_name,
+        SELECT older, unnest(['montant_reel', 'quantite', 'centre_cout_id', 'compte_id', 'produit_id', 'source'])
+               AS column_name,
                unnest([montant_reel, quantite, centre_cout_id, compte_id, produit_id, 0]::DECIMAL(38, 2)[]) AS x
         FROM halved_sales) cells
     GROUP BY column_name, cells.x)

@@ -1,11 +1,12 @@
 """Building the star schema: ten typed staging views, then six dimensions and five facts."""
 
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.money import TOTAL
+from closebook.operators.reshape import union_all
 from closebook.operators.skew import spread
 from closebook.operators.variance import variance
 from closebook.plans.ingestion.bronze import land
@@ -118,7 +119,7 @@ def control_totals(marts: Tables) -> DataFrame:
         )
         for name, table in marts.items()
     )
-    return reduce(DataFrame.union, totals)
+    return union_all(totals)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:

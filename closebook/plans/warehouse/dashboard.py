@@ -1,12 +1,16 @@
 """The data behind the executive, controlling and operations dashboards, as one JSON document."""
 
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.money import TOTAL
+from closebook.operators.reshape import union_all
 from closebook.plans.controlling.revenue import centre_revenue, manager_revenue, revenue_curve
 from closebook.plans.controlling.variance import largest_variances, totals_by_nature
+from closebook.plans.governance.access import audit_access
+from closebook.plans.governance.publishing import PUBLISHED_VARIANCE, measure_storage
 from closebook.plans.warehouse.build import Tables, build_marts, stage_sources
 from closebook.plans.warehouse.marts import largest_allocations_first
 from closebook.plans.warehouse.suites import stored_results
@@ -62,6 +66,7 @@ def export_dashboards(staging: Tables, marts: Tables, lake: Lake) -> DataFrame:
             "row_counts": {name: figures[name] for name in ROW_COUNTS},
         },
         "tests": _test_counts(lake),
+        "published": _published_section(lake),
     }
     write_document(lake.spark, f"{lake.root}/dashboard.json", document)
     types = {name: kind for name, (_, _, kind) in HEADLINES.items()} | dict.fromkeys(ROW_COUNTS, "bigint")
@@ -83,5 +88,14 @@ def _test_counts(lake: Lake) -> dict[str, int] | None:
     results = stored_results(lake).values()
     if not results:
         return None
-    counts = reduce(DataFrame.union, results).selectExpr("count_if(status = 'pass') AS passed", "count(*) AS total")
+    counts = union_all(results).selectExpr("count_if(status = 'pass') AS passed", "count(*) AS total")
     return counts.first().asDict()
+
+
+def _published_section(lake: Lake) -> dict[str, Callable[[], DataFrame]] | None:
+    if not lake.published.exists(PUBLISHED_VARIANCE):
+        return None
+    return {
+        "access": lambda: audit_access(lake.published.read(PUBLISHED_VARIANCE)),
+        "storage": lambda: measure_storage(lake.published),
+    }

@@ -61,9 +61,12 @@ PAYLOAD_OF = {f"staging.{flow.table}": f"raw.{flow.raw_table}.data" for flow in
 
 def describe_warehouse(lake: Lake, snapshot_at: datetime) -> DataFrame:
     """One catalog row per raw table, staging view and mart, with its ``row_count``."""
-    tables = {f"raw.{name}": store.read(name) for store in (lake.raw, lake.migration) for name in store.names()}
-    tables |= {f"staging.{name}": view for name, view in staging_views(lake).items()}
-    tables |= {f"mart.{name}": lake.marts.read(name) for name in lake.marts.names()}
+    layers = {
+        "raw": lake.raw.read_all() | lake.migration.read_all(),
+        "staging": staging_views(lake),
+        "mart": lake.marts.read_all(),
+    }
+    tables = {f"{layer}.{name}": table for layer, named in layers.items() for name, table in named.items()}
     row_counts = in_parallel(lake.spark, (table.count for table in tables.values()))
     outcomes = defaultdict(list)
     for layer, results in stored_results(lake).items():

@@ -2,16 +2,19 @@
 -- uses: accepted_budget, accepted_forecast, erp_migration
 WITH legacy AS (SELECT * FROM erp_migration WHERE ligne_valide AND client_id IS NOT NULL),
 keys (table_name, column_name, nulls, counts) AS (
-    SELECT 'crm_client', 'client_id', count(*) - count(client_id), map_values(histogram(client_id)) FROM accepted_customers
+    SELECT 'crm_client', 'client_id', count(*) - count(client_id), map_values(histogram(client_id))
+    FROM accepted_customers
     UNION ALL
-    SELECT 'crm_produit', 'produit_id', count(*) - count(produit_id), map_values(histogram(produit_id)) FROM accepted_products
+    SELECT 'crm_produit', 'produit_id', count(*) - count(produit_id), map_values(histogram(produit_id))
+    FROM accepted_products
     UNION ALL
     SELECT 'crm_vente', 'vente_id', count(*) - count(vente_id), map_values(histogram(vente_id)) FROM accepted_sales
     UNION ALL
     SELECT 'fin_centre', 'centre_cout_id', count(*) - count(centre_cout_id), map_values(histogram(centre_cout_id))
     FROM accepted_centres
     UNION ALL
-    SELECT 'fin_compte', 'compte_id', count(*) - count(compte_id), map_values(histogram(compte_id)) FROM accepted_accounts
+    SELECT 'fin_compte', 'compte_id', count(*) - count(compte_id), map_values(histogram(compte_id))
+    FROM accepted_accounts
     UNION ALL
     SELECT 'fin_budget', 'budget_id', count(*) - count(budget_id), map_values(histogram(budget_id)) FROM accepted_budget
     UNION ALL

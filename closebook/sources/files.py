@@ -32,6 +32,11 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def require_replaceable(self, folder: str) -> None:
+        """Raise unless the folder is missing or holds only what Spark's writers leave there."""
+        if foreign := [name for name in self.names(folder) if not name.startswith("part-") and "=" not in name]:
+            raise FileExistsError(f"Not replacing {folder}: it holds {foreign[0]!r}, which no job wrote")
+
     def read_json(self, path: str) -> Any:
         """Parse a control file; None if it is missing."""
         system, location = self._locate(path)

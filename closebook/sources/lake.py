@@ -10,7 +10,8 @@ from closebook.sources.store import TableStore
 class Lake:
     """Data moves from ``bronze`` through ``raw`` and ``migration`` to ``marts``, then ``published``.
 
-    ``reports`` holds what the jobs say about their own work: counts, test results and scores.
+    ``profiles`` holds each access profile's own dataset, and ``reports`` what the jobs say about
+    their work: counts, test results and scores.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -21,6 +22,7 @@ class Lake:
         self.migration = TableStore(spark, f"{root}/migration")
         self.marts = TableStore(spark, f"{root}/marts")
         self.published = TableStore(spark, f"{root}/published")
+        self.profiles = TableStore(spark, f"{root}/profiles")
         self.reports = TableStore(spark, f"{root}/reports")
 
     @classmethod

@@ -71,23 +71,23 @@ class MergedTable:
             changes.unpersist()
         emptied = sorted(set(touched) - set(written.get["parts"]))
         self._files.write_json(f"{self._pending}/_delivery.json", {"delivery": delivery, "emptied": emptied})
-        self._install(delivery, emptied)
+        self.recover()
         return True
 
     def recover(self) -> None:
-        """Finish a merge that stopped while it was being copied over the table."""
+        """Carry a fully written pending merge over to the table, unless it is already there."""
         pending = self._files.read_json(f"{self._pending}/_delivery.json")
         if pending and not self.applied(pending["delivery"]):
-            self._install(pending["delivery"], pending["emptied"])
+            self._copy_pending(pending["emptied"])
+            self._files.write_json(self._receipt(pending["delivery"]), pending)
 
-    def _install(self, delivery: str, emptied: list[str]) -> None:
+    def _copy_pending(self, emptied: list[str]) -> None:
         rows = self.spark.read.schema(self._schema).parquet(self._pending)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("part").parquet(self._table)
         # A dynamic overwrite only reaches the partitions that still have rows.
         for part in emptied:
             rows.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._table}/part={quote(part, safe='')}")
-        self._files.write_json(self._receipt(delivery), {"delivery": delivery})
 
     def _stored(self) -> DataFrame:
         folders = [self._table] if self._files.exists(self._table) else []

@@ -37,6 +37,8 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, **properties: Any) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table."""
+        if not self.exists(name):
+            self._files.require_replaceable(self.path(name))
         writer = rows.write
         if partition_by:
             # Rebalancing gathers each partition's rows, and splits a partition too large for one task.
@@ -61,6 +63,10 @@ class TableStore:
         """The complete tables, in alphabetical order."""
         return [name for name in self._files.names(self.root) if name.isidentifier() and self.exists(name)]
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every complete table, by name."""
+        return {name: self.read(name) for name in self.names()}
+
     def _record(self, name: str) -> str:
         return f"{self.path(name)}/_table.json"
 

@@ -39,8 +39,9 @@ def typed(rows: DataFrame, flow: Flow) -> DataFrame:
 def usable(rows: DataFrame, flow: Flow) -> DataFrame:
     """The rows fit for reporting, typed: those that meet the contract and whose dates exist."""
     accepted = typed(rows.where(flow.conforms()), flow)
-    dates = date_columns(flow)
-    return accepted.dropna(subset=dates) if dates else accepted
+    for name in date_columns(flow):
+        accepted = accepted.where(f"{name} IS NOT NULL")
+    return accepted
 
 
 class Sources:

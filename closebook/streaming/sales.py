@@ -65,11 +65,15 @@ class MonthlyDrift(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         recent = stream.where(SALES.conforms()).where(F.col("date_vente") >= self._since)
-        mix = recent.groupBy(month_start("date_vente").alias("periode"), "produit_id").agg(F.expr("count(*) AS current"))
+        mix = recent.groupBy(month_start("date_vente").alias("periode"), "produit_id").agg(
+            F.expr("count(*) AS current")
+        )
         return mix.writeStream.outputMode("complete").foreachBatch(lambda counts, _: self._restate(counts))
 
     def read(self) -> DataFrame:
-        return self._tables.read("drift") if self._tables.exists("drift") else literal_table(self.spark, [], self.SCHEMA)
+        if not self._tables.exists("drift"):
+            return literal_table(self.spark, [], self.SCHEMA)
+        return self._tables.read("drift")
 
     def _restate(self, mix: DataFrame) -> None:
         sold = mix.join(self._baseline, "produit_id", "left").fillna(0, ["baseline"]).drop("produit_id").persist()

@@ -29,6 +29,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def session_settings(spark):
+    """Change session settings for the length of one test."""
+    changed = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            changed.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample():
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

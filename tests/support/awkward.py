@@ -29,7 +29,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> Path:
 
 
 def sale(key, day="2025-07-10", centre=2, account=1, product=1, customer=1, amount="100", quantity=1) -> tuple:
-    return key, day and date.fromisoformat(day), centre, account, product, customer, amount and Decimal(amount), quantity
+    sold_on = day and date.fromisoformat(day)
+    return key, sold_on, centre, account, product, customer, amount and Decimal(amount), quantity
 
 
 def budget_line(key, period="2025-07-01", centre=2, account=1, version=1, amount="100") -> tuple:
@@ -118,7 +119,17 @@ def _sales() -> list[tuple]:
 
 
 def _budget() -> list[tuple]:
-    periods = ("2025-07-15", "2025-02-30", "0000-01-01", "01/07/2025", "", None, " 2025-07-01", "2025-07-01\n", 'a,"b"\r\n')
+    periods = (
+        "2025-07-15",
+        "2025-02-30",
+        "0000-01-01",
+        "01/07/2025",
+        "",
+        None,
+        " 2025-07-01",
+        "2025-07-01\n",
+        'a,"b"\r\n',
+    )
     return [
         budget_line(1, amount="10000"),
         budget_line(1, amount="10000"),
@@ -208,7 +219,19 @@ def _legacy_customers() -> list[tuple]:
 def _legacy_lines() -> list[tuple]:
     centres = ("", "  ", " CC1 ", "CC02\t", " 03\n", "02", "cc01", None)
     days = ("31/02/2024", "29/02/2024", "00/00/0000", "01/01/0000", "1/3/2024", "15/03/2024 ", "15/03/24", "", None)
-    amounts = ("-0,05", "-0,00", "12.5", "12", "1,234", "1 000,00", "9" * 16 + ",99", "9" * 17 + ",00", "1,00\n", "", None)
+    amounts = (
+        "-0,05",
+        "-0,00",
+        "12.5",
+        "12",
+        "1,234",
+        "1 000,00",
+        "9" * 16 + ",99",
+        "9" * 17 + ",00",
+        "1,00\n",
+        "",
+        None,
+    )
     return [
         legacy_line(),
         legacy_line(),
@@ -232,7 +255,9 @@ def _events() -> list[tuple]:
         plain.replace(", ", ",\r\n\t").replace("login", "\\u006cogin"),
         plain.replace('"niveau"', '"\\u006eiveau"'),
         json.dumps(dict(reversed(json.loads(plain).items())), separators=(",", ":")),
-        event(timestamp="2025-01-01T10:00:00.5", event_type="error", niveau="error", message='Jeton "périmé" 🔒\n' * 900),
+        event(
+            timestamp="2025-01-01T10:00:00.5", event_type="error", niveau="error", message='Jeton "périmé" 🔒\n' * 900
+        ),
         event(timestamp="0000-01-01T00:00:00"),
         *(event(timestamp=time) for time in times),
         *(event(client_id=value) for value in (12.0, 100.0, 1.5, "1", True, None, 0, -3.0, BIG, 2**64, 1e30, [1], {})),
@@ -246,7 +271,10 @@ def _events() -> list[tuple]:
         '{"client_id": "x", "event_type": "error", ' + plain[1:],
         '{"extra": {"a": {"b": 1, "b": 2}}, "produit_id": {"a": [{"b": 1, "b": 2}], "niveau": 1}, ' + plain[1:],
         *(plain + tail for tail in (" x", "}", "]", plain, "," + plain, ', {"a": 1}]')),
-        *(plain.replace(*swap) for swap in (("}", ",}"), ('"', "'"), ("7", "07"), ("7", "NaN"), ("s1", "s\t1"), ("s1", "\\x"))),
+        *(
+            plain.replace(*swap)
+            for swap in (("}", ",}"), ('"', "'"), ("7", "07"), ("7", "NaN"), ("s1", "s\t1"), ("s1", "\\x"))
+        ),
         *(plain[:40], f"[{plain}]", "{}", "null", "12", '"text"', "", " "),
     ]
     return list(enumerate(documents, start=-1))
@@ -259,13 +287,24 @@ def _catalog() -> list[tuple]:
         for step in range(1, 12)
     ]
     return [
-        node(first, "crm.Clients", cols=[column("id", "int"), column("email", None), column("id", "text"), column("Old")]),
+        node(
+            first, "crm.Clients", cols=[column("id", "int"), column("email", None), column("id", "text"), column("Old")]
+        ),
         node(first, "crm.gone", cols=[column("EMAIL"), column(None)]),
         node(first, "crm.order", cols=[column("email")]),
         node(second, "crm.Clients", cols=[column("email"), column("id", "int"), column("old", None), None]),
         node(second, "crm.order"),
-        node(last, "crm.Clients", [], [column("id", statuses=["pass", "success"]), column("Email", statuses=[None, "pass"])]),
-        node(last, "crm.order", cols=[column(name) for name in ("Client_id", "Client_id", "order_id", "site_id", "id", "x_ID")]),
+        node(
+            last,
+            "crm.Clients",
+            [],
+            [column("id", statuses=["pass", "success"]), column("Email", statuses=[None, "pass"])],
+        ),
+        node(
+            last,
+            "crm.order",
+            cols=[column(name) for name in ("Client_id", "Client_id", "order_id", "site_id", "id", "x_ID")],
+        ),
         node(last, "crm.site", cols=[column("ID", statuses=["warn"]), column("ID", statuses=["error", "PASS"])]),
         node(last, "crm.sites", cols=[column("id"), column("email_valide"), column("EMAİL"), column("email\n")]),
         node(last, "crm.zz", cols=[column("id"), column("email"), None], name="clients"),
@@ -292,7 +331,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "crm_vente": _sales(),
         "crm_client": _customers(),
-        "crm_produit": [(1, "PRD0001", "Lampe", "Électronique"), (2, "PRD2", " ", None), (-1, "PRD0003", "", "Electronique")],
+        "crm_produit": [
+            (1, "PRD0001", "Lampe", "Électronique"),
+            (2, "PRD2", " ", None),
+            (-1, "PRD0003", "", "Electronique"),
+        ],
         "app_log": _events(),
         "fin_centre": [
             (1, "CC001", "Siège", "Zoé Martin", None),
@@ -317,7 +360,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (5, "7030", "Ventes produits", "produit"),
             (9, "7090", "Divers", "Produit"),
         ],
-        "fin_version": [(1, "Initial", "2024-12-01"), (2, "Revu", "2024-11-01"), (3, "Bis", "2024-12-01"), (4, "", "2025-02-30")],
+        "fin_version": [
+            (1, "Initial", "2024-12-01"),
+            (2, "Revu", "2024-11-01"),
+            (3, "Bis", "2024-12-01"),
+            (4, "", "2025-02-30"),
+        ],
         "fin_budget": _budget(),
         "fin_forecast": _forecast(),
         "erp_client": _legacy_customers(),

@@ -73,7 +73,9 @@ def score(a: str | None, b: str | None) -> float:
     return max(ratio(a, b), (0.9 if stretch <= 8 else 0.6) * max(window_ratio(a, b), 0.95 * by_words))
 
 
-def best_matches(wanted: Iterable[str | None], master: Iterable[tuple[int, str | None]]) -> dict[str, tuple[int, float]]:
+def best_matches(
+    wanted: Iterable[str | None], master: Iterable[tuple[int, str | None]]
+) -> dict[str, tuple[int, float]]:
     """For each wanted name that scores 85 or more against some master name: (id, score)."""
     last_ids = {name: customer for customer, name in sorted(master) if name}
     matches = {}
@@ -84,7 +86,9 @@ def best_matches(wanted: Iterable[str | None], master: Iterable[tuple[int, str |
     return matches
 
 
-def holt(points: Sequence[float], alpha: float, beta: float, level: float, trend: float) -> tuple[np.ndarray, float, float]:
+def holt(
+    points: Sequence[float], alpha: float, beta: float, level: float, trend: float
+) -> tuple[np.ndarray, float, float]:
     """The one-step errors, and the final level and trend."""
     errors = []
     for point in points:

@@ -1,5 +1,7 @@
 """Every report with an exact result, against its DuckDB statement or the brute-force matcher."""
 
+import re
+
 import pytest
 
 from closebook.reports import available_reports
@@ -14,9 +16,20 @@ PARTLY_STATED = {
     "status_summary": ("test_status_summary", []),
 }
 STATED = {name: (name, []) for name in REPORTS if name in Statements() or name in BY_BRUTE_FORCE} | PARTLY_STATED
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.mark.parametrize("report", STATED)
-def test_report_returns_the_expected_rows(spark, dataset, report):
+def test_report_returns_the_expected_rows(spark, dataset, report, capsys):
     statement, unstated = STATED[report]
-    dataset.assert_agrees(REPORTS[report](spark, dataset.folder).drop(*unstated), statement)
+    result = REPORTS[report](spark, dataset.folder)
+    dataset.assert_agrees(result.drop(*unstated), statement)
+    result.explain()
+    assert not UNSCALABLE_STEPS.search(capsys.readouterr().out)
+
+
+def test_contract_bounds_and_column_pruning_reach_the_scans(spark, sample, capsys):
+    REPORTS["variance_by_nature"](spark, sample.folder).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThan(montant_reel,0.00)" in plan
+    assert "ReadSchema: struct<compte_id:bigint,nature:string>" in plan
