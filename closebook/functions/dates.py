@@ -9,10 +9,11 @@ from closebook.functions import ColumnOrName, as_column
 _YEAR = r"(?!0000)\d{4}"
 
 
-def parse_iso_date(text: ColumnOrName) -> Column:
-    """Read a date written exactly YYYY-MM-DD."""
+def parse_iso_date(text: ColumnOrName, shape_checked: bool = False) -> Column:
+    """Read a date written exactly YYYY-MM-DD. ``shape_checked`` spares the pattern where a contract has applied it."""
     text = as_column(text)
-    return F.when(text.rlike(rf"^{_YEAR}-\d\d-\d\d\z"), text.try_cast("date"))
+    readable = text >= "0001" if shape_checked else text.rlike(rf"^{_YEAR}-\d\d-\d\d\z")
+    return F.when(readable, text.try_cast("date"))
 
 
 def parse_day_first_date(text: ColumnOrName) -> Column:

@@ -10,36 +10,28 @@ trace that an equi-join can follow:
 * Names of uneven length share a word. That scores the same for every such pair, so one master
   name per word and length stands for all of them, however common the word is.
 
-The first two are an overlap join. Bit masks of each name's grams and letters screen out nearly
-all chance meetings inside that join, and only the pairs that remain are scored.
+The first two are an overlap join on the rows of ``name_traces``; only its pairs are scored.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.grams import gram_set, letter_mask
-from closebook.operators.name_score import (
-    PARTIAL,
-    REMOTE_BEYOND,
-    REORDERED,
-    SCORE_PLACES,
-    UNEVEN_FROM,
-    comparable,
-    with_name_score,
-)
+from closebook.operators import name_traces
+from closebook.operators.name_score import REMOTE_BEYOND, SHARED_WORD_SCORE, UNEVEN_FROM, comparable, with_name_score
 from closebook.operators.overlap import Balancing, overlap_join
+from closebook.operators.reshape import union_all
 from closebook.operators.skew import spread
+from closebook.session import in_parallel
 from closebook.sources.scratch import materialize, materialize_measured
 
 MATCH_THRESHOLD = 85
-SHARED_WORD_SCORE = round(100 * REORDERED * PARTIAL, SCORE_PLACES)
 # From these numbers of possible pairs on, a search first asks only for scores from these floors.
 # That is cheap and settles most names, so that even a large family of similar names leaves few
 # for the wide search.
 STRICT_FLOORS = {94: 1e9, 90: 1e12}
 
-# How many grams are ranked by frequency. The others count as rare, which costs time but no match.
-_RANKED_GRAMS = 5000
 _NAME_BYTES_PER_TASK = 24 << 10
 
 
@@ -61,154 +53,52 @@ def best_matches(
     """
     if not MATCH_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The search is built for thresholds from {MATCH_THRESHOLD} to 100, got {threshold}")
-    both = wanted.selectExpr("name", "true AS wanted").unionByName(master.select("name", "id"), True)
-    distinct = both.groupBy("name").agg(
-        F.expr("count(wanted) > 0 AS wanted"), F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id")
+    (names, possible_pairs), gram_order = in_parallel(
+        master.sparkSession, [partial(_distinct_names, wanted, master), partial(name_traces.common_grams, master)]
     )
-    names, seen = materialize_measured(distinct, masters="count(first_id)", unknown="count_if(first_id IS NULL)")
-    names = names.where("name != ''")
-    found = names.where("wanted AND first_id IS NOT NULL").selectExpr(
-        "name", "name AS match", "last_id AS match_id", "100D AS score"
-    )
-    possible_pairs = seen["masters"] * seen["unknown"]
+    identical = names.where("wanted AND NOT on_left")
+    found = [identical.selectExpr("name", "name AS match", "last_id AS match_id", "100D AS score")]
     if not possible_pairs:
-        return found
-
-    strict = [floor for floor, from_pairs in STRICT_FLOORS.items() if floor > threshold and possible_pairs > from_pairs]
-    floors = [*strict, threshold]
-    allowances = {f"allowance_{step}": _allowance(floor, max_skips) for step, floor in enumerate(floors)}
-    traces = materialize(_traces(spread(names, _NAME_BYTES_PER_TASK)).withColumns(allowances))
-    for floor, allowance in zip(floors, allowances):
-        rows = traces.select("*", f"{allowance}.*").drop(*allowances).where("letters_allowed >= 0")
-        pairs = overlap_join(rows, _screen(), balancing if possible_pairs > balancing.from_pairs else None)
-        candidates = pairs.selectExpr("left_name AS name", "right_first_id AS first_id", "right_last_id", "right_name")
-        offers = with_name_score(candidates, "name", "right_name").toDF(
-            "name", "first_id", "match_id", "match", "score"
+        return found[0]
+
+    floors = [floor for floor, from_pairs in STRICT_FLOORS.items() if floor > threshold and possible_pairs > from_pairs]
+    passes = {f"allowance_{number}": floor for number, floor in enumerate([*floors, threshold])}
+    traces = materialize(
+        name_traces.traces(spread(names, _NAME_BYTES_PER_TASK), gram_order).withColumns(
+            {column: name_traces.allowance(floor, max_skips) for column, floor in passes.items()}
         )
+    )
+    for allowance, floor in passes.items():
+        rows = traces.select("*", f"{allowance}.*").drop(*passes).where("letters_allowed >= 0")
+        pairs = overlap_join(rows, name_traces.screen(), balancing if possible_pairs > balancing.from_pairs else None)
+        offers = _scored(pairs)
         if floor <= SHARED_WORD_SCORE:
-            offers = offers.union(_sharing_a_word(traces.where("role = 'outer'")))
-        settled = materialize(_best_of(offers, floor))
-        found = found.unionByName(settled)
+            offers = offers.unionByName(_sharing_a_word(traces.where("role = 'outer'")))
+        found.append(materialize(_best_of(offers, floor)))
         if floor > threshold:
-            unsettled = materialize(traces.where("on_left").join(settled, "name", "anti"))
+            unsettled = materialize(traces.where("on_left").join(found[-1], "name", "anti"))
             traces = traces.where("NOT on_left").unionByName(unsettled)
-    return found
-
-
-def _traces(names: DataFrame) -> DataFrame:
-    """One row per name, ``role`` and text that the score compares, with that text's grams and letters.
-
-    'similar' rows hold character pairs, which don't depend on the order of the words. A name with
-    a repeated word is also compared without the repeats, and so has two. 'inner' rows hold the
-    triples of the name as written and of its word lists; the 'outer' row those of all of them.
-    """
-
-    def trace(role: str, text: str, source: str, width: int, when: str = "true") -> str:
-        return f"'{role}', IF({when}, {text}, NULL), {source}, {width}"
-
-    padded = "concat(' ', name, ' ')"
-    rows = [
-        trace("similar", "name", padded, 2),
-        trace("similar", "once", padded, 2, when="once != sorted"),
-        trace("inner", "name", "name", 3),
-        trace("inner", "sorted", "sorted", 3, when="sorted != name"),
-        trace("inner", "once", "once", 3, when="once != sorted"),
-        trace("outer", "name", "concat_ws(' ', '', array_distinct(array(name, sorted, once)), '')", 3),
-    ]
-    texts = (
-        names.selectExpr("name", "first_id", "last_id", "sort_array(split(name, ' ')) AS words")
-        .selectExpr("*", "concat_ws(' ', words) AS sorted", "concat_ws(' ', array_distinct(words)) AS once")
-        .selectExpr("*", f"stack({len(rows)}, {', '.join(rows)}) AS (role, text, source, width)")
-        .where("text IS NOT NULL")
-    )
-    profiled = texts.withColumns(
-        {"grams": gram_set("source", "width", _common_grams(names)), "letters": letter_mask("text")}
-    )
-    return profiled.selectExpr(
-        "monotonically_increasing_id() AS id",
-        "name",
-        "first_id",
-        "last_id",
-        "first_id IS NULL AS on_left",
-        "role",
-        # Similar texts meet each other, and an inner text meets the outer texts of the other side.
-        "CASE WHEN role = 'similar' THEN 0L WHEN (role = 'inner') = (first_id IS NULL) THEN 1 ELSE 2 END AS bucket",
-        "int(role != 'outer') AS counted",
-        "length(text) AS span",
-        "text = name AS as_written",
-        "IF(text = once, size(array_distinct(words)), NULL) AS distinct_words",
-        "array_min(transform(words, word -> length(word))) AS shortest_word",
-        "grams.tokens",
-        *(f"{mask}.{half} AS {mask}_{half}" for mask in ("grams", "letters") for half in ("low", "high")),
-    )
+    return union_all(found)
 
 
-def _common_grams(names: DataFrame) -> list[str]:
-    """The most frequent character pairs and triples, by rising frequency."""
-    grams = (
-        names.selectExpr("concat(' ', name, ' ') AS padded", "explode(sequence(1, length(name) + 1)) AS start")
-        .selectExpr("explode(array(substr(padded, start, 2), substr(padded, start - 1, 3))) AS gram")
-        .groupBy("gram")
-        .count()
-    )
-    return grams.orderBy(F.desc("count"), "gram").limit(_RANKED_GRAMS).toArrow()["gram"].to_pylist()[::-1]
-
-
-def _allowance(floor: float, max_skips: int | None) -> Column:
-    """What a text may lack in a partner with which it scores ``floor`` or more.
-
-    At a ratio R of r, texts of lengths m and n are at most (1 - r)(m + n) edits apart, and the
-    first lacks at most m(1 - r / (2 - r)) of its characters in the second. A comparison whose
-    weight keeps it below the floor would need r above 1, and gets a negative allowance.
-    """
-    # Just under the floor, so that neither rounding nor floating point can cost a candidate.
-    share = (floor - 10**-SCORE_PLACES) / 100
-
-    def missing(weight: float, times: int = 1) -> str:
-        return f"floor(span * {times * (1 - share / (2 * weight - share))}D)"
-
-    def in_window(weight: float) -> tuple[str, str]:
-        # Every edit spoils two triples, and a missing character a third.
-        return missing(weight), f"2 * floor(span * {2 * (1 - share / weight)}D) + {missing(weight)}"
-
-    def allowance(letters: str, grams: str, slack: str, skips: str | None = None) -> str:
-        return f"""named_struct('letters_allowed', float({letters}), 'grams_allowed', float({grams}),
-            'slack', int({slack}), 'skips', int({skips or slack}))"""
-
-    # Similar texts each bring their half of the pair's edits. An edit spoils three pairs in all.
-    edits, slack = f"(span * {1 - share}D + 0.001)", missing(1, times=2)
-    similar = allowance(edits, f"3 * {edits}", slack, None if max_skips is None else f"least({slack}, {max_skips})")
-    # Among another's words, a name loses whole words only, and the triples that bridge two words.
-    dropped = f"CASE WHEN distinct_words IS NULL THEN NULL WHEN {missing(REORDERED)} BETWEEN 0 AND shortest_word THEN 0"
-    dropped += f" ELSE {missing(REORDERED)} END"
-    letters, triples = (
-        f"greatest(IF(as_written, {written}, {listed}), {among_words})"
-        for written, listed, among_words in zip(
-            in_window(PARTIAL), in_window(PARTIAL * REORDERED), (dropped, f"{dropped} + distinct_words - 1")
-        )
+def _distinct_names(wanted: DataFrame, master: DataFrame) -> tuple[DataFrame, int]:
+    """Each name once, ``on_left`` if no master carries it, and how many pairs a full comparison would try."""
+    both = union_all([wanted.selectExpr("name", "true AS wanted"), master.select("name", "id")])
+    distinct = both.groupBy("name").agg(
+        F.expr("count(wanted) > 0 AS wanted"),
+        F.expr("count(id) = 0 AS on_left"),
+        F.expr("min(id) AS first_id"),
+        F.expr("max(id) AS last_id"),
     )
-    inner, outer = allowance(letters, triples, triples), allowance("0", "0", "size(tokens)")
-    return F.expr(f"CASE role WHEN 'similar' THEN {similar} WHEN 'inner' THEN {inner} ELSE {outer} END")
-
-
-def _screen() -> Column:
-    """False for the pairs whose masks differ by more than their joint allowance.
+    names, seen = materialize_measured(distinct, left="count_if(on_left AND name != '')", right="count(first_id)")
+    return names.where("name != ''"), seen["left"] * seen["right"]
 
-    A bit that one mask has and the other lacks proves a missing letter or gram, so this never
-    rejects a true match. What an outer text has in excess isn't counted.
-    """
-
-    def lacking(side: str, other: str, mask: str) -> str:
-        bits = " + ".join(f"bit_count({side}_{mask}_{half} & ~{other}_{mask}_{half})" for half in ("low", "high"))
-        return f"{side}_counted * ({bits})"
 
-    return F.expr(
-        " AND ".join(
-            f"{lacking('left', 'right', mask)} + {lacking('right', 'left', mask)}"
-            f" <= left_{mask}_allowed + right_{mask}_allowed"
-            for mask in ("letters", "grams")
-        )
+def _scored(pairs: DataFrame) -> DataFrame:
+    candidates = pairs.selectExpr(
+        "left_name AS name", "right_name AS match", "right_first_id AS first_id", "right_last_id AS match_id"
     )
+    return with_name_score(candidates, "name", "match")
 
 
 def _sharing_a_word(names: DataFrame) -> DataFrame:
@@ -216,10 +106,10 @@ def _sharing_a_word(names: DataFrame) -> DataFrame:
     words = names.selectExpr("*", "explode(array_distinct(split(name, ' '))) AS word")
     firsts = (
         words.where("NOT on_left")
-        .groupBy("word", F.col("span").alias("master_span"))
-        .agg(F.expr("min(struct(first_id, last_id, name)) AS first"))
+        .groupBy("word", F.expr("length(name) AS match_length"))
+        .agg(F.expr("min(struct(first_id, last_id AS match_id, name AS match)) AS first"))
     )
-    stretch = "greatest(span, master_span) / least(span, master_span)"
+    stretch = "greatest(length(name), match_length) / least(length(name), match_length)"
     offers = words.where("on_left").join(firsts, "word").where(f"{stretch} BETWEEN {UNEVEN_FROM} AND {REMOTE_BEYOND}")
     return offers.selectExpr("name", "first.*", f"{SHARED_WORD_SCORE}D AS score")
 

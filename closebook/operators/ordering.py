@@ -1,12 +1,21 @@
 """Positions and cuts in a global order, without ever sorting a table in one task."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.sources.scratch import materialize
 
-# Each pass of the search for a cut narrows the id range by this many bits.
-_HISTOGRAM_BITS = 13
+# A pass of the search for a cut counts at most 2^15 slices of ids.
+_HISTOGRAM_BITS = 15
+
+
+class _Bin(NamedTuple):
+    value: int
+    first_id: int
+    last_id: int
+    rows: int
 
 
 def with_rows_before(rows: DataFrame, order: Column, name: str, weight: str = "1") -> DataFrame:
@@ -46,31 +55,29 @@ def in_older_half(rows: DataFrame, date: str, tiebreak: str) -> Column:
     The cut is found by counting rather than sorting: first per day, then per slice of ids within
     the one day that straddles it. Each pass returns at most one row per day or per slice.
     """
-    day = f"unix_date({date})"
-    days = _histogram(rows, day, tiebreak)
-    remaining = sum(count for _, _, _, count in days) // 2
-    if remaining == 0:
+    days = _histogram(rows, f"unix_date({date})", tiebreak)
+    position = sum(day.rows for day in days) // 2
+    if position == 0:
         return F.lit(False)
-    cut_day, low, high, remaining = _bin_holding(days, remaining)
-    that_day = f"date_from_unix_date({cut_day})"
-    while low < high:
-        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
-        straddling = rows.where(f"{date} = {that_day} AND {tiebreak} BETWEEN {low} AND {high}")
-        slices = _histogram(straddling, f"shiftright({tiebreak}, {shift})", tiebreak)
-        _, low, high, remaining = _bin_holding(slices, remaining)
-    return F.expr(f"{date} < {that_day} OR {date} = {that_day} AND {tiebreak} <= {low}")
+    cut, position = _bin_holding(days, position)
+    that_day = f"date_from_unix_date({cut.value})"
+    while cut.first_id < cut.last_id:
+        few = cut.rows.bit_length() <= _HISTOGRAM_BITS
+        shift = 0 if few else max((cut.last_id - cut.first_id).bit_length() - _HISTOGRAM_BITS, 0)
+        straddling = rows.where(f"{date} = {that_day} AND {tiebreak} BETWEEN {cut.first_id} AND {cut.last_id}")
+        cut, position = _bin_holding(_histogram(straddling, f"shiftright({tiebreak}, {shift})", tiebreak), position)
+    return F.expr(f"{date} < {that_day} OR {date} = {that_day} AND {tiebreak} <= {cut.last_id}")
 
 
-def _histogram(rows: DataFrame, bin_of: str, identifier: str) -> list[tuple[int, int, int, int]]:
-    """(bin, smallest id, largest id, row count) for each bin, in order."""
-    bins = rows.groupBy(F.expr(bin_of)).agg(F.min(identifier), F.max(identifier), F.count("*"))
-    return sorted(map(tuple, bins.collect()))
+def _histogram(rows: DataFrame, bin_of: str, identifier: str) -> list[_Bin]:
+    bins = rows.groupBy(F.expr(bin_of)).agg(F.min(identifier), F.max(identifier), F.count("*")).toArrow()
+    return sorted(map(_Bin, *(column.to_pylist() for column in bins.columns)))
 
 
-def _bin_holding(bins: list[tuple[int, int, int, int]], position: int) -> tuple[int, int, int, int]:
+def _bin_holding(bins: list[_Bin], position: int) -> tuple[_Bin, int]:
     """The bin that holds the row at ``position``, with that row's position inside it."""
-    for value, low, high, count in bins:
-        if position <= count:
-            return value, low, high, position
-        position -= count
+    for candidate in bins:
+        if position <= candidate.rows:
+            return candidate, position
+        position -= candidate.rows
     raise RuntimeError("The table changed while its halfway point was being located")

@@ -50,10 +50,12 @@ def overlap_join(rows: DataFrame, screen: Column, balancing: Balancing | None =
         placed = _balance(placed, balancing)
     # Size estimates ignore how many buckets a row enters, so they mustn't lead to a broadcast here.
     met = side(placed, "left").join(side(placed, "right").hint("merge"), F.expr("left_bucket = right_bucket") & screen)
-    # Pairs of ids are few in bytes but costly to follow up, so their tasks aren't sized by bytes.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    pairs = met.select("left_id", "right_id").repartition(tasks, "left_id", "right_id").distinct()
-    return pairs.join(side(rows, "left"), "left_id").join(side(rows, "right"), "right_id").where(
+    ids = met.select("left_id", "right_id")
+    if not balancing:
+        # Pairs of ids are few in bytes but costly to follow up: keep a small lot out of a single task.
+        ids = ids.repartition(rows.sparkSession.sparkContext.defaultParallelism, *ids.columns)
+    pairs = ids.distinct().join(side(rows, "left"), "left_id").join(side(rows, "right"), "right_id")
+    return pairs.where(
         "size(array_except(left_tokens, right_tokens)) <= left_slack"
         " AND size(array_except(right_tokens, left_tokens)) <= right_slack"
     )

@@ -1,19 +1,22 @@
 """Keeping work even across tasks: salted joins for hot keys, and spreading small inputs."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.sources.scratch import materialize_measured
+
 # A key with more rows than this is split into groups of about this size.
 HOT_KEY_ROWS = 250_000
 # These bound the broadcast list of hot keys and the copies made of a lookup row, never the result.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
+MAX_PREFILTER_KEYS = 1_000_000
 
-_BYTES_PER_ROW = 32
+# Drawing this many rows per salt gives a key's size to within a tenth.
+_DRAWN_PER_SALT = 100
+_BYTES_PER_ROW = 16
 # Spark gives a task at least this many bytes of files, so a smaller input is read by one task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SPREAD_BYTES_PER_TASK = 128 << 10
@@ -32,6 +35,16 @@ def spread(rows: DataFrame, bytes_per_task: int = _SPREAD_BYTES_PER_TASK) -> Dat
     return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
 
 
+def prefilter(rows: DataFrame, wanted_keys: DataFrame, key_count: int) -> DataFrame:
+    """Drop, without a shuffle, the rows that a later join to the counted ``wanted_keys`` would drop anyway.
+
+    That takes a broadcast, so with too many keys all rows are kept and that join does the work alone.
+    """
+    if key_count > MAX_PREFILTER_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -42,35 +55,40 @@ def salted_join(
     """Equal to ``rows.join(lookup, keys, how)``, but one key may hold any share of ``rows``.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
-    which rules out joins to an aggregate, and never splits a full outer join. Here one counting
-    job looks for hot keys, the null key included. If there are any, their rows are dealt over
-    several salts and their lookup rows are copied to each; otherwise the join stays plain.
+    which rules out joins to an aggregate, and never splits a full outer join. Here one job first
+    looks for hot keys, the null key included. If there are any, their rows are dealt over several
+    salts and their lookup rows are copied to each; otherwise the join stays plain.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"how must be inner, left or full, got {how!r}")
-    keys = list(keys)
-    # Counting an input this small would take longer than its hottest key could.
-    if estimated_bytes(rows) < _BYTES_PER_ROW * hot_key_rows:
-        return rows.join(lookup, keys, how)
-    hot = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {hot_key_rows}")
-    if hot.isEmpty():
-        return rows.join(lookup, keys, how)
-
-    hottest = hot.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    salts = F.broadcast(
-        hottest.select(
-            F.struct(*keys).alias("_key"),
-            F.expr(f"CAST(least(ceil(_rows / {hot_key_rows}), {MAX_SALTS}) AS int) AS _salts"),
-        )
-    )
+    salts = _salts_per_hot_key(rows, keys, hot_key_rows)
+    if salts is None:
+        return rows.join(lookup, list(keys), how)
+
+    def with_salts(table: DataFrame, equals: str) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"{key} {equals} _key.{key}" for key in keys))
+        return table.join(F.broadcast(salts), same_key, "left").drop("_key")
+
     # The partition id spreads identical copies; unlike a random number, it survives a task's retry.
     scatter = F.hash(*rows.columns, F.spark_partition_id())
-    dealt = rows.join(salts, reduce(and_, (F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys)), "left").select(
+    dealt = with_salts(rows, "<=>").select(
         *rows.columns, F.coalesce(F.pmod(scatter, "_salts"), F.lit(0)).alias("_salt"), F.lit(True).alias("_dealt")
     )
-    copied = lookup.join(salts, reduce(and_, (F.col(key) == F.col("_key")[key] for key in keys)), "left").select(
-        *lookup.columns, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"), "_salts"
-    )
+    copied = with_salts(lookup, "=").selectExpr("*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
     # A hot key always has rows, so a copy that met none isn't an unmatched lookup row.
     joined = dealt.join(copied, [*keys, "_salt"], how).where("_dealt OR _salts IS NULL")
     return joined.drop("_salt", "_salts", "_dealt")
+
+
+def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame | None:
+    """Rows of (_key, _salts), or None if no key is hot. These estimates affect the work, never the result."""
+    # Looking through an input this small would take longer than its hottest key could.
+    if estimated_bytes(rows) < _BYTES_PER_ROW * hot_key_rows:
+        return None
+    drawn_per_salt = min(hot_key_rows, _DRAWN_PER_SALT)
+    drawn = rows.select(F.struct(*keys).alias("_key")).sample(drawn_per_salt / hot_key_rows, seed=0)
+    hot = drawn.groupBy("_key").count().where(f"count > {drawn_per_salt}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    salts, seen = materialize_measured(
+        hot.selectExpr("_key", f"int(least(ceil(count / {drawn_per_salt}), {MAX_SALTS})) AS _salts"), hot="count(*)"
+    )
+    return salts if seen["hot"] else None

@@ -17,9 +17,8 @@ ALERT_THRESHOLD_PCT = 20
 
 def monthly_actuals(sales: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Sum sales to the grain of the plans, with the number of sales behind each sum."""
-    return sales.groupBy(month_start("date_vente").alias("periode"), "centre_cout_id", "compte_id", *also_by).agg(
-        total("montant_reel").alias("montant_reel"), F.expr("count(*) AS sale_count")
-    )
+    groups = sales.withColumn("periode", month_start("date_vente")).groupBy(*GRAIN, *also_by)
+    return groups.agg(total("montant_reel").alias("montant_reel"), F.expr("count(*) AS sale_count"))
 
 
 def with_variance(paired: DataFrame) -> DataFrame:

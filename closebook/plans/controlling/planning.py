@@ -100,7 +100,8 @@ def actual_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = union_all(rows.select(*GRAIN, amount) for amount, rows in sides.items())
     aligned = stacked.groupBy(*GRAIN).agg(*(F.expr(f"max({amount}) AS {amount}") for amount in sides))
     return aligned.selectExpr(
-        "*",
+        *GRAIN,
+        *sides,
         f"CAST(montant_reel - montant_budget AS {TOTAL}) AS ecart_budget",
         f"CAST(montant_reel - montant_forecast AS {TOTAL}) AS ecart_forecast",
         f"CAST(montant_forecast - montant_budget AS {TOTAL}) AS revision_gap",

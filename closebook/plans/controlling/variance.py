@@ -5,7 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.dates import month_start
 from closebook.functions.money import TOTAL, total
+from closebook.operators.skew import prefilter
 from closebook.operators.variance import (
     ALERT_THRESHOLD_PCT,
     GRAIN,
@@ -15,7 +17,7 @@ from closebook.operators.variance import (
     with_variance,
 )
 from closebook.sources.files import Files
-from closebook.sources.scratch import scratch_path
+from closebook.sources.scratch import materialize_measured, scratch_path
 from closebook.sources.tables import Sources
 
 FIGURES = ("montant_reel", "montant_budget", "ecart", "ecart_pct")
@@ -108,9 +110,14 @@ def drill_through(sales: DataFrame, budget: DataFrame, customers: DataFrame, cou
     extremes = budget.groupBy(*GRAIN).agg(F.expr("array(min(montant_budget), max(montant_budget)) AS extremes"))
     paired = monthly_actuals(sales).join(extremes, list(GRAIN))
     lines = with_variance(paired.selectExpr("*", "explode(array_distinct(extremes)) AS montant_budget"))
-    flagged = lines.where(beyond_threshold()).groupBy(*GRAIN).agg(F.expr("max(montant_reel) AS actual"))
+    flagged, seen = materialize_measured(
+        lines.where(beyond_threshold()).groupBy(*GRAIN).agg(F.expr("max(montant_reel) AS actual")), keys="count(*)"
+    )
 
-    per_customer = monthly_actuals(sales, also_by=["client_id"]).withColumnRenamed("montant_reel", "montant")
+    behind_alerts = prefilter(
+        sales.withColumn("periode", month_start("date_vente")), flagged.select(*GRAIN), seen["keys"]
+    )
+    per_customer = monthly_actuals(behind_alerts, also_by=["client_id"]).withColumnRenamed("montant_reel", "montant")
     # Spark applies this limit within each task before the shuffle, so a hot key sends few rows.
     position = F.row_number().over(Window.partitionBy(*GRAIN).orderBy(F.desc("montant"), "client_id"))
     leaders = per_customer.withColumn("position", position).where(f"position <= {count}").join(flagged, list(GRAIN))

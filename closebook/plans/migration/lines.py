@@ -13,7 +13,7 @@ from closebook.functions.text import strip
 from closebook.operators.skew import salted_join, spread
 from closebook.plans.ingestion.bronze import ingest_flow
 from closebook.plans.ingestion.staging import unpack
-from closebook.plans.migration.customers import store_reconciliation
+from closebook.plans.migration.customers import RECONCILIATION_TABLE, store_reconciliation
 from closebook.plans.migration.matching import customer_tables, measure_matching, reconcile, reconcile_customers
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
@@ -82,15 +82,15 @@ def loadable_lines(migrated: DataFrame) -> DataFrame:
     return kept.drop("ligne_valide", "motif_rejet").withColumn("source", F.lit("ERP_LEGACY"))
 
 
-def migrate(lake: Lake, legacy: DataFrame, master: DataFrame) -> DataFrame:
-    """Migrate the newest bronze run of the legacy lines, replacing both migration tables.
+def migrate(lake: Lake) -> DataFrame:
+    """Replace the migrated lines by the newest bronze run, matched through the stored reconciliation.
 
     Reports the quality of the matching on the checked codes, and the valid and invalid line counts.
     """
     run = lake.bronze.latest_run(LEGACY_LINES)
     if run is None:
         raise FileNotFoundError(f"{LEGACY_LINES.name} has no bronze run under {lake.bronze.root}; ingest it first")
-    reconciliation = store_reconciliation(lake, legacy, master)
+    reconciliation = lake.migration.read(RECONCILIATION_TABLE)
 
     def load_lines() -> DataFrame:
         accepted = unpack(lake.bronze.records(LEGACY_LINES, run.run_ts), LEGACY_LINES)
@@ -106,10 +106,11 @@ def migrate(lake: Lake, legacy: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def erp_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest and migrate the legacy export; return every accepted line, flagged where it needs fixing."""
-    lake = Lake.temporary(spark)
-    ingest_flow(Sources(spark, data_dir).table("erp_ligne"), LEGACY_LINES, lake.bronze, TRIAL_SALT, new_run_stamp())
-    return migrate(lake, *customer_tables(spark, data_dir))
+    """Ingest the legacy lines, reconcile their customers and migrate them; lines to fix are flagged."""
+    lake, lines = Lake.temporary(spark), Sources(spark, data_dir).table("erp_ligne")
+    ingest = partial(ingest_flow, lines, LEGACY_LINES, lake.bronze, TRIAL_SALT, new_run_stamp())
+    in_parallel(spark, [partial(store_reconciliation, lake, *customer_tables(spark, data_dir)), ingest])
+    return migrate(lake)
 
 
 def erp_parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:

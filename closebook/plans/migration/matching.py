@@ -13,7 +13,7 @@ from closebook.sources.tables import Sources
 MINIMUM_PRECISION = 0.75
 # The quick search leaves out the matches that rest on one shared word, and probes fewer rare pairs.
 QUICK_THRESHOLD = 86
-QUICK_MAX_SKIPS = 5
+QUICK_MAX_SKIPS = 3
 
 
 def with_business_id_match(legacy: DataFrame, master: DataFrame) -> DataFrame:
@@ -98,7 +98,9 @@ def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy, master = customer_tables(spark, data_dir)
     codes = legacy.where("siret != ''").select("siret", "cdcli", normalize_name("rscli").alias("legacy_name"))
     customers = master.where("siret != ''").select("siret", "client_id", normalize_name("libelle").alias("crm_name"))
-    pairs = salted_join(customers, codes, ["siret"])
+    # The result lists every pair under an id, so even a modest group is split, and its pairs dealt out.
+    tasks = spark.sparkContext.defaultParallelism
+    pairs = salted_join(customers, codes, ["siret"], hot_key_rows=5000).repartition(tasks, "cdcli", "client_id")
     return with_name_score(pairs, "legacy_name", "crm_name").select("cdcli", "client_id", "score")
 
 

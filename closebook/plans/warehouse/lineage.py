@@ -12,14 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.plans.governance.catalog import CatalogHistory
 from closebook.plans.migration.customers import RECONCILIATION_TABLE
 from closebook.plans.migration.lines import MIGRATED_LINES_TABLE
-from closebook.plans.warehouse.build import (
-    LANDED_FLOWS,
-    PASSTHROUGH_MARTS,
-    build_warehouse,
-    load_without_bronze,
-    staging_views,
-)
-from closebook.plans.warehouse.suites import check_marts, check_staging, stored_results
+from closebook.plans.warehouse.build import LANDED_FLOWS, PASSTHROUGH_MARTS, load_without_bronze, staging_views
+from closebook.plans.warehouse.suites import build_and_check, stored_results
 from closebook.session import in_parallel
 from closebook.sources.lake import Lake
 from closebook.sources.store import literal_table
@@ -114,9 +108,7 @@ def warehouse_lineage_capture(spark: SparkSession, data_dir: str, salt: str = TR
     """Build and test the warehouse, record it as a catalog snapshot, and list the snapshot by column."""
     lake = Lake.temporary(spark)
     load_without_bronze(Sources(spark, data_dir), lake, salt)
-    in_parallel(
-        spark, [lambda: check_marts(build_warehouse(lake), lake), lambda: check_staging(staging_views(lake), lake)]
-    )
+    build_and_check(lake)
     columns = capture_lineage(lake).selectExpr("*", "posexplode(cols) AS (index, col)")
     return columns.selectExpr(
         "node_id",

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.plans.ingestion.bronze import ingest_flows, load_raw
+from closebook.plans.migration.customers import store_reconciliation
 from closebook.plans.migration.lines import migrate
 from closebook.plans.migration.matching import customer_tables
-from closebook.plans.warehouse.build import build_warehouse, staging_views
-from closebook.plans.warehouse.suites import check_marts, check_staging, stored_results
+from closebook.plans.warehouse.suites import build_and_check, stored_results
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.files import Files
@@ -31,19 +31,26 @@ def run_all(spark: SparkSession, source_dir: str, target_dir: str, salt: str, ru
     lake, files = Lake(spark, target_dir), Files(spark)
     progress_file = f"{target_dir}/_progress.json"
     progress = files.read_json(progress_file)
-    finished = progress["finished"] if progress and progress["run_ts"] == run_ts else []
+    if progress is None or progress["run_ts"] != run_ts:
+        # Recorded at once: this run is about to replace what an earlier one had finished.
+        progress = {"run_ts": run_ts, "finished": []}
+        files.write_json(progress_file, progress)
 
     def stage(name: str, *jobs: Callable[[], object]) -> None:
-        if name in finished:
+        if name in progress["finished"]:
             log.info("Run %s: %s is already done", run_ts, name)
             return
         in_parallel(spark, jobs)
-        finished.append(name)
-        files.write_json(progress_file, {"run_ts": run_ts, "finished": finished})
-
-    stage("ingest", partial(ingest_flows, Sources(spark, source_dir), lake.bronze, salt, run_ts))
-    stage("load", partial(migrate, lake, *customer_tables(spark, source_dir)), partial(load_raw, lake))
-    stage("build", lambda: check_marts(build_warehouse(lake), lake), lambda: check_staging(staging_views(lake), lake))
+        progress["finished"].append(name)
+        files.write_json(progress_file, progress)
+
+    stage(
+        "ingest",
+        partial(ingest_flows, Sources(spark, source_dir), lake.bronze, salt, run_ts),
+        partial(store_reconciliation, lake, *customer_tables(spark, source_dir)),
+    )
+    stage("load", partial(migrate, lake), partial(load_raw, lake))
+    stage("build", partial(build_and_check, lake))
 
     for results in stored_results(lake).values():
         for test in results.where("status = 'fail'").collect():

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.data_tests import ColumnTests, primary_key, run_tests
-from closebook.plans.warehouse.build import Tables, build_marts, stage_sources
+from closebook.plans.warehouse.build import Tables, build_marts, build_warehouse, stage_sources, staging_views
+from closebook.session import in_parallel
 from closebook.sources.flows import NATURES, SEGMENTS
 from closebook.sources.lake import Lake
 from closebook.sources.tables import TRIAL_SALT, Sources
@@ -55,6 +56,13 @@ def check_marts(marts: Tables, lake: Lake) -> DataFrame:
     return lake.reports.replace(MART_RESULTS, run_tests(marts, MART_SUITE))
 
 
+def build_and_check(lake: Lake) -> None:
+    """Build the marts from the lake's stored tables, and run both suites."""
+    in_parallel(
+        lake.spark, [lambda: check_marts(build_warehouse(lake), lake), lambda: check_staging(staging_views(lake), lake)]
+    )
+
+
 def stored_results(lake: Lake) -> dict[str, DataFrame]:
     """The latest results of the suites that have run, by the layer they test."""
     tables = {"staging": STAGING_RESULTS, "mart": MART_RESULTS}

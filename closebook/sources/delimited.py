@@ -11,6 +11,8 @@ from closebook.operators.contracts import Contract, Field
 _PLAIN_CSV = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which quoted fields would then lose.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -59,17 +59,11 @@ class MergedTable:
         self.recover()
         if self.applied(delivery):
             return False
-        changes.persist()
-        try:
-            touched = [row.part for row in changes.selectExpr(self._partition).distinct().collect()]
-            stored = self._stored().where(F.col("part").isin(touched)).drop("part")
-            merged = combine(stored, changes).to(stored.schema).selectExpr("*", self._partition)
-            written = Observation()
-            merged = merged.hint("rebalance", "part").observe(written, F.collect_set("part").alias("parts"))
-            merged.write.mode("overwrite").parquet(self._pending)
-        finally:
-            changes.unpersist()
-        emptied = sorted(set(touched) - set(written.get["parts"]))
+        changes, touched = self._set_down(changes.selectExpr("*", self._partition), f"{self.root}/incoming")
+        stored = self._stored().where(F.col("part").isin(*touched)).drop("part")
+        merged = combine(stored, changes.drop("part")).to(stored.schema).selectExpr("*", self._partition)
+        _, filled = self._set_down(merged.hint("rebalance", "part"), self._pending)
+        emptied = sorted(touched - filled)
         self._files.write_json(f"{self._pending}/_delivery.json", {"delivery": delivery, "emptied": emptied})
         self.recover()
         return True
@@ -81,6 +75,12 @@ class MergedTable:
             self._copy_pending(pending["emptied"])
             self._files.write_json(self._receipt(pending["delivery"]), pending)
 
+    def _set_down(self, rows: DataFrame, folder: str) -> tuple[DataFrame, set[str]]:
+        """Write ``rows`` to a working folder; return them as stored, with the partitions they fall in."""
+        seen = Observation()
+        rows.observe(seen, F.collect_set("part").alias("parts")).write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder), set(seen.get["parts"])
+
     def _copy_pending(self, emptied: list[str]) -> None:
         rows = self.spark.read.schema(self._schema).parquet(self._pending)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

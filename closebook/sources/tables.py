@@ -30,9 +30,9 @@ def date_columns(flow: Flow) -> list[str]:
 
 
 def typed(rows: DataFrame, flow: Flow) -> DataFrame:
-    """Give a flow's rows their warehouse types. A date that doesn't exist becomes null."""
+    """Give a flow's accepted rows their warehouse types. A date that doesn't exist becomes null."""
     amounts = [field.name for field in flow.contract.fields if field.json_type == "number"]
-    dates = {name: parse_iso_date(name) for name in date_columns(flow)}
+    dates = {name: parse_iso_date(name, shape_checked=True) for name in date_columns(flow)}
     return rows.withColumns(dates | {name: F.col(name).cast(AMOUNT) for name in amounts})
 
 

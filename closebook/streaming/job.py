@@ -40,16 +40,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as '1 minute'; by default, stop once all is read."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch ``every`` so often, such as '1 minute'; by default, stop once all is read.
+
+        The first start fixes for good into how many ``partitions`` the state is divided. The
+        default is one per core, since each is a store of its own that every batch must commit.
+        """
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+        settings["spark.sql.shuffle.partitions"] = str(partitions or spark.sparkContext.defaultParallelism)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
-        with _settings(stream.sparkSession, STATE_ON_DISK):
+        with _settings(spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
 
 def merge_batch(table: MergedTable, batch_id: int, changes: DataFrame, combine: Combine) -> None:
@@ -61,12 +68,15 @@ def merge_batch(table: MergedTable, batch_id: int, changes: DataFrame, combine:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, just while a query takes its copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Change the session's settings just while a starting query takes its own copy of them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -75,17 +75,20 @@ class MonthlyDrift(StreamJob):
             return literal_table(self.spark, [], self.SCHEMA)
         return self._tables.read("drift")
 
-    def _restate(self, mix: DataFrame) -> None:
-        sold = mix.join(self._baseline, "produit_id", "left").fillna(0, ["baseline"]).drop("produit_id").persist()
-        try:
-            months = sold.groupBy("periode").agg(
-                F.expr("sum(current) AS sale_count"), F.expr(f"{self._baseline_sales} - sum(baseline) AS baseline")
+    def _restate(self, counts: DataFrame) -> None:
+        mix = self._tables.replace("product_mix", counts)
+        sold = mix.join(self._baseline, "produit_id", "left").fillna(0, ["baseline"]).drop("produit_id")
+        months = sold.groupBy("periode").agg(
+            F.expr("sum(current) AS sale_count"), F.expr(f"{self._baseline_sales} - sum(baseline) AS baseline")
+        )
+        # Products that a month lacks add to the divergence in proportion to their baseline share,
+        # so one row can stand for them all.
+        unsold = months.selectExpr("periode", "baseline", "0L AS current")
+        if self._baseline_sales:
+            measured = jensen_shannon(sold.unionByName(unsold), ["periode"]).withColumnRenamed(
+                "current_rows", "sale_count"
             )
-            # Products that a month lacks add to the divergence in proportion to their baseline
-            # share, so one row can stand for them all.
-            unsold = months.selectExpr("periode", "baseline", "0L AS current")
-            measured = months.join(jensen_shannon(sold.unionByName(unsold), ["periode"]), "periode", "left")
-            drifted = f"distance >= {DISTANCE_THRESHOLD}D AS drifted"
-            self._tables.replace("drift", measured.selectExpr("periode", "sale_count", "distance", drifted))
-        finally:
-            sold.unpersist()
+        else:
+            measured = months.selectExpr("*", "double(NULL) AS distance")
+        drifted = f"distance >= {DISTANCE_THRESHOLD}D AS drifted"
+        self._tables.replace("drift", measured.selectExpr("periode", "sale_count", "distance", drifted))

@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any date or time that gets shifted.
         "spark.sql.session.timeZone": "Europe/Paris",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("closebook-tests", settings)

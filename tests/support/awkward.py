@@ -240,7 +240,7 @@ def _legacy_lines() -> list[tuple]:
         *(legacy_line(cdsoc="0002", mtht=amount, cdcli="00007", flgano="") for amount in amounts),
         legacy_line(cdcli="CLI404", flgano="1", rscli='Tissages "Œil"; dit \\ l\'ancien\r\n'),
         legacy_line(cdcli="00004", rscli='"', mtht="-250,10", cdcc="CC3"),
-        legacy_line(rscli='""', cdcc='"', cdcpt=" "),
+        legacy_line(rscli='""', cdcc='"', cdcpt=" ", qte='"\0;'),
         legacy_line(cdsoc="#1", rscli="", numpce=None, flgano="1", cdcpt=None),
         ("", *[None] * 11),
     ]

@@ -25,7 +25,9 @@ def test_centre_statistics_are_within_two_hundredths(spark, dataset):
 
 def test_the_sketched_statistic_holds_on_large_groups_full_of_ties(spark):
     rows = spark.range(400_000).selectExpr(
-        "id % 3 AS grp", "id < 150000 AS early", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN id div 90000 ELSE hash(id) + id * 999 END AS x"
+        "id % 3 AS grp",
+        "id < 150000 AS early",
+        "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN id div 90000 ELSE hash(id) + id * 999 END AS x",
     )
     exact = drift.kolmogorov_smirnov(drift.count_by_side(rows, F.col("early"), ["x"], by=["grp"]), ["grp"])
     sketched = drift.approximate_kolmogorov_smirnov(rows, F.col("early"), "x", ["grp"])

@@ -13,7 +13,6 @@ from closebook.plans.ingestion.checks import reject_reasons
 from closebook.plans.ingestion.exports import ingest_collection_export, ingest_export, stored_rows
 from closebook.plans.ingestion.staging import stage_raw
 from closebook.plans.migration.lines import migrate
-from closebook.plans.migration.matching import customer_tables
 from closebook.sources import flows
 from closebook.sources.bronze import BronzeStore
 from closebook.sources.database import Database
@@ -95,9 +94,9 @@ def test_a_run_stamp_cannot_lead_out_of_the_store(lake):
         ingest_sales(lake, "../elsewhere", sale(1))
 
 
-def test_migration_needs_a_bronze_run(spark, awkward, lake):
+def test_migration_needs_a_bronze_run(lake):
     with pytest.raises(FileNotFoundError, match="no bronze run"):
-        migrate(lake, *customer_tables(spark, awkward.folder))
+        migrate(lake)
 
 
 def test_unreadable_numbers_are_rejected_with_their_text(lake, tmp_path):

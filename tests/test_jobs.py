@@ -18,7 +18,7 @@ from closebook.plans.governance.publishing import oldest_month_kept
 from closebook.plans.migration import lines
 from closebook.plans.warehouse import build, run
 from closebook.plans.warehouse.lineage import warehouse_lineage_capture
-from closebook.sources.files import Files
+from closebook.sources import bronze
 from closebook.sources.lake import Lake
 from tests.support.faults import stopped_at
 
@@ -31,7 +31,7 @@ def lake(spark, awkward, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("lake"))
     command = ["run", "--source", awkward.folder, "--lake", root, "--run-ts", RUN_TS]
     with mock.patch.dict("os.environ", {cli.SALT_VARIABLE: SALT}):
-        for step in ((Files, "write_json"), (lines, "store_reconciliation"), (build, "variance")):
+        for step in ((bronze, "Run"), (lines, "migrate_lines"), (build, "variance")):
             with stopped_at(*step):
                 cli.main(command)
         cli.main(command)

@@ -1,6 +1,8 @@
 """Every report with an exact result, against its DuckDB statement or the brute-force matcher."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -19,10 +21,19 @@ STATED = {name: (name, []) for name in REPORTS if name in Statements() or name i
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """Small jobs leave most cores idle, so a dataset's selected reports all start with its first test."""
+    selected = {item.callspec.params.get("report") for item in request.session.items if hasattr(item, "callspec")}
+    pool = ThreadPoolExecutor(4)
+    yield cache(lambda folder: {name: pool.submit(REPORTS[name], spark, folder) for name in STATED if name in selected})
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("report", STATED)
-def test_report_returns_the_expected_rows(spark, dataset, report, capsys):
+def test_report_returns_the_expected_rows(started, dataset, report, capsys):
     statement, unstated = STATED[report]
-    result = REPORTS[report](spark, dataset.folder)
+    result = started(dataset.folder)[report].result()
     dataset.assert_agrees(result.drop(*unstated), statement)
     result.explain()
     assert not UNSCALABLE_STEPS.search(capsys.readouterr().out)
