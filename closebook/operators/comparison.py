@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from closebook.functions import sql_name
-from closebook.sources.scratch import materialize_measured
+from closebook.scratch import materialize_measured
 
 NUMBER = "decimal(38,2)"
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.sources.scratch import materialize, materialize_measured
+from closebook.scratch import materialize, materialize_measured
 
 # Once a counted graph has no more links than this, one task finishes it.
 FINISH_IN_TASK_LINKS = 200_000

@@ -98,8 +98,8 @@ def _let(name: str, value: str, body: str) -> str:
 def _plainly_valid(contract: Contract) -> str:
     """A regular expression that only conforming documents match, with their keys in any order.
 
-    Each required member sets an empty group, and the back-references at the end fail unless
-    every one of those groups was set.
+    Each required member sets an empty group, and the pattern ends by matching those groups
+    again, which fails unless every one of them was set.
     """
     member = "|".join(
         f"{_json_text(field.name)}{_SPACE}:{_SPACE}(?:{_plain_value(field)})" + ("()" if field.required else "")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
 from closebook.operators.reshape import aggregate_rows, union_all
-from closebook.sources.scratch import materialize
+from closebook.scratch import materialize
 
 DISTANCE_THRESHOLD = 0.1
 SIGNIFICANCE = 0.05
@@ -187,6 +187,7 @@ def _sizes() -> list[Column]:
 
 
 def _with_sizes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # One row per comparison: Spark measures that side and broadcasts it, so no column is gathered in one task.
     return counts.join(counts.groupBy(*keys).agg(*_sizes()).where(_BOTH_SIDES), list(keys))
 
 

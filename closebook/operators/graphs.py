@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.scratch import materialize, materialize_measured
 from closebook.session import in_parallel
-from closebook.sources.scratch import materialize, materialize_measured
 
 # Strides double only while the longer jumps stay within this multiple of the edge count.
 MAX_JUMP_GROWTH = 4

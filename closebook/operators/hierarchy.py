@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.sources.scratch import materialize, materialize_measured
+from closebook.operators.skew import salted_join
+from closebook.scratch import materialize, materialize_measured
 
 
 def roll_up(nodes: DataFrame, key: str, parent: str, totals: Sequence[DataFrame] = ()) -> DataFrame:
@@ -78,7 +79,7 @@ def _settle_loops(state: DataFrame, own: DataFrame, summed: Sequence[str]) -> Da
     loops = state.where("targeted").selectExpr("node AS jump", "lowest AS loop")
     members = state.select("node", "jump").join(loops, "jump").join(own.select("node", *summed), "node")
     totals = members.groupBy("loop").agg(*(F.expr(f"sum({name}) AS loop_{name}") for name in summed))
-    on_loop = state.where("targeted").join(totals, F.col("lowest") == F.col("loop"))
+    on_loop = salted_join(state.where("targeted").withColumnRenamed("lowest", "loop"), totals, ["loop"])
     columns = ["node", "root_id", "IF(root_id IS NULL, NULL, depth) AS depth"]
     settled = on_loop.selectExpr(*columns, *(f"CAST(loop_{name} AS {types[name]}) AS {name}" for name in summed))
     return state.where("NOT targeted").selectExpr(*columns, *summed).unionByName(settled)

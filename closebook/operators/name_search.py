@@ -23,8 +23,8 @@ from closebook.operators.name_score import REMOTE_BEYOND, SHARED_WORD_SCORE, UNE
 from closebook.operators.overlap import Balancing, overlap_join
 from closebook.operators.reshape import union_all
 from closebook.operators.skew import spread
+from closebook.scratch import materialize, materialize_measured
 from closebook.session import in_parallel
-from closebook.sources.scratch import materialize, materialize_measured
 
 MATCH_THRESHOLD = 85
 # From these numbers of possible pairs on, a search first asks only for scores from these floors.

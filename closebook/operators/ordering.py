@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.sources.scratch import materialize
+from closebook.scratch import materialize
 
 # A pass of the search for a cut counts at most 2^15 slices of ids.
 _HISTOGRAM_BITS = 15

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.reshape import union_all
-from closebook.sources.scratch import materialize, materialize_measured
+from closebook.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.sources.scratch import materialize_measured
+from closebook.scratch import materialize_measured
 
 # A key with more rows than this is split into groups of about this size.
 HOT_KEY_ROWS = 250_000

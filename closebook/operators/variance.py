@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import month_start
 from closebook.functions.money import TOTAL, rounded_ratio, total
 from closebook.operators.skew import salted_join
-from closebook.sources.scratch import materialize
+from closebook.scratch import materialize
 
 # Sales, budget and forecast meet on the month, the cost centre and the account.
 GRAIN = ("periode", "centre_cout_id", "compte_id")

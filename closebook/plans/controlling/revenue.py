@@ -14,8 +14,8 @@ from closebook.operators.ordering import with_rows_before
 from closebook.operators.skew import salted_join
 from closebook.operators.variance import allocate_pro_rata
 from closebook.plans.warehouse.marts import UNASSIGNED_ID, date_dimension
+from closebook.scratch import materialize
 from closebook.sources import flows
-from closebook.sources.scratch import materialize
 from closebook.sources.tables import TRIAL_SALT, Sources
 
 UNKNOWN_MEMBER = "Inconnu"

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.files import Files
 from closebook.functions.dates import month_start
 from closebook.functions.money import TOTAL, total
 from closebook.operators.skew import prefilter
@@ -16,8 +17,7 @@ from closebook.operators.variance import (
     variance,
     with_variance,
 )
-from closebook.sources.files import Files
-from closebook.sources.scratch import materialize_measured, scratch_path
+from closebook.scratch import materialize_measured, scratch_path
 from closebook.sources.tables import Sources
 
 FIGURES = ("montant_reel", "montant_budget", "ecart", "ecart_pct")

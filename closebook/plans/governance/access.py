@@ -9,8 +9,8 @@ from closebook.functions.money import TOTAL
 from closebook.operators.policies import AccessDenied, AccessPolicy, Grant
 from closebook.operators.reshape import union_all
 from closebook.plans.controlling.variance import budget_variance
+from closebook.scratch import materialize
 from closebook.session import in_parallel
-from closebook.sources.scratch import materialize
 from closebook.sources.store import TableStore
 
 AMOUNTS = frozenset({"montant_reel", "montant_budget", "ecart"})

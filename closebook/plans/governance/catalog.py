@@ -6,10 +6,10 @@ A catalog has one row per table (node) and snapshot, with the table's columns ne
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.files import Files
 from closebook.operators.ordering import successive_values
 from closebook.operators.skew import salted_join, spread
-from closebook.sources.files import Files
-from closebook.sources.scratch import materialize_measured
+from closebook.scratch import materialize_measured
 from closebook.sources.tables import Sources
 
 # The names of columns that hold personal data, in any ASCII case.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.graphs import reached_from, shortest_paths
 from closebook.plans.governance.catalog import PERSONAL_COLUMN_NAME, latest_snapshot
-from closebook.sources.scratch import materialize
+from closebook.scratch import materialize
 from closebook.sources.tables import Sources
 
 

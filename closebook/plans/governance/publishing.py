@@ -12,9 +12,9 @@ from closebook.functions.money import AMOUNT, TOTAL
 from closebook.operators.reshape import union_all
 from closebook.plans.controlling.variance import budget_variance
 from closebook.plans.warehouse.marts import centre_dimension
+from closebook.scratch import materialize
 from closebook.session import in_parallel
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import materialize
 from closebook.sources.store import TableStore
 from closebook.sources.tables import TRIAL_SALT, Sources
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from closebook.operators import documents
 from closebook.operators.reshape import union_all
 from closebook.operators.skew import spread
+from closebook.scratch import materialize
 from closebook.sources import flows
-from closebook.sources.scratch import materialize
 from closebook.sources.tables import Sources
 
 MASTER_FLOWS = (flows.CUSTOMERS, flows.PRODUCTS, flows.CENTRES, flows.ACCOUNTS, flows.VERSIONS)

@@ -7,9 +7,9 @@ from closebook.operators.components import connected_components
 from closebook.operators.ordering import with_rows_before
 from closebook.operators.skew import salted_join
 from closebook.plans.migration.matching import customer_records, customer_tables, reconcile
+from closebook.scratch import materialize
 from closebook.sources import flows
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import materialize
 from closebook.sources.tables import Sources
 
 RECONCILIATION_TABLE = "client_reconciliation"
@@ -76,7 +76,7 @@ def duplicate_clusters(legacy: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the CRM and legacy records that are linked by business id or name, for review."""
+    """Group the CRM and legacy records that are linked by business id or name, to be merged by hand."""
     return duplicate_clusters(*customer_tables(spark, data_dir))
 
 

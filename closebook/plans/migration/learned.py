@@ -12,8 +12,8 @@ from closebook.functions.text import normalize_name
 from closebook.operators.name_score import with_name_score
 from closebook.operators.skew import salted_join
 from closebook.plans.migration.matching import customer_tables, measure_matching, with_name_match
+from closebook.scratch import materialize, materialize_measured
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 

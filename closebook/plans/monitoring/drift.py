@@ -7,8 +7,8 @@ from closebook.functions.dates import month_start
 from closebook.functions.money import AMOUNT
 from closebook.operators import drift
 from closebook.operators.ordering import in_older_half, successive_values
+from closebook.scratch import materialize, materialize_measured
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import materialize, materialize_measured
 from closebook.sources.tables import Sources
 
 NUMERIC = ("montant_reel", "quantite")

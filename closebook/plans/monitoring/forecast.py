@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from closebook.functions.money import TOTAL, total
 from closebook.operators.holt import holt_fit
 from closebook.operators.variance import monthly_actuals
+from closebook.scratch import materialize_measured
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import materialize_measured
 from closebook.sources.tables import Sources
 
 log = logging.getLogger(__name__)

@@ -1,4 +1,4 @@
-"""Checks on the sources as delivered: keys, references between tables, and row invariants."""
+"""Checks on the sources as delivered: repeated keys, orphan keys and row invariants."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -63,25 +63,23 @@ def stage_sources(sources: Sources, lake: Lake, salt: str) -> tuple[Tables, Data
 def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore) -> Tables:
     """Replace the eleven marts and return them as stored. Those that don't read each other run together."""
 
-    def store_all(definitions: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        jobs = (partial(lambda name: store.replace(name, definitions[name]()), name) for name in definitions)
-        return dict(zip(definitions, in_parallel(store.spark, jobs)))
+    def store_all(**definitions: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        def build(name: str) -> DataFrame:
+            return store.replace(name, definitions[name]())
 
-    sales_inputs = (staging[name] for name in ("crm_vente", "erp_ligne", "fin_centre", "fin_compte"))
+        return dict(zip(definitions, in_parallel(store.spark, (partial(build, name) for name in definitions))))
+
+    centres, accounts = staging["fin_centre"], staging["fin_compte"]
     marts = store_all(
-        {
-            "fct_ventes_reel": partial(unify_sales, *sales_inputs),
-            "dim_client": partial(golden_records, staging["crm_client"], reconciliation),
-            "dim_centre_cout": partial(with_unassigned_member, staging["fin_centre"]),
-            "dim_date": partial(date_dimension, store.spark),
-            **{mart: partial(staging.get, view) for mart, view in PASSTHROUGH_MARTS.items()},
-        }
+        fct_ventes_reel=lambda: unify_sales(staging["crm_vente"], staging["erp_ligne"], centres, accounts),
+        dim_client=lambda: golden_records(staging["crm_client"], reconciliation),
+        dim_centre_cout=lambda: with_unassigned_member(centres),
+        dim_date=lambda: date_dimension(store.spark),
+        **{mart: partial(staging.get, view) for mart, view in PASSTHROUGH_MARTS.items()},
     )
     return marts | store_all(
-        {
-            "fct_ecarts_reel_budget": partial(variance, marts["fct_ventes_reel"], marts["fct_budget"]),
-            "fct_allocation_couts": partial(allocate_unassigned, marts["fct_ventes_reel"], marts["dim_centre_cout"]),
-        }
+        fct_ecarts_reel_budget=lambda: variance(marts["fct_ventes_reel"], marts["fct_budget"]),
+        fct_allocation_couts=lambda: allocate_unassigned(marts["fct_ventes_reel"], marts["dim_centre_cout"]),
     )
 
 

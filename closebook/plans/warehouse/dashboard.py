@@ -14,10 +14,10 @@ from closebook.plans.governance.publishing import PUBLISHED_VARIANCE, measure_st
 from closebook.plans.warehouse.build import Tables, build_marts, stage_sources
 from closebook.plans.warehouse.marts import largest_allocations_first
 from closebook.plans.warehouse.suites import stored_results
+from closebook.scratch import materialize
 from closebook.session import in_parallel
 from closebook.sources.json_document import write_document
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import materialize
 from closebook.sources.store import literal_table
 from closebook.sources.tables import TRIAL_SALT, Sources
 

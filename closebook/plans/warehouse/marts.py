@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from closebook.operators.variance import allocate_pro_rata
 from closebook.plans.migration.lines import CENTRE_SPELLINGS, UNASSIGNED_LABEL, loadable_lines, migrate_lines
 from closebook.plans.migration.matching import reconcile_customers
+from closebook.scratch import materialize
 from closebook.sources import flows
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import materialize
 from closebook.sources.store import literal_table
 from closebook.sources.tables import TRIAL_SALT, Sources
 

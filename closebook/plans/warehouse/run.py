@@ -6,16 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.files import Files
 from closebook.plans.ingestion.bronze import ingest_flows, load_raw
 from closebook.plans.migration.customers import store_reconciliation
 from closebook.plans.migration.lines import migrate
 from closebook.plans.migration.matching import customer_tables
 from closebook.plans.warehouse.suites import build_and_check, stored_results
+from closebook.scratch import scratch_path
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
-from closebook.sources.files import Files
 from closebook.sources.lake import Lake
-from closebook.sources.scratch import scratch_path
 from closebook.sources.tables import TRIAL_SALT, Sources
 
 log = logging.getLogger(__name__)

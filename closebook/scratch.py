@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.sources.files import Files
+from closebook.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.sources.files import Files
+from closebook.files import Files
 from closebook.sources.flows import Flow, json_record
 
 ACCEPTED = "accepted"

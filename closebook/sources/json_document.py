@@ -9,10 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.files import Files
+from closebook.scratch import scratch_path
 from closebook.session import in_parallel
-from closebook.sources.files import Files
 from closebook.sources.flows import json_record
-from closebook.sources.scratch import scratch_path
 
 
 def write_document(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:

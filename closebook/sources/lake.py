@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from closebook.scratch import scratch_path
 from closebook.sources.bronze import BronzeStore
-from closebook.sources.scratch import scratch_path
 from closebook.sources.store import TableStore
 
 

@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.sources.files import Files
+from closebook.files import Files
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

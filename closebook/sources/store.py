@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.sources.files import Files
+from closebook.files import Files
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -10,9 +10,9 @@ from closebook.functions.dates import month_start
 from closebook.functions.money import AMOUNT, TOTAL
 from closebook.operators.drift import DISTANCE_THRESHOLD, jensen_shannon
 from closebook.operators.variance import GRAIN, beyond_threshold, latest_per_key, monthly_actuals, with_variance
+from closebook.scratch import materialize, materialize_measured
 from closebook.sources.flows import SALES
 from closebook.sources.merged import MergedTable
-from closebook.sources.scratch import materialize, materialize_measured
 from closebook.sources.store import TableStore, literal_table
 from closebook.streaming.job import StreamJob, merge_batch
 

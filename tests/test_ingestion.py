@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.files import Files
 from closebook.plans.ingestion.bronze import ingest_flow, ingest_flows, load_raw
 from closebook.plans.ingestion.checks import reject_reasons
 from closebook.plans.ingestion.exports import ingest_collection_export, ingest_export, stored_rows
@@ -17,7 +18,6 @@ from closebook.sources import flows
 from closebook.sources.bronze import BronzeStore
 from closebook.sources.database import Database
 from closebook.sources.delimited import FINANCE_CSV, LEGACY_CSV
-from closebook.sources.files import Files
 from closebook.sources.lake import Lake
 from closebook.sources.tables import SCHEMAS, Sources
 from tests.support.awkward import event, sale

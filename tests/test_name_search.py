@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from closebook.functions.subsequence import batch_ratio, batch_window_ratio
-from closebook.operators import name_search
+from closebook.operators import name_search, name_traces
 from closebook.operators.name_score import with_name_score
 from closebook.operators.name_search import best_matches
 from closebook.operators.overlap import Balancing, overlap_join
@@ -18,6 +18,7 @@ from closebook.plans.migration.matching import match_by_name_approx
 from tests.support import brute_force
 from tests.support.datasets import assert_same_rows
 
+ALPHABETS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ0123-", "ABC"]
 TEXTS = st.text("AB C", max_size=12) | st.text("ABCD", min_size=60, max_size=70)
 EAGER_BALANCING = Balancing(from_pairs=0, pairs_per_row=2, tile_rows=15)
 
@@ -56,6 +57,21 @@ def names_near_the_threshold(letters: str, masters: int, wanted: int) -> tuple[l
     return [distorted(draw, draw.choice(known), letters) for _ in range(wanted)], list(enumerate(known))
 
 
+@pytest.fixture(scope="module")
+def scored_pairs(spark):
+    """Distorted pairs with their scores, and their traces in buckets of the pair's own."""
+    draw, pairs = random.Random(17), []
+    for number in range(12_000):
+        letters = draw.choice(ALPHABETS)
+        name = " ".join(made_up_name(draw, letters) for _ in range(9 if number % 100 == 0 else 1))
+        a, b = draw.sample([name, distorted(draw, name, letters)], 2)
+        pairs.append((a, b, round(brute_force.score(a, b), 6)))
+    sides = [(number, pair[side], side == 0) for number, pair in enumerate(pairs) for side in (0, 1)]
+    names = spark.createDataFrame(sides, "pair bigint, name string, on_left boolean")
+    traces = name_traces.traces(names, name_traces.common_grams(names))
+    return pairs, traces.withColumn("bucket", F.expr("3 * pair + bucket")).checkpoint()
+
+
 def assert_search_is_exact(spark, wanted, master, **options):
     found = best_matches(
         spark.createDataFrame([(name,) for name in wanted], "name string"),
@@ -84,12 +100,23 @@ def test_scores_follow_their_definition(spark):
     assert_same_rows(scored, [(*pair, brute_force.score(*pair)) for pair in pairs])
 
 
-@pytest.mark.parametrize("letters", ["ABCDEFGHIJKLMNOPQRSTUVWXYZ0123-", "ABC"])
+@pytest.mark.parametrize("letters", ALPHABETS)
 def test_search_misses_no_match(spark, letters):
     wanted, master = names_near_the_threshold(letters, masters=80, wanted=600)
     assert_search_is_exact(spark, [*wanted, "", None], [*master, (900, ""), (901, None)])
 
 
+@pytest.mark.parametrize("floor", [85, *name_search.STRICT_FLOORS])
+def test_every_pair_that_reaches_a_floor_becomes_a_candidate(spark, scored_pairs, floor):
+    pairs, traces = scored_pairs
+    rows = traces.withColumn("allowed", name_traces.allowance(floor, None)).select(*traces.columns, "allowed.*")
+    met = overlap_join(rows.where("letters_allowed >= 0"), name_traces.screen()).select("left_pair").distinct()
+    found = {pair for (pair,) in met.collect()}
+    for number, (a, b, score) in enumerate(pairs):
+        by_shared_word = score == 85.5 and set(a.split()) & set(b.split())
+        assert number in found or score < floor or by_shared_word, (a, b, score)
+
+
 def test_strict_passes_and_balancing_leave_the_result_alone(spark, monkeypatch):
     monkeypatch.setattr(name_search, "STRICT_FLOORS", dict.fromkeys(name_search.STRICT_FLOORS, 0))
     wanted, master = names_near_the_threshold("ABCDEFGHIJKL", masters=60, wanted=300)

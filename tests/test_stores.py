@@ -8,10 +8,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from closebook import scratch
+from closebook.files import Files
 from closebook.plans.controlling.incremental import BudgetInForce, CurrentForecast, MonthlyActuals
 from closebook.plans.governance.catalog import CatalogHistory
-from closebook.sources import scratch
-from closebook.sources.files import Files
 from closebook.sources.json_document import write_document
 from closebook.sources.merged import MergedTable
 from closebook.sources.store import TableStore
