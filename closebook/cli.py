@@ -19,6 +19,7 @@ from closebook.plans.warehouse.dashboard import export_dashboards
 from closebook.plans.warehouse.lineage import capture_lineage
 from closebook.plans.warehouse.run import run_all
 from closebook.reports import available_reports
+from closebook.scratch import materialize
 from closebook.session import build_session
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.lake import Lake
@@ -75,7 +76,7 @@ def forecast(arguments: argparse.Namespace) -> None:
 def drift(arguments: argparse.Namespace) -> None:
     """Test the CRM sales for drift, into reports/drift_report."""
     lake = _lake(arguments)
-    store_drift_report(staging_views(lake)["crm_vente"], lake)
+    store_drift_report(materialize(staging_views(lake)["crm_vente"]), lake)
 
 
 def lineage(arguments: argparse.Namespace) -> None:

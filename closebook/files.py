@@ -63,11 +63,16 @@ class Files:
             yield stream
         finally:
             stream.close()
+        self.rename(draft.toString(), path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder its final name in one step; a file there before gives way."""
+        system, location = self._locate(path)
         rename = self._hadoop("fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._configuration)
-        context.rename(system.makeQualified(draft), system.makeQualified(location), options)
+        context.rename(system.makeQualified(location), system.makeQualified(self._path(new_path)), options)
 
     def copy_into(self, stream: JavaObject, path: str, skip: int = 0) -> bool:
         """Stream a file into ``stream``, less its first ``skip`` bytes. False if the file is empty."""

@@ -25,8 +25,8 @@ FIT_FIELDS = ("alpha", "beta", "level0", "trend0", "level", "trend")
 
 # Every pair of tenths with beta at most alpha, the smoothest first.
 _ALPHA, _BETA = np.array([(alpha, beta) for alpha in range(11) for beta in range(alpha + 1)]).T / 10
-# Few enough series per pass for the working arrays to stay in the processor's cache.
-_SERIES_PER_PASS = 512
+# A pass holds one error per point and grid value, so this keeps its arrays to a few megabytes.
+_POINTS_PER_PASS = 10_000
 
 
 def holt_fit(points: ColumnOrName) -> Column:
@@ -46,7 +46,7 @@ def fit_batch(series: pa.Array) -> pa.Array:
     fits = np.empty((len(FIT_FIELDS), len(series)))
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        for rows in np.split(alike, range(_SERIES_PER_PASS, len(alike), _SERIES_PER_PASS)):
+        for rows in np.array_split(alike, min(len(alike), len(alike) * int(length) // _POINTS_PER_PASS + 1)):
             fits[:, rows] = _fit(points[starts[rows] + np.arange(length)[:, None]])
     return pa.StructArray.from_arrays(list(fits), FIT_FIELDS)
 

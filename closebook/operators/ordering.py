@@ -52,8 +52,8 @@ def successive_values(rows: DataFrame, column: str) -> DataFrame:
 def in_older_half(rows: DataFrame, date: str, tiebreak: str) -> Column:
     """A condition that holds for exactly the first floor(n/2) rows by date, then unique integer id.
 
-    The cut is found by counting rather than sorting: first per day, then per slice of ids within
-    the one day that straddles it. Each pass returns at most one row per day or per slice.
+    Neither may be null. The cut is found by counting rather than sorting: first per day, then per
+    slice of ids within the one day that straddles it. A pass returns one row per day or per slice.
     """
     days = _histogram(rows, f"unix_date({date})", tiebreak)
     position = sum(day.rows for day in days) // 2

@@ -14,6 +14,7 @@ from closebook.operators.variance import GRAIN, monthly_actuals
 from closebook.plans.controlling.planning import approved_versions, budget_in_force, current_forecast
 from closebook.sources import flows
 from closebook.sources.merged import MergedTable, add_up
+from closebook.sources.store import read_or_empty
 from closebook.sources.tables import usable
 
 
@@ -57,7 +58,7 @@ class BudgetInForce(MergedTable):
     def set_aside(self) -> DataFrame:
         """The lines that weren't merged, with their reason and delivery."""
         schema = f"{flows.BUDGET.contract.schema}, motif_rejet string, delivery string"
-        return self.spark.read.schema(schema).parquet(f"{self.root}/set_aside")
+        return read_or_empty(self.spark, f"{self.root}/set_aside", schema)
 
 
 class CurrentForecast(MergedTable):

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ FORECAST_GRAIN = ("periode_cible", "centre_cout_id", "compte_id")
 BUDGET_YEARS = (2025, 2026)
 REVISIONS = (date(2026, 6, 1), date(2026, 7, 1), date(2026, 8, 1))
 FORECAST_HORIZON_MONTHS = 6
-# The seasonal factor in thirtieths, for the month number modulo 4: from 0.9 in April to 1.1 in March.
-SEASON_THIRTIETHS = (27, 29, 31, 33)
+# The seasonal factor is 1 + 0.1 * ((month mod 4) - 1.5) / 1.5: from 0.9 in April to 1.1 in March.
+SEASON_SWING = Decimal("0.1")
+SEASON_MONTHS = 4
+SEASON_MIDDLE = Decimal("1.5")
 
 
 def mean_budgets(budget: DataFrame) -> DataFrame:
@@ -29,12 +32,12 @@ def mean_budgets(budget: DataFrame) -> DataFrame:
 
 def phase_budget(bases: DataFrame, years: Sequence[int] = BUDGET_YEARS) -> DataFrame:
     """Repeat each monthly ``base`` over the years with the seasonal factor, one version per year."""
-    thirtieths = ", ".join(map(str, SEASON_THIRTIETHS))
-    seasons = bases.selectExpr("*", f"posexplode(array({thirtieths})) AS (season, factor)")
-    amounts = seasons.withColumn("montant_budget", rounded_ratio(F.expr("base * factor"), F.lit(30), 2).cast(AMOUNT))
-    cycle = len(SEASON_THIRTIETHS)
+    seasons = bases.selectExpr("*", f"explode(sequence(1, {SEASON_MONTHS})) AS first_month")
+    # The factor's one division comes last, so that the amount is rounded from its exact value.
+    scaled = F.expr(f"base * ({SEASON_MIDDLE} + {SEASON_SWING} * (first_month % {SEASON_MONTHS} - {SEASON_MIDDLE}))")
+    amounts = seasons.withColumn("montant_budget", rounded_ratio(scaled, F.lit(SEASON_MIDDLE), 2).cast(AMOUNT))
     return (
-        amounts.selectExpr("*", f"explode(sequence(pmod(season - 1, {cycle}) + 1, 12, {cycle})) AS month")
+        amounts.selectExpr("*", f"explode(sequence(first_month, 12, {SEASON_MONTHS})) AS month")
         .selectExpr("*", f"posexplode(array({', '.join(map(str, years))})) AS (earlier_years, year)")
         .selectExpr(
             "make_date(year, month, 1) AS periode",

@@ -6,10 +6,10 @@ A catalog has one row per table (node) and snapshot, with the table's columns ne
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.files import Files
 from closebook.operators.ordering import successive_values
 from closebook.operators.skew import salted_join, spread
 from closebook.scratch import materialize_measured
+from closebook.sources.store import read_or_empty
 from closebook.sources.tables import Sources
 
 # The names of columns that hold personal data, in any ASCII case.
@@ -54,13 +54,11 @@ class CatalogHistory:
 
     def read(self) -> DataFrame:
         """One row per snapshot, table and column position."""
-        return self._scan(self._columns, self.SCHEMA).join(self._present(), "snapshot_at", "semi").drop("snapshot")
+        columns = read_or_empty(self.spark, self._columns, self.SCHEMA)
+        return columns.join(self._present(), "snapshot_at", "semi").drop("snapshot")
 
     def _present(self) -> DataFrame:
-        return self._scan(self._snapshots, "snapshot_at timestamp_ntz")
-
-    def _scan(self, folder: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*([folder] if Files(self.spark).exists(folder) else []))
+        return read_or_empty(self.spark, self._snapshots, "snapshot_at timestamp_ntz")
 
 
 def _column_rows(catalog: DataFrame) -> DataFrame:
@@ -87,6 +85,7 @@ def schema_changes(catalog: DataFrame) -> DataFrame:
         "later", "stack(2, earlier, false, later, true) AS (snapshot_at, is_later)"
     )
     layouts = catalog.selectExpr("snapshot_at", "node_id", "arrays_zip(cols.col_name, cols.col_type) AS layout")
+    # Two rows per snapshot: the number of tables has no bearing on this broadcast.
     changed = (
         layouts.join(F.broadcast(roles), "snapshot_at")
         .groupBy(F.col("later").alias("snapshot_at"), "node_id")

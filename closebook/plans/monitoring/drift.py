@@ -7,7 +7,9 @@ from closebook.functions.dates import month_start
 from closebook.functions.money import AMOUNT
 from closebook.operators import drift
 from closebook.operators.ordering import in_older_half, successive_values
+from closebook.plans.ingestion.staging import stage
 from closebook.scratch import materialize, materialize_measured
+from closebook.sources.flows import SALES
 from closebook.sources.lake import Lake
 from closebook.sources.tables import Sources
 
@@ -78,7 +80,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the sales for drift between their older and newer half, and give an overall verdict."""
-    sales = Sources(spark, data_dir).sales().withColumn("source", F.lit("CRM"))
+    sales = stage(Sources(spark, data_dir).sales(), SALES)
     return store_drift_report(sales, Lake.temporary(spark)).drop(*_DATE_RANGES)
 
 
@@ -107,7 +109,7 @@ def drift_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_by_centre_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each centre's amounts, quantities and accounts for drift, by the method that suits its size."""
+    """Check each centre's amounts, quantities and accounts for drift, by the method that suits its size."""
     counts = drift.count_by_side(*_halves(spark, data_dir), NUMERIC, ["compte_id"], by=["centre_cout_id"])
     return drift.judge_by_size(materialize(counts), ["centre_cout_id", "column_name"])
 

@@ -91,7 +91,7 @@ def holt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the trend forecast on each series' last three known months, beside a no-change forecast."""
+    """Try the trend forecast on each series' last three known months, beside a no-change forecast."""
     return store_backtest(Sources(spark, data_dir).sales(), Lake.temporary(spark))
 
 

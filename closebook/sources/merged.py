@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.files import Files
+from closebook.sources.store import read_or_empty
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -90,8 +91,7 @@ class MergedTable:
             rows.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._table}/part={quote(part, safe='')}")
 
     def _stored(self) -> DataFrame:
-        folders = [self._table] if self._files.exists(self._table) else []
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return read_or_empty(self.spark, self._table, self._schema)
 
     def _receipt(self, delivery: str) -> str:
         return f"{self.root}/applied/{quote(delivery, safe='')}.json"

@@ -17,6 +17,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, f"array<struct<{schema}>>")))
 
 
+def read_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A Parquet folder's rows; none if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(*([folder] if Files(spark).exists(folder) else []))
+
+
 class TableStore:
     """A folder of tables. Each table's ``_table.json`` holds its schema and properties.
 

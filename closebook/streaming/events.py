@@ -8,6 +8,7 @@ from closebook.functions.dates import hour_start
 from closebook.plans.ingestion.staging import type_events
 from closebook.sources.flows import EVENTS
 from closebook.sources.merged import MergedTable, add_up
+from closebook.sources.store import read_or_empty
 from closebook.streaming.job import StreamJob, merge_batch
 
 
@@ -25,7 +26,7 @@ class EventIngest(StreamJob):
 
     def read(self) -> DataFrame:
         schema = "event_id bigint, doc string, motif_rejet string, destination string"
-        stored = self.spark.read.schema(schema).parquet(f"{self.root}/events")
+        stored = read_or_empty(self.spark, f"{self.root}/events", schema)
         return stored.select("event_id", "destination", "motif_rejet", "doc")
 
 

@@ -319,6 +319,7 @@ def _catalog() -> list[tuple]:
                 column("c", upstream=[("crm.zz", "email"), ("crm.Clients", "Email"), ("crm.Clients", "Email")]),
                 column("c", upstream=[("crm.gone", "EMAIL"), ("loop.a", "x"), ("deep.n3", "c")]),
                 column("c"),
+                column("contact", upstream=[("crm.gone", "EMAIL")]),
                 column(None, upstream=[("crm.zz", "email")], statuses=["fail"]),
             ],
             "staging",

@@ -1,4 +1,4 @@
-"""Streaming jobs, stopped and restarted between arrivals and in the middle of a batch."""
+"""Streaming jobs, stopped and restarted between arrivals and in the middle of a batch. All rows are made up."""
 
 import math
 from datetime import date, datetime
