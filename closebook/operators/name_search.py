@@ -27,11 +27,16 @@ from closebook.scratch import materialize, materialize_measured
 from closebook.session import in_parallel
 
 MATCH_THRESHOLD = 85
-# From these numbers of possible pairs on, a search first asks only for scores from these floors.
-# That is cheap and settles most names, so that even a large family of similar names leaves few
-# for the wide search.
-STRICT_FLOORS = {94: 1e9, 90: 1e12}
-
+# A large search may first ask only for scores from these floors, which is cheap and settles most
+# names. It does so while very many names are unknown, or while each would draw very many
+# candidates, as the members of one large family of similar names do.
+STRICT_FLOORS = (96, 92, 89)
+MANY_NAMES = 100_000
+MANY_CANDIDATES_PER_NAME = 100
+# A family with fewer pairs than this is scored sooner than it could be detected.
+SMALL_FAMILY_PAIRS = 1e7
+
+_TRIAL_NAMES_PER_SIDE = 3000
 _NAME_BYTES_PER_TASK = 24 << 10
 
 
@@ -53,36 +58,37 @@ def best_matches(
     """
     if not MATCH_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The search is built for thresholds from {MATCH_THRESHOLD} to 100, got {threshold}")
-    (names, possible_pairs), gram_order = in_parallel(
+    (names, unknown, known), gram_counts = in_parallel(
         master.sparkSession, [partial(_distinct_names, wanted, master), partial(name_traces.common_grams, master)]
     )
     identical = names.where("wanted AND NOT on_left")
     found = [identical.selectExpr("name", "name AS match", "last_id AS match_id", "100D AS score")]
-    if not possible_pairs:
+    if not unknown * known:
         return found[0]
 
-    floors = [floor for floor, from_pairs in STRICT_FLOORS.items() if floor > threshold and possible_pairs > from_pairs]
-    passes = {f"allowance_{number}": floor for number, floor in enumerate([*floors, threshold])}
+    # No family of similar names is larger than the most common triple is frequent.
+    family_share = min(max((count for gram, count in gram_counts.items() if len(gram) == 3), default=0) / known, 1)
+    large = unknown > MANY_NAMES or family_share**2 * unknown * known > SMALL_FAMILY_PAIRS
+    strict = [floor for floor in STRICT_FLOORS if large and floor > threshold]
+    allowances = {floor: f"allowance_{number}" for number, floor in enumerate([*strict, threshold])}
     traces = materialize(
-        name_traces.traces(spread(names, _NAME_BYTES_PER_TASK), gram_order).withColumns(
-            {column: name_traces.allowance(floor, max_skips) for column, floor in passes.items()}
+        name_traces.traces(spread(names, _NAME_BYTES_PER_TASK), gram_counts).withColumns(
+            {column: name_traces.allowance(floor, max_skips) for floor, column in allowances.items()}
         )
     )
-    for allowance, floor in passes.items():
-        rows = traces.select("*", f"{allowance}.*").drop(*passes).where("letters_allowed >= 0")
-        pairs = overlap_join(rows, name_traces.screen(), balancing if possible_pairs > balancing.from_pairs else None)
-        offers = _scored(pairs)
-        if floor <= SHARED_WORD_SCORE:
-            offers = offers.unionByName(_sharing_a_word(traces.where("role = 'outer'")))
-        found.append(materialize(_best_of(offers, floor)))
-        if floor > threshold:
-            unsettled = materialize(traces.where("on_left").join(found[-1], "name", "anti"))
-            traces = traces.where("NOT on_left").unionByName(unsettled)
-    return union_all(found)
-
-
-def _distinct_names(wanted: DataFrame, master: DataFrame) -> tuple[DataFrame, int]:
-    """Each name once, ``on_left`` if no master carries it, and how many pairs a full comparison would try."""
+    for floor in strict:
+        if unknown <= MANY_NAMES and not _draws_many(_allowed(traces, allowances[threshold]), unknown, known):
+            break
+        found.append(_search(_allowed(traces, allowances[floor]), floor, unknown * known, balancing))
+        unsettled, seen = materialize_measured(
+            traces.where("on_left").join(found[-1], "name", "anti"), names="count_if(role = 'outer')"
+        )
+        traces, unknown = traces.where("NOT on_left").unionByName(unsettled), seen["names"]
+    return union_all([*found, _search(_allowed(traces, allowances[threshold]), threshold, unknown * known, balancing)])
+
+
+def _distinct_names(wanted: DataFrame, master: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each name once, ``on_left`` if no master carries it; then the numbers of such names and of the others."""
     both = union_all([wanted.selectExpr("name", "true AS wanted"), master.select("name", "id")])
     distinct = both.groupBy("name").agg(
         F.expr("count(wanted) > 0 AS wanted"),
@@ -90,8 +96,29 @@ def _distinct_names(wanted: DataFrame, master: DataFrame) -> tuple[DataFrame, in
         F.expr("min(id) AS first_id"),
         F.expr("max(id) AS last_id"),
     )
-    names, seen = materialize_measured(distinct, left="count_if(on_left AND name != '')", right="count(first_id)")
-    return names.where("name != ''"), seen["left"] * seen["right"]
+    names, seen = materialize_measured(distinct, unknown="count_if(on_left AND name != '')", known="count(first_id)")
+    return names.where("name != ''"), seen["unknown"], seen["known"]
+
+
+def _allowed(traces: DataFrame, allowance: str) -> DataFrame:
+    return traces.select("*", f"{allowance}.*").where("letters_allowed >= 0")
+
+
+def _draws_many(rows: DataFrame, unknown: int, known: int) -> bool:
+    """Whether a trial on a few thousand names a side points to very many candidates per name."""
+    left, right = (_TRIAL_NAMES_PER_SIDE / max(count, _TRIAL_NAMES_PER_SIDE) for count in (unknown, known))
+    trial = materialize(rows.sampleBy(F.expr("int(on_left)"), {1: left, 0: right}, seed=0))
+    return overlap_join(trial, name_traces.screen()).count() / (left * right) > MANY_CANDIDATES_PER_NAME * unknown
+
+
+def _search(rows: DataFrame, floor: float, possible_pairs: int, balancing: Balancing) -> DataFrame:
+    """The best match of each unknown name that has one at ``floor`` or above."""
+    offers = _scored(
+        overlap_join(rows, name_traces.screen(), balancing if possible_pairs > balancing.from_pairs else None)
+    )
+    if floor <= SHARED_WORD_SCORE:
+        offers = offers.unionByName(_sharing_a_word(rows.where("role = 'outer'")))
+    return materialize(_best_of(offers, floor))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:

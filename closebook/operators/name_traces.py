@@ -28,25 +28,26 @@ _TRACES = (
 )
 
 
-def common_grams(names: DataFrame) -> list[str]:
-    """The most frequent character pairs and triples, by rising frequency."""
+def common_grams(names: DataFrame) -> dict[str, int]:
+    """The most frequent character pairs and triples with their counts, by rising frequency."""
     grams = (
         names.selectExpr("concat(' ', name, ' ') AS padded", "explode(sequence(1, length(name) + 1)) AS start")
         .selectExpr("explode(array(substr(padded, start, 2), substr(padded, start - 1, 3))) AS gram")
         .groupBy("gram")
         .count()
     )
-    return grams.orderBy(F.desc("count"), "gram").limit(RANKED_GRAMS).toArrow()["gram"].to_pylist()[::-1]
+    ranked = grams.orderBy(F.desc("count"), "gram").limit(RANKED_GRAMS).toArrow().to_pylist()
+    return {row["gram"]: row["count"] for row in reversed(ranked)}
 
 
-def traces(names: DataFrame, gram_order: list[str]) -> DataFrame:
+def traces(names: DataFrame, gram_counts: dict[str, int]) -> DataFrame:
     """For rows of (name, on_left, ...), one row per trace with its tokens and its masks of grams and letters."""
     texts = (
         names.selectExpr("*", "sort_array(split(name, ' ')) AS words", "concat(' ', name, ' ') AS padded")
         .selectExpr("*", "concat_ws(' ', words) AS sorted", "concat_ws(' ', array_distinct(words)) AS once")
         .selectExpr("*", f"stack({len(_TRACES)}, {', '.join(_TRACES)}) AS (role, text, source, width)")
         .where("text IS NOT NULL")
-        .withColumns({"grams": gram_set("source", "width", gram_order), "letters": letter_mask("text")})
+        .withColumns({"grams": gram_set("source", "width", list(gram_counts)), "letters": letter_mask("text")})
     )
     return texts.selectExpr(
         *names.columns,
@@ -54,7 +55,9 @@ def traces(names: DataFrame, gram_order: list[str]) -> DataFrame:
         "role",
         # Similar texts meet each other, and an inner text meets the outer texts of the other side.
         "CASE WHEN role = 'similar' THEN 0L WHEN (role = 'inner') = on_left THEN 1 ELSE 2 END AS bucket",
-        "int(role != 'outer') AS counted",
+        # All bits or none: whether the screen counts what this text has alone, and what its partner has alone.
+        "IF(role = 'outer', 0L, -1L) AS counts_own",
+        "IF(role = 'inner', 0L, -1L) AS counts_partner",
         "length(name) AS length",
         "length(text) AS span",
         "text = name AS as_written",
@@ -73,7 +76,8 @@ def allowance(floor: float, max_skips: int | None) -> Column:
     """
     # Just under the floor, so that neither rounding nor floating point can cost a candidate.
     share = (floor - 10**-SCORE_PLACES) / 100
-    outer = _allowance("0", "0", "size(tokens)", "size(tokens)")
+    # An outer text may lack anything, but is only needed where an inner one can reach the floor.
+    outer = _allowance("0" if share <= REORDERED else "-1", "0", "size(tokens)", "size(tokens)")
     return F.expr(
         f"CASE role WHEN 'similar' THEN {_similar(share, max_skips)} WHEN 'inner' THEN {_inner(share)} ELSE {outer} END"
     )
@@ -86,13 +90,12 @@ def screen() -> Column:
     rejects a true match. What an outer text has in excess isn't counted.
     """
 
-    def lacking(side: str, other: str, mask: str) -> str:
-        bits = " + ".join(f"bit_count({side}_{mask}_{half} & ~{other}_{mask}_{half})" for half in ("low", "high"))
-        return f"{side}_counted * ({bits})"
+    def differing(bits: str) -> str:
+        counted = f"(left_{bits} & left_counts_own) | (~left_{bits} & left_counts_partner)"
+        return f"bit_count((left_{bits} ^ right_{bits}) & ({counted}))"
 
     within = (
-        f"{lacking('left', 'right', mask)} + {lacking('right', 'left', mask)}"
-        f" <= left_{mask}_allowed + right_{mask}_allowed"
+        f"{differing(f'{mask}_low')} + {differing(f'{mask}_high')} <= left_{mask}_allowed + right_{mask}_allowed"
         for mask in ("letters", "grams")
     )
     not_remote = f"greatest(left_length, right_length) <= {REMOTE_BEYOND} * least(left_length, right_length)"

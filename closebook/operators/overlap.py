@@ -20,10 +20,10 @@ from closebook.scratch import materialize, materialize_measured
 class Balancing:
     """When buckets are divided and tiled. These settings change the work, never the result."""
 
-    # With fewer possible pairs than this no bucket can hold up a task, so buckets aren't counted.
+    # Fewer pairs than this are screened sooner than their buckets could be counted or divided.
     from_pairs: float = 1e9
     # Shuffling one more row costs about as much as screening this many pairs inside the join.
-    pairs_per_row: float = 150
+    pairs_per_row: float = 250
     # A tile sets about this many rows of one side against as many of the other.
     tile_rows: int = 20_000
 
@@ -91,12 +91,12 @@ def _balance(rows: DataFrame, balancing: Balancing) -> DataFrame:
     cost_of_dividing = f"{balancing.pairs_per_row} * rows_if_divided"
     crowded = f"rows_if_divided > 0 AND pairs > {cost_of_dividing}"
     oversized = f"greatest(lefts, rights) > {balancing.tile_rows}"
-    measures = {"crowded": f"count_if({crowded})", "oversized": f"count_if({oversized})"}
+    measures = {"crowded_pairs": f"coalesce(sum(IF({crowded}, pairs, 0)), 0)", "oversized": f"count_if({oversized})"}
     counts, seen = materialize_measured(_count_buckets(rows), **measures)
     settled = []
     while True:
         tiled = materialize(counts.where(oversized).select("bucket", "lefts", "rights")) if seen["oversized"] else None
-        if not seen["crowded"]:
+        if seen["crowded_pairs"] <= balancing.from_pairs:
             return union_all([*settled, _tile(rows, tiled, balancing.tile_rows)])
         tried = materialize(counts.where(crowded).select("bucket", "pairs", "rows_if_divided"))
         counts, seen = materialize_measured(_count_buckets(_divide(rows.join(tried, "bucket", "semi"))), **measures)

@@ -12,10 +12,12 @@ HOT_KEY_ROWS = 250_000
 # These bound the broadcast list of hot keys and the copies made of a lookup row, never the result.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
+# Some tens of megabytes as a broadcast.
 MAX_PREFILTER_KEYS = 1_000_000
 
 # Drawing this many rows per salt gives a key's size to within a tenth.
 _DRAWN_PER_SALT = 100
+# About what a narrow row takes in Parquet.
 _BYTES_PER_ROW = 16
 # Spark gives a task at least this many bytes of files, so a smaller input is read by one task.
 _SMALLEST_SPLIT_BYTES = 4 << 20

@@ -7,7 +7,7 @@ from closebook.functions.text import normalize_name
 from closebook.operators.name_score import with_name_score
 from closebook.operators.name_search import MATCH_THRESHOLD, best_matches
 from closebook.operators.reshape import aggregate_rows
-from closebook.operators.skew import salted_join
+from closebook.operators.skew import salted_join, spread
 from closebook.sources.tables import Sources
 
 MINIMUM_PRECISION = 0.75
@@ -35,7 +35,7 @@ def with_name_match(
 ) -> DataFrame:
     """Add ``by_name``, its normalised name ``match`` and ``name_score`` to the rows that meet ``only``."""
     named = legacy.withColumn("name", normalize_name(F.expr(f"IF({only}, rscli, NULL)")))
-    known = master.select(normalize_name("libelle").alias("name"), F.expr("client_id AS id"))
+    known = spread(master).select(normalize_name("libelle").alias("name"), F.expr("client_id AS id"))
     matches = best_matches(named, known, threshold, max_skips)
     matches = matches.withColumnsRenamed({"match_id": "by_name", "score": "name_score"})
     return salted_join(named, matches, ["name"], "left").drop("name")

@@ -118,7 +118,8 @@ def test_every_pair_that_reaches_a_floor_becomes_a_candidate(spark, scored_pairs
 
 
 def test_strict_passes_and_balancing_leave_the_result_alone(spark, monkeypatch):
-    monkeypatch.setattr(name_search, "STRICT_FLOORS", dict.fromkeys(name_search.STRICT_FLOORS, 0))
+    monkeypatch.setattr(name_search, "SMALL_FAMILY_PAIRS", 0)
+    monkeypatch.setattr(name_search, "MANY_CANDIDATES_PER_NAME", 0)
     wanted, master = names_near_the_threshold("ABCDEFGHIJKL", masters=60, wanted=300)
     branches = [f"GROUPE ALPHA AGENCE {number}" for number in range(100, 400, 3)]
     master += [(1000 + index, name) for index, name in enumerate(branches[::2])]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.operators.ordering import in_older_half, successive_values, with_rows_before
-from closebook.operators.skew import salted_join, spread
+from closebook.operators.skew import MAX_PREFILTER_KEYS, prefilter, salted_join, spread
 from tests.support.datasets import assert_same_rows
 
 
@@ -39,6 +39,11 @@ def test_hot_copies_and_null_keys_are_spread_over_tasks(lopsided, lookup, sessio
     assert min(count for key, count in tasks.collect() if key in (1, None)) >= 4
 
 
+def test_keys_are_broadcast_for_prefiltering_only_while_they_are_few(lopsided, lookup):
+    assert_same_rows(prefilter(lopsided, lookup.select("key"), key_count=5), lopsided.where("key IN (1, 4)").collect())
+    assert prefilter(lopsided, lookup.select("key"), key_count=MAX_PREFILTER_KEYS + 1) is lopsided
+
+
 def test_only_small_inputs_are_spread(spark):
     small, large = spark.range(100_000, numPartitions=1), spark.range(10**10)
     assert spread(large) is large
