@@ -25,6 +25,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, as Spark's readers and writers understand it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         system, location = self._locate(folder)
