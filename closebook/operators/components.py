@@ -1,60 +1,38 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.scratch import materialize, materialize_measured
 
-# Once a counted graph has no more links than this, one task finishes it.
-FINISH_IN_TASK_LINKS = 200_000
-
 
-def connected_components(links: DataFrame, finish_in_task_links: int = FINISH_IN_TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Rows of (node, component) for the nodes of ``links`` (a, b) that are linked to another node.
 
     ``component`` is one arbitrary member. At each step every node joins the neighbour with the
-    smallest hash and links are redrawn between the groups. Whatever its shape, the graph shrinks
-    by a steady factor per step, and a hub only ever feeds an aggregate or a splittable join.
+    smallest hash and links are redrawn between the groups, until no link is left. Whatever its
+    shape, the graph shrinks by a steady factor per step, and a hub only ever feeds an aggregate
+    or a splittable join.
     """
     links, seen = _store_links(links)
     contractions = []
-    while seen["links"] > finish_in_task_links:
+    while seen["links"]:
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.expr(f"min(struct(xxhash64(neighbour, {len(contractions)}), neighbour)).neighbour AS component")
         groups = materialize(neighbours.groupBy("node").agg(lowest))
         contractions.append(groups)
         redrawn = links.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
         links, seen = _store_links(redrawn.selectExpr("group_a AS a", "group_b AS b"))
+    if not contractions:
+        return links.toDF("node", "component")
 
-    labels = materialize(_finish(links))
+    labels = contractions.pop()
     for groups in reversed(contractions):
         merged = groups.join(labels.toDF("component", "merged"), "component", "left")
-        labels = materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"))
-    return labels
+        labels = merged.selectExpr("node", "coalesce(merged, component) AS component")
+    return materialize(labels) if contractions else labels
 
 
 def _store_links(links: DataFrame) -> tuple[DataFrame, dict]:
     undirected = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     return materialize_measured(undirected, links="count(*)")
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches]).dictionary_encode()
-        a, b = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    node_type = links.schema["a"].dataType.simpleString()
-    return links.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

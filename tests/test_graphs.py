@@ -61,15 +61,12 @@ def test_labels_travel_downstream(spark, shape, nearest_only):
     )
 
 
-@pytest.mark.parametrize("finish_in_task_links", [0, 40, 10_000])
-def test_components_by_contraction_or_in_one_task(spark, finish_in_task_links):
+def test_components_by_contraction(spark):
     links = GRAPHS["tangle"][:40] + [(100 + node, 101 + node) for node in range(30)]
     links += [(200, 200 + node) for node in range(50)]
     both_ways = [pair for one, other in links if one != other for pair in ((one, other), (other, one))]
     members = defaultdict(set)
-    for node, component in connected_components(
-        spark.createDataFrame(links, "a int, b int"), finish_in_task_links
-    ).collect():
+    for node, component in connected_components(spark.createDataFrame(links, "a int, b int")).collect():
         members[component].add(node)
     assert set(map(frozenset, members.values())) == {frozenset(distances(both_ways, node)) for node, _ in both_ways}
 
