@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.scratch import materialize_measured
@@ -10,10 +10,13 @@ from closebook.scratch import materialize_measured
 # A key with more rows than this is split into groups of about this size.
 HOT_KEY_ROWS = 250_000
 # These bound the broadcast list of hot keys and the copies made of a lookup row, never the result.
+# A key that is left off the list holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 # Some tens of megabytes as a broadcast.
 MAX_PREFILTER_KEYS = 1_000_000
+# A tile of a many-to-many join sets about this many rows of one side against as many of the other.
+TILE_ROWS = 500
 
 # Drawing this many rows per salt gives a key's size to within a tenth.
 _DRAWN_PER_SALT = 100
@@ -29,6 +32,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, bytes_per_task: int = _SPREAD_BYTES_PER_TASK) -> DataFrame:
     """Deal a small input out to idle cores before costly per-row work. A large one isn't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -61,8 +69,8 @@ def salted_join(
     looks for hot keys, the null key included. If there are any, their rows are dealt over several
     salts and their lookup rows are copied to each; otherwise the join stays plain.
     """
-    if how not in ("inner", "left", "full"):
-        raise ValueError(f"how must be inner, left or full, got {how!r}")
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError(f"how must be inner, left, right or full, got {how!r}")
     salts = _salts_per_hot_key(rows, keys, hot_key_rows)
     if salts is None:
         return rows.join(lookup, list(keys), how)
@@ -82,6 +90,31 @@ def salted_join(
     return joined.drop("_salt", "_salts", "_dealt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Equal to ``left.join(right, key)`` for two stored tables, but a key may be frequent on both sides.
+
+    Each key's pairs are counted and cut into a grid of tiles. There is a task for every tile's worth
+    of pairs, so costly work on the pairs is even too, without another shuffle.
+    """
+    sides = left.selectExpr(key, "true AS on_left").union(right.selectExpr(key, "false"))
+    counts = sides.groupBy(key).agg(F.expr("count_if(on_left) AS _left"), F.expr("count_if(NOT on_left) AS _right"))
+    counts, seen = materialize_measured(
+        counts.dropna().where("_left > 0 AND _right > 0"), pairs="coalesce(sum(double(_left) * _right), 0)"
+    )
+    tasks = max(shuffle_partitions(left.sparkSession), int(seen["pairs"] // tile_rows**2))
+    tile = [key, "_left_strip", "_right_strip"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        strips = salted_join(rows, counts, [key]).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), ceil({own} / {tile_rows})) AS {own}_strip",
+            f"explode(sequence(0, ceil({other} / {tile_rows}) - 1)) AS {other}_strip",
+        )
+        return strips.repartition(tasks, *tile).hint("merge")
+
+    return in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile).drop(*tile[1:])
+
+
 def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame | None:
     """Rows of (_key, _salts), or None if no key is hot. These estimates affect the work, never the result."""
     # Looking through an input this small would take longer than its hottest key could.

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 from typing import Any
 
 from pyspark import SparkContext
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.files import Files
+from closebook.session import in_parallel
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,9 +34,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate SQL aggregates over them in the same pass."""
+    observed, observation = _observed(rows, aggregates)
+    return materialize(observed), observation.get
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return in_parallel(tables[0].sparkSession, (partial(materialize, table) for table in tables))
+
+
+class GrowingTable:
+    """The result of an iteration, to which each step adds only its new rows."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_path(spark, "steps")
+        self._schema = None
+
+    def add(self, rows: DataFrame, **aggregates: str) -> dict[str, Any]:
+        """Store more rows, and evaluate SQL aggregates over them in the same pass."""
+        observed, observation = _observed(rows, aggregates)
+        observed.write.mode("append").parquet(self._folder)
+        self._schema = rows.schema
+        return observation.get
+
+    def read(self) -> DataFrame:
+        """All rows stored so far."""
+        return self._spark.read.schema(self._schema).parquet(self._folder)
+
+
+def _observed(rows: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     metrics = [F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()]
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    return rows.observe(observation, *metrics), observation
 
 
 @cache
