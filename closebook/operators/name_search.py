@@ -22,7 +22,7 @@ from closebook.operators import name_traces
 from closebook.operators.name_score import REMOTE_BEYOND, SHARED_WORD_SCORE, UNEVEN_FROM, comparable, with_name_score
 from closebook.operators.overlap import Balancing, overlap_join
 from closebook.operators.reshape import union_all
-from closebook.operators.skew import spread
+from closebook.operators.skew import salted_join, spread
 from closebook.scratch import materialize, materialize_measured
 from closebook.session import in_parallel
 
@@ -41,11 +41,7 @@ _NAME_BYTES_PER_TASK = 24 << 10
 
 
 def best_matches(
-    wanted: DataFrame,
-    master: DataFrame,
-    threshold: float = MATCH_THRESHOLD,
-    max_skips: int | None = None,
-    balancing: Balancing = Balancing(),
+    wanted: DataFrame, master: DataFrame, threshold: float = MATCH_THRESHOLD, balancing: Balancing = Balancing()
 ) -> DataFrame:
     """Match the normalised names in ``wanted`` (name) to those in ``master`` (name, id).
 
@@ -53,8 +49,8 @@ def best_matches(
     ``threshold``. A master name stands for the largest id that carries it; among equal scores
     the one whose smallest id is lowest wins. Null and empty names match nothing.
 
-    The search is exact unless ``max_skips`` is given. Similar names must then share one of their
-    ``max_skips + 1`` rarest character pairs, which saves work and may miss a distant match.
+    The search is exact at every threshold; a higher one lets fewer pairs meet. ``master`` is read
+    twice, so it should come from storage.
     """
     if not MATCH_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The search is built for thresholds from {MATCH_THRESHOLD} to 100, got {threshold}")
@@ -73,7 +69,7 @@ def best_matches(
     allowances = {floor: f"allowance_{number}" for number, floor in enumerate([*strict, threshold])}
     traces = materialize(
         name_traces.traces(spread(names, _NAME_BYTES_PER_TASK), gram_counts).withColumns(
-            {column: name_traces.allowance(floor, max_skips) for floor, column in allowances.items()}
+            {column: name_traces.allowance(floor) for floor, column in allowances.items()}
         )
     )
     for floor in strict:
@@ -137,7 +133,8 @@ def _sharing_a_word(names: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(first_id, last_id AS match_id, name AS match)) AS first"))
     )
     stretch = "greatest(length(name), match_length) / least(length(name), match_length)"
-    offers = words.where("on_left").join(firsts, "word").where(f"{stretch} BETWEEN {UNEVEN_FROM} AND {REMOTE_BEYOND}")
+    offers = salted_join(words.where("on_left").select("name", "word"), firsts, ["word"])
+    offers = offers.where(f"{stretch} BETWEEN {UNEVEN_FROM} AND {REMOTE_BEYOND}")
     return offers.selectExpr("name", "first.*", f"{SHARED_WORD_SCORE}D AS score")
 
 

@@ -68,19 +68,16 @@ def traces(names: DataFrame, gram_counts: dict[str, int]) -> DataFrame:
     )
 
 
-def allowance(floor: float, max_skips: int | None) -> Column:
+def allowance(floor: float) -> Column:
     """What a trace may lack in a partner with which it scores ``floor`` or more.
 
-    A struct of ``letters_allowed`` and ``grams_allowed`` for ``screen``, and of the overlap
-    join's ``slack`` and ``skips``.
+    A struct of ``letters_allowed`` and ``grams_allowed`` for ``screen``, and of the overlap join's ``slack``.
     """
     # Just under the floor, so that neither rounding nor floating point can cost a candidate.
     share = (floor - 10**-SCORE_PLACES) / 100
     # An outer text may lack anything, but is only needed where an inner one can reach the floor.
-    outer = _allowance("0" if share <= REORDERED else "-1", "0", "size(tokens)", "size(tokens)")
-    return F.expr(
-        f"CASE role WHEN 'similar' THEN {_similar(share, max_skips)} WHEN 'inner' THEN {_inner(share)} ELSE {outer} END"
-    )
+    outer = _allowance("0" if share <= REORDERED else "-1", "0", "size(tokens)")
+    return F.expr(f"CASE role WHEN 'similar' THEN {_similar(share)} WHEN 'inner' THEN {_inner(share)} ELSE {outer} END")
 
 
 def screen() -> Column:
@@ -102,11 +99,10 @@ def screen() -> Column:
     return F.expr(" AND ".join([*within, not_remote]))
 
 
-def _similar(share: float, max_skips: int | None) -> str:
+def _similar(share: float) -> str:
     # Each text brings its half of the pair's edits, and an edit spoils three pairs between them.
     edits = f"(span * {1 - share}D + 0.001)"
-    slack = _missing(share, times=2)
-    return _allowance(edits, f"3 * {edits}", slack, slack if max_skips is None else f"least({slack}, {max_skips})")
+    return _allowance(edits, f"3 * {edits}", _missing(share, times=2))
 
 
 def _inner(share: float) -> str:
@@ -123,13 +119,12 @@ def _inner(share: float) -> str:
         f"greatest(IF(as_written, {written}, {listed}), {worded})"
         for written, listed, worded in zip(as_written, as_list, among_words)
     )
-    return _allowance(letters, triples, triples, triples)
+    return _allowance(letters, triples, triples)
 
 
 def _missing(ratio: float, times: int = 1) -> str:
     return f"floor(span * {times * (1 - ratio / (2 - ratio))}D)"
 
 
-def _allowance(letters: str, grams: str, slack: str, skips: str) -> str:
-    return f"""named_struct('letters_allowed', float({letters}), 'grams_allowed', float({grams}),
-        'slack', int({slack}), 'skips', int({skips}))"""
+def _allowance(letters: str, grams: str, slack: str) -> str:
+    return f"named_struct('letters_allowed', float({letters}), 'grams_allowed', float({grams}), 'slack', int({slack}))"

@@ -33,8 +33,7 @@ def overlap_join(rows: DataFrame, screen: Column, balancing: Balancing | None =
 
     ``rows`` is read several times, so it should come from storage. It has a unique ``id``,
     ``on_left``, a starting ``bucket`` that partners share, ``tokens`` as rising non-negative
-    integers, ``slack``, and ``skips``: the leading tokens that may go unmatched, equal to
-    ``slack`` for an exact join. Every column comes back as ``left_<name>`` and ``right_<name>``.
+    integers, and ``slack``. Every column comes back as ``left_<name>`` and ``right_<name>``.
 
     ``screen`` is a further condition on such columns. It runs inside the join, so that rows which
     merely share a bucket are never emitted; it should be cheap and read only numbers.
@@ -45,7 +44,7 @@ def overlap_join(rows: DataFrame, screen: Column, balancing: Balancing | None =
         return chosen.toDF(*(f"{name}_{column}" for column in table.columns))
 
     # The closing token -1 is common to all, which catches sets that may lack everything else.
-    placed = _divide(rows.withColumn("tokens", F.expr("concat(tokens, array(-1))")))
+    placed = _divide(rows.withColumns({"tokens": F.expr("concat(tokens, array(-1))"), "skips": F.col("slack")}))
     if balancing:
         placed = _balance(placed, balancing)
     # Size estimates ignore how many buckets a row enters, so they mustn't lead to a broadcast here.

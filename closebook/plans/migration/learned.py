@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebook.functions.subsequence import ratio
 from closebook.functions.text import normalize_name
 from closebook.operators.name_score import with_name_score
-from closebook.operators.skew import salted_join
+from closebook.operators.skew import salted_join, tiled_join
 from closebook.plans.migration.matching import customer_tables, measure_matching, with_name_match
 from closebook.scratch import materialize, materialize_measured
 from closebook.sources.lake import Lake
@@ -33,44 +33,40 @@ FEATURES = {
 
 
 def candidate_pairs(legacy: DataFrame, master: DataFrame) -> DataFrame:
-    """Pairs (cdcli, client_id) with their ``features``.
+    """Pairs (cdcli, client_id) with their name ``score`` and their ``features``.
 
-    A code is led to the customers that share its business id, its spelling, its closest
-    normalised name, or the id together with either. Customers that a clue can't tell apart are
-    represented by the first and the last entered, and their number becomes a feature.
+    A code is led to all customers that share its business id, its spelling, its closest
+    normalised name, or the id together with either; their number becomes a feature. Customers
+    alike in both id and spelling score alike, so only the first and the last entered can win, and
+    those two stand for the rest. A clue that many share is cut into tiles for separate tasks.
     """
 
-    def described(rows: DataFrame, key: str, spelling: str, closest: Column) -> DataFrame:
+    def clues(rows: DataFrame, key: str, spelling: str, closest: Column) -> DataFrame:
         traits = F.struct(
             F.expr(r"nullif(regexp_replace(siret, r'^[0\W]+|\W', ''), '') AS business_id"),
             F.expr(f"nullif({spelling}, '') AS spelling"),
             normalize_name(spelling).alias("name"),
             F.nullif(closest, F.lit("")).alias("closest"),
         )
-        return materialize(rows.select(key, traits.alias("traits")))
-
-    def clues(rows: DataFrame) -> DataFrame:
         by_id, by_spelling, by_name = "'#' || traits.business_id", "'=' || traits.spelling", "'~' || traits.closest"
         every = f"array({by_id}, {by_spelling}, {by_name}, {by_id} || {by_spelling}, {by_id} || {by_name})"
-        return rows.selectExpr(rows.columns[0], f"explode(array_compact({every})) AS clue")
-
-    codes = described(with_name_match(legacy, master), "cdcli", "rscli", F.col("match"))
-    customers = described(master, "client_id", "libelle", normalize_name("libelle"))
-    groups = clues(customers).groupBy("clue").agg(
-        F.expr("min(client_id) AS first_id"), F.expr("max(client_id) AS last_id"), F.expr("count(*) AS rivals")
-    )
+        described = materialize(rows.select(key, traits.alias("traits")))
+        return described.selectExpr("*", f"explode(array_compact({every})) AS clue")
+
+    codes = clues(with_name_match(legacy, master), "cdcli", "rscli", F.col("match")).withColumnRenamed("traits", "code")
+    customers = clues(master, "client_id", "libelle", normalize_name("libelle")).withColumnRenamed("traits", "customer")
+    groups = customers.groupBy("clue").agg(F.expr("min(client_id) AS first_id"), F.expr("count(*) AS rivals"))
+    alike = customers.groupBy("clue", "customer").agg(F.expr("array(min(client_id), max(client_id)) AS ends"))
+    candidates = alike.selectExpr("clue", "customer", "explode(array_distinct(ends)) AS client_id")
     pairs = (
-        salted_join(clues(codes), groups, ["clue"])
-        .selectExpr("*", "explode(array(first_id, last_id)) AS client_id")
-        .groupBy("cdcli", "client_id")
+        tiled_join(codes, materialize(salted_join(candidates, groups, ["clue"])), "clue")
+        .groupBy("cdcli", "client_id", "code", "customer")
         .agg(F.expr("min(rivals) AS rivals"), F.expr("every(client_id = first_id) AS entered_first"))
-        .join(codes.toDF("cdcli", "code"), "cdcli")
-        .join(customers.toDF("client_id", "customer"), "client_id")
     )
     scored = with_name_score(pairs, "code.name", "customer.name")
     features = ", ".join(f"double({expression})" for expression in FEATURES.values())
     return scored.withColumn("plain_ratio", ratio("code.name", "customer.name")).selectExpr(
-        "cdcli", "client_id", f"array({features}) AS features"
+        "cdcli", "client_id", "score", f"array({features}) AS features"
     )
 
 
@@ -84,7 +80,7 @@ def learn_matches(legacy: DataFrame, master: DataFrame) -> DataFrame:
     best = (
         pairs.withColumn("confidence", _fit_confidence(examples))
         .groupBy("cdcli")
-        .agg(F.expr("max(struct(confidence, client_id)) AS best"))
+        .agg(F.expr("max(struct(confidence, score, client_id)) AS best"))
     )
     return codes.join(best, "cdcli", "left").selectExpr(
         "cdcli",

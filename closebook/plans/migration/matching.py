@@ -7,13 +7,13 @@ from closebook.functions.text import normalize_name
 from closebook.operators.name_score import with_name_score
 from closebook.operators.name_search import MATCH_THRESHOLD, best_matches
 from closebook.operators.reshape import aggregate_rows
-from closebook.operators.skew import salted_join, spread
+from closebook.operators.skew import salted_join, spread, tiled_join
+from closebook.scratch import materialize_all
 from closebook.sources.tables import Sources
 
 MINIMUM_PRECISION = 0.75
-# The quick search leaves out the matches that rest on one shared word, and probes fewer rare pairs.
+# The quick search leaves out the matches that rest on one shared word, which score just below this.
 QUICK_THRESHOLD = 86
-QUICK_MAX_SKIPS = 3
 
 
 def with_business_id_match(legacy: DataFrame, master: DataFrame) -> DataFrame:
@@ -27,17 +27,14 @@ def with_business_id_match(legacy: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def with_name_match(
-    legacy: DataFrame,
-    master: DataFrame,
-    only: str = "true",
-    threshold: float = MATCH_THRESHOLD,
-    max_skips: int | None = None,
+    legacy: DataFrame, master: DataFrame, only: str = "true", threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """Add ``by_name``, its normalised name ``match`` and ``name_score`` to the rows that meet ``only``."""
-    named = legacy.withColumn("name", normalize_name(F.expr(f"IF({only}, rscli, NULL)")))
-    known = spread(master).select(normalize_name("libelle").alias("name"), F.expr("client_id AS id"))
-    matches = best_matches(named, known, threshold, max_skips)
-    matches = matches.withColumnsRenamed({"match_id": "by_name", "score": "name_score"})
+    named, known = materialize_all(
+        legacy.withColumn("name", normalize_name(F.expr(f"IF({only}, rscli, NULL)"))),
+        spread(master).select(normalize_name("libelle").alias("name"), F.expr("client_id AS id")),
+    )
+    matches = best_matches(named, known, threshold).withColumnsRenamed({"match_id": "by_name", "score": "name_score"})
     return salted_join(named, matches, ["name"], "left").drop("name")
 
 
@@ -98,9 +95,7 @@ def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy, master = customer_tables(spark, data_dir)
     codes = legacy.where("siret != ''").select("siret", "cdcli", normalize_name("rscli").alias("legacy_name"))
     customers = master.where("siret != ''").select("siret", "client_id", normalize_name("libelle").alias("crm_name"))
-    # The result lists every pair under an id, so even a modest group is split, and its pairs dealt out.
-    tasks = spark.sparkContext.defaultParallelism
-    pairs = salted_join(customers, codes, ["siret"], hot_key_rows=5000).repartition(tasks, "cdcli", "client_id")
+    pairs = tiled_join(*materialize_all(codes, customers), "siret")
     return with_name_score(pairs, "legacy_name", "crm_name").select("cdcli", "client_id", "score")
 
 
@@ -120,9 +115,8 @@ def match_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_by_name_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match names faster, giving up the weakest matches. The scores returned are exact."""
-    legacy, master = customer_tables(spark, data_dir)
-    return _matched_codes(with_name_match(legacy, master, threshold=QUICK_THRESHOLD, max_skips=QUICK_MAX_SKIPS))
+    """Match names faster by giving up the matches below 86. Every better one is found, with its exact score."""
+    return _matched_codes(with_name_match(*customer_tables(spark, data_dir), threshold=QUICK_THRESHOLD))
 
 
 def reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:

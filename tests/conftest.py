@@ -43,8 +43,15 @@ def session_settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir):
+    return Dataset(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

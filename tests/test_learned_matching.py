@@ -1,6 +1,6 @@
 """The learned customer match, by its accuracy on held-out codes."""
 
-import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from closebook.plans.migration.learned import SUBSET, learn_matches, learned_customer_match, store_learned_matches
 from closebook.plans.migration.matching import customer_tables, measure_matching, with_business_id_match
 from closebook.sources.lake import Lake
+from closebook.sources.tables import SCHEMAS
 from tests.support.datasets import assert_same_rows
 
 
 @pytest.fixture(scope="module")
-def trained(spark):
-    legacy, master = customer_tables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+def trained(spark, data_dir):
+    legacy, master = customer_tables(spark, str(data_dir / "sf0.1"))
     lake = Lake.temporary(spark)
     return legacy, master, store_learned_matches(lake, legacy, master), lake
 
@@ -39,3 +40,16 @@ def test_every_code_gets_one_row_however_few_the_labels(spark, request, tables):
     rows = learned_customer_match(spark, dataset.folder).collect()
     assert sorted((row.cdcli,) for row in rows) == sorted(dataset.rows("SELECT cdcli FROM erp_client"))
     assert all(0 <= row.confidence <= 1 and (row.client_id is None) == (row.confidence < 0.5) for row in rows)
+
+
+def test_the_true_customer_may_lie_between_others_of_its_business_id(spark):
+    # The names are made up. Each business id has three customers, and the code mistypes the middle one.
+    draw = random.Random(4)
+    names = ["".join(draw.choices("BCDFGKLMNPRTVAEIOU", k=14)) for _ in range(180)]
+    customers = [(key, None, name, None, f"{key // 3 + 1:014}") for key, name in enumerate(names)]
+    codes = [(f"{key // 3:05}", names[key][:-1] + "Z", f"{key // 3 + 1:014}", True, key) for key in range(1, 180, 3)]
+    # A closer name elsewhere keeps the name search from leading to the true customer.
+    customers += [(1000 + key, None, name.lower(), None, "9" * 14) for _, name, _, _, key in codes]
+    legacy = spark.createDataFrame(codes, SCHEMAS["erp_client"])
+    matches = learn_matches(legacy, spark.createDataFrame(customers, SCHEMAS["crm_client"]))
+    assert_same_rows(matches.select("cdcli", "client_id"), [(code[0], code[4]) for code in codes])

@@ -16,6 +16,7 @@ from closebook.operators.name_search import best_matches
 from closebook.operators.overlap import Balancing, overlap_join
 from closebook.plans.migration.matching import match_by_name_approx
 from tests.support import brute_force
+from tests.support.awkward import write_tables
 from tests.support.datasets import assert_same_rows
 
 ALPHABETS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ0123-", "ABC"]
@@ -109,7 +110,7 @@ def test_search_misses_no_match(spark, letters):
 @pytest.mark.parametrize("floor", [85, *name_search.STRICT_FLOORS])
 def test_every_pair_that_reaches_a_floor_becomes_a_candidate(spark, scored_pairs, floor):
     pairs, traces = scored_pairs
-    rows = traces.withColumn("allowed", name_traces.allowance(floor, None)).select(*traces.columns, "allowed.*")
+    rows = traces.withColumn("allowed", name_traces.allowance(floor)).select(*traces.columns, "allowed.*")
     met = overlap_join(rows.where("letters_allowed >= 0"), name_traces.screen()).select("left_pair").distinct()
     found = {pair for (pair,) in met.collect()}
     for number, (a, b, score) in enumerate(pairs):
@@ -148,7 +149,7 @@ def test_overlap_join_gives_each_qualifying_pair_once(spark, balancing):
         for key in range(500)
     ]
     rows = spark.createDataFrame(sets, "id bigint, on_left boolean, tokens array<int>, slack int").checkpoint()
-    pairs = overlap_join(rows.selectExpr("*", "slack AS skips", "0L AS bucket"), F.lit(True), balancing)
+    pairs = overlap_join(rows.selectExpr("*", "0L AS bucket"), F.lit(True), balancing)
     expected = [
         (left, right)
         for (left, _, a, left_slack), (right, _, b, right_slack) in product(sets[::2], sets[1::2])
@@ -167,3 +168,24 @@ def test_quick_search_loses_few_strong_matches(spark, dataset):
     strong = [code for code, score in best.items() if score > 86]
     missed = [code for code in strong if code not in found or found[code].score < best[code] - 1e-6]
     assert len(missed) <= 0.03 * len(strong)
+
+
+def test_quick_search_keeps_long_names_with_several_typos(spark, tmp_path):
+    draw = random.Random(23)
+    words = ["".join(draw.choices("AEIOULMNRT", k=draw.randint(4, 9))) for _ in range(200)]
+    lengths = [*range(20, 60, 2), *range(60, 201, 20)]
+    known = [" ".join(draw.choices(words, k=40))[:length].strip() for length in lengths]
+
+    def mistyped(name: str, typos: int) -> str:
+        places = draw.sample([at for at, letter in enumerate(name) if letter != " "], typos)
+        return "".join(draw.choice("QWXZKJ") if at in places else letter for at, letter in enumerate(name))
+
+    wanted = [mistyped(name, typos) for name in known for typos in (1, 2, 3, 4)]
+    tables = {
+        "crm_client": [(key, None, name, None, None) for key, name in enumerate(known)],
+        "erp_client": [(name, name, None, False, None) for name in wanted],
+    }
+    best = brute_force.best_matches(wanted, enumerate(known))
+    strong = [(name, key, score) for name, (key, score) in best.items() if round(score, 6) >= 86]
+    assert len(strong) > 100
+    assert_same_rows(match_by_name_approx(spark, str(write_tables(tmp_path, tables))), strong)
