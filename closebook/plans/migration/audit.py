@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import parse_day_first_date
 from closebook.functions.text import strip
-from closebook.operators.reshape import union_all
-from closebook.operators.skew import salted_join
+from closebook.operators.skew import prefilter, salted_join
+from closebook.scratch import materialize_measured
 from closebook.sources.tables import Sources
 
 SEARCH_KINDS = ("numpce", "cdcli")
@@ -44,12 +44,9 @@ def look_up_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``kind`` is 'numpce' or 'cdcli'. A request without a line gives one row with ``found`` false.
     """
-    answers = []
-    for kind in SEARCH_KINDS:
-        asked = requests.where(F.col("kind") == kind).select("kind", "search_value")
-        keyed = lines.withColumn("search_value", F.col(kind))
-        present = keyed.select("search_value").distinct()
-        answers.append(salted_join(keyed, asked, ["search_value"]).withColumn("found", F.lit(True)))
-        answers.append(asked.join(present, "search_value", "anti").withColumn("found", F.lit(False)))
-    combined = union_all(answers)
-    return combined.select("kind", "search_value", "found", *lines.columns)
+    keys = ["kind", "search_value"]
+    asked, seen = materialize_measured(requests.select(keys), requests="count(*)")
+    entries = ", ".join(f"'{kind}', {kind}" for kind in SEARCH_KINDS)
+    stacked = lines.selectExpr(f"stack({len(SEARCH_KINDS)}, {entries}) AS (kind, search_value)", "true AS found", "*")
+    wanted = prefilter(stacked.where("search_value IS NOT NULL"), asked, seen["requests"])
+    return salted_join(wanted, asked, keys, "right").fillna(False, ["found"])

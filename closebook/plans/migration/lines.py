@@ -10,7 +10,7 @@ from closebook.functions import ColumnOrName
 from closebook.functions.dates import parse_day_first_date
 from closebook.functions.money import parse_decimal_comma, total_or_zero
 from closebook.functions.text import strip
-from closebook.operators.skew import salted_join, spread
+from closebook.operators.skew import HOT_KEY_ROWS, salted_join, spread
 from closebook.plans.ingestion.bronze import ingest_flow
 from closebook.plans.ingestion.staging import unpack
 from closebook.plans.migration.customers import RECONCILIATION_TABLE, store_reconciliation
@@ -54,11 +54,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def migrate_lines(accepted: DataFrame, reconciliation: DataFrame) -> DataFrame:
-    """Type every accepted line and attach its customer. Only an unknown centre makes a line invalid."""
+def migrate_lines(accepted: DataFrame, reconciliation: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Type every accepted line and attach its customer. Only an unknown centre makes a line invalid.
+
+    A customer code with more than ``hot_key_rows`` lines is dealt over several tasks.
+    """
     # The inner rounding removes floating-point noise, which could tip a score that ends in 5.
     crosswalk = reconciliation.selectExpr("cdcli", "client_id", "methode", "round(round(score, 9), 1) AS score")
-    return parse_lines(accepted.join(crosswalk, "cdcli", "left")).selectExpr(
+    return parse_lines(salted_join(accepted, crosswalk, ["cdcli"], "left", hot_key_rows)).selectExpr(
         "cdsoc",
         "numpce",
         "cdcli",
@@ -90,6 +93,9 @@ def migrate(lake: Lake) -> DataFrame:
     run = lake.bronze.latest_run(LEGACY_LINES)
     if run is None:
         raise FileNotFoundError(f"{LEGACY_LINES.name} has no bronze run under {lake.bronze.root}; ingest it first")
+    if not run.accepted and lake.migration.exists(MIGRATED_LINES_TABLE):
+        log.warning("%s has only empty bronze runs; the migrated lines stay as they are", LEGACY_LINES.name)
+        return lake.migration.read(MIGRATED_LINES_TABLE)
     reconciliation = lake.migration.read(RECONCILIATION_TABLE)
 
     def load_lines() -> DataFrame:

@@ -1,13 +1,17 @@
 """Salted joins, global positions and the halfway cut, on input where one key dominates."""
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from closebook.operators.ordering import in_older_half, successive_values, with_rows_before
-from closebook.operators.skew import MAX_PREFILTER_KEYS, prefilter, salted_join, spread
+from closebook.operators.skew import MAX_PREFILTER_KEYS, prefilter, salted_join, spread, tiled_join
+from closebook.plans.migration.lines import migrate_lines
+from closebook.sources.tables import SCHEMAS
+from tests.support.awkward import legacy_line
 from tests.support.datasets import assert_same_rows
 
 
@@ -24,7 +28,7 @@ def lookup(spark):
     return spark.createDataFrame(rows, "key bigint, other string, label string")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "full"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 def test_salted_join_equals_the_plain_join(lopsided, lookup, how):
     plain = lopsided.join(lookup, ["key", "other"], how)
     salted = salted_join(lopsided, lookup, ["key", "other"], how, hot_key_rows=50)
@@ -39,6 +43,25 @@ def test_hot_copies_and_null_keys_are_spread_over_tasks(lopsided, lookup, sessio
     assert min(count for key, count in tasks.collect() if key in (1, None)) >= 4
 
 
+def test_a_key_that_is_hot_on_both_sides_is_tiled(spark):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    left, right = (spark.range(size).selectExpr(key, f"id AS {name}") for size, name in ((600, "a"), (900, "b")))
+    tiled = tiled_join(left, right, "key", tile_rows=50)
+    assert_same_rows(tiled, left.join(right, "key").collect())
+    pairs_per_task = [count for _, count in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(pairs_per_task) < sum(pairs_per_task) / 4
+
+
+def test_the_lines_of_a_dominant_customer_code_are_migrated_by_several_tasks(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = [legacy_line(numpce=f"V{key:06}", cdcli=f"{key if key % 3 else 1:05}") for key in range(3000)]
+    crosswalk = spark.createDataFrame([("00001", 7, "nom", 90.0)], ["cdcli", "client_id", "methode", "score"])
+    migrated = migrate_lines(spark.createDataFrame(rows, SCHEMAS["erp_ligne"]), crosswalk, hot_key_rows=50)
+    placed = migrated.select("client_id", F.spark_partition_id()).collect()
+    tasks = Counter(task for client_id, task in placed if client_id == 7)
+    assert (len(placed), tasks.total()) == (3000, 1001) and max(tasks.values()) < 400
+
+
 def test_keys_are_broadcast_for_prefiltering_only_while_they_are_few(lopsided, lookup):
     assert_same_rows(prefilter(lopsided, lookup.select("key"), key_count=5), lopsided.where("key IN (1, 4)").collect())
     assert prefilter(lopsided, lookup.select("key"), key_count=MAX_PREFILTER_KEYS + 1) is lopsided
