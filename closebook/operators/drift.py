@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 
 from closebook.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
 from closebook.operators.reshape import aggregate_rows, union_all
-from closebook.scratch import materialize
+from closebook.operators.skew import salted_join
 
 DISTANCE_THRESHOLD = 0.1
 SIGNIFICANCE = 0.05
 SMALLEST_P_VALUE = 1e-9
 SMALLEST_DEVIATION = 0.001
-LARGEST_TESTED_BASELINE = 1000
-MOST_CATEGORY_LIKE_NUMBERS = 5
 # Running sums are taken within bands of this width: at most 100,000 distinct amounts in cents.
 BAND_WIDTH = 1000
 
+_SIZES = ("baseline_rows", "current_rows")
 _BOTH_SIDES = "baseline_rows > 0 AND current_rows > 0"
 
 
@@ -58,13 +57,7 @@ def count_by_side(
 
 def kolmogorov_smirnov(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The widest gap between the two distribution functions, with its asymptotic p-value."""
-    widest = (
-        _distribution_gaps(counts, keys)
-        .groupBy(*keys, "baseline_rows", "current_rows")
-        .agg(F.expr("max(gap) AS statistic"))
-    )
-    scaled = F.expr("statistic / sqrt(1 / baseline_rows + 1 / current_rows)")
-    return _with_verdict(widest, kolmogorov_tail(scaled))
+    return _compare_numbers(counts, keys).drop("distance")
 
 
 def wasserstein(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,21 +65,12 @@ def wasserstein(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A value may come on several rows: the step between them has no width.
     """
-    deviation = "sqrt(sum(baseline * pow(number - baseline_mean, 2)) / baseline_rows)"
-    return (
-        _distribution_gaps(counts, keys)
-        .groupBy(*keys, "baseline_rows", "current_rows")
-        .agg(F.expr(f"sum(gap * width) / greatest({deviation}, {SMALLEST_DEVIATION}D) AS distance"))
-    )
+    return _compare_numbers(counts, keys).select(*keys, *_SIZES, "distance")
 
 
 def jensen_shannon(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The square root of the Jensen-Shannon divergence, in nats, between the value shares."""
-    shares = _with_sizes(counts, keys).selectExpr("*", "baseline / baseline_rows AS p", "current / current_rows AS q")
-    divergence = "sum(IF(p > 0, p * ln(2 * p / (p + q)), 0) + IF(q > 0, q * ln(2 * q / (p + q)), 0)) / 2"
-    return shares.groupBy(*keys, "baseline_rows", "current_rows").agg(
-        F.expr(f"sqrt(greatest({divergence}, 0)) AS distance")
-    )
+    return _compare_labels(counts, keys).select(*keys, *_SIZES, "distance")
 
 
 def chi_square(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,37 +99,24 @@ def two_proportion_z(rows: DataFrame, in_baseline: Column, flags: Sequence[str])
     return _z_test(aggregate_rows(rows.withColumn("older", in_baseline), "column_name", tallies), ["column_name"])
 
 
-def judge_by_size(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each comparison the ``method`` that suits it, with its ``statistic``, ``p_value`` and verdict.
+def judge(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each comparison a two-sample ``test`` and a distance ``measure``, and one verdict from both.
 
-    On a large baseline every tiny shift is significant, so a distance decides there, and has no
-    p-value. A small baseline gets a test. A numeric column with few values counts as categorical.
+    It has drifted if the shift is both significant and large. Chance alone makes distances large
+    between small samples, and large samples make every tiny shift significant, so the same rule
+    serves at all sizes. Numbers get Kolmogorov-Smirnov and Wasserstein; labels get the chi-square
+    test of homogeneity and Jensen-Shannon.
     """
-    large = f"sum(baseline) > {LARGEST_TESTED_BASELINE}"
-    method = f"""CASE
-        WHEN count(number) > {MOST_CATEGORY_LIKE_NUMBERS} THEN IF({large}, 'wasserstein', 'kolmogorov_smirnov')
-        WHEN {large} THEN 'jensen_shannon' WHEN count(*) > 2 THEN 'chi_square' ELSE 'z_test' END AS method"""
-    routed = materialize(counts.join(counts.groupBy(*keys).agg(F.expr(method)), list(keys)))
-    keys = [*keys, "method"]
-
-    def z_test(two_valued: DataFrame, keys: Sequence[str]) -> DataFrame:
-        tallies = two_valued.groupBy(*keys).agg(
-            *_sizes(), F.expr("max(struct(number, label, baseline, current)) AS top")
-        )
-        return _z_test(tallies.select("*", "top.*"), keys).withColumnRenamed("z", "statistic")
-
-    by_test = ("statistic", "p_value", "drifted")
-    by_distance = ("distance", "double(NULL)", f"distance >= {DISTANCE_THRESHOLD}D")
     methods = {
-        "kolmogorov_smirnov": (kolmogorov_smirnov, by_test),
-        "chi_square": (chi_square, by_test),
-        "z_test": (z_test, by_test),
-        "wasserstein": (wasserstein, by_distance),
-        "jensen_shannon": (jensen_shannon, by_distance),
+        ("kolmogorov_smirnov", "wasserstein"): _compare_numbers(counts, keys),
+        ("chi_square", "jensen_shannon"): _compare_labels(counts.where("label IS NOT NULL"), keys),
     }
+    verdict = f"drifted AND distance >= {DISTANCE_THRESHOLD}D AS drifted"
     return union_all(
-        measure(routed.where(F.col("method") == name), keys).selectExpr(*keys, *outcome).toDF(*keys, *by_test)
-        for name, (measure, outcome) in methods.items()
+        compared.selectExpr(
+            *keys, *_SIZES, f"'{test}' AS test", "statistic", "p_value", f"'{measure}' AS measure", "distance", verdict
+        )
+        for (test, measure), compared in methods.items()
     )
 
 
@@ -182,13 +153,31 @@ def approximate_kolmogorov_smirnov(
     )
 
 
-def _sizes() -> list[Column]:
-    return [F.expr("sum(baseline) AS baseline_rows"), F.expr("sum(current) AS current_rows")]
+def _compare_numbers(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The Kolmogorov-Smirnov test and the scaled Wasserstein distance."""
+    deviation = "sqrt(sum(baseline * pow(number - baseline_mean, 2)) / baseline_rows)"
+    compared = _distribution_gaps(counts, keys).groupBy(*keys, *_SIZES).agg(
+        F.expr("max(gap) AS statistic"),
+        F.expr(f"sum(gap * width) / greatest({deviation}, {SMALLEST_DEVIATION}D) AS distance"),
+    )
+    return _with_verdict(compared, kolmogorov_tail(F.expr("statistic / sqrt(1 / baseline_rows + 1 / current_rows)")))
+
+
+def _compare_labels(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The chi-square test of homogeneity, which takes both sides as samples, and the Jensen-Shannon distance."""
+    shares = _with_sizes(counts, keys).selectExpr("*", "baseline / baseline_rows AS p", "current / current_rows AS q")
+    divergence = "sum(IF(p > 0, p * ln(2 * p / (p + q)), 0) + IF(q > 0, q * ln(2 * q / (p + q)), 0)) / 2"
+    compared = shares.groupBy(*keys, *_SIZES).agg(
+        F.expr("sum(try_divide(pow(p - q, 2), baseline + current)) * baseline_rows * current_rows AS statistic"),
+        F.expr("greatest(count_if(baseline + current > 0) - 1, 1) AS degrees"),
+        F.expr(f"sqrt(greatest({divergence}, 0)) AS distance"),
+    )
+    return _with_verdict(compared, chi_square_tail("statistic", "degrees"))
 
 
 def _with_sizes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # One row per comparison: Spark measures that side and broadcasts it, so no column is gathered in one task.
-    return counts.join(counts.groupBy(*keys).agg(*_sizes()).where(_BOTH_SIDES), list(keys))
+    sizes = counts.groupBy(*keys).agg(F.expr("sum(baseline) AS baseline_rows"), F.expr("sum(current) AS current_rows"))
+    return salted_join(counts, sizes.where(_BOTH_SIDES), keys)
 
 
 def _z_test(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -109,9 +109,9 @@ def drift_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_by_centre_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each centre's amounts, quantities and accounts for drift, by the method that suits its size."""
+    """Check each centre's amounts, quantities and accounts for a shift that is both significant and large."""
     counts = drift.count_by_side(*_halves(spark, data_dir), NUMERIC, ["compte_id"], by=["centre_cout_id"])
-    return drift.judge_by_size(materialize(counts), ["centre_cout_id", "column_name"])
+    return drift.judge(materialize(counts), ["centre_cout_id", "column_name"])
 
 
 def drift_by_centre_approx(spark: SparkSession, data_dir: str) -> DataFrame:

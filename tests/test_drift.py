@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators import drift
 from closebook.plans.monitoring.drift import drift_by_centre_report
+from closebook.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -29,14 +30,29 @@ def verdicts(spark):
     counts = drift.count_by_side(
         rows, F.expr("late = 0"), ["steady", "shifted", "constant"], ["steady_kind", "new_kind", "flag"], by=["size"]
     )
-    return {(row.size, row.column_name): row for row in drift.judge_by_size(counts, ["size", "column_name"]).collect()}
+    return {(row.size, row.column_name): row for row in drift.judge(counts, ["size", "column_name"]).collect()}
 
 
-def test_small_samples_are_tested_and_large_ones_measured(verdicts):
-    methods = {column: (verdicts[300, column].method, verdicts[3000, column].method) for _, column in verdicts}
-    assert methods["steady"] == ("kolmogorov_smirnov", "wasserstein")
-    assert methods["steady_kind"] == ("chi_square", "jensen_shannon")
-    assert methods["flag"] == methods["constant"] == ("z_test", "jensen_shannon")
+def test_the_methods_depend_on_the_kind_of_column_alone(verdicts):
+    for (_, column), row in verdicts.items():
+        numeric = column in ("steady", "shifted", "constant")
+        assert row.test == ("kolmogorov_smirnov" if numeric else "chi_square")
+        assert row.measure == ("wasserstein" if numeric else "jensen_shannon")
+
+
+def test_samples_of_one_distribution_raise_few_false_alarms_at_any_size(spark):
+    def uniform(salt: int) -> str:
+        return f"pmod(xxhash64(trial, id, {salt}), 100000) / 100000"
+
+    trials = spark.range(1200).selectExpr("id AS trial", "element_at(array(40, 200, 1100), int(id % 3 + 1)) AS size")
+    rows = trials.selectExpr("*", "explode(sequence(1, 3 * size)) AS id").selectExpr(
+        "*", f"{uniform(1)} AS amount", f"int(4 * sqrt({uniform(2)})) AS kind"
+    )
+    counts = drift.count_by_side(rows, F.expr("id <= size"), ["amount"], ["kind"], by=["trial", "size"])
+    judged = drift.judge(materialize(counts), ["trial", "size", "column_name"])
+    rates = judged.groupBy("size", "column_name").agg(F.expr("avg(int(p_value < 0.05))"), F.expr("avg(int(drifted))"))
+    for _, _, significant, drifted in rates.collect():
+        assert 0.015 < significant < 0.085 and drifted <= significant
 
 
 def test_only_the_columns_that_moved_have_drifted(verdicts):
@@ -47,9 +63,9 @@ def test_only_the_columns_that_moved_have_drifted(verdicts):
 
 def test_statistics_have_their_hand_worked_values(verdicts):
     assert verdicts[300, "shifted"].statistic == pytest.approx(1 / 3)
-    assert verdicts[3000, "shifted"].statistic == pytest.approx(1000 / math.sqrt((3000**2 - 1) / 12))
-    assert verdicts[300, "new_kind"].p_value == 0
-    assert verdicts[300, "flag"].statistic == pytest.approx(-1 / 6 / math.sqrt(5 / 12 * 7 / 12 * 2 / 300))
+    assert verdicts[3000, "shifted"].distance == pytest.approx(1000 / math.sqrt((3000**2 - 1) / 12))
+    assert verdicts[300, "new_kind"].statistic == pytest.approx(3 * 25**2 / 175 + 75)
+    assert verdicts[300, "flag"].statistic == pytest.approx(50**2 / 250 + 50**2 / 350)
 
 
 def test_every_centre_with_both_halves_is_judged_on_each_column(spark, dataset):
@@ -58,5 +74,5 @@ def test_every_centre_with_both_halves_is_judged_on_each_column(spark, dataset):
     columns = ("compte_id", "montant_reel", "quantite")
     assert sorted(row[:2] for row in rows) == [(centre, column) for centre in sorted(exact) for column in columns]
     for row in rows:
-        if (row.column_name, row.method) == ("montant_reel", "kolmogorov_smirnov"):
+        if row.column_name == "montant_reel":
             assert row.statistic == pytest.approx(exact[row.centre_cout_id])
