@@ -1,7 +1,7 @@
 """Reachability in large directed graphs that may have loops, hubs and any depth.
 
-Edges are rows of (node, upstream). Every step is stored in the shared folder, so a lost executor
-costs one step, and joins read two stored tables, the shape in which Spark splits a hub's key.
+Edges are rows of (node, upstream). Every step stores its new rows in the shared folder, so a lost
+executor costs one step, and the many edges that lead to a hub are salted.
 """
 
 from functools import partial
@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.scratch import materialize, materialize_measured
+from closebook.operators.skew import salted_join
+from closebook.scratch import GrowingTable, materialize, materialize_measured
 from closebook.session import in_parallel
 
 # Strides double only while the longer jumps stay within this multiple of the edge count.
@@ -23,16 +24,35 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     one, so the span doubles at each step and depth d takes log2(d) steps.
     """
     direct = edges.where("node != upstream").selectExpr("node", "upstream", "1 AS distance").distinct()
-    paths, seen = materialize_measured(direct, longest="max(distance)")
-    span = 1
+    found, span = GrowingTable(edges.sparkSession), 1
+    seen = found.add(direct, longest="max(distance)")
     while seen["longest"] == span:
+        paths = found.read()
         heads = paths.where(f"distance = {span}").selectExpr("node", "upstream AS via")
         tails = paths.selectExpr("node AS via", "upstream", f"distance + {span} AS distance")
-        longer = heads.join(tails, "via").where("node != upstream").drop("via")
+        longer = salted_join(heads, tails, ["via"]).where("node != upstream").drop("via")
         shortest = paths.unionByName(longer).groupBy("node", "upstream").agg(F.expr("min(distance) AS distance"))
-        paths, seen = materialize_measured(shortest, longest="max(distance)")
+        seen = found.add(shortest.where(f"distance > {span}"), longest="max(distance)")
         span *= 2
-    return paths
+    return found.read()
+
+
+def count_dependants(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows of (node, kind, dependants, farthest): how many ``nodes`` (node, kind) reach each node, and from how far.
+
+    Trees that hang from the graph by a single edge are counted by adding up their subtrees, at one
+    row per node and kind. Pairs are listed only among the other nodes, where paths can meet again.
+    """
+    edges = materialize(edges.where("node != upstream").select("node", "upstream").distinct())
+    own = nodes.selectExpr("node", "kind", "1L AS dependants", "0 AS farthest")
+    twigs, subtrees = _hanging_trees(own, edges)
+    hung = twigs.join(subtrees, "node").selectExpr("upstream AS node", "kind", "dependants", "farthest + 1 AS farthest")
+    hanging, paths = in_parallel(
+        edges.sparkSession,
+        [partial(materialize, _added_up(hung)), partial(shortest_paths, edges.join(twigs, "node", "anti"))],
+    )
+    farther = salted_join(paths, own.union(hanging), ["node"])
+    return _added_up(hanging.union(farther.selectExpr("upstream", "kind", "dependants", "farthest + distance")))
 
 
 def reached_from(seeds: DataFrame, edges: DataFrame, nearest_only: bool = False) -> DataFrame:
@@ -45,17 +65,19 @@ def reached_from(seeds: DataFrame, edges: DataFrame, nearest_only: bool = False)
     spark = seeds.sparkSession
     jumps, seen = materialize_measured(edges.select("node", "upstream").distinct(), edges="count(*)")
     jump_budget = MAX_JUMP_GROWTH * seen["edges"]
-    reached = seeds.selectExpr("node", "label", "0 AS distance")
+    found = GrowingTable(spark)
+    reached, is_new = seeds.selectExpr("node", "label", "0 AS distance"), "true"
     settled_below, stride, doubling = 1, 1, True
     while True:
         frontier = reached.where(f"distance >= {settled_below - stride}")
         moved = frontier.selectExpr("node AS upstream", "label", f"distance + {stride} AS distance")
-        offers = reached.unionByName(jumps.join(moved, "upstream").drop("upstream"))
-        steps = [partial(materialize_measured, _best_offers(offers, nearest_only), longest="max(distance)")]
+        offers = reached.unionByName(salted_join(jumps, moved, ["upstream"]).drop("upstream"))
+        steps = [partial(found.add, _best_offers(offers, nearest_only).where(is_new), longest="max(distance)")]
         if doubling:
             steps.append(partial(_double_jumps, jumps, jump_budget))
-        (reached, seen), *doubled = in_parallel(spark, steps)
+        seen, *doubled = in_parallel(spark, steps)
         settled_below += stride
+        reached, is_new = found.read(), f"distance >= {settled_below}"
         if seen["longest"] != settled_below - 1:
             return reached
         doubling = doubling and doubled[0] is not None
@@ -63,6 +85,35 @@ def reached_from(seeds: DataFrame, edges: DataFrame, nearest_only: bool = False)
             jumps, stride = doubled[0], 2 * stride
 
 
+def _hanging_trees(own: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges (node, upstream) by which a tree hangs, and the sums of ``own`` over each such tree.
+
+    Nodes with one upstream form a forest, whose sums are handed up by pointer doubling. A null kind
+    is handed up too, from each node that a reader of several reads: what it reaches is no tree.
+    """
+    readers = materialize(edges.groupBy("node").agg(F.expr("min(upstream) AS upstream"), F.expr("count(*) AS reads")))
+    forest = readers.where("reads = 1").drop("reads")
+    knots = edges.join(forest, "node", "anti").selectExpr("upstream", "NULL", "0L", "0")
+    sums, jumps, span, open_jumps = own.union(knots), forest, 1, None
+    while True:
+        handed_up = sums.join(jumps, "node").selectExpr("upstream", "kind", "dependants", f"farthest + {span}")
+        doubled = salted_join(jumps.toDF("node", "via"), jumps.toDF("via", "upstream"), ["via"]).drop("via")
+        grown = _added_up(sums.union(handed_up))
+        steps = partial(materialize, grown), partial(materialize_measured, doubled, jumps="count(*)")
+        sums, (jumps, seen) = in_parallel(edges.sparkSession, steps)
+        # Every doubling carries some jump of a tree past its root. When none ends, those left go round loops.
+        if seen["jumps"] in (0, open_jumps):
+            tangled = sums.where("kind IS NULL").select("node").union(jumps.select("node"))
+            return materialize(forest.join(tangled, "node", "anti")), sums
+        span, open_jumps = 2 * span, seen["jumps"]
+
+
+def _added_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("node", "kind").agg(
+        F.expr("sum(dependants) AS dependants"), F.expr("max(farthest) AS farthest")
+    )
+
+
 def _best_offers(offers: DataFrame, nearest_only: bool) -> DataFrame:
     if nearest_only:
         nearest = offers.groupBy("node").agg(F.expr("min(struct(distance, label)) AS best"))
@@ -76,5 +127,5 @@ def _double_jumps(jumps: DataFrame, budget: int) -> DataFrame | None:
     through = ends.groupBy("via").agg(F.expr("sum(leaving) * sum(arriving) AS pairs"))
     if (through.agg(F.sum("pairs")).first()[0] or 0) > budget:
         return None
-    chained = jumps.selectExpr("node", "upstream AS via").join(jumps.selectExpr("node AS via", "upstream"), "via")
+    chained = salted_join(jumps.toDF("node", "via"), jumps.toDF("via", "upstream"), ["via"])
     return materialize(chained.select("node", "upstream").distinct())

@@ -22,7 +22,8 @@ def roll_up(nodes: DataFrame, key: str, parent: str, totals: Sequence[DataFrame]
     """
     measures = [name for table in totals for name in table.columns if name != key]
     summed = ["subtree_size", *measures]
-    linked = nodes.select(key, parent).join(nodes.selectExpr(f"{key} AS jump"), F.expr(f"{parent} = jump"), "left")
+    parents = nodes.selectExpr(f"{key} AS {parent}", f"{key} AS jump")
+    linked = salted_join(nodes.select(key, parent), parents, [parent], "left")
     for table in totals:
         linked = linked.join(table, key, "left")
     own = materialize(
@@ -52,13 +53,13 @@ def roll_up(nodes: DataFrame, key: str, parent: str, totals: Sequence[DataFrame]
 def _double_span(state: DataFrame, summed: Sequence[str]) -> DataFrame:
     types = dict(state.dtypes)
     above = state.selectExpr("node AS jump", "struct(jump, root_id, depth, lowest) AS above")
-    handed_up = (
-        state.where("jump IS NOT NULL")
-        .groupBy(F.col("jump").alias("node"))
-        .agg(F.expr(f"struct({', '.join(f'sum({name}) AS {name}' for name in summed)}) AS below"))
+    climbing = state.where("jump IS NOT NULL")
+    handed_up = climbing.groupBy(F.col("jump").alias("node")).agg(
+        F.expr(f"struct({', '.join(f'sum({name}) AS {name}' for name in summed)}) AS below")
     )
     return (
-        state.join(above, "jump", "left")
+        salted_join(climbing, above, ["jump"])
+        .unionByName(state.where("jump IS NULL"), allowMissingColumns=True)
         .join(handed_up, "node", "left")
         .selectExpr(
             "node",

@@ -92,12 +92,14 @@ def schema_changes(catalog: DataFrame) -> DataFrame:
         .agg(F.expr("max(IF(is_later, NULL, layout)) AS old"), F.expr("max(IF(is_later, layout, NULL)) AS new"))
         .where("old IS DISTINCT FROM new")
     )
-    names = "array_compact(array_union(coalesce(old.col_name, array()), coalesce(new.col_name, array())))"
-    columns = changed.selectExpr("*", f"explode({names}) AS col_name").selectExpr(
-        "snapshot_at",
-        "node_id",
-        "col_name",
-        *(f"get({side}, int(array_position({side}.col_name, col_name)) - 1) AS {side}" for side in ("old", "new")),
+    entries = changed.selectExpr("snapshot_at", "node_id", "stack(2, 'old', old, 'new', new) AS (side, layout)")
+    # Of the entries that repeat a name within a table, the first counts.
+    firsts = (f"min_by(entry, index) FILTER (WHERE side = '{side}') AS {side}" for side in ("old", "new"))
+    columns = (
+        entries.selectExpr("* EXCEPT (layout)", "posexplode(layout) AS (index, entry)")
+        .where("entry.col_name IS NOT NULL")
+        .groupBy("snapshot_at", "node_id", "entry.col_name")
+        .agg(*map(F.expr, firsts))
     )
     notices = columns.where("old IS DISTINCT FROM new").selectExpr(
         "* EXCEPT (old, new)",

@@ -3,39 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.graphs import reached_from, shortest_paths
+from closebook.operators.graphs import count_dependants, reached_from, shortest_paths
+from closebook.operators.skew import salted_join
 from closebook.plans.governance.catalog import PERSONAL_COLUMN_NAME, latest_snapshot
 from closebook.scratch import materialize
 from closebook.sources.tables import Sources
 
 
-def table_paths(nodes: DataFrame) -> DataFrame:
-    """(node, upstream, distance) for every table and each table that it reads at any depth."""
-    return shortest_paths(nodes.selectExpr("node_id AS node", "explode(deps) AS upstream"))
+def table_edges(nodes: DataFrame) -> DataFrame:
+    """(node, upstream) for every table and each other table that it reads directly."""
+    return nodes.selectExpr("node_id AS node", "explode(array_distinct(deps)) AS upstream").where("node != upstream")
 
 
 def upstream_tables(nodes: DataFrame) -> DataFrame:
     """Everything each table depends on. A table missing from the snapshot is reached, with a null layer."""
     layers = nodes.selectExpr("node_id AS upstream", "layer AS upstream_layer")
-    paths = table_paths(nodes).join(layers, "upstream", "left")
+    paths = salted_join(shortest_paths(table_edges(nodes)), layers, ["upstream"], "left")
     return paths.selectExpr("node AS node_id", "upstream AS upstream_id", "distance", "upstream_layer")
 
 
 def impact(nodes: DataFrame) -> DataFrame:
     """For each table, how many tables, marts and systems depend on it, and how far down."""
+    nodes = materialize(nodes.selectExpr("node_id", "deps", "struct(system_name, layer = 'mart' AS is_mart) AS kind"))
+    edges = table_edges(nodes)
+    direct = edges.groupBy(F.col("upstream").alias("node_id")).agg(F.expr("count(*) AS direct_dependants"))
     reach = (
-        table_paths(nodes)
-        .join(nodes.selectExpr("node_id AS node", "layer", "system_name"), "node")
-        .groupBy(F.col("upstream").alias("node_id"))
+        count_dependants(nodes.selectExpr("node_id AS node", "kind"), edges)
+        .groupBy(F.col("node").alias("node_id"))
         .agg(
-            F.expr("count_if(distance = 1) AS direct_dependants"),
-            F.expr("count(*) AS all_dependants"),
-            F.expr("count_if(layer = 'mart') AS mart_dependants"),
-            F.expr("count(DISTINCT system_name) AS systems_reached"),
-            F.expr("max(distance) AS max_distance"),
+            F.expr("sum(dependants) AS all_dependants"),
+            F.expr("sum(IF(kind.is_mart, dependants, 0)) AS mart_dependants"),
+            F.expr("count(DISTINCT kind.system_name) AS systems_reached"),
+            F.expr("max(farthest) AS max_distance"),
         )
     )
-    return nodes.select("node_id").join(reach, "node_id", "left").fillna(0)
+    return nodes.select("node_id").join(direct, "node_id", "left").join(reach, "node_id", "left").fillna(0)
 
 
 def column_origins(nodes: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from closebook.operators.components import connected_components
-from closebook.operators.graphs import reached_from, shortest_paths
+from closebook.operators.graphs import count_dependants, reached_from, shortest_paths
 from closebook.operators.hierarchy import roll_up
 from tests.support.datasets import assert_same_rows
 
@@ -61,6 +63,28 @@ def test_labels_travel_downstream(spark, shape, nearest_only):
     )
 
 
+@pytest.mark.parametrize("shape", [*GRAPHS, "trees on loops"])
+def test_dependants_are_counted_by_kind(spark, shape):
+    draw = random.Random(2)
+    edges = GRAPHS.get(shape) or [(node, draw.randrange(min(node + 4, 90))) for node in range(3, 90)] + [(80, 999)]
+    found = defaultdict(list)
+    for reader in dict(edges):
+        for node, distance in distances(edges, reader).items():
+            found[node, reader % 3] += [distance] * (node != reader)
+    nodes = spark.range(200).selectExpr("int(id) AS node", "id % 3 AS kind")
+    counted = count_dependants(nodes, spark.createDataFrame(edges, "node int, upstream int"))
+    assert_same_rows(counted, [(*key, len(steps), max(steps)) for key, steps in found.items() if steps])
+
+
+def test_a_long_chain_is_counted_without_listing_its_pairs(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*.parquet"))
+    chain = spark.range(2000).selectExpr("id AS node", "id - 1 AS upstream", "'table' AS kind")
+    counted = count_dependants(chain, chain)
+    assert_same_rows(counted, [(node, "table", 1999 - node, 1999 - node) for node in range(-1, 1999)])
+    assert sum(pq.read_metadata(path).num_rows for path in set(shared.rglob("part-*.parquet")) - before) < 30 * 2000
+
+
 def test_components_by_contraction(spark):
     links = GRAPHS["tangle"][:40] + [(100 + node, 101 + node) for node in range(30)]
     links += [(200, 200 + node) for node in range(50)]
