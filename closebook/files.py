@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -37,9 +37,10 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def require_replaceable(self, folder: str) -> None:
-        """Raise unless the folder is missing or holds only what Spark's writers leave there."""
-        if foreign := [name for name in self.names(folder) if not name.startswith("part-") and "=" not in name]:
+    def require_replaceable(self, folder: str, besides: Container[str] = ()) -> None:
+        """Raise unless the folder is missing or holds, ``besides`` some names, only what Spark's writers leave."""
+        others = (name for name in self.names(folder) if name not in besides)
+        if foreign := [name for name in others if not name.startswith("part-") and "=" not in name]:
             raise FileExistsError(f"Not replacing {folder}: it holds {foreign[0]!r}, which no job wrote")
 
     def read_json(self, path: str) -> Any:
@@ -77,7 +78,9 @@ class Files:
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._configuration)
-        context.rename(system.makeQualified(location), system.makeQualified(self._path(new_path)), options)
+        target = system.makeQualified(self._path(new_path))
+        system.mkdirs(target.getParent())
+        context.rename(system.makeQualified(location), target, options)
 
     def copy_into(self, stream: JavaObject, path: str, skip: int = 0) -> bool:
         """Stream a file into ``stream``, less its first ``skip`` bytes. False if the file is empty."""

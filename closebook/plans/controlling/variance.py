@@ -1,6 +1,7 @@
 """Actual against budget, and the reports that controllers read from it."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from closebook.files import Files
 from closebook.functions.dates import month_start
 from closebook.functions.money import TOTAL, total
-from closebook.operators.skew import prefilter
+from closebook.operators.skew import prefilter, salted_join
 from closebook.operators.variance import (
     ALERT_THRESHOLD_PCT,
     GRAIN,
@@ -17,7 +18,8 @@ from closebook.operators.variance import (
     variance,
     with_variance,
 )
-from closebook.scratch import materialize_measured, scratch_path
+from closebook.scratch import materialize, materialize_measured, scratch_path
+from closebook.sources.bronze import new_run_stamp
 from closebook.sources.tables import Sources
 
 FIGURES = ("montant_reel", "montant_budget", "ecart", "ecart_pct")
@@ -121,7 +123,8 @@ def drill_through(sales: DataFrame, budget: DataFrame, customers: DataFrame, cou
     # Spark applies this limit within each task before the shuffle, so a hot key sends few rows.
     position = F.row_number().over(Window.partitionBy(*GRAIN).orderBy(F.desc("montant"), "client_id"))
     leaders = per_customer.withColumn("position", position).where(f"position <= {count}").join(flagged, list(GRAIN))
-    return leaders.join(customers.selectExpr("client_id", "libelle AS client"), "client_id", "left").selectExpr(
+    names = customers.selectExpr("client_id", "libelle AS client")
+    return salted_join(materialize(leaders), names, ["client_id"], "left").selectExpr(
         *GRAIN, "position", "client_id", "client", "montant", "sale_count", "double(montant) / actual AS actual_share"
     )
 
@@ -131,13 +134,20 @@ def export_close(gaps: DataFrame, root: str, month: str) -> DataFrame:
 
     The pack covers all periods: only its name carries the month. Its CSV parts, taken in the
     order of their names, run by period and centre. Other months' packs are left alone.
+
+    A pack takes its name only once complete, so a failed close leaves the former one in place.
+    A pack that is issued again is kept for auditors, under ``cloture/anciennes``.
     """
     if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
         raise ValueError(f"The closing month is written YYYY-MM, got {month!r}")
     pack = gaps.where("montant_reel IS NOT NULL AND montant_budget IS NOT NULL").select(*GRAIN, *FIGURES)
-    path = f"{root}/cloture/liasse_ecarts_{month}"
-    Files(gaps.sparkSession).require_replaceable(path)
-    pack.orderBy(*GRAIN, "montant_budget").write.csv(path, mode="overwrite", header=True)
+    files, name, issue = Files(gaps.sparkSession), f"liasse_ecarts_{month}", f"{new_run_stamp()}-{uuid.uuid4().hex[:8]}"
+    path, draft = f"{root}/cloture/{name}", f"{root}/cloture/_draft-{issue}"
+    files.require_replaceable(path)
+    pack.orderBy(*GRAIN, "montant_budget").write.csv(draft, header=True)
+    if files.exists(path):
+        files.rename(path, f"{root}/cloture/anciennes/{name}-{issue}")
+    files.rename(draft, path)
     return gaps.sparkSession.read.csv(path, schema=pack.schema, header=True)
 
 

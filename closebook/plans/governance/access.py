@@ -36,7 +36,7 @@ def profile_datasets(gaps: DataFrame, policy: AccessPolicy = VARIANCE_POLICY) ->
 def store_profile_datasets(gaps: DataFrame, store: TableStore, policy: AccessPolicy = VARIANCE_POLICY) -> None:
     """Write each profile's dataset to a folder of its own, to which storage rights can be given."""
     datasets = profile_datasets(gaps, policy).items()
-    in_parallel(store.spark, (partial(store.replace, profile.replace("-", "_"), rows) for profile, rows in datasets))
+    in_parallel(store.spark, (partial(store.supersede, profile.replace("-", "_"), rows) for profile, rows in datasets))
 
 
 def audit_access(gaps: DataFrame, policy: AccessPolicy = VARIANCE_POLICY) -> DataFrame:

@@ -15,11 +15,10 @@ from closebook.plans.warehouse.marts import centre_dimension
 from closebook.scratch import materialize
 from closebook.session import in_parallel
 from closebook.sources.lake import Lake
-from closebook.sources.store import TableStore
+from closebook.sources.store import MONTH_PARTITION, TableStore
 from closebook.sources.tables import TRIAL_SALT, Sources
 
 RETENTION_DAYS = 730
-MONTH_PARTITION = "mois"
 PUBLISHED_VARIANCE = "fct_ecarts_reel_budget"
 PUBLISHED_VARIANCE_SCHEMA = f"""periode date, centre_cout_id bigint, compte_id bigint,
     montant_reel {TOTAL}, montant_budget {AMOUNT}, ecart {TOTAL}, ecart_pct decimal(28,1)"""
@@ -41,7 +40,7 @@ def publish_by_month(
     """
     kept = rows.where(F.col(day) >= oldest_month_kept(as_of, retention_days))
     monthly = kept.select(month_label(day).alias(MONTH_PARTITION), "*")
-    return store.replace(name, monthly, MONTH_PARTITION, partitioned_by=day, retention_days=retention_days)
+    return store.supersede(name, monthly, by_month=day, partitioned_by=day, retention_days=retention_days)
 
 
 def publish(store: TableStore, gaps: DataFrame, centres: DataFrame, as_of: date) -> DataFrame:
@@ -54,6 +53,13 @@ def publish(store: TableStore, gaps: DataFrame, centres: DataFrame, as_of: date)
     return in_parallel(store.spark, jobs)[0]
 
 
+def publish_from_marts(lake: Lake, as_of: date) -> DataFrame:
+    """Publish from the lake's stored marts, reading only the months that haven't expired."""
+    unexpired = F.col(MONTH_PARTITION) >= oldest_month_kept(as_of, RETENTION_DAYS).strftime("%Y-%m")
+    gaps = lake.marts.read("fct_ecarts_reel_budget", unexpired)
+    return publish(lake.published, gaps, lake.marts.read("dim_centre_cout"), as_of)
+
+
 def measure_storage(store: TableStore) -> DataFrame:
     """Rows, partitions, retention and the size of the data files, for each table as it is stored."""
 

@@ -7,6 +7,7 @@
 A run without its ``_run.json`` was interrupted. Readers ignore it and a rerun replaces it.
 """
 
+import logging
 import re
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -17,15 +18,25 @@ from pyspark.sql import functions as F
 from closebook.files import Files
 from closebook.sources.flows import Flow, json_record
 
+log = logging.getLogger(__name__)
+
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 REASON_KEY = "_motif_rejet"
 RUN_STAMP_FORMAT = "%Y%m%dT%H%M%SZ"
 
+_SPLITTABLE_CODECS = ("none", "bzip2")
+_RECORDS_PER_WHOLE_FILE = 1_000_000
+
+
+def utc_now() -> datetime:
+    """The current UTC time, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
 
 def new_run_stamp() -> str:
     """The current UTC time as a run stamp. Stamps sort in time order."""
-    return datetime.now(timezone.utc).strftime(RUN_STAMP_FORMAT)
+    return utc_now().strftime(RUN_STAMP_FORMAT)
 
 
 @dataclass(frozen=True)
@@ -40,7 +51,10 @@ class Run:
 
 
 class BronzeStore:
-    """Bronze runs under one root folder. ``compression`` is any codec of Spark's text writer."""
+    """Bronze runs under one root folder. ``compression`` is any codec of Spark's text writer.
+
+    Tasks can share a plain or bzip2 file. With the other codecs, files are kept small enough for one task.
+    """
 
     def __init__(self, spark: SparkSession, root: str, compression: str = "none"):
         self.spark = spark
@@ -73,10 +87,13 @@ class BronzeStore:
         )
         folder = self._folder(flow, run_ts)
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if self._compression not in _SPLITTABLE_CODECS:
+            writer = writer.option("maxRecordsPerFile", _RECORDS_PER_WHOLE_FILE)
         writer.partitionBy("side").text(folder, compression=self._compression)
 
         run = Run(flow.name, run_ts, **counts.get)
         self._files.write_json(f"{folder}/_run.json", asdict(run))
+        log.info("%s: %d accepted, %d rejected", flow.name, run.accepted, run.rejected)
         return run
 
     def run(self, flow: Flow, run_ts: str) -> Run | None:

@@ -10,19 +10,21 @@ from closebook.sources.store import TableStore
 class Lake:
     """Data moves from ``bronze`` through ``raw`` and ``migration`` to ``marts``, then ``published``.
 
-    ``profiles`` holds each access profile's own dataset, and ``reports`` what the jobs say about
-    their work: counts, test results and scores.
+    ``profiles`` holds each access profile's own dataset, ``captures`` every description taken of the
+    warehouse, and ``reports`` what the jobs say about their work: counts, test results and scores.
+    New bronze runs are written with ``bronze_compression``; runs in any codec can be read.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bronze_compression: str = "none"):
         self.spark = spark
         self.root = root
-        self.bronze = BronzeStore(spark, f"{root}/bronze")
+        self.bronze = BronzeStore(spark, f"{root}/bronze", bronze_compression)
         self.raw = TableStore(spark, f"{root}/raw")
         self.migration = TableStore(spark, f"{root}/migration")
         self.marts = TableStore(spark, f"{root}/marts")
         self.published = TableStore(spark, f"{root}/published")
         self.profiles = TableStore(spark, f"{root}/profiles")
+        self.captures = TableStore(spark, f"{root}/captures")
         self.reports = TableStore(spark, f"{root}/reports")
 
     @classmethod

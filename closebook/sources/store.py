@@ -4,11 +4,14 @@ import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.files import Files
+from closebook.functions.dates import month_label
+
+MONTH_PARTITION = "mois"
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -23,10 +26,13 @@ def read_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 class TableStore:
-    """A folder of tables. Each table's ``_table.json`` holds its schema and properties.
+    """A folder of tables, each of which changes in one step or not at all.
+
+        <root>/<name>/a/, b/         two versions: the current one, and the one before it
+        <root>/<name>/_table.json    which is current, with its schema and properties
 
-    That file is written last, so a table whose write was interrupted counts as missing
-    instead of being read in part.
+    A replacement is written over the older version, and only then named in ``_table.json``. So a
+    failed write leaves the table as it was, and readers of the former version can finish.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,33 +41,49 @@ class TableStore:
         self._files = Files(spark)
 
     def path(self, name: str) -> str:
-        """The folder of a table."""
-        if not name.isidentifier():
-            raise ValueError(f"A table name is made of letters, digits and underscores, got {name!r}")
-        return f"{self.root}/{name}"
-
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, **properties: Any) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the stored table."""
-        if not self.exists(name):
-            self._files.require_replaceable(self.path(name))
+        """The Parquet folder of a table's current version."""
+        return f"{self._folder(name)}/{self._describe(name)['version']}"
+
+    def replace(self, name: str, rows: DataFrame, by_month: str | None = None, **properties: Any) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return the stored table.
+
+        ``by_month`` names a date column by whose month the files are partitioned.
+        """
+        current = self._files.read_json(self._record(name)) or {}
+        version = "b" if current.get("version") == "a" else "a"
+        folder = f"{self._folder(name)}/{version}"
+        self._files.require_replaceable(self._folder(name), besides=("a", "b"))
+        self._files.require_replaceable(folder)
         writer = rows.write
-        if partition_by:
-            # Rebalancing gathers each partition's rows, and splits a partition too large for one task.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
-        self._files.write_json(self._record(name), {"schema": rows.schema.jsonValue(), "properties": properties})
-        return self._scan(name, rows.schema)
-
-    def read(self, name: str) -> DataFrame:
-        """A stored table, with the schema it was written with."""
-        return self._scan(name, StructType.fromJson(self._describe(name)["schema"]))
+        if by_month:
+            # Rebalancing gathers each month's rows, and splits a month too large for one task.
+            monthly = rows.withColumn(MONTH_PARTITION, month_label(by_month)).hint("rebalance", MONTH_PARTITION)
+            writer = monthly.write.partitionBy(MONTH_PARTITION)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        description = {"version": version, "schema": rows.schema.jsonValue(), "by_month": by_month}
+        self._files.write_json(self._record(name), description | {"properties": properties})
+        return self._scan(name, description)
+
+    def supersede(self, name: str, rows: DataFrame, by_month: str | None = None, **properties: Any) -> DataFrame:
+        """Like ``replace``, for tables whose former rows mustn't linger: both versions get the new ones."""
+        if self.exists(name):
+            rows = self.replace(name, rows, by_month, **properties)
+        return self.replace(name, rows, by_month, **properties)
+
+    def read(self, name: str, months: Column | None = None) -> DataFrame:
+        """A stored table, with the schema it was written with.
+
+        For a table partitioned by month, ``months`` is a condition on ``MONTH_PARTITION``, which is
+        written YYYY-MM. Only the files of those months are read.
+        """
+        return self._scan(name, self._describe(name), months)
 
     def properties(self, name: str) -> dict[str, Any]:
         """The properties recorded with a table."""
         return self._describe(name)["properties"]
 
     def exists(self, name: str) -> bool:
-        """Whether the table was written to its end."""
+        """Whether the table was ever written to its end."""
         return self._files.exists(self._record(name))
 
     def names(self) -> list[str]:
@@ -72,8 +94,13 @@ class TableStore:
         """Every complete table, by name."""
         return {name: self.read(name) for name in self.names()}
 
+    def _folder(self, name: str) -> str:
+        if not name.isidentifier():
+            raise ValueError(f"A table name is made of letters, digits and underscores, got {name!r}")
+        return f"{self.root}/{name}"
+
     def _record(self, name: str) -> str:
-        return f"{self.path(name)}/_table.json"
+        return f"{self._folder(name)}/_table.json"
 
     def _describe(self, name: str) -> dict[str, Any]:
         description = self._files.read_json(self._record(name))
@@ -81,6 +108,12 @@ class TableStore:
             raise FileNotFoundError(f"No complete table {name!r} under {self.root}")
         return description
 
-    def _scan(self, name: str, schema: StructType) -> DataFrame:
-        stored = self.spark.read.schema(schema).parquet(self.path(name))
-        return stored if stored.columns == schema.names else stored.select(*schema.names)
+    def _scan(self, name: str, description: Mapping[str, Any], months: Column | None = None) -> DataFrame:
+        schema = StructType.fromJson(description["schema"])
+        columns = list(schema.names)
+        if description["by_month"] and MONTH_PARTITION not in columns:
+            schema.add(MONTH_PARTITION, "string")
+        stored = self.spark.read.schema(schema).parquet(f"{self._folder(name)}/{description['version']}")
+        if months is not None:
+            stored = stored.where(months)
+        return stored if stored.columns == columns else stored.select(*columns)

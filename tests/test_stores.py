@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook import scratch
 from closebook.files import Files
@@ -14,7 +15,7 @@ from closebook.plans.controlling.incremental import BudgetInForce, CurrentForeca
 from closebook.plans.governance.catalog import CatalogHistory
 from closebook.sources.json_document import write_document
 from closebook.sources.merged import MergedTable
-from closebook.sources.store import TableStore
+from closebook.sources.store import MONTH_PARTITION, TableStore
 from closebook.sources.tables import SCHEMAS, Sources
 from tests.support.awkward import sale
 from tests.support.datasets import assert_same_rows
@@ -26,15 +27,26 @@ def sales(spark):
     return lambda *rows: spark.createDataFrame(rows, SCHEMAS["crm_vente"])
 
 
-def test_an_interrupted_table_is_missing_rather_than_partial(spark, tmp_path):
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
+    with stopped_at(Files, "write_json"):
+        store.replace("numbers", spark.range(9))
+    assert store.names() == []
     store.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="made-up fault"):
+        store.replace("numbers", spark.range(5).selectExpr("IF(id < 4, id, raise_error('made-up fault')) AS id"))
     with stopped_at(Files, "write_json"):
         store.replace("numbers", spark.range(5))
-    assert store.names() == []
-    with pytest.raises(FileNotFoundError):
-        store.read("numbers")
-    assert store.replace("numbers", spark.range(5)).count() == 5
+    assert_same_rows(store.read("numbers"), [(0,), (1,), (2,)])
+    assert_same_rows(store.replace("numbers", store.read("numbers").where("id > 0")), [(1,), (2,)])
+
+
+def test_only_the_files_of_the_months_asked_for_are_read(spark, tmp_path, sales):
+    store, rows = TableStore(spark, str(tmp_path)), [sale(1, "2025-01-31"), sale(2, "2025-02-01"), sale(3, None)]
+    assert_same_rows(store.replace("sales", sales(*rows), by_month="date_vente"), rows)
+    for part in Path(store.path("sales")).glob("mois=2025-01/part-*"):
+        part.write_text("made-up damage")
+    assert_same_rows(store.read("sales", F.col(MONTH_PARTITION) == "2025-02"), rows[1:2])
 
 
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
