@@ -33,8 +33,8 @@ class EventIngest(StreamJob):
 class HourlyEvents(StreamJob):
     """Count accepted events and errors per hour and type, each distinct document once.
 
-    The state holds one 32-byte digest per document. Each batch adds its new documents to the
-    stored table, rewriting only the months that it touches.
+    The state holds one 16-byte digest per counted document. Each batch adds its new documents to
+    the stored table, rewriting only the months that it touches.
     """
 
     KEYS = ("heure", "event_type")
@@ -45,8 +45,10 @@ class HourlyEvents(StreamJob):
         self._hours = MergedTable(spark, f"{root}/hours", schema, partition="trunc(date(heure), 'month')")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Exploding drops the events without a time, where a filter would have each document parsed twice.
+        hour = F.explode(F.array_compact(F.array(hour_start("event_ts"))))
         events = type_events(stream.where(EVENTS.conforms())).select(
-            F.expr("unhex(sha2(doc, 256)) AS digest"), hour_start("event_ts").alias("heure"), "event_type", "niveau"
+            F.expr("unhex(left(sha2(doc, 256), 32)) AS digest"), hour.alias("heure"), "event_type", "niveau"
         )
         return events.dropDuplicates(["digest"]).writeStream.foreachBatch(self._count)
 
@@ -54,9 +56,7 @@ class HourlyEvents(StreamJob):
         return self._hours.read()
 
     def _count(self, new_events: DataFrame, batch_id: int) -> None:
-        counts = (
-            new_events.where("heure IS NOT NULL")
-            .groupBy(*self.KEYS)
-            .agg(F.expr("count(*) AS event_count"), F.expr("count_if(niveau = 'error') AS error_count"))
+        counts = new_events.groupBy(*self.KEYS).agg(
+            F.expr("count(*) AS event_count"), F.expr("count_if(niveau = 'error') AS error_count")
         )
         merge_batch(self._hours, batch_id, counts, add_up(self.KEYS))

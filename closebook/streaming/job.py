@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from closebook.operators.skew import shuffle_partitions
 from closebook.sources.merged import Combine, MergedTable
 from closebook.sources.tables import SCHEMAS
 
@@ -44,11 +45,11 @@ class StreamJob(ABC):
         """Run a batch ``every`` so often, such as '1 minute'; by default, stop once all is read.
 
         The first start fixes for good into how many ``partitions`` the state is divided. The
-        default is one per core, since each is a store of its own that every batch must commit.
+        default is the session's number of shuffle partitions, so size that for the state to come.
         """
         spark = stream.sparkSession
         settings = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
-        settings["spark.sql.shuffle.partitions"] = str(partitions or spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions or shuffle_partitions(spark))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger)
         with _settings(spark, settings):

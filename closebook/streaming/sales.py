@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closebook.functions.dates import month_start
+from closebook.functions.dates import month_label, month_start
 from closebook.functions.money import AMOUNT, TOTAL
 from closebook.operators.drift import DISTANCE_THRESHOLD, jensen_shannon
 from closebook.operators.variance import GRAIN, beyond_threshold, latest_per_key, monthly_actuals, with_variance
-from closebook.scratch import materialize, materialize_measured
+from closebook.scratch import materialize_measured, scratch_path
 from closebook.sources.flows import SALES
 from closebook.sources.merged import MergedTable
-from closebook.sources.store import TableStore, literal_table
+from closebook.sources.store import MONTH_PARTITION, TableStore, literal_table
 from closebook.streaming.job import StreamJob, merge_batch
 
 
@@ -21,13 +21,16 @@ class OpenAlerts(StreamJob):
     """A table of the months, centres and accounts whose actual is more than 20 percent off budget.
 
     The state holds one running total per key. Each batch looks only at the keys it changed, and
-    inserts, updates or clears their alerts. Of several ``budget`` lines for a key, the last
-    entered counts.
+    at the budget of their months, and inserts, updates or clears their alerts. Of several ``budget``
+    lines for a key, the last entered counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, budget: DataFrame):
         super().__init__(spark, root)
-        self._budget = materialize(latest_per_key(budget, GRAIN, ["budget_id", "montant_budget"]).drop("budget_id"))
+        monthly = budget.where(F.col("periode") == month_start("periode"))
+        in_force = latest_per_key(monthly, GRAIN, ["budget_id", "montant_budget"]).drop("budget_id")
+        self._tables = TableStore(spark, scratch_path(spark, "alerts"))
+        self._tables.replace("budget", in_force, by_month="periode")
         schema = f"""periode date, centre_cout_id bigint, compte_id bigint,
             montant_reel {TOTAL}, montant_budget {AMOUNT}, ecart {TOTAL}, ecart_pct decimal(28,1)"""
         self._alerts = MergedTable(spark, f"{root}/alerts", schema, partition="periode")
@@ -42,7 +45,9 @@ class OpenAlerts(StreamJob):
         return self._alerts.read()
 
     def _reassess(self, alerts: DataFrame, changed: DataFrame) -> DataFrame:
-        raised = with_variance(changed.join(self._budget, list(GRAIN))).where(beyond_threshold())
+        months = changed.agg(F.collect_set(month_label("periode"))).first()[0]
+        budget = self._tables.read("budget", F.col(MONTH_PARTITION).isin(months))
+        raised = with_variance(changed.join(budget, list(GRAIN))).where(beyond_threshold())
         return alerts.join(changed, list(GRAIN), "anti").unionByName(raised)
 
 

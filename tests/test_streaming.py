@@ -3,6 +3,7 @@
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +63,19 @@ def test_legacy_lines_are_stored_and_summed_once_after_a_stop(spark, root, deliv
     assert [line.motif_rejet for line in job.lines("rejects").collect()] == ["dtpce:pattern"]
 
 
+def test_state_is_divided_as_the_session_says_and_a_batch_reads_only_its_months_of_budget(
+    spark, root, deliver, session_settings
+):
+    session_settings({"spark.sql.shuffle.partitions": "3"})
+    lines = [budget_line(1, amount="50"), budget_line(2, "2031-08-01")]
+    job = OpenAlerts(spark, root, usable(spark.createDataFrame(lines, SCHEMAS["fin_budget"]), flows.BUDGET))
+    [other_month] = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/alerts-*/budget/*/mois=2031-08/part-*")
+    other_month.write_text("made-up damage")
+    deliver(job, "crm_vente", sale(1))
+    assert [alert.ecart_pct for alert in job.read().collect()] == [100]
+    assert len(list(Path(root).glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
 def test_alerts_are_raised_updated_and_cleared(spark, root, deliver):
     lines = [budget_line(1, amount="999"), budget_line(2, amount="200"), budget_line(3, "2025-08-01", amount="50")]
     job = OpenAlerts(spark, root, usable(spark.createDataFrame(lines, SCHEMAS["fin_budget"]), flows.BUDGET))
