@@ -23,6 +23,11 @@ def strip(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf"^{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z", "")
 
 
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether a text holds nothing but white space."""
+    return F.rlike(text, F.lit(rf"^{_WHITE_SPACE}*+\z"))
+
+
 @cache
 def _ascii_folds() -> str:
     """A JSON object giving, for each character that has one, the ASCII part of its NFKD form."""

@@ -45,9 +45,11 @@ class Field:
 
     @property
     def json_type(self) -> str:
-        """How the value travels in JSON: as an integer, a number or a string."""
+        """How the value travels in JSON: as an integer, a boolean, a number or a string."""
         if self.data_type in ("int", "bigint"):
             return "integer"
+        if self.data_type == "boolean":
+            return "boolean"
         return "number" if self.data_type.startswith(("decimal", "double")) else "string"
 
     def rules(self, value: str) -> dict[str, str]:

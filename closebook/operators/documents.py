@@ -78,6 +78,7 @@ def _field_violations(field: Field, variant: str) -> str:
     value = f"try_cast({variant} AS {'string' if field.json_type == 'string' else 'double'})"
     well_typed = {
         "string": f"{kind} = 'STRING'",
+        "boolean": f"{kind} = 'BOOLEAN'",
         "integer": f"{kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL(%,0)' OR {kind} = 'DOUBLE' AND {value} = rint({value})",
         "number": f"{kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%'",
     }[field.json_type]
@@ -114,6 +115,8 @@ def _plainly_valid(contract: Contract) -> str:
 def _plain_value(field: Field) -> str:
     """The usual spellings of a valid value; nothing where the rules need the parsed value."""
     rules = set(field.rules(field.column))
+    if field.json_type == "boolean":
+        return "true|false"
     if field.json_type == "string":
         if not rules:
             return f'"{_STRING_PIECE}*+"'

@@ -20,9 +20,7 @@ log = logging.getLogger(__name__)
 
 def ingest_flow(rows: DataFrame, flow: Flow, bronze: BronzeStore, salt: str, run_ts: str) -> Run:
     """Check one flow and store it. Names are hashed first, so no clear name reaches the rejects."""
-    run = bronze.write_run(flow, run_ts, flow.pseudonymize(spread(rows), salt), flow.payload(), flow.reason())
-    log.info("%s: %d accepted, %d rejected", flow.name, run.accepted, run.rejected)
-    return run
+    return bronze.write_run(flow, run_ts, flow.pseudonymize(spread(rows), salt), flow.payload(), flow.reason())
 
 
 def ingest_flows(sources: Sources, bronze: BronzeStore, salt: str, run_ts: str) -> DataFrame:
@@ -58,13 +56,18 @@ def land(lake: Lake, flow: Flow, payloads: DataFrame, run_ts: str) -> DataFrame:
 
 
 def load_raw(lake: Lake, flows: Sequence[Flow] = FLOWS) -> dict[Flow, DataFrame]:
-    """Replace each flow's raw table by its newest bronze run. Flows without a run are reported and skipped."""
+    """Replace each flow's raw table by its newest bronze run that has records.
+
+    Flows without such a run are reported and skipped. One whose runs are all empty gets an empty
+    table only if it has none yet, so that a failed export never wipes what was loaded.
+    """
 
     def load(flow: Flow) -> DataFrame | None:
         run = lake.bronze.latest_run(flow)
-        if run is None:
-            log.warning("%s has no bronze run and is skipped", flow.name)
-            return None
+        if run is None or not run.accepted:
+            log.warning("%s has no bronze run with records and is skipped", flow.name)
+            if run is None or lake.raw.exists(flow.raw_table):
+                return None
         log.info("%s: loading run %s", flow.name, run.run_ts)
         return land(lake, flow, lake.bronze.records(flow, run.run_ts), run.run_ts)
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import parse_wall_clock
+from closebook.functions.json_text import member_text
 from closebook.functions.money import AMOUNT
+from closebook.functions.text import strip
 from closebook.operators.skew import spread
 from closebook.sources import flows
 from closebook.sources.flows import Flow
@@ -14,7 +16,8 @@ from closebook.sources.tables import Sources, typed
 
 # Ids are read as variants, so that 12.0 is 12 and an id beyond 64 bits is null on its own.
 _EVENT_SCHEMA = """
-    timestamp string, event_type string, niveau string, client_id variant, session_id string, produit_id variant"""
+    timestamp string, event_type string, niveau string, client_id variant, session_id string, produit_id variant,
+    user_agent string, message string"""
 
 
 def payload_schema(flow: Flow, keys: Mapping[str, str]) -> str:
@@ -47,19 +50,34 @@ def stage_raw(raw: DataFrame, flow: Flow) -> DataFrame:
     return stage(unpack(raw, flow), flow)
 
 
-def type_events(accepted: DataFrame) -> DataFrame:
-    """Add the typed fields of each accepted ``doc``. An unreadable time is null; the row stays."""
-    parsed = accepted.withColumn("event", F.from_json("doc", _EVENT_SCHEMA))
-    return parsed.withColumn("event_ts", parse_wall_clock("event.timestamp")).selectExpr(
-        "* EXCEPT (event)",
+def read_events(accepted: DataFrame) -> DataFrame:
+    """Add the decoded fields of each accepted ``doc``. An id is exact, or null if it is beyond 64 bits."""
+
+    def identifier(name: str) -> Column:
+        parsed = F.col(f"event.{name}")
+        # A number with an exponent was parsed as a double, so a large one is read again from its text.
+        exact = strip(member_text("doc", name)).try_cast("decimal(38,18)").try_cast("bigint")
+        return F.when(parsed.try_cast("double") >= 2**53, exact).otherwise(parsed.try_cast("bigint")).alias(name)
+
+    return accepted.withColumn("event", F.from_json("doc", _EVENT_SCHEMA)).select(
+        *accepted.columns,
+        F.col("event.timestamp").alias("timestamp_text"),
         "event.event_type",
         "event.niveau",
-        "try_cast(event.client_id AS bigint) AS client_id",
+        identifier("client_id"),
         "event.session_id",
-        "try_cast(event.produit_id AS bigint) AS produit_id",
+        "event.user_agent",
+        identifier("produit_id"),
+        "event.message",
     )
 
 
+def type_events(accepted: DataFrame) -> DataFrame:
+    """Add the staged fields of each accepted ``doc``. An unreadable time is null; the row stays."""
+    events = read_events(accepted).drop("user_agent", "message").withColumnRenamed("timestamp_text", "event_ts")
+    return events.withColumn("event_ts", parse_wall_clock("event_ts"))
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the accepted event documents into a typed table, without user agents and messages."""
     events = spread(Sources(spark, data_dir).table("app_log"))

@@ -1,5 +1,6 @@
 """CSV exports. Every field is read as text, so that no malformed value can stop a run."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,17 +20,37 @@ _PLAIN_CSV = {
 FINANCE_CSV = _PLAIN_CSV | {"sep": ",", "encoding": "UTF-8"}
 LEGACY_CSV = _PLAIN_CSV | {"sep": ";", "encoding": "ISO-8859-1"}
 
+RAW_LINE = "_ligne"
+LINE_FAULT = "_defaut_ligne"
+
 _NUMBER_SHAPES = {"integer": r"^[+-]?\d+\z", "number": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"}
 
 
 def read_export(spark: SparkSession, path: str, contract: Contract, dialect: Mapping[str, str]) -> DataFrame:
-    """Read the contract's columns, in its order, as text. Blank fields are empty, never null.
+    """Read the contract's columns as text, by the names in the header, in any order and case. Blanks are empty.
+
+    A header that doesn't name exactly those columns, or differs between files, is refused. A line
+    with more or fewer fields than the header can't be trusted in any: its columns are null, it
+    comes whole as ``RAW_LINE``, and ``LINE_FAULT`` says what is wrong with it.
 
     ``dialect`` holds Spark's CSV options. Files are split across tasks, unless it sets
     ``multiLine`` for exports that have line breaks inside quoted fields.
     """
-    schema = ", ".join(f"{field.column} string" for field in contract.fields)
-    return spark.read.schema(schema).options(**dialect).csv(path).fillna("")
+    declared = {field.name.lower(): field for field in contract.fields}
+    header = [name.lower() for name in spark.read.options(**dialect).csv(path).columns] or list(declared)
+    if sorted(header) != sorted(declared):
+        missing = sorted(declared.keys() - set(header))
+        raise ValueError(f"The header of {path} must name {list(declared)} once each; it lacks {missing}")
+    schema = ", ".join(f"{declared[name].column} string" for name in header) + f", {RAW_LINE} string"
+    checks = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_LINE, "enforceSchema": "false"}
+    lines = spark.read.schema(schema).options(**{**dialect, **checks}).csv(path)
+
+    separator, is_aligned = re.escape(dialect["sep"]), F.isnull(RAW_LINE)
+    unquoted = F.regexp_replace(RAW_LINE, f'(^|{separator})"(?:[^"]++|"")*+"', "$1")
+    has_surplus = F.regexp_count(unquoted, F.lit(separator)) >= len(header)
+    fault = F.when(has_surplus, "$:additionalProperties").when(~is_aligned, "$:required")
+    texts = (F.when(is_aligned, F.coalesce(field.column, F.lit(""))).alias(field.name) for field in contract.fields)
+    return lines.select(*texts, RAW_LINE, fault.alias(LINE_FAULT))
 
 
 def read_value(field: Field) -> Column:

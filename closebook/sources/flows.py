@@ -193,5 +193,15 @@ LEGACY_LINES = Flow(
         Field("flgano", enum=("0", "1", "")),
     ),
 )
+# The legacy customer list has no rules, since a faulty row is still a customer. It only has to be readable.
+LEGACY_CUSTOMERS = Flow(
+    "erp_legacy/client",
+    "erp_client",
+    Contract(
+        *(Field(name, nullable=True) for name in ("cdcli", "rscli", "siret")),
+        Field("revu", "boolean", nullable=True),
+        Field("client_crm_id", "bigint", nullable=True),
+    ),
+)
 
 FLOWS = (CUSTOMERS, PRODUCTS, SALES, EVENTS, CENTRES, ACCOUNTS, VERSIONS, BUDGET, FORECAST, LEGACY_LINES)

@@ -10,7 +10,7 @@ from closebook.sources.flows import Flow
 
 SCHEMAS = {flow.table: flow.contract.schema for flow in flows.FLOWS if not flow.document} | {
     "app_log": "event_id bigint, doc string",
-    "erp_client": "cdcli string, rscli string, siret string, revu boolean, client_crm_id bigint",
+    "erp_client": flows.LEGACY_CUSTOMERS.contract.schema,
     "catalog_node": """
         node_id string, snapshot_at timestamp_ntz, system_name string, layer string, node_name string,
         remark string, deps array<string>,

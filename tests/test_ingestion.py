@@ -9,10 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.files import Files
-from closebook.plans.ingestion.bronze import ingest_flow, ingest_flows, load_raw
+from closebook.plans.ingestion.bronze import ingest_flow, ingest_flows, land, load_raw
 from closebook.plans.ingestion.checks import reject_reasons
-from closebook.plans.ingestion.exports import ingest_collection_export, ingest_export, stored_rows
-from closebook.plans.ingestion.staging import stage_raw
+from closebook.plans.ingestion.exports import (
+    Source,
+    ingest_collection_export,
+    ingest_export,
+    ingest_source,
+    stored_rows,
+)
+from closebook.plans.ingestion.replay import replay_rejects
+from closebook.plans.ingestion.staging import stage_raw, type_events
 from closebook.plans.migration.lines import migrate
 from closebook.sources import flows
 from closebook.sources.bronze import BronzeStore
@@ -20,7 +27,7 @@ from closebook.sources.database import Database
 from closebook.sources.delimited import FINANCE_CSV, LEGACY_CSV
 from closebook.sources.lake import Lake
 from closebook.sources.tables import SCHEMAS, Sources
-from tests.support.awkward import event, sale
+from tests.support.awkward import budget_line, event, legacy_line, sale
 from tests.support.datasets import assert_same_rows
 from tests.support.faults import stopped_at
 
@@ -37,6 +44,10 @@ def ingest_sales(lake, run_ts, *sales):
     return ingest_flow(lake.spark.createDataFrame(sales, SCHEMAS["crm_vente"]), flows.SALES, lake.bronze, SALT, run_ts)
 
 
+def header(flow, separator=","):
+    return separator.join(field.name for field in flow.contract.fields)
+
+
 def stored_records(lake, flow, side) -> list[dict]:
     parts = Path(lake.bronze.root, flow.name).glob(f"*/side={side}/part-*")
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
@@ -89,6 +100,23 @@ def test_the_newest_run_with_records_replaces_the_raw_table(lake):
     assert_same_rows(stage_raw(raw, flows.SALES), [(*sale(2), "CRM"), (*sale(3), "CRM")])
 
 
+def test_empty_runs_create_a_raw_table_but_never_wipe_one(lake):
+    ingest_sales(lake, MONDAY, sale(0))
+    assert load_raw(lake)[flows.SALES].isEmpty()
+    land(lake, flows.SALES, lake.spark.range(4).selectExpr("'{}' AS data"), MONDAY)
+    assert load_raw(lake) == {}
+    assert lake.raw.read(flows.SALES.raw_table).count() == 4
+
+
+def test_ids_written_with_an_exponent_are_exact_or_null(spark):
+    ids = {"9.223372036854775808e18": None, "9007199254740993e0": 2**53 + 1, "1.2E1": 12, "1e300": None, "12.0": 12}
+    ids |= {"9.223372036854775807e18 ": 2**63 - 1, str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    decoy = event(message='"client_id": 5,')
+    rows = [(text, decoy[:-1] + r', "client\u005Fid" : ' + text + "}") for text in ids]
+    typed = type_events(spark.createDataFrame(rows, "written string, doc string").where(flows.EVENTS.conforms()))
+    assert dict(typed.select("written", "client_id").collect()) == ids
+
+
 def test_a_run_stamp_cannot_lead_out_of_the_store(lake):
     with pytest.raises(ValueError, match="run stamp"):
         ingest_sales(lake, "../elsewhere", sale(1))
@@ -101,7 +129,7 @@ def test_migration_needs_a_bronze_run(lake):
 
 def test_unreadable_numbers_are_rejected_with_their_text(lake, tmp_path):
     export = tmp_path / "budget.csv"
-    export.write_text("id,periode,centre,compte,version,montant\r\n1,2025-01-01,2,3,4,10.5\r\n2,,2,3,1.5,n/a\r\n3\r\n")
+    export.write_text(header(flows.BUDGET) + "\r\n1,2025-01-01,2,3,4,10.5\r\n2,,2,3,1.5,n/a\r\n3,,,,,\r\n")
     ingest_export(str(export), FINANCE_CSV, flows.BUDGET, lake.bronze, SALT, MONDAY)
     assert_same_rows(
         stored_rows(lake.bronze, flows.BUDGET, MONDAY),
@@ -116,16 +144,82 @@ def test_unreadable_numbers_are_rejected_with_their_text(lake, tmp_path):
 
 def test_an_unreadable_number_does_not_pass_for_a_blank_where_blanks_are_allowed(lake, tmp_path):
     export = tmp_path / "centres.csv"
-    export.write_text("id,code,libelle,responsable,parent\n1,CC001,Siège,Ana,\n2,CC002,Ventes,Ana,un\n", "utf-8")
+    export.write_text(header(flows.CENTRES) + "\n1,CC001,Siège,Ana,\n2,CC002,Ventes,Ana,un\n", "utf-8")
     run = ingest_export(str(export), FINANCE_CSV, flows.CENTRES, lake.bronze, SALT, MONDAY)
     assert (run.accepted, run.rejected, run.sample_reason) == (1, 1, "centre_parent_id:type")
 
 
+@pytest.mark.parametrize(
+    ("flow", "dialect", "row"),
+    [(flows.BUDGET, FINANCE_CSV, budget_line(9)), (flows.LEGACY_LINES, LEGACY_CSV, legacy_line())],
+)
+def test_columns_follow_the_header_and_misaligned_lines_are_set_aside(lake, tmp_path, flow, dialect, row):
+    export, separator = tmp_path / "export.csv", dialect["sep"]
+    good = separator.join(map(str, reversed(row)))
+    long, blank_end, short = f"1{separator}{good}", good + separator, f'"a{separator * 20}b"{separator}c'
+    names = separator.join(reversed(header(flow).split(",")))
+    export.write_text("\n".join([names, good, long, blank_end, short]), dialect["encoding"])
+    ingest_export(str(export), dialect, flow, lake.bronze, SALT, MONDAY)
+    assert_same_rows(stored_rows(lake.bronze, flow, MONDAY).where("motif_rejet IS NULL"), [(*row, None)])
+    assert {record["_ligne"]: record["_motif_rejet"] for record in stored_records(lake, flow, "rejected")} == {
+        long: "$:additionalProperties",
+        blank_end: "$:additionalProperties",
+        short: "$:required",
+    }
+
+
+def test_a_wrong_header_or_files_that_disagree_are_refused(lake, tmp_path):
+    (exports := tmp_path / "exports").mkdir()
+    (exports / "one.csv").write_text("version_id,libelle,date\n1,Initial,2025-01-01\n")
+    with pytest.raises(ValueError, match="date_validation"):
+        ingest_export(str(exports), FINANCE_CSV, flows.VERSIONS, lake.bronze, SALT, MONDAY)
+    (exports / "one.csv").write_text("version_id,libelle,date_validation\n1,Initial,2025-01-01\n")
+    (exports / "two.csv").write_text("version_id,date_validation,libelle\n2,2025-01-01,Revu\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest_export(str(exports), FINANCE_CSV, flows.VERSIONS, lake.bronze, SALT, MONDAY)
+    assert lake.bronze.latest_run(flows.VERSIONS) is None
+
+
+def test_a_misaligned_line_leaks_no_name(lake, tmp_path):
+    export = tmp_path / "centres.csv"
+    export.write_text(header(flows.CENTRES) + "\n1,CC001,Ventes, Nord,Zoé Martin,2\n1,Ventes,Zoé Martin,2\n", "utf-8")
+    assert ingest_export(str(export), FINANCE_CSV, flows.CENTRES, lake.bronze, SALT, MONDAY).rejected == 2
+    assert "Martin" not in json.dumps(stored_records(lake, flows.CENTRES, "rejected"))
+
+
+def test_json_rows_are_checked_as_written(lake, tmp_path):
+    export, good = tmp_path / "versions.json", {"date_validation": "2025-01-01", "libelle": "Initial", "version_id": 1}
+    records = [good, good | {"version_id": "1"}, good | {"note": 1}, good | {"libelle": 5}, {"version_id": 2}]
+    export.write_text("\n".join([*map(json.dumps, records), "\u00a0", "{"]), "utf-8")
+    assert ingest_source(Source(str(export), "json_lines"), flows.VERSIONS, lake.bronze, SALT, MONDAY).accepted == 1
+    assert [record["_motif_rejet"] for record in stored_records(lake, flows.VERSIONS, "rejected")] == [
+        "version_id:type",
+        "note:additionalProperties",
+        "libelle:type",
+        "date_validation:required",
+        "$:type",
+    ]
+
+
+def test_badly_formatted_lines_are_recovered_once_into_a_complete_new_run(spark, lake):
+    sloppy, hopeless = legacy_line(dtpce="5/3/2024", mtht="-012.5", mttva="20"), legacy_line(mtht="7", qte=None)
+    lines = spark.createDataFrame([legacy_line(), sloppy, sloppy, hopeless], SCHEMAS["erp_ligne"])
+    first = ingest_flow(lines, flows.LEGACY_LINES, lake.bronze, SALT, MONDAY)
+    with stopped_at(Files, "write_json"):
+        replay_rejects(lake.bronze, MONDAY, TUESDAY)
+    mended, left = legacy_line(dtpce="05/03/2024", mtht="-012,50"), legacy_line(mtht="7,00", qte=None)
+    for _ in range(2):
+        outcomes = [(*mended, "dtpce:pattern", None, True)] * 2 + [(*left, "mtht:pattern", "qte:type", False)]
+        assert_same_rows(replay_rejects(lake.bronze, MONDAY, TUESDAY), outcomes)
+    stored = [(*legacy_line(), None), (*mended, None), (*mended, None), (*left, "qte:type")]
+    assert_same_rows(stored_rows(lake.bronze, flows.LEGACY_LINES, TUESDAY), stored)
+    assert lake.bronze.run(flows.LEGACY_LINES, MONDAY) == first
+
+
 def test_latin_1_lines_keep_accents_quotes_and_padding(spark, tmp_path):
     export, bronze = tmp_path / "lines.csv", BronzeStore(spark, str(tmp_path / "bronze"), compression="gzip")
-    export.write_text(
-        'HEADER\n0001;V000001;00042;"Noël; dit ""Léo""";  ;707000;01/02/2024;1;1,00;0,20;1,20;\n', "latin-1"
-    )
+    text = '0001;V000001;00042;"Noël; dit ""Léo""";  ;707000;01/02/2024;1;1,00;0,20;1,20;'
+    export.write_text(f"{header(flows.LEGACY_LINES, ';').upper()}\n{text}\n", "latin-1")
     ingest_export(str(export), LEGACY_CSV, flows.LEGACY_LINES, bronze, SALT, MONDAY)
     line = stored_rows(bronze, flows.LEGACY_LINES, MONDAY).first()
     assert (line.cdcli, line.rscli, line.cdcc, line.flgano, line.motif_rejet) == (
@@ -137,12 +231,20 @@ def test_latin_1_lines_keep_accents_quotes_and_padding(spark, tmp_path):
     )
 
 
-def test_exported_documents_lose_the_key_of_their_store(lake, tmp_path):
-    export = tmp_path / "events.json"
-    export.write_text("\n".join(['{"_id": {"$oid": "0a"}, ' + event()[1:], "", event(), event(client_id=0)]))
-    run = ingest_collection_export(str(export), flows.EVENTS, lake.bronze, MONDAY)
-    assert (run.accepted, run.rejected) == (2, 1)
-    assert stored_records(lake, flows.EVENTS, "accepted") == [json.loads(event())] * 2
+def test_exported_documents_lose_the_key_of_their_store_wherever_it_stands(lake, tmp_path):
+    export, key = tmp_path / "events.json", '"_id" : {"$oid": "0a", "x": [1, {"y": "},"}]}'
+    document = event(message='a, "_id": 1}')
+    first, others = document[1:-1].split(",", 1)
+    orders = [[key, first, others], [first, key, others], [first, others, key]]
+    orders.append([key, key, first, r'"\u005fid":7', others])
+    nested, malformed = event(message={"_id": 1}), '{"_id": oops, ' + event()[1:]
+    export.write_text("\n".join([*("{" + ",".join(order) + "}" for order in orders), " ", document, nested, malformed]))
+    ingest_collection_export(str(export), flows.EVENTS, lake.bronze, MONDAY)
+    assert [line.data for line in lake.bronze.records(flows.EVENTS, MONDAY).collect()] == [document] * 5
+    assert stored_records(lake, flows.EVENTS, "rejected") == [
+        {"doc": nested, "_motif_rejet": "message:type"},
+        {"doc": malformed, "_motif_rejet": "$:type"},
+    ]
 
 
 @pytest.mark.parametrize("outliers", [[], [-(2**63), 2**63 - 1, None]])
