@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import month_label, month_start
-from closebook.functions.money import TOTAL, rounded_ratio, total
+from closebook.functions.money import TOTAL, rounded_ratio, total, total_or_zero
 from closebook.operators.hierarchy import roll_up
 from closebook.operators.ordering import with_rows_before
 from closebook.operators.skew import salted_join
 from closebook.operators.variance import allocate_pro_rata
 from closebook.plans.warehouse.marts import UNASSIGNED_ID, date_dimension
-from closebook.scratch import materialize
+from closebook.scratch import materialize, materialize_measured
 from closebook.sources import flows
 from closebook.sources.tables import TRIAL_SALT, Sources
 
@@ -95,41 +95,55 @@ def revenue_by_segment_and_family(spark: SparkSession, data_dir: str) -> DataFra
     return slices.selectExpr(label, "segment", "famille", "ca", "quantite", "clients_actifs")
 
 
-def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each family's revenue change against the same month a year before by price, volume and mix.
+def explain_revenue_change(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each month's and family's change in revenue since a year before into five effects that add up to it.
 
-    Price is what each product's units brought beyond last year's unit price. Volume is the change
-    in units at the family's former mean price. Mix is the rest, so the three add up to the change.
+    New and lost are the revenues of the products sold in only one of the two months. Over the
+    others, price is what their units brought beyond last year's unit prices, volume is the change
+    in units at their former mean price, and mix is the rest. Every month from a year after the
+    first sale up to the last is explained, for each family that sold in either of the two months.
     """
-    sources = Sources(spark, data_dir)
-    monthly = (
-        sources.sales()
-        .groupBy(month_start("date_vente").alias("sold_in"), "produit_id")
-        .agg(total("montant_reel").alias("amount"), F.expr("sum(quantite) AS units"))
+    monthly, seen = materialize_measured(
+        sales.groupBy(month_start("date_vente").alias("sold_in"), "produit_id").agg(
+            total("montant_reel").alias("amount"), F.expr("sum(quantite) AS units")
+        ),
+        first="unix_date(add_months(min(sold_in), 12))",
+        last="unix_date(max(sold_in))",
     )
-    products = (
+    per_product = (
         monthly.selectExpr("*", "stack(2, sold_in, true, add_months(sold_in, 12), false) AS (periode, this_year)")
+        .where(F.unix_date("periode").between(seen["first"], seen["last"]))
         .groupBy("periode", "produit_id")
         .agg(
-            total(F.expr("IF(this_year, amount, 0)")).alias("ca"),
-            total(F.expr("IF(this_year, 0, amount)")).alias("ca_before"),
-            F.expr("sum(IF(this_year, units, 0)) AS units"),
-            F.expr("sum(IF(this_year, 0, units)) AS units_before"),
+            total(F.expr("IF(this_year, amount, NULL)")).alias("ca"),
+            total(F.expr("IF(this_year, NULL, amount)")).alias("ca_before"),
+            F.expr("sum(IF(this_year, units, NULL)) AS units"),
+            F.expr("sum(IF(this_year, NULL, units)) AS units_before"),
         )
-        .withColumn("price_effect", F.col("ca") - rounded_ratio(F.expr("units * ca_before"), "units_before", 2))
     )
-    families = (
-        _with_family(products, sources.table("crm_produit"))
-        .groupBy("periode", "famille")
-        .agg(
-            *(total(amount).alias(amount) for amount in ("ca_before", "ca", "price_effect")),
-            rounded_ratio(F.expr("sum(units - units_before) * sum(ca_before)"), F.sum("units_before"), 2).alias(
-                "volume_effect"
-            ),
-        )
+    # A product sold in only one of the months has nulls on the other side, which keep it out of price and volume.
+    at_former_prices = rounded_ratio(F.expr("units * ca_before"), "units_before", 2)
+    volume = rounded_ratio(
+        F.expr("sum(units - units_before) * sum(ca_before) FILTER (WHERE ca IS NOT NULL)"),
+        F.expr("sum(units_before) FILTER (WHERE ca IS NOT NULL)"),
+        2,
+    )
+    families = _with_family(per_product, products).groupBy("periode", "famille").agg(
+        total_or_zero("ca_before").alias("ca_before"),
+        total_or_zero("ca").alias("ca"),
+        total_or_zero(F.expr("IF(ca_before IS NULL, ca, NULL)")).alias("new_effect"),
+        total_or_zero(F.expr("IF(ca IS NULL, -ca_before, NULL)")).alias("lost_effect"),
+        total_or_zero(F.col("ca") - at_former_prices).alias("price_effect"),
+        F.coalesce(volume, F.lit(0)).alias("volume_effect"),
     )
-    mix = f"CAST(ca - ca_before - price_effect - volume_effect AS {TOTAL}) AS mix_effect"
-    return families.where("ca > 0 AND ca_before > 0").selectExpr("*", mix)
+    mix = f"CAST(ca - ca_before - new_effect - lost_effect - price_effect - volume_effect AS {TOTAL}) AS mix_effect"
+    return families.selectExpr("*", mix)
+
+
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each family's revenue change over a year by new and lost products, price, volume and mix."""
+    sources = Sources(spark, data_dir)
+    return explain_revenue_change(sources.sales(), sources.table("crm_produit"))
 
 
 def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
