@@ -2,22 +2,29 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from closebook.plans.controlling.variance import alerts, export_close
 from closebook.plans.governance.access import audit_access, store_profile_datasets
-from closebook.plans.governance.publishing import publish
+from closebook.plans.governance.publishing import publish_from_marts
+from closebook.plans.ingestion.bronze import load_raw
+from closebook.plans.ingestion.exports import Source
+from closebook.plans.ingestion.replay import replay_rejects
+from closebook.plans.migration.lines import migrate
 from closebook.plans.monitoring.drift import store_drift_report
 from closebook.plans.monitoring.forecast import store_backtest, store_forecast
 from closebook.plans.warehouse.build import staging_views
-from closebook.plans.warehouse.dashboard import export_dashboards
-from closebook.plans.warehouse.lineage import capture_lineage
-from closebook.plans.warehouse.run import run_all
+from closebook.plans.warehouse.dashboard import export_audit_dashboard, export_dashboards
+from closebook.plans.warehouse.lineage import capture_lineage, capture_times, compare_captures
+from closebook.plans.warehouse.run import parquet_sources, run_all
+from closebook.plans.warehouse.suites import build_and_check
 from closebook.reports import available_reports
 from closebook.scratch import materialize
 from closebook.session import build_session
@@ -34,7 +41,25 @@ def run(arguments: argparse.Namespace) -> None:
     """Ingest the sources, migrate the legacy ERP, then build and test the marts."""
     salt = _salt()
     log.info("Starting run %s; pass it as --run-ts to resume after a stop", arguments.run_ts)
-    run_all(_session(), arguments.source, arguments.lake, salt, arguments.run_ts)
+    sources = parquet_sources(arguments.source) if arguments.source else {}
+    if arguments.exports:
+        sources |= {table: Source(**entry) for table, entry in json.loads(arguments.exports.read_text("utf-8")).items()}
+    run_all(sources, Lake(_session(), arguments.lake, arguments.compression), salt, arguments.run_ts)
+
+
+def replay(arguments: argparse.Namespace) -> None:
+    """Recover a run's badly formatted legacy lines into a new bronze run, listed in reports/replayed_lines."""
+    lake = _lake(arguments)
+    log.info("Starting replay %s; pass it as --replay-ts to resume after a stop", arguments.replay_ts)
+    lake.reports.replace("replayed_lines", replay_rejects(lake.bronze, arguments.run_ts, arguments.replay_ts))
+
+
+def rebuild(arguments: argparse.Namespace) -> None:
+    """Migrate and load the newest bronze runs, then build and test the marts, without reading the sources."""
+    lake = _lake(arguments)
+    migrate(lake)
+    load_raw(lake)
+    build_and_check(lake)
 
 
 def dashboard(arguments: argparse.Namespace) -> None:
@@ -43,6 +68,11 @@ def dashboard(arguments: argparse.Namespace) -> None:
     export_dashboards(staging_views(lake), lake.marts.read_all(), lake)
 
 
+def audit(arguments: argparse.Namespace) -> None:
+    """Export the last build, the published tables' storage and each profile's access to audit.json."""
+    export_audit_dashboard(_lake(arguments))
+
+
 def alert(arguments: argparse.Namespace) -> None:
     """Store a worded alert for every variance beyond 20 percent, in reports/budget_alerts."""
     lake = _lake(arguments)
@@ -59,8 +89,7 @@ def close(arguments: argparse.Namespace) -> None:
 def publish_variances(arguments: argparse.Namespace) -> None:
     """Publish the unexpired variances, audit the access policy, and write each profile's dataset."""
     lake = _lake(arguments)
-    gaps, centres = lake.marts.read("fct_ecarts_reel_budget"), lake.marts.read("dim_centre_cout")
-    published = publish(lake.published, gaps, centres, arguments.as_of)
+    published = publish_from_marts(lake, arguments.as_of)
     lake.reports.replace("access_audit", audit_access(published))
     store_profile_datasets(published, lake.profiles)
 
@@ -84,6 +113,15 @@ def lineage(arguments: argparse.Namespace) -> None:
     capture_lineage(_lake(arguments))
 
 
+def changes(arguments: argparse.Namespace) -> None:
+    """Compare two captures of the warehouse, by default the last two, into reports/capture_diff."""
+    lake = _lake(arguments)
+    times = arguments.between or capture_times(lake)[-2:]
+    if len(times) < 2:
+        raise SystemExit("The warehouse needs two captures to compare; take them with the lineage command")
+    lake.reports.replace("capture_diff", compare_captures(lake, *times)).where("changed").show(100, truncate=False)
+
+
 def report(arguments: argparse.Namespace) -> None:
     """Run one report on the sources; show its first rows, or write them all to a new folder."""
     function = available_reports()[arguments.name]
@@ -106,25 +144,34 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebook", description="Management accounting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, lake: bool = True, source: bool = False) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, lake: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        if source:
-            options.add_argument("--source", required=True, help="the folder of source tables")
         if lake:
             options.add_argument("--lake", required=True, help="the folder that holds everything the jobs store")
         return options
 
-    add("run", run, source=True).add_argument("--run-ts", default=new_run_stamp(), help="a UTC run stamp; default now")
+    full_run = add("run", run)
+    full_run.add_argument("--source", help="a folder with a Parquet table for each source that --exports leaves out")
+    full_run.add_argument("--exports", type=Path, help="a JSON file with the place and format of sources, by table")
+    full_run.add_argument("--compression", default="none", help="a codec for bronze, such as bzip2 or gzip")
+    full_run.add_argument("--run-ts", default=new_run_stamp(), help="a UTC run stamp; default now")
+    one_replay = add("replay", replay)
+    one_replay.add_argument("--run-ts", required=True, help="the stamp of the run whose rejects are replayed")
+    one_replay.add_argument("--replay-ts", default=new_run_stamp(), help="the new run's UTC stamp; default now")
+    add("rebuild", rebuild)
     add("dashboard", dashboard)
+    add("audit", audit)
     add("alert", alert)
     add("close", close).add_argument("--month", required=True, help="the closing month, as YYYY-MM")
     add("publish", publish_variances).add_argument("--as-of", type=date.fromisoformat, default=date.today())
     add("forecast", forecast)
     add("drift", drift)
     add("lineage", lineage)
+    add("changes", changes).add_argument("--between", nargs=2, type=datetime.fromisoformat, metavar="UTC_TIME")
     add("reports", list_reports, lake=False)
-    one_report = add("report", report, lake=False, source=True)
+    one_report = add("report", report, lake=False)
+    one_report.add_argument("--source", required=True, help="the folder of source tables")
     one_report.add_argument("name", choices=available_reports(), metavar="name")
     one_report.add_argument("--output", help="a folder that doesn't exist yet, for the rows as Parquet")
     return parser

@@ -14,6 +14,7 @@ from closebook.plans.ingestion.staging import stage, stage_raw
 from closebook.plans.migration.customers import RECONCILIATION_TABLE, golden_records, store_reconciliation
 from closebook.plans.migration.lines import MIGRATED_LINES_TABLE, loadable_lines, migrate_lines
 from closebook.plans.warehouse.marts import allocate_unassigned, date_dimension, unify_sales, with_unassigned_member
+from closebook.scratch import materialize_all
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.flows import FLOWS, LEGACY_LINES, Flow
@@ -33,6 +34,8 @@ PASSTHROUGH_MARTS = {
     "fct_budget": "fin_budget",
     "fct_forecast": "fin_forecast",
 }
+# The marts that are partitioned by the month of a date, so that readers can skip months.
+MONTHLY_MARTS = {"fct_ventes_reel": "date_vente", "fct_ecarts_reel_budget": "periode"}
 # The amount that serves as each fact's control total.
 CONTROL_AMOUNTS = {
     "fct_budget": "montant_budget",
@@ -49,6 +52,12 @@ def staging_views(lake: Lake) -> Tables:
     return views | {LEGACY_LINES.table: loadable_lines(lake.migration.read(MIGRATED_LINES_TABLE))}
 
 
+def parsed_once(staging: Tables) -> Tables:
+    """The same views for several readers: those that both the marts and the tests read are parsed and stored."""
+    shared = [flow.table for flow in LANDED_FLOWS if not flow.document]
+    return {**staging, **dict(zip(shared, materialize_all(*(staging[name] for name in shared))))}
+
+
 def stage_sources(sources: Sources, lake: Lake, salt: str) -> tuple[Tables, DataFrame]:
     """The same views straight over the sources, and the reconciliation table they use.
 
@@ -65,7 +74,7 @@ def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore) -
 
     def store_all(**definitions: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         def build(name: str) -> DataFrame:
-            return store.replace(name, definitions[name]())
+            return store.replace(name, definitions[name](), MONTHLY_MARTS.get(name))
 
         return dict(zip(definitions, in_parallel(store.spark, (partial(build, name) for name in definitions))))
 
@@ -83,9 +92,8 @@ def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore) -
     )
 
 
-def build_warehouse(lake: Lake) -> Tables:
-    """Build the marts from the lake's raw and migration tables, and offer staging as ``stg_*`` views."""
-    staging = staging_views(lake)
+def build_warehouse(lake: Lake, staging: Tables) -> Tables:
+    """Build the marts from the lake's staging views, and offer those as ``stg_*`` to SQL."""
     for name, view in staging.items():
         view.createOrReplaceTempView(f"stg_{name}")
     return build_marts(staging, lake.migration.read(RECONCILIATION_TABLE), lake.marts)
@@ -124,4 +132,4 @@ def warehouse_build(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT)
     """Build the star schema from raw and migrated tables; return each mart's rows and control total."""
     lake = Lake.temporary(spark)
     load_without_bronze(Sources(spark, data_dir), lake, salt)
-    return control_totals(build_warehouse(lake))
+    return control_totals(build_warehouse(lake, staging_views(lake)))

@@ -1,60 +1,66 @@
-"""The data behind the executive, controlling and operations dashboards, as one JSON document."""
+"""The data behind the dashboards, as JSON documents: one for the business, one for costs and audit."""
 
-from collections.abc import Callable
-from functools import partial
+from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebook.functions.dates import month_start
 from closebook.functions.money import TOTAL
 from closebook.operators.reshape import union_all
 from closebook.plans.controlling.revenue import centre_revenue, manager_revenue, revenue_curve
 from closebook.plans.controlling.variance import largest_variances, totals_by_nature
 from closebook.plans.governance.access import audit_access
-from closebook.plans.governance.publishing import PUBLISHED_VARIANCE, measure_storage
-from closebook.plans.warehouse.build import Tables, build_marts, stage_sources
+from closebook.plans.governance.publishing import PUBLISHED_VARIANCE, measure_storage, publish_from_marts
+from closebook.plans.warehouse.build import Tables, build_marts, load_without_bronze, stage_sources
 from closebook.plans.warehouse.marts import largest_allocations_first
-from closebook.plans.warehouse.suites import stored_results
-from closebook.scratch import materialize
+from closebook.plans.warehouse.suites import build_and_check, last_build
+from closebook.scratch import materialize, materialize_all
 from closebook.session import in_parallel
 from closebook.sources.json_document import write_document
 from closebook.sources.lake import Lake
 from closebook.sources.store import literal_table
 from closebook.sources.tables import TRIAL_SALT, Sources
 
-# Each headline figure, as (mart, aggregate, type), and the staging view behind each row count.
+# Each figure as (table, aggregate, type). ``customer_months`` is the sales mart summed by month and customer.
 HEADLINES = {
-    "ca_total": ("fct_ventes_reel", "sum(montant_reel)", TOTAL),
-    "clients_actifs": ("fct_ventes_reel", "count(DISTINCT client_id)", "bigint"),
+    "ca_total": ("customer_months", "sum(montant_reel)", TOTAL),
+    "clients_actifs": ("customer_months", "count(DISTINCT client_id)", "bigint"),
     "nb_centres": ("dim_centre_cout", "count(*)", "bigint"),
     "budget_total": ("fct_budget", "sum(montant_budget)", TOTAL),
     "forecast_total": ("fct_forecast", "sum(montant_forecast)", TOTAL),
     "ecart_total": ("fct_ecarts_reel_budget", "sum(ecart)", TOTAL),
 }
 ROW_COUNTS = {
-    "crm_lignes": "crm_vente",
-    "erp_valides": "erp_ligne",
-    "logs_events": "app_log",
-    "budget_lignes": "fin_budget",
-    "forecast_lignes": "fin_forecast",
+    "crm_lignes": ("customer_months", "coalesce(sum(crm_lignes), 0)", "bigint"),
+    "erp_valides": ("erp_ligne", "count(*)", "bigint"),
+    "logs_events": ("app_log", "count(*)", "bigint"),
+    "budget_lignes": ("fct_budget", "count(*)", "bigint"),
+    "forecast_lignes": ("fct_forecast", "count(*)", "bigint"),
 }
+FIGURES = HEADLINES | ROW_COUNTS
+# The time at which the one-off audit report builds, unless it is given another.
+AUDITED_BUILD = datetime(2026, 9, 1, 2)
 
 
 def export_dashboards(staging: Tables, marts: Tables, lake: Lake) -> DataFrame:
-    """Replace ``dashboard.json`` in the lake, and return its headline figures and row counts as one row."""
-    sales, gaps = marts["fct_ventes_reel"], marts["fct_ecarts_reel_budget"]
-    centres, accounts = marts["dim_centre_cout"], marts["dim_compte"]
-    aggregates = {name: marts[mart].selectExpr(aggregate) for name, (mart, aggregate, _) in HEADLINES.items()}
-    aggregates |= {name: staging[view].selectExpr("count(*)") for name, view in ROW_COUNTS.items()}
-    per_centre, *rows = in_parallel(
-        lake.spark, [partial(materialize, centre_revenue(sales, centres)), *(one.first for one in aggregates.values())]
+    """Replace ``dashboard.json`` in the lake, and return its headline figures and row counts as one row.
+
+    The sales mart is read once, into sums by centre and by month and customer.
+    """
+    gaps, centres, accounts = marts["fct_ecarts_reel_budget"], marts["dim_centre_cout"], marts["dim_compte"]
+    by_centre, customer_months = _summarize_sales(marts["fct_ventes_reel"])
+    tables = {**staging, **marts, "customer_months": customer_months}
+    per_centre, figures = in_parallel(
+        lake.spark, [lambda: materialize(centre_revenue(by_centre, centres)), lambda: _measure(tables)]
     )
-    figures = {name: row[0] for name, row in zip(aggregates, rows)}
 
     document = {
         "executive": {
             **{name: figures[name] for name in HEADLINES},
             "revenue_by_centre": lambda: _largest_first(per_centre),
-            "revenue_by_month": lambda: revenue_curve(sales).orderBy("mois"),
+            "revenue_by_month": lambda: revenue_curve(customer_months).orderBy("mois"),
         },
         "controlling": {
             "top_variances": lambda: largest_variances(gaps, centres, accounts),
@@ -65,12 +71,40 @@ def export_dashboards(staging: Tables, marts: Tables, lake: Lake) -> DataFrame:
             "revenue_by_manager": lambda: _largest_first(manager_revenue(per_centre)),
             "row_counts": {name: figures[name] for name in ROW_COUNTS},
         },
-        "tests": _test_counts(lake),
-        "published": _published_section(lake),
+        "tests": last_build(lake),
     }
     write_document(lake.spark, f"{lake.root}/dashboard.json", document)
-    types = {name: kind for name, (_, _, kind) in HEADLINES.items()} | dict.fromkeys(ROW_COUNTS, "bigint")
-    return literal_table(lake.spark, [figures], ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return literal_table(lake.spark, [figures], ", ".join(f"{name} {kind}" for name, (_, _, kind) in FIGURES.items()))
+
+
+def export_audit_dashboard(lake: Lake) -> DataFrame:
+    """Replace ``audit.json`` in the lake: the last build, each published table's storage, each profile's access.
+
+    Returns a row per table and per profile. ``generated_at`` is the build's time, not this export's,
+    so that a reader can tell stale results.
+    """
+    if not (build := last_build(lake)):
+        raise FileNotFoundError(f"No test results under {lake.reports.root}; build the warehouse first")
+    access = audit_access(lake.published.read(PUBLISHED_VARIANCE))
+    storage, access = materialize_all(measure_storage(lake.published), access)
+    document = {
+        "build": build,
+        "storage": lambda: storage.orderBy("table_name"),
+        "access": lambda: access.orderBy("profile"),
+    }
+    write_document(lake.spark, f"{lake.root}/audit.json", document)
+    tables = storage.selectExpr("'table' AS section", "table_name AS name", "* EXCEPT (table_name, partition_count)")
+    profiles = access.selectExpr(
+        "'profile' AS section", "profile AS name", "lignes_visibles AS row_count", "montant_visible"
+    )
+    return union_all([tables, profiles]).withColumns(
+        {
+            "tests_total": F.lit(build["total"]).cast("bigint"),
+            "tests_ok": F.lit(build["passed"]).cast("bigint"),
+            "models_total": F.lit(build["models"]).cast("bigint"),
+            "generated_at": F.lit(build["built_at"]).cast("timestamp_ntz"),
+        }
+    )
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
@@ -80,22 +114,40 @@ def dashboard_export(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT)
     return export_dashboards(staging, build_marts(staging, reconciliation, lake.marts), lake)
 
 
-def _largest_first(revenue: DataFrame) -> DataFrame:
-    return revenue.orderBy(revenue.ca.desc(), "centre", "responsable")
+def audit_dashboard_export(
+    spark: SparkSession, data_dir: str, built_at: datetime = AUDITED_BUILD, salt: str = TRIAL_SALT
+) -> DataFrame:
+    """Build and test the warehouse, publish it a day later, and export its costs and access for audit."""
+    lake = Lake.temporary(spark)
+    load_without_bronze(Sources(spark, data_dir), lake, salt)
+    build_and_check(lake, built_at)
+    publish_from_marts(lake, built_at.date() + timedelta(days=1))
+    return export_audit_dashboard(lake)
 
 
-def _test_counts(lake: Lake) -> dict[str, int] | None:
-    results = stored_results(lake).values()
-    if not results:
-        return None
-    counts = union_all(results).selectExpr("count_if(status = 'pass') AS passed", "count(*) AS total")
-    return counts.first().asDict()
+def _summarize_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales summed by centre, and by month and customer, in the column names of the mart."""
+    keys = ["centre_cout_id", "date_vente", "client_id"]
+    sums = materialize(
+        sales.withColumn("date_vente", month_start("date_vente"))
+        .groupingSets([keys[:1], keys[1:]], *keys)
+        .agg(
+            F.expr("grouping(centre_cout_id) = 0 AS by_centre"),
+            F.expr("sum(montant_reel) AS montant_reel"),
+            F.expr("count_if(source = 'CRM') AS crm_lignes"),
+        )
+    )
+    return sums.where("by_centre"), sums.where("NOT by_centre")
 
 
-def _published_section(lake: Lake) -> dict[str, Callable[[], DataFrame]] | None:
-    if not lake.published.exists(PUBLISHED_VARIANCE):
-        return None
-    return {
-        "access": lambda: audit_access(lake.published.read(PUBLISHED_VARIANCE)),
-        "storage": lambda: measure_storage(lake.published),
-    }
+def _measure(tables: Tables) -> dict[str, Any]:
+    """All the figures, from one aggregate per table, in a single query."""
+    aggregates = {table: [] for table, _, _ in FIGURES.values()}
+    for name, (table, aggregate, _) in FIGURES.items():
+        aggregates[table].append(f"{aggregate} AS {name}")
+    rows = union_all(tables[table].selectExpr(*own) for table, own in aggregates.items())
+    return rows.agg(*(F.max(name).alias(name) for name in FIGURES)).first().asDict()
+
+
+def _largest_first(revenue: DataFrame) -> DataFrame:
+    return revenue.orderBy(revenue.ca.desc(), "centre", "responsable")

@@ -5,16 +5,18 @@ from the stored results. Only what each column derives from is declared, here, f
 """
 
 from collections import defaultdict
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebook.plans.governance.catalog import CatalogHistory
+from closebook.plans.governance.catalog import CatalogHistory, schema_changes
 from closebook.plans.migration.customers import RECONCILIATION_TABLE
 from closebook.plans.migration.lines import MIGRATED_LINES_TABLE
 from closebook.plans.warehouse.build import LANDED_FLOWS, PASSTHROUGH_MARTS, load_without_bronze, staging_views
 from closebook.plans.warehouse.suites import build_and_check, stored_results
 from closebook.session import in_parallel
+from closebook.sources.bronze import utc_now
 from closebook.sources.lake import Lake
 from closebook.sources.store import literal_table
 from closebook.sources.tables import SCHEMAS, TRIAL_SALT, Sources
@@ -52,6 +54,9 @@ DERIVED_FROM = {
 # A staging view reads all its columns, but for a constant source, out of one JSON payload.
 PAYLOAD_OF = {f"staging.{flow.table}": f"raw.{flow.raw_table}.data" for flow in LANDED_FLOWS}
 
+_CAPTURE_NAME = "at_%Y%m%dT%H%M%S_%f"
+_CHANGE_TYPES = ("added", "removed", "retyped")
+
 
 def describe_warehouse(lake: Lake, snapshot_at: datetime) -> DataFrame:
     """One catalog row per raw table, staging view and mart, with its ``row_count``."""
@@ -97,13 +102,50 @@ def describe_warehouse(lake: Lake, snapshot_at: datetime) -> DataFrame:
 
 
 def capture_lineage(lake: Lake, snapshot_at: datetime | None = None) -> DataFrame:
-    """Store the current catalog snapshot, taken at the given UTC time or now, and add it to the history."""
-    snapshot_at = snapshot_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    snapshot = lake.reports.replace("catalog_node", describe_warehouse(lake, snapshot_at))
+    """Store a full snapshot, taken at the given UTC time or now, beside all earlier ones, and return it.
+
+    A time that was captured before keeps its snapshot: a capture is never altered.
+    """
+    snapshot_at = snapshot_at or utc_now().replace(microsecond=0)
+    if not lake.captures.exists(name := snapshot_at.strftime(_CAPTURE_NAME)):
+        lake.captures.replace(name, describe_warehouse(lake, snapshot_at))
+    snapshot = read_capture(lake, snapshot_at)
     CatalogHistory(lake.spark, f"{lake.root}/catalog_history").offer(snapshot)
     return snapshot
 
 
+def capture_times(lake: Lake) -> list[datetime]:
+    """When the warehouse was captured, earliest first."""
+    return [datetime.strptime(name, _CAPTURE_NAME) for name in lake.captures.names()]
+
+
+def read_capture(lake: Lake, snapshot_at: datetime) -> DataFrame:
+    """The stored snapshot of that time."""
+    return lake.captures.read(snapshot_at.strftime(_CAPTURE_NAME))
+
+
+def compare_captures(lake: Lake, earlier: datetime, later: datetime) -> DataFrame:
+    """Per table of either capture: its rows and failed tests in each, and the columns that changed between them."""
+    if earlier >= later:
+        raise ValueError(f"The earlier capture must come first, got {earlier} and {later}")
+    before, after = read_capture(lake, earlier), read_capture(lake, later)
+    failed = "bigint(size(filter(flatten(cols.tests), test -> test.status = 'fail')))"
+    old, new = (
+        nodes.selectExpr("node_id", "layer", f"row_count AS rows_{side}", f"{failed} AS failed_{side}")
+        for side, nodes in (("before", before), ("after", after))
+    )
+    names = (
+        f"array_join(sort_array(collect_list(col_name) FILTER (WHERE change_type = '{kind}')), ',') AS {kind}"
+        for kind in _CHANGE_TYPES
+    )
+    changes = schema_changes(before.union(after)).groupBy("node_id").agg(*map(F.expr, names))
+    tables = old.join(new, ["node_id", "layer"], "full").join(changes, "node_id", "left")
+    differs = "NOT rows_before <=> rows_after OR failed_before != failed_after OR added || removed || retyped != ''"
+    filled = tables.fillna(0, ["failed_before", "failed_after"]).fillna("", list(_CHANGE_TYPES))
+    counts = ("rows_before", "rows_after", "failed_before", "failed_after")
+    return filled.selectExpr("node_id", "layer", *counts, *_CHANGE_TYPES, f"{differs} AS changed")
+
+
 def warehouse_lineage_capture(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
     """Build and test the warehouse, record it as a catalog snapshot, and list the snapshot by column."""
     lake = Lake.temporary(spark)

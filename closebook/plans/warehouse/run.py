@@ -1,35 +1,51 @@
 """The whole chain, from the sources to the tested marts, behind one restartable entry point."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.files import Files
-from closebook.plans.ingestion.bronze import ingest_flows, load_raw
+from closebook.operators.reshape import union_all
+from closebook.plans.ingestion.bronze import load_raw
+from closebook.plans.ingestion.exports import Source, ingest_source, stored_rows
 from closebook.plans.migration.customers import store_reconciliation
 from closebook.plans.migration.lines import migrate
-from closebook.plans.migration.matching import customer_tables
+from closebook.plans.warehouse.build import control_totals
 from closebook.plans.warehouse.suites import build_and_check, stored_results
-from closebook.scratch import scratch_path
 from closebook.session import in_parallel
-from closebook.sources.bronze import new_run_stamp
+from closebook.sources.bronze import RUN_STAMP_FORMAT, new_run_stamp
+from closebook.sources.flows import CUSTOMERS, FLOWS, LEGACY_CUSTOMERS, Flow
 from closebook.sources.lake import Lake
-from closebook.sources.tables import TRIAL_SALT, Sources
+from closebook.sources.store import literal_table
+from closebook.sources.tables import TRIAL_SALT
 
 log = logging.getLogger(__name__)
 
+SOURCE_TABLES = tuple(flow.table for flow in (*FLOWS, LEGACY_CUSTOMERS))
 
-def run_all(spark: SparkSession, source_dir: str, target_dir: str, salt: str, run_ts: str) -> DataFrame:
+
+def parquet_sources(folder: str) -> dict[str, Source]:
+    """Every source as ``<table>.parquet`` in one folder."""
+    return {table: Source(f"{folder}/{table}.parquet") for table in SOURCE_TABLES}
+
+
+def run_all(sources: Mapping[str, Source], lake: Lake, salt: str, run_ts: str) -> DataFrame:
     """Ingest, migrate, land, build and test; return the stored variance mart.
 
+    ``sources`` gives the place and format of each of the ``SOURCE_TABLES``. Each is read once, and
+    all later steps work from bronze.
+
     Every stage replaces its own output and is recorded once it ends. After a stop, call this again
     with the same stamp: finished stages are skipped and the interrupted one is redone. Failed data
     tests are stored and logged, and don't stop the run.
     """
-    lake, files = Lake(spark, target_dir), Files(spark)
-    progress_file = f"{target_dir}/_progress.json"
+    if missing := [table for table in SOURCE_TABLES if table not in sources]:
+        raise ValueError(f"No source is given for {missing}")
+    spark, files, built_at = lake.spark, Files(lake.spark), datetime.strptime(run_ts, RUN_STAMP_FORMAT)
+    progress_file = f"{lake.root}/_progress.json"
     progress = files.read_json(progress_file)
     if progress is None or progress["run_ts"] != run_ts:
         # Recorded at once: this run is about to replace what an earlier one had finished.
@@ -44,13 +60,21 @@ def run_all(spark: SparkSession, source_dir: str, target_dir: str, salt: str, ru
         progress["finished"].append(name)
         files.write_json(progress_file, progress)
 
-    stage(
-        "ingest",
-        partial(ingest_flows, Sources(spark, source_dir), lake.bronze, salt, run_ts),
-        partial(store_reconciliation, lake, *customer_tables(spark, source_dir)),
-    )
+    def ingest(flow: Flow) -> None:
+        ingest_source(sources[flow.table], flow, lake.bronze, salt, run_ts)
+
+    def customers_of(flow: Flow) -> DataFrame:
+        # Rejected customers are matched too, so long as their key could be read.
+        ingest(flow)
+        return stored_rows(lake.bronze, flow, run_ts).drop("motif_rejet").dropna(subset=flow.contract.fields[0].name)
+
+    def reconcile() -> None:
+        lists = in_parallel(spark, [partial(customers_of, LEGACY_CUSTOMERS), partial(customers_of, CUSTOMERS)])
+        store_reconciliation(lake, *lists)
+
+    stage("ingest", reconcile, *(partial(ingest, flow) for flow in FLOWS if flow is not CUSTOMERS))
     stage("load", partial(migrate, lake), partial(load_raw, lake))
-    stage("build", partial(build_and_check, lake))
+    stage("build", partial(build_and_check, lake, built_at))
 
     for results in stored_results(lake).values():
         for test in results.where("status = 'fail'").collect():
@@ -58,6 +82,15 @@ def run_all(spark: SparkSession, source_dir: str, target_dir: str, salt: str, ru
     return lake.marts.read("fct_ecarts_reel_budget")
 
 
+def run_summary(lake: Lake, run_ts: str) -> DataFrame:
+    """The accepted and rejected records of each flow of a finished run, and each mart's rows and control total."""
+    runs = (lake.bronze.run(flow, run_ts) for flow in FLOWS)
+    counts = ({"kind": "flow", "name": run.flow, "row_count": run.accepted, "rejected": run.rejected} for run in runs)
+    marts = control_totals(lake.marts.read_all()).selectExpr("'mart' AS kind", "mart AS name", "row_count", "total")
+    schema = "kind string, name string, row_count bigint, rejected bigint"
+    return union_all([literal_table(lake.spark, counts, schema), marts])
+
+
 def source_to_variance_run(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
     """Run the whole chain from the raw sources to the actual-versus-budget mart."""
-    return run_all(spark, data_dir, scratch_path(spark, "lake"), salt, new_run_stamp())
+    return run_all(parquet_sources(data_dir), Lake.temporary(spark), salt, new_run_stamp())

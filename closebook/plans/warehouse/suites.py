@@ -1,16 +1,30 @@
 """The data tests declared on the staging views and on the marts."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.data_tests import ColumnTests, primary_key, run_tests
-from closebook.plans.warehouse.build import Tables, build_marts, build_warehouse, stage_sources, staging_views
+from closebook.operators.reshape import union_all
+from closebook.plans.warehouse.build import (
+    Tables,
+    build_marts,
+    build_warehouse,
+    parsed_once,
+    stage_sources,
+    staging_views,
+)
 from closebook.session import in_parallel
+from closebook.sources.bronze import utc_now
 from closebook.sources.flows import NATURES, SEGMENTS
 from closebook.sources.lake import Lake
 from closebook.sources.tables import TRIAL_SALT, Sources
 
 STAGING_RESULTS = "staging_tests"
 MART_RESULTS = "mart_tests"
+RESULT_TABLES = {"staging": STAGING_RESULTS, "mart": MART_RESULTS}
 
 STAGING_SUITE = (
     primary_key("crm_client", "client_id"),
@@ -46,27 +60,44 @@ MART_SUITE = (
 )
 
 
-def check_staging(staging: Tables, lake: Lake) -> DataFrame:
-    """Run the staging suite and store its results."""
-    return lake.reports.replace(STAGING_RESULTS, run_tests(staging, STAGING_SUITE))
+def check_staging(staging: Tables, lake: Lake, built_at: datetime | None = None) -> DataFrame:
+    """Run the staging suite and store its results, with the views' names and the build's UTC time."""
+    return _store_results(STAGING_RESULTS, staging, STAGING_SUITE, lake, built_at)
 
 
-def check_marts(marts: Tables, lake: Lake) -> DataFrame:
-    """Run the mart suite and store its results."""
-    return lake.reports.replace(MART_RESULTS, run_tests(marts, MART_SUITE))
+def check_marts(marts: Tables, lake: Lake, built_at: datetime | None = None) -> DataFrame:
+    """Run the mart suite and store its results, with the marts' names and the build's UTC time."""
+    return _store_results(MART_RESULTS, marts, MART_SUITE, lake, built_at)
 
 
-def build_and_check(lake: Lake) -> None:
-    """Build the marts from the lake's stored tables, and run both suites."""
+def build_and_check(lake: Lake, built_at: datetime | None = None) -> None:
+    """Build the marts from the lake's stored tables, and run both suites. Each payload is parsed once."""
+    staging, built_at = parsed_once(staging_views(lake)), built_at or utc_now()
     in_parallel(
-        lake.spark, [lambda: check_marts(build_warehouse(lake), lake), lambda: check_staging(staging_views(lake), lake)]
+        lake.spark,
+        [
+            lambda: check_marts(build_warehouse(lake, staging), lake, built_at),
+            lambda: check_staging(staging, lake, built_at),
+        ],
     )
 
 
 def stored_results(lake: Lake) -> dict[str, DataFrame]:
     """The latest results of the suites that have run, by the layer they test."""
-    tables = {"staging": STAGING_RESULTS, "mart": MART_RESULTS}
-    return {layer: lake.reports.read(name) for layer, name in tables.items() if lake.reports.exists(name)}
+    return {layer: lake.reports.read(name) for layer, name in RESULT_TABLES.items() if lake.reports.exists(name)}
+
+
+def last_build(lake: Lake) -> dict[str, Any] | None:
+    """The counts of tests and models behind the stored results, and when the older suite's were built."""
+    results = stored_results(lake)
+    if not results:
+        return None
+    builds = [lake.reports.properties(RESULT_TABLES[layer]) for layer in results]
+    counts = union_all(results.values()).selectExpr("count_if(status = 'pass') AS passed", "count(*) AS total")
+    return counts.first().asDict() | {
+        "models": sum(len(build["models"]) for build in builds),
+        "built_at": min(build["built_at"] for build in builds),
+    }
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +111,10 @@ def mart_tests(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> Da
     """Build the marts, run their 22 tests and report each outcome."""
     lake = Lake.temporary(spark)
     return check_marts(build_marts(*stage_sources(Sources(spark, data_dir), lake, salt), lake.marts), lake)
+
+
+def _store_results(
+    name: str, tables: Tables, suite: Sequence[ColumnTests], lake: Lake, built_at: datetime | None
+) -> DataFrame:
+    stamp = (built_at or utc_now()).isoformat(timespec="seconds")
+    return lake.reports.replace(name, run_tests(tables, suite), built_at=stamp, models=sorted(tables))

@@ -2,25 +2,39 @@
 
 import csv
 import json
-from datetime import date
+from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook import cli
 from closebook.operators.policies import AccessDenied, AccessPolicy, Grant
-from closebook.plans.controlling.variance import budget_alerts
+from closebook.plans.controlling.variance import budget_alerts, export_close
 from closebook.plans.governance.access import AMOUNTS, VARIANCE_POLICY, audit_access
 from closebook.plans.governance.lineage import column_origins
 from closebook.plans.governance.publishing import oldest_month_kept
 from closebook.plans.migration import lines
+from closebook.plans.migration.audit import look_up_lines
 from closebook.plans.warehouse import build, run
-from closebook.plans.warehouse.lineage import warehouse_lineage_capture
-from closebook.sources import bronze
+from closebook.plans.warehouse.dashboard import audit_dashboard_export
+from closebook.plans.warehouse.lineage import (
+    capture_lineage,
+    capture_times,
+    compare_captures,
+    read_capture,
+    warehouse_lineage_capture,
+)
+from closebook.scratch import materialize
+from closebook.sources import bronze, flows
 from closebook.sources.lake import Lake
+from closebook.sources.tables import Sources
+from tests.support.datasets import assert_same_rows
 from tests.support.faults import stopped_at
+from tests.support.scans import counted_scans
 
 RUN_TS = "20260901T020000Z"
 SALT = "made-up salt"
@@ -50,9 +64,32 @@ def test_the_restarted_run_ends_like_an_unbroken_one(awkward, lake):
         awkward.assert_agrees(lake.reports.read(suite), suite)
 
 
-def test_a_finished_run_is_not_redone(spark, awkward, lake):
+def test_a_finished_run_is_not_redone(awkward, lake):
     files = sorted(lake.marts.read("fct_ecarts_reel_budget").inputFiles())
-    assert sorted(run.run_all(spark, awkward.folder, lake.root, SALT, RUN_TS).inputFiles()) == files
+    assert sorted(run.run_all(run.parquet_sources(awkward.folder), lake, SALT, RUN_TS).inputFiles()) == files
+
+
+def test_the_migration_stores_its_two_reports(awkward, lake):
+    valid = Counter(line[-2] for line in awkward.expected("erp_migration")[1])
+    assert_same_rows(lake.reports.read("migrated_line_counts"), [(valid[True], valid[False])])
+    combined = [row for row in awkward.expected("match_quality")[1] if row[0] == "siret_puis_nom"]
+    assert_same_rows(lake.reports.read("match_quality"), combined)
+
+
+def test_a_rebuild_parses_each_payload_once_and_gives_the_same_marts(spark, awkward, lake):
+    with counted_scans(spark) as scans:
+        job(lake, "rebuild")
+    assert [scans(f"raw/{flow.raw_table}/") for flow in (flows.SALES, flows.BUDGET, flows.FORECAST)] == [1, 1, 1]
+    awkward.assert_agrees(build.control_totals(lake.marts.read_all()), "warehouse_build")
+
+
+def test_a_lookup_reads_the_lines_once(spark, awkward):
+    requests = spark.createDataFrame([("cdcli", "00001"), ("numpce", "none")], "kind string, search_value string")
+    with counted_scans(spark) as scans:
+        answers = look_up_lines(Sources(spark, awkward.folder).table("erp_ligne"), requests).collect()
+    assert scans("erp_ligne.parquet") == 1
+    [(line_count,)] = awkward.rows("SELECT count(*) FROM erp_ligne WHERE cdcli = '00001'")
+    assert Counter(row[:3] for row in answers) == {("cdcli", "00001", True): line_count, ("numpce", "none", False): 1}
 
 
 def test_the_run_refuses_to_start_without_a_salt(monkeypatch, tmp_path):
@@ -74,6 +111,12 @@ def test_a_closing_pack_is_ordered_and_replaces_only_its_own_month(lake):
     assert pack("2026-07") == july
     assert pack("2026-08")[1] == sorted(july[1])
     assert len(july[1]) == lake.marts.read("fct_ecarts_reel_budget").where("ecart IS NOT NULL").count()
+    assert len(list(Path(lake.root, "cloture/anciennes").iterdir())) == 1
+
+    faulty = lake.marts.read("fct_ecarts_reel_budget").withColumn("ecart", F.expr("string(raise_error('made up'))"))
+    with pytest.raises(Exception, match="made up"):
+        export_close(faulty, lake.root, "2026-07")
+    assert pack("2026-07") == july
 
 
 @pytest.mark.parametrize(
@@ -90,7 +133,7 @@ def test_a_month_expires_730_days_after_its_end(as_of, oldest):
 
 def test_publishing_again_leaves_nothing_of_expired_months(lake, session_settings):
     def oldest_folder():
-        return min(folder.name for folder in Path(lake.published.path("fct_ecarts_reel_budget")).glob("mois=*"))
+        return min(folder.name for folder in Path(lake.published.root).rglob("mois=*"))
 
     session_settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     job(lake, "publish", "--as-of", "2026-08-21")
@@ -113,9 +156,10 @@ def test_access_is_denied_by_default_and_a_leak_fails_the_audit(lake):
         audit_access(gaps, AccessPolicy(AMOUNTS, {"rh-viewer": Grant(columns=frozenset({"ecart"}))}))
 
 
-def test_the_dashboard_document_holds_the_figures_of_the_marts(awkward, lake):
-    job(lake, "publish", "--as-of", "2027-06-15")
-    job(lake, "dashboard")
+def test_the_dashboard_document_holds_the_figures_of_the_marts(spark, awkward, lake):
+    with counted_scans(spark) as scans:
+        job(lake, "dashboard")
+    assert [scans(f"marts/{mart}/") for mart in ("fct_ventes_reel", "fct_budget", "fct_forecast")] == [1, 1, 1]
     document = json.loads(Path(lake.root, "dashboard.json").read_text("utf-8"), parse_float=Decimal)
     executive, controlling, operations = (document[name] for name in ("executive", "controlling", "operations"))
     names, [figures] = awkward.expected("dashboard_export")
@@ -127,13 +171,31 @@ def test_the_dashboard_document_holds_the_figures_of_the_marts(awkward, lake):
         (controlling["allocations"], "montant_alloue"),
     ):
         assert rows and rows == sorted(rows, key=lambda row: -row[amount])
-    assert document["tests"]["total"] == 47
-    assert len(document["published"]["access"]) == 5
+    assert (document["tests"]["total"], document["tests"]["models"]) == (47, 21)
+
+
+def test_the_audit_document_describes_the_build_and_what_is_published(lake):
+    job(lake, "publish", "--as-of", "2027-06-15")
+    job(lake, "audit")
+    document = json.loads(Path(lake.root, "audit.json").read_text("utf-8"))
+    assert document["build"]["built_at"] == lake.reports.properties("mart_tests")["built_at"]
+    assert [table["retention_days"] for table in document["storage"]] == [None, 730]
+    assert len(document["access"]) == 5
+
+
+def test_the_audit_report_is_stamped_with_the_build_and_measures_each_profile(spark, awkward):
+    rows = {row.name: row for row in audit_dashboard_export(spark, awkward.folder).collect()}
+    gaps = [gap for gap in awkward.expected("source_to_variance_run")[1] if gap[0] and gap[0] >= date(2024, 9, 1)]
+    passed = sum(test[-1] == "pass" for suite in ("staging_tests", "mart_tests") for test in awkward.expected(suite)[1])
+    assert len(rows) == 7 and {row[7:] for row in rows.values()} == {(47, passed, 21, datetime(2026, 9, 1, 2))}
+    assert rows["fct_ecarts_reel_budget"].row_count == rows["pdg-viewer"].row_count == len(gaps)
+    assert rows["pdg-viewer"].montant_visible == sum(gap[3] or 0 for gap in gaps)
+    assert rows["audit-viewer"][2:7] == (sum(gap[0].year == 2026 for gap in gaps), None, None, None, None)
 
 
 def test_every_declared_upstream_column_exists_and_leads_to_a_raw_table(lake):
     job(lake, "lineage")
-    origins = column_origins(lake.reports.read("catalog_node")).collect()
+    origins = column_origins(read_capture(lake, capture_times(lake)[-1])).collect()
     assert all(row.origin_listed for row in origins)
     assert {row.origin_node_id for row in origins if row.col_name == "ecart_pct"} == {
         "raw.crm_fact_ventes_reel",
@@ -142,6 +204,21 @@ def test_every_declared_upstream_column_exists_and_leads_to_a_raw_table(lake):
     }
 
 
+def test_every_capture_is_kept_whole_and_any_two_can_be_compared(lake):
+    times = [datetime(2020, month, 1) for month in (1, 2, 3)]
+    first = capture_lineage(lake, times[0]).collect()
+    accounts = materialize(lake.marts.read("dim_compte"))
+    lake.marts.replace("dim_compte", accounts.limit(1).withColumnRenamed("nature", "sens"))
+    assert capture_lineage(lake, times[0]).collect() == first
+    capture_lineage(lake, times[1])
+    lake.marts.replace("dim_compte", accounts)
+    capture_lineage(lake, times[2])
+    job(lake, "changes", "--between", "2020-01-01", "2020-02-01")
+    [changed] = lake.reports.read("capture_diff").where("changed").collect()
+    assert changed == ("mart.dim_compte", "mart", accounts.count(), 1, 0, 0, "sens", "nature", "", True)
+    assert compare_captures(lake, times[0], times[2]).where("changed").isEmpty()
+
+
 def test_the_captured_snapshot_carries_row_counts_and_all_test_outcomes(spark, awkward):
     columns = warehouse_lineage_capture(spark, awkward.folder).collect()
     mart_rows = {f"mart.{mart}": count for mart, count, _ in awkward.expected("warehouse_build")[1]}
