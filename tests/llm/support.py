@@ -29,7 +29,8 @@ def prose(words: int, seed: int = 0, language: str = "en") -> str:
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     structs = pa.array([tuple(row) for row in rows], to_arrow_type(DataType.fromDDL(schema)))
-    return spark.createDataFrame(pa.Table.from_struct_array(structs), schema)
+    # Coalescing makes tasks do the work, which for a plain list of rows the optimizer would do itself.
+    return spark.createDataFrame(pa.Table.from_struct_array(structs), schema).coalesce(3)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -53,7 +53,8 @@ def test_scores_are_calibrated_on_single_words(language_model):
 
 def test_texts_without_a_letter_or_in_an_unknown_script_are_rejected(spark, language_model):
     long = f"{prose(2000)} {prose(150_000, 0, 'fr')}"
-    texts = [None, "", "12 345 €!", "Это совсем другое письмо и другой язык", long, *[prose(30, 999, "de")] * 2]
+    texts = [None, "", "12 345 €!", "Это совсем другое письмо и язык", long]
+    texts += [prose(30, 999, "de")] * 2
     docs = with_clashing_columns(documents(spark, texts))
     found = by_id(identify_languages(docs, language_model))
     assert [(row.lang_pred, row.score, row.rejected) for row in found[:3]] == [("und", 0.0, True)] * 3
