@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from itertools import chain, groupby
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 from closebook.files import Files
 from closebook.llm.batches import over_rows
 from closebook.llm.columns import utf8
-from closebook.llm.warc_records import RESPONSE, Page, Record, pack, unpack
-from closebook.operators.skew import salted_join
+from closebook.llm.warc_records import RESPONSE, Page, Record, pack, scan, unpack
+from closebook.operators.skew import salted_join, shuffle_partitions
 from closebook.scratch import materialize, materialize_measured
 
 ARCHIVE_BYTES = 1 << 30
@@ -32,6 +31,7 @@ ARCHIVE_RECORDS = 200_000
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long"
 _INDEX = f"{_RECORD}, archive string, offset long, length long"
 _BYTES_PER_TASK = 64 << 20
+_BUFFER_BYTES = 4 << 20
 
 
 class ReadLimits(NamedTuple):
@@ -86,6 +86,25 @@ def write_archives(
     return read_index(spark, folder)
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of a folder whose archives another crawler wrote, one task per archive.
+
+    Only responses and revisits are listed. Records of other writers have no page id.
+    """
+
+    def locate(names: Iterator[tuple]) -> Iterator[tuple]:
+        system, archives = FileSystem.from_uri(source)
+        for (name,) in names:
+            with system.open_input_stream(f"{archives}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as stream:
+                yield from ((*record[:-1], name, offset, length) for record, offset, length in scan(stream))
+
+    source = _archive_folder(spark, folder)
+    files = spark.read.load(f"{folder}/archives", "binaryFile", pathGlobFilter="*.warc.gz")
+    names, seen = materialize_measured(files.selectExpr("substring_index(path, '/', -1) AS name"), archives="count(*)")
+    over_rows(locate, names.repartition(max(1, seen["archives"])), _INDEX).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of a folder of archives. Filter or join it to choose what to read."""
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -106,16 +125,21 @@ def read_records(selection: DataFrame, folder: str, limits: ReadLimits = ReadLim
 
 
 def read_pages(selection: DataFrame, folder: str, limits: ReadLimits = ReadLimits()) -> DataFrame:
-    """Rows of (page_id, url, html) for the selected index rows. A revisit gets the html of its response."""
+    """Rows of (page_id, url, html) for the selected index rows, the html read as UTF-8.
+
+    A revisit gets the html of its response, and gives no row if the folder lacks that response.
+    """
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((wanted.page_id, wanted.url, record.payload) for wanted, record in _fetch(source, rows, limits))
+        for wanted, record in _fetch(source, rows, limits):
+            yield wanted.page_id, wanted.url, record.payload.decode(errors="replace")
 
     source = _archive_folder(selection.sparkSession, folder)
-    is_response, link = F.col("record_type") == RESPONSE, ["refers_to", "payload_digest"]
+    is_response, link = F.col("record_type") == RESPONSE, ["original", "payload_digest"]
     responses = read_index(selection.sparkSession, folder).where(is_response)
-    places = responses.selectExpr("page_id AS refers_to", "payload_digest", "archive", "offset", "length")
-    revisits = selection.where(~is_response).select(*link, "page_id", "url")
+    # In a struct null ids are equal, so the records of other writers are linked by their digest alone.
+    places = responses.selectExpr("struct(page_id AS id) AS original", *Location._fields[:4])
+    revisits = selection.where(~is_response).selectExpr("struct(refers_to AS id) AS original", *Location._fields[3:])
     revisits = salted_join(revisits, places.dropDuplicates(link), link)
     located = selection.where(is_response).select(*Location._fields).union(revisits.select(*Location._fields))
     return over_rows(read, _in_reading_order(located), "page_id long, url string, html string")
@@ -160,7 +184,7 @@ def _write_archive(target: str, records: Iterator[tuple[Record, bytes]], archive
     system, folder = FileSystem.from_uri(target)
     system.create_dir(folder)
     draft, content, placed, size = f"{folder}/_draft-{uuid.uuid4().hex}", hashlib.sha256(), [], 0
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         for record, member in records:
             stream.write(member)
             content.update(member)
@@ -176,7 +200,7 @@ def _write_archive(target: str, records: Iterator[tuple[Record, bytes]], archive
 def _in_reading_order(selection: DataFrame) -> DataFrame:
     """Sorted ranges of locations. Tasks are sized by the bytes to read, which dwarf the index rows."""
     locations, seen = materialize_measured(selection.select(*Location._fields), size="coalesce(sum(length), 0)")
-    tasks = max(int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions")), seen["size"] // _BYTES_PER_TASK)
+    tasks = max(shuffle_partitions(selection.sparkSession), seen["size"] // _BYTES_PER_TASK)
     return locations.repartitionByRange(tasks, "archive", "offset", "page_id").sortWithinPartitions("archive", "offset")
 
 
@@ -189,6 +213,6 @@ def _fetch(source: str, rows: Iterator[tuple], limits: ReadLimits) -> Iterator[t
                 data = memoryview(file.read_at(group[-1].offset + group[-1].length - start, start))
                 for location in group:
                     record = unpack(data[location.offset - start :][: location.length])
-                    if record.payload_digest != location.payload_digest:
+                    if not record or record.payload_digest != location.payload_digest:
                         raise ValueError(f"The record at {location.offset} of {archive} isn't the one in the index")
                     yield location, record

@@ -4,19 +4,22 @@ import base64
 import hashlib
 import re
 import zlib
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
 
 _ID_PREFIX = "urn:closebook:page:"
 _PAGE_ID = re.compile(rf"<{_ID_PREFIX}(-?\d+):")
+_SHA1_DIGEST = re.compile("sha1:([A-Z2-7]{32})")
 _NO_URL = "about:blank"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _GZIP = 31
 _COMPRESSION_LEVEL = 3
+_SCAN_BYTES = 64 << 10
 
 
 class Page(NamedTuple):
@@ -36,8 +39,8 @@ class Record(NamedTuple):
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_digest: str
-    payload_bytes: int
+    payload_digest: str | None
+    payload_bytes: int | None
     payload: bytes | None
 
 
@@ -71,23 +74,53 @@ def pack(page: Page, captured_at: str) -> tuple[Record, bytes]:
     return record, zlib.compress(head.encode() + block + b"\r\n\r\n", _COMPRESSION_LEVEL, _GZIP)
 
 
-def unpack(member: bytes | memoryview) -> Record:
-    """Parse one compressed record, and raise ``ValueError`` unless its payload has the stated digest."""
+def unpack(member: bytes | memoryview) -> Record | None:
+    """Parse one compressed record; None unless it is a response or a revisit.
+
+    Raises ``ValueError`` if it is damaged, or if its payload doesn't have the SHA-1 that it states.
+    """
     try:
-        head, _, rest = zlib.decompress(member, _GZIP).partition(b"\r\n\r\n")
-        fields = _fields(head)
-        http_head, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
-        record_type, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:")
-        page_id, url = _page_id(fields["warc-record-id"]), fields["warc-target-uri"]
-        url = None if url == _NO_URL else url
-        if record_type == REVISIT:
-            size = int(_fields(http_head)["content-length"])
-            return Record(page_id, url, REVISIT, _page_id(fields["warc-refers-to"]), digest, size, None)
-    except (zlib.error, KeyError) as error:
+        return _parse(zlib.decompress(member, _GZIP))
+    except zlib.error as error:
         raise ValueError(f"Not a whole WARC record: {error}") from error
-    if payload_digest(payload) != digest:
+
+
+def scan(stream: BinaryIO) -> Iterator[tuple[Record, int, int]]:
+    """Each response and revisit of an archive with its offset and length, holding one record at a time."""
+    offset, unread = 0, b""
+    while unread := unread or stream.read(_SCAN_BYTES):
+        member, content, length = zlib.decompressobj(_GZIP), [], 0
+        while not member.eof:
+            if not unread:
+                raise ValueError(f"Not a whole WARC record: the archive ends inside the one at {offset}")
+            content.append(member.decompress(unread))
+            length += len(unread) - len(member.unused_data)
+            unread = member.unused_data if member.eof else stream.read(_SCAN_BYTES)
+        if record := _parse(b"".join(content)):
+            yield record, offset, length
+        offset += length
+
+
+def _parse(content: bytes) -> Record | None:
+    head, _, rest = content.partition(b"\r\n\r\n")
+    fields = _fields(head)
+    size = int(fields.get("content-length", 0))
+    if not head.startswith(b"WARC/") or rest[size:] != b"\r\n\r\n":
+        raise ValueError("Not a whole WARC record: each must be a gzip member of its own, of the stated length")
+    if (record_type := fields.get("warc-type")) not in (RESPONSE, REVISIT):
+        return None
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http_head, _, payload = rest[:size].partition(b"\r\n\r\n") if is_http else (b"", b"", rest[:size])
+    page_id, url = _page_id(fields.get("warc-record-id", "")), fields.get("warc-target-uri", _NO_URL)
+    url, stated = None if url == _NO_URL else url, _SHA1_DIGEST.fullmatch(fields.get("warc-payload-digest", ""))
+    if record_type == REVISIT:
+        original, full_size = _page_id(fields.get("warc-refers-to", "")), _fields(http_head).get("content-length", "")
+        full_size = int(full_size) if full_size.isdecimal() else None
+        return Record(page_id, url, REVISIT, original, stated and stated[1], full_size, None)
+    digest = payload_digest(payload)
+    if stated and stated[1] != digest:
         raise ValueError(f"The payload of {url} doesn't have its stated digest")
-    return Record(page_id, url, record_type, None, digest, len(payload), payload)
+    return Record(page_id, url, RESPONSE, None, digest, len(payload), payload)
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -104,5 +137,5 @@ def _target_uri(url: str | None) -> str:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip(" \t") for name, _, value in lines}

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -12,6 +13,7 @@ from closebook.llm.warc import (
     Location,
     ReadLimits,
     coalesce_reads,
+    index_archives,
     read_index,
     read_pages,
     read_records,
@@ -74,6 +76,23 @@ def test_the_index_tiles_ordinary_gzipped_archives(spark, folder):
             assert b"WARC-Date: 2026-01-02T00:00:00Z" in head and b"Content-Length: %d" % (len(block) - 4) in head
 
 
+def test_archives_of_another_crawler_are_indexed_and_read(spark, folder, tmp_path):
+    def record(kind, url, block, stated=""):
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Target-URI: {url}\r\nContent-Type: application/http\r\n{stated}"
+        return gzip.compress(f"{head}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+
+    shutil.copytree(folder / "archives", tmp_path / "archives")
+    (tmp_path / "archives/other crawl.warc.gz").write_bytes(
+        record("request", "http://b.test/1", "GET /1 HTTP/1.1\r\n\r\n")
+        + record("response", "http://b.test/1", "HTTP/1.1 200 OK\r\n\r\nbody")
+        + record("revisit", "http://b.test/2", "", f"WARC-Payload-Digest: sha1:{digest_and_size('body')[0]}\r\n")
+    )
+    index = index_archives(spark, str(tmp_path))
+    assert bag(index.where("archive LIKE 'part-%'").drop("url")) == bag(read_index(spark, str(folder)).drop("url"))
+    pages = read_pages(index.where("archive LIKE 'other%'"), str(tmp_path))
+    assert bag(pages) == bag([(None, "http://b.test/1", "body"), (None, "http://b.test/2", "body")])
+
+
 def test_near_records_share_a_read_within_the_limits():
     ranges = [(0, 10), (0, 10), (10, 10), (25, 10), (41, 10), (51, 95), (146, 500)]
     locations = [Location("a", offset, length, "", None, None) for offset, length in ranges]
