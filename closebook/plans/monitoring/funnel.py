@@ -24,7 +24,7 @@ def follow_sessions(events: DataFrame) -> DataFrame:
 
     A step counts if it and all earlier ones occur in order, equal times included. That holds when
     the earliest cart after a view precedes the latest attempt, or the latest before a success. So
-    two rounds of minima and maxima decide it, and no session's events are ever sorted or gathered.
+    two passes of minima and maxima decide it, and no session's events are ever sorted or gathered.
     """
     timed = events.where("event_ts IS NOT NULL")
     sessions = materialize(
