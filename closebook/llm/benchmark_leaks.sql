@@ -1,4 +1,4 @@
--- uses: document_words
+-- uses: document_words, document_word_runs
 WITH items AS (
     SELECT item_id::VARCHAR AS item_id,
            regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -9,9 +9,8 @@ windows AS (
     SELECT item_id, unnest(list_transform(range(len(words) - width + 1), lambda i: words[i + 1 : i + width])) AS run
     FROM items),
 runs AS (
-    SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS start,
-           unnest(list_transform(range(len(words) - width + 1), lambda i: words[i + 1 : i + width])) AS run
-    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM document_words)),
+    SELECT doc_id, width, start, run[1:width] AS run
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM document_word_runs)),
 hits AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM runs JOIN windows USING (run))
 SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
