@@ -11,10 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 17
+# Where a UTF-8 text may be cut.
+BETWEEN_WORDS = re.compile(rb"\s")
+BETWEEN_CHARACTERS = re.compile(rb"(?![\x80-\xbf])")
 
 _BYTES_PER_ROW = 200
-_WHITE_SPACE = re.compile(rb"\s")
 
 
 def over_slices(
@@ -56,11 +58,11 @@ def over_rows(transform: Callable[[Iterator[tuple]], Iterable[tuple]], rows: Dat
     return rows.mapInArrow(over_batches, returns)
 
 
-def blocks(text: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
-    """All of a text, in pieces of about ``block_bytes`` that end at white space and so split no word."""
+def blocks(text: bytes, boundary: re.Pattern = BETWEEN_WORDS) -> Iterator[bytes]:
+    """All of a text, in pieces that end at the first ``boundary`` past ``BLOCK_BYTES``."""
     start = 0
     while start < len(text):
-        gap = _WHITE_SPACE.search(text, start + block_bytes)
+        gap = boundary.search(text, start + BLOCK_BYTES)
         end = gap.end() if gap else len(text)
         yield text[start:end]
         start = end

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import blocks, over_values
+from closebook.llm.batches import BETWEEN_CHARACTERS, blocks, over_values
 from closebook.llm.columns import utf8, with_fields
 from closebook.llm.samples import SampleLimits, draw_sample, text_tag
 
@@ -154,7 +154,7 @@ def _prediction(text_col: str, model: LanguageModel, min_score: float) -> Column
 
 
 def _has_letter(text: bytes) -> bool:
-    return any(any(map(str.isalpha, block.decode())) for block in blocks(text))
+    return any(any(map(str.isalpha, block.decode())) for block in blocks(text, BETWEEN_CHARACTERS))
 
 
 def _subwords(text: str) -> np.ndarray:
@@ -172,7 +172,7 @@ def _subwords(text: str) -> np.ndarray:
 
 
 def _subwords_by_block(text: bytes) -> Iterator[np.ndarray]:
-    return (_subwords(block.decode()) for block in blocks(text))
+    return (_subwords(block.decode()) for block in blocks(text, BETWEEN_CHARACTERS))
 
 
 def _snippet(texts: list[list[bytes]], label: int, random: np.random.Generator) -> np.ndarray:
