@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions import ColumnOrName, as_column
-from closebook.llm.batches import blocks, over_slices, over_values
-from closebook.llm.columns import utf8
+from closebook.llm.batches import BETWEEN_CHARACTERS, blocks, over_slices, over_values
+from closebook.llm.columns import utf8, with_fields
 from closebook.llm.tokenizer import ByteBpe
 
 MEAN_CHUNK_BYTES = 256
@@ -30,10 +30,18 @@ _GEAR = np.random.default_rng(0).integers(1 << 32, size=256, dtype=np.uint32)
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text", reused_bytes: int = REUSED_BYTES
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    text_col: str = "text",
+    packed: bool = False,
+    decoded: bool = False,
+    reused_bytes: int = REUSED_BYTES,
 ) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` to every document: exactly the tokens of its whole text encoded at once.
 
+    ``ids`` is an array or, if ``packed``, little-endian 32-bit integers as data loaders map them.
+    With ``decoded``, a column of that name gets the text that the ids decode to, in the same pass.
+
     A first scan counts the chunks of all documents by hash, a second encodes the shared ones, and
     the third assembles each document where it lies. Only hashes and shared chunks are shuffled.
     If shared chunks exceed ``reused_bytes``, those that save most work are reused and the rest are
@@ -43,8 +51,14 @@ def encode_texts(
     columns named like the added ones are replaced.
     """
     reused = encode_shared_chunks(docs, tokenizer, text_col, reused_bytes)
-    ids = over_values(lambda text: assemble(text, tokenizer, reused).astype(np.int32), utf8(text_col), "array<int>")
-    return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
+
+    def encode(text: bytes) -> dict:
+        ids = assemble(text, tokenizer, reused).astype("<i4")
+        encoded = {"ids": ids.tobytes() if packed else ids, "n_tokens": len(ids)}
+        return encoded | {"decoded": tokenizer.decode(ids)} if decoded else encoded
+
+    returns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long" + (", decoded string" if decoded else "")
+    return with_fields(docs, over_values(encode, utf8(text_col), returns))
 
 
 def decode_ids(ids: ColumnOrName, tokenizer: ByteBpe) -> Column:
@@ -56,7 +70,7 @@ def decode_ids(ids: ColumnOrName, tokenizer: ByteBpe) -> Column:
 
 def chunks(text: bytes) -> Iterator[bytes]:
     """Cut a text before each character at which the Gear hash of the last 32 bytes is small (Xia et al., 2016)."""
-    for block in blocks(text):
+    for block in blocks(text, BETWEEN_CHARACTERS):
         data = np.frombuffer(block, np.uint8)
         hashes = _GEAR.take(data)
         for width in (1, 2, 4, 8, 16):

@@ -1,15 +1,11 @@
 """Each text operator applied to the tables of a corpus folder, as a report with a row per document or page."""
 
-import hashlib
 import os
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import over_slices
 from closebook.llm.bpe import encode_texts
 from closebook.llm.columns import constant
 from closebook.llm.decontamination import Benchmark, find_leaks
@@ -140,12 +136,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-
-    def digests_of(rows: pa.Array) -> list[tuple[str, ...]]:
-        contents = ((np.asarray(row.values, "<u4"), tokenizer.decode(row.values).encode()) for row in rows)
-        return [tuple(hashlib.sha256(content).hexdigest() for content in pair) for pair in contents]
-
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    digests = over_slices(digests_of, F.col("ids"), "ids_sha256 string, decoded_sha256 string")
-    return encoded.select("doc_id", "n_tokens", digests.alias("digests")).select("doc_id", "n_tokens", "digests.*")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, load_tokenizer(tokenizer_dir), packed=True, decoded=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

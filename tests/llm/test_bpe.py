@@ -1,6 +1,7 @@
 """BPE with chunk reuse, against the tokenizers library. The texts are made up."""
 
 import json
+import struct
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -57,6 +58,11 @@ def test_odd_documents_encode_and_decode_as_in_the_library(spark, tokenizer, lib
         assert (row.ids, row.n_tokens, row.decoded) == (expected.ids, len(expected), row.text or "")
 
 
+def test_ids_can_be_packed_and_decoded_in_the_same_pass(spark, tokenizer):
+    rows = by_id(encode_texts(documents(spark, [None, "a<|endoftext|>"]), tokenizer, packed=True, decoded=True))
+    assert [row[2:] for row in rows] == [(b"", 0, ""), (struct.pack("<2I", 64, 50256), 2, "a<|endoftext|>")]
+
+
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, library_tokenizer):
     arrays = [[], [50256, 64], [172, 253, 64], [127], [64, 99_999, 65]]
     rows = table(spark, enumerate([*arrays, [64, None, -1], None]), "number long, ids array<int>")
