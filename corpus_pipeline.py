@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.bpe import decode_ids, encode_texts
+from closebook.llm.bpe import encode_texts
 from closebook.llm.decontamination import Benchmark, remove_leaks
 from closebook.llm.exact_dedup import drop_copies
 from closebook.llm.language_id import drop_unidentified
@@ -43,9 +43,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token ids and their number, and whether they decode to its text."""
-    tokenizer = load_tokenizer()
-    round_trip = decode_ids("ids", tokenizer) == F.coalesce("text", F.lit(""))
-    return encode_texts(docs, tokenizer).withColumn("round_trip", round_trip)
+    encoded = encode_texts(docs, load_tokenizer(), decoded=True)
+    return encoded.withColumn("round_trip", F.expr("decoded = coalesce(text, '')")).drop("decoded")
 
 
 STAGES = [
