@@ -5,9 +5,9 @@ every fingerprint emits its whole ball of half the radius (2,081 variants for ``
 shuffle on the variants brings the colliding ones together.
 
 A variant's bucket is its low bits. Those are flipped before the shuffle and the others after it,
-so that the variants of one fingerprint bound for one bucket travel as a single row. Buckets that
-near copies would overload are expanded in full beforehand and dealt out by the whole variant, on
-which no more distinct fingerprints can collide than a ball holds.
+so that the variants of one fingerprint bound for one bucket travel as a single row. A larger corpus
+gets more buckets. Those that near copies would still overload are expanded in full beforehand and
+dealt out by the whole variant, on which no more distinct fingerprints can collide than a ball holds.
 """
 
 from collections.abc import Iterator
@@ -19,20 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.columns import constant
-from closebook.operators.skew import salted_join
+from closebook.operators.skew import salted_join, shuffle_partitions
 from closebook.scratch import materialize_measured
 
 # Beyond this distance a ball holds over half a million variants.
 MAX_DISTANCE = 6
 # The variants that a task holds at once, at about 50 bytes each.
-BUCKET_VARIANTS = 1 << 21
+HELD_VARIANTS = 1 << 21
 
 _MIN_BUCKET_BITS = 8
+# A task works through a larger bucket in passes. One that would need more than this many is dissolved.
+_MAX_PASSES = 16
 _VARIANTS_PER_TASK = 1 << 28
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SORT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHARE_MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_variants: int = BUCKET_VARIANTS) -> DataFrame:
+def hamming_links(fingerprints: DataFrame, max_distance: int, held_variants: int = HELD_VARIANTS) -> DataFrame:
     """Links (a, b) that connect exactly the values of ``fingerprint`` that chains of near pairs connect.
 
     Each task deduplicates and verifies its colliding pairs and returns a spanning forest of them,
@@ -43,23 +46,25 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_variants: i
     radius = (max_distance + 1) // 2
     distinct, seen = materialize_measured(fingerprints.select("fingerprint").distinct(), fingerprints="count(*)")
     variants = seen["fingerprints"] * len(_balls(range(64), radius)[radius])
-    bucket_bits = max(_MIN_BUCKET_BITS, (2 * variants // BUCKET_VARIANTS).bit_length())
+    bucket_bits = max(_MIN_BUCKET_BITS, (variants // HELD_VARIANTS).bit_length())
     high_balls = _balls(range(bucket_bits, 64), radius)
+    # A row stands for up to a whole ball, so tasks are sized by variants and not by stored or shuffled bytes.
+    tasks = max(shuffle_partitions(distinct.sparkSession), variants // _VARIANTS_PER_TASK)
 
     seeds = distinct.selectExpr("fingerprint", "fingerprint AS variant", f"{radius} AS flips_left")
-    seeds = _flip(seeds, _balls(range(bucket_bits), radius))
+    seeds = _flip(seeds.repartition(tasks, "fingerprint"), _balls(range(bucket_bits), radius))
     seeds = seeds.withColumn("bucket", F.col("variant").bitwiseAND((1 << bucket_bits) - 1))
-    seeds = _dissolve_crowded_buckets(seeds, high_balls, bucket_variants)
+    seeds = _dissolve_crowded_buckets(seeds, high_balls, _MAX_PASSES * held_variants)
+
+    def verified_links(variants: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        pairs = _colliding_pairs(variants, owners)
+        return _spanning_forest(pairs[:, np.bitwise_count(pairs[0] ^ pairs[1]) <= max_distance])
 
     def collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_buckets(batches, high_balls, bucket_variants // 2):
-            a, b = _colliding_pairs(*_expand(rows, high_balls))
-            near = np.bitwise_count(a ^ b) <= max_distance
-            a, b = _spanning_forest(a[near], b[near])
-            yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
-
-    # A row stands for up to a whole ball, so tasks are sized by variants and not by shuffled bytes.
-    tasks = max(int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions")), variants // _VARIANTS_PER_TASK)
+        for rows in _whole_buckets(batches, high_balls, held_variants // 2):
+            forests = [verified_links(*share) for share in _expand_in_passes(rows, high_balls, held_variants)]
+            yield pa.record_batch(list(_spanning_forest(np.hstack(forests)).view(np.int64)), ["a", "b"])
+
     dealt = seeds.select("bucket", "fingerprint", "variant", "flips_left").repartition(tasks, "bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(collide, "a long, b long")
 
@@ -79,7 +84,8 @@ def _flip(seeds: DataFrame, balls: list[np.ndarray]) -> DataFrame:
 
 def _dissolve_crowded_buckets(seeds: DataFrame, high_balls: list[np.ndarray], bucket_variants: int) -> DataFrame:
     """Give every variant of an overloaded bucket a bucket of its own."""
-    load = F.lit([len(ball) for ball in high_balls])[F.col("flips_left")]
+    # A task keeps a bucket's rows through all its passes, so no row counts for less than their number.
+    load = F.lit([max(len(ball), _MAX_PASSES) for ball in high_balls])[F.col("flips_left")]
     loads = seeds.groupBy("bucket").agg(F.sum(load).alias("overload"))
     crowded, seen = materialize_measured(loads.where(F.col("overload") > bucket_variants), buckets="count(*)")
     if not seen["buckets"]:
@@ -104,6 +110,20 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch], balls: list[np.ndarray], v
         yield rows
 
 
+def _expand_in_passes(rows: np.ndarray, balls: list[np.ndarray], held_variants: int) -> Iterator[tuple]:
+    """The rows' variants and their owners, in shares of about ``held_variants`` that keep equal variants together."""
+    passes = -(-int(np.array([len(ball) for ball in balls])[rows[:, 3]].sum()) // held_variants)
+    if passes == 1:
+        yield _expand(rows, balls)
+        return
+    for number in range(passes):
+        parts = []
+        for variants, owners in (_expand(rows[start::passes], balls) for start in range(passes)):
+            in_share = (variants * _SHARE_MULTIPLIER >> 32) * passes >> 32 == number
+            parts.append((variants[in_share], owners[in_share]))
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
 def _expand(rows: np.ndarray, balls: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Spend the flips that each row has left: all its variants, and the fingerprint behind each."""
     groups = [(rows[rows[:, 3] == flips], ball) for flips, ball in enumerate(balls)]
@@ -112,8 +132,8 @@ def _expand(rows: np.ndarray, balls: list[np.ndarray]) -> tuple[np.ndarray, np.n
     return variants.view(np.uint64), owners.view(np.uint64)
 
 
-def _colliding_pairs(variants: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs that tie the owners of each variant to the one nearest to it.
+def _colliding_pairs(variants: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Distinct pairs, as two rows, that tie the owners of each variant to the one nearest to it.
 
     No link is lost: a near pair has a variant within half the distance, rounded down, of one of
     them, and the owner nearest to that variant is near both.
@@ -124,20 +144,20 @@ def _colliding_pairs(variants: np.ndarray, owners: np.ndarray) -> tuple[np.ndarr
     _, first, sizes = np.unique(variants[order], return_index=True, return_counts=True)
     nodes, members = np.unique(owners[order], return_inverse=True)
     centres, members = np.divmod(np.unique(members[first].repeat(sizes) * len(nodes) + members), len(nodes))
-    return nodes[centres], nodes[members]
+    return nodes[np.stack([centres, members])]
 
 
 def _maybe_repeated(values: np.ndarray) -> np.ndarray:
     """The positions of all repeated values and of a few others. A position rides in its hash's low bits."""
     width = np.uint64(len(values).bit_length())
-    packed = np.sort(values * _ODD_MULTIPLIER >> width << width | np.arange(len(values), dtype=np.uint64))
-    same = (packed[1:] ^ packed[:-1]) >> width == 0
-    return packed[np.append(same, False) | np.append(False, same)] & (np.uint64(1) << width) - np.uint64(1)
+    packed = np.sort(values * _SORT_MULTIPLIER >> width << width | np.arange(len(values), dtype=np.uint64))
+    same = np.flatnonzero((packed[1:] ^ packed[:-1]) >> width == 0)
+    return packed[np.union1d(same, same + 1)] % (np.uint64(1) << width)
 
 
-def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_forest(pairs: np.ndarray) -> np.ndarray:
     """Links from each end of the given pairs to the smallest value that they connect it to."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    nodes, ends = np.unique(pairs.ravel(), return_inverse=True)
     a, b = ends.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
@@ -145,4 +165,4 @@ def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
         while (root != root[root]).any():
             root = root[root]
     below = np.flatnonzero(root != np.arange(len(nodes)))
-    return nodes[root[below]], nodes[below]
+    return nodes[np.stack([root[below], below])]

@@ -32,12 +32,12 @@ def scattered_fingerprints():
     return sorted(values | {flipped(12345, draw.sample(range(0, 64, 5), 3)) for _ in range(200)})
 
 
-@pytest.mark.parametrize("max_distance, bucket_variants", [(4, 2**21), (4, 20_000), (3, 2**21), (5, 2**22), (0, 9)])
-def test_links_connect_exactly_what_all_pairs_connect(spark, max_distance, bucket_variants):
+@pytest.mark.parametrize("max_distance, held_variants", [(4, 2**21), (4, 2000), (3, 2**21), (5, 2**22), (0, 9)])
+def test_links_connect_exactly_what_all_pairs_connect(spark, max_distance, held_variants):
     values = scattered_fingerprints()
     signed = table(spark, [(value - (value >> 63 << 64),) for value in values * 2], "fingerprint long")
     group = {value: {value} for value in values}
-    for a, b in hamming_links(signed, max_distance, bucket_variants).collect():
+    for a, b in hamming_links(signed, max_distance, held_variants).collect():
         merged = group[a % 2**64] | group[b % 2**64]
         group |= dict.fromkeys(merged, merged)
     assert [min(group[value]) for value in values] == [values[at] for at in smallest_connected(values, max_distance)]
