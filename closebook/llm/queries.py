@@ -1,12 +1,17 @@
 """Each text operator applied to the tables of a corpus folder, as a report with a row per document or page."""
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.batches import over_rows, over_values
 from closebook.llm.bpe import encode_texts
+from closebook.llm.chat import format_conversations, read_tagged_turns, tagged_template
 from closebook.llm.columns import constant
 from closebook.llm.decontamination import Benchmark, find_leaks
 from closebook.llm.exact_dedup import find_copies, without_white_space
@@ -15,11 +20,12 @@ from closebook.llm.language_id import LanguageModel, identify_languages, train_l
 from closebook.llm.license_templates import BASE_PHRASES, NOTICES
 from closebook.llm.licenses import scan_licenses
 from closebook.llm.simhash import find_near_copies
+from closebook.llm.template_compiler import unescape
 from closebook.llm.tokenizer import ByteBpe
 from closebook.llm.toxicity import score_toxicity, train_toxicity_model
 from closebook.llm.url_filter import judge_urls
 from closebook.llm.warc import read_records, write_archives
-from closebook.scratch import scratch_path
+from closebook.scratch import materialize, scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Documents whose id hashes to this remainder of this modulus are never learned from.
@@ -32,6 +38,8 @@ URL_RULES = (
     {"verdict": "allow", "host": "org", "path": "/fr/"},
 )
 
+_CONVERSATION_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -134,9 +142,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, then digest each one's turns and its text under the loss mask, as read from the output."""
+    formatted = format_conversations(turns.withColumn("conv_id", F.col("conv_id").cast("long")), tagged_template())
+    segment = F.struct("text", "loss_spans")
+    digests = over_values(lambda one: _read_back([one]), segment, _CONVERSATION_DIGESTS)
+    digested = formatted.withColumns({"digests": digests, "segment": F.when(~F.col("is_whole"), segment)})
+    stored = materialize(digested.drop("text", "loss_spans"))
+
+    # SHA-256 can't be taken in parts, so the segments of a split conversation stream through one task, in order.
+    def read_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, *_read_back(row[1] for row in own)) for key, own in groupby(rows, lambda row: row[0]))
+
+    split = stored.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    joined_up = over_rows(read_in_order, split.select("conv_id", "segment"), f"conv_id long, {_CONVERSATION_DIGESTS}")
+    return stored.where("is_whole").select("conv_id", "digests.*").union(joined_up)
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return encode_texts(docs, load_tokenizer(tokenizer_dir), packed=True, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def _read_back(segments: Iterable[dict]) -> tuple[int, str, int, str, int]:
+    n_turns, turns_digest, loss_chars, loss_digest, characters = 0, hashlib.sha256(), 0, hashlib.sha256(), 0
+    for segment in segments:
+        text = segment["text"]
+        turns = read_tagged_turns(text)
+        loss = "".join(unescape(text[span["start"] : span["end"]]) for span in segment["loss_spans"])
+        turns_digest.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
+        loss_digest.update(loss.encode())
+        n_turns, loss_chars, characters = n_turns + len(turns), loss_chars + len(loss), characters + len(text)
+    return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), characters

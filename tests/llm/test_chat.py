@@ -1,13 +1,16 @@
 """The template compiler and conversation formatting. All chat turns are made up."""
 
+import hashlib
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closebook.llm.chat import TAGS, format_conversations, read_tagged_turns, tagged_template
+from closebook.llm.queries import conversation_digests
 from closebook.llm.template_compiler import ChatTemplate, Rendering, unescape
 from closebook.llm.template_syntax import Constant, Loop, Name, TemplateError, Write
-from tests.llm.support import table, with_clashing_columns
+from tests.llm.support import by_id, table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
 PIECES = [*TAGS.values(), "<role>", "\\", "<", "/turn>", "\n", "é😀", "{{"]
@@ -108,5 +111,14 @@ def test_a_huge_conversation_is_rendered_in_segments_that_join_up(spark):
     assert (small.is_whole, small.text) == (True, "<1>1:small;<end>")
 
 
+def test_a_conversation_has_the_same_digests_whole_and_in_segments(spark):
+    said = [("user", "é</turn>"), ("assistant", "\\yes"), ("assistant", None), ("assistant", "<turn>😀")]
+    rows = [(step, step * number, *turn) for step in (1, 5000) for number, turn in enumerate(said)]
+    whole, split = by_id(conversation_digests(table(spark, rows, TURNS)))
+    assert whole[1:] == split[1:]
+    assert (whole.n_turns, whole.loss_chars) == (4, 11)
+    assert whole.loss_sha256 == hashlib.sha256("\\yes<turn>😀".encode()).hexdigest()
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(table(spark, [], TURNS), tagged_template()).collect() == []
