@@ -21,6 +21,8 @@ def build_session(app_name: str = "closebook", settings: dict[str, str] | None =
         # A run is a hundred jobs or more: keep their generated code, and build their plans without tracing.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Ten years of monthly folders are listed sooner than a job to list them could start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "120",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()

@@ -1,9 +1,9 @@
 """A partitioned Parquet table that takes each delivery exactly once, even across a crash.
 
-Plain Parquet has no transactions, so a merge goes in two steps. The new content of the touched
-partitions is first written to ``pending``; only then is it copied over the table. A stop during
-the first step loses nothing, and a stop during the second is repaired by copying again. The work
-grows with the partitions that a delivery touches, not with the table. One writer at a time.
+Plain Parquet has no transactions, so each partition has two versions and ``_state.json`` names the
+current ones. A merge writes the partitions that it touches over their other version, then
+replaces that file in one step. A stop at any point leaves the table wholly before or wholly after
+the delivery. The work grows with the touched partitions, not with the table. One writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.files import Files
-from closebook.sources.store import read_or_empty
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -31,67 +30,72 @@ def add_up(keys: Sequence[str]) -> Combine:
 class MergedTable:
     """``partition`` is a SQL expression over the columns, such as the month of a date.
 
-    It must give few, non-null values that are fit for a folder name, and rows that are
+    It must give few, non-null values made of letters, digits and hyphens, and rows that are
     combined with each other must share it.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, partition: str = "'all'"):
         self.spark = spark
         self.root = root
-        self._schema = f"{schema}, part string"
+        self._schema = schema
         self._partition = f"CAST({partition} AS string) AS part"
         self._files = Files(spark)
         self._table = f"{root}/table"
-        self._pending = f"{root}/pending"
+        self._state_file = f"{root}/_state.json"
 
     def read(self) -> DataFrame:
-        """The table's rows. After a crash, call ``recover`` or ``merge`` first."""
-        return self._stored().drop("part")
+        """The table's rows."""
+        return self._scan(self._state()["versions"])
 
     def applied(self, delivery: str) -> bool:
         """Whether the delivery is in the table."""
-        return self._files.exists(self._receipt(delivery))
+        return delivery == self._state()["last_delivery"] or self._files.exists(self._receipt(delivery))
 
     def merge(self, delivery: str, changes: DataFrame, combine: Combine) -> bool:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
 
         Returns False, having changed nothing, for a delivery that was merged before.
         """
-        self.recover()
         if self.applied(delivery):
             return False
-        changes, touched = self._set_down(changes.selectExpr("*", self._partition), f"{self.root}/incoming")
-        stored = self._stored().where(F.col("part").isin(*touched)).drop("part")
-        merged = combine(stored, changes.drop("part")).to(stored.schema).selectExpr("*", self._partition)
-        _, filled = self._set_down(merged.hint("rebalance", "part"), self._pending)
-        emptied = sorted(touched - filled)
-        self._files.write_json(f"{self._pending}/_delivery.json", {"delivery": delivery, "emptied": emptied})
-        self.recover()
+        state, incoming = self._state(), f"{self.root}/incoming"
+        parted, seen = self._with_parts(changes)
+        parted.write.mode("overwrite").parquet(incoming)
+        touched = {part: version for part, version in state["versions"].items() if part in seen.get["parts"]}
+
+        stored = self._scan(touched)
+        merged = combine(stored, self.spark.read.schema(changes.schema).parquet(incoming)).to(stored.schema)
+        written = self._write_versions(merged, to_b=[part for part, version in touched.items() if version == "a"])
+
+        # The state names only the last delivery, so the one before it gets a receipt first.
+        if state["last_delivery"] is not None:
+            self._files.write_json(self._receipt(state["last_delivery"]), {"delivery": state["last_delivery"]})
+        untouched = {part: version for part, version in state["versions"].items() if part not in touched}
+        self._commit({"last_delivery": delivery, "versions": untouched | written})
         return True
 
-    def recover(self) -> None:
-        """Carry a fully written pending merge over to the table, unless it is already there."""
-        pending = self._files.read_json(f"{self._pending}/_delivery.json")
-        if pending and not self.applied(pending["delivery"]):
-            self._copy_pending(pending["emptied"])
-            self._files.write_json(self._receipt(pending["delivery"]), pending)
-
-    def _set_down(self, rows: DataFrame, folder: str) -> tuple[DataFrame, set[str]]:
-        """Write ``rows`` to a working folder; return them as stored, with the partitions they fall in."""
-        seen = Observation()
-        rows.observe(seen, F.collect_set("part").alias("parts")).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder), set(seen.get["parts"])
-
-    def _copy_pending(self, emptied: list[str]) -> None:
-        rows = self.spark.read.schema(self._schema).parquet(self._pending)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("part").parquet(self._table)
-        # A dynamic overwrite only reaches the partitions that still have rows.
-        for part in emptied:
-            rows.drop("part").limit(0).write.mode("overwrite").parquet(f"{self._table}/part={quote(part, safe='')}")
-
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, self._table, self._schema)
+    def _with_parts(self, rows: DataFrame, gathered: bool = False) -> tuple[DataFrame, Observation]:
+        """The rows with their ``part``, and what will tell the distinct parts once they are written."""
+        parted, seen = rows.selectExpr("*", self._partition), Observation()
+        parted = parted.hint("rebalance", "part") if gathered else parted
+        return parted.observe(seen, F.collect_set("part").alias("parts")), seen
+
+    def _write_versions(self, rows: DataFrame, to_b: list[str]) -> dict[str, str]:
+        """Write each partition that has rows as version a or, if listed, b; tell which it was."""
+        parted, seen = self._with_parts(rows, gathered=True)
+        writer = parted.withColumn("version", F.when(F.col("part").isin(to_b), "b").otherwise("a")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._table, "overwrite", ["part", "version"])
+        return {part: "b" if part in to_b else "a" for part in seen.get["parts"]}
+
+    def _scan(self, versions: dict[str, str]) -> DataFrame:
+        folders = (f"{self._table}/part={part}/version={version}" for part, version in versions.items())
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _state(self) -> dict:
+        return self._files.read_json(self._state_file) or {"last_delivery": None, "versions": {}}
+
+    def _commit(self, state: dict) -> None:
+        self._files.write_json(self._state_file, state)
 
     def _receipt(self, delivery: str) -> str:
         return f"{self.root}/applied/{quote(delivery, safe='')}.json"

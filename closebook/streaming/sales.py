@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,26 +29,29 @@ class OpenAlerts(StreamJob):
         super().__init__(spark, root)
         monthly = budget.where(F.col("periode") == month_start("periode"))
         in_force = latest_per_key(monthly, GRAIN, ["budget_id", "montant_budget"]).drop("budget_id")
-        self._tables = TableStore(spark, scratch_path(spark, "alerts"))
-        self._tables.replace("budget", in_force, by_month="periode")
+        labelled = in_force.withColumn(MONTH_PARTITION, month_label("periode"))
+        self._budget = TableStore(spark, scratch_path(spark, "alerts")).replace("budget", labelled, by_month="periode")
         schema = f"""periode date, centre_cout_id bigint, compte_id bigint,
             montant_reel {TOTAL}, montant_budget {AMOUNT}, ecart {TOTAL}, ecart_pct decimal(28,1)"""
         self._alerts = MergedTable(spark, f"{root}/alerts", schema, partition="periode")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         totals = monthly_actuals(stream.where(SALES.conforms())).drop("sale_count")
-        return totals.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: merge_batch(self._alerts, batch_id, changed, self._reassess)
-        )
+        return totals.writeStream.outputMode("update").foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _reassess(self, alerts: DataFrame, changed: DataFrame) -> DataFrame:
-        months = changed.agg(F.collect_set(month_label("periode"))).first()[0]
-        budget = self._tables.read("budget", F.col(MONTH_PARTITION).isin(months))
-        raised = with_variance(changed.join(budget, list(GRAIN))).where(beyond_threshold())
-        return alerts.join(changed, list(GRAIN), "anti").unionByName(raised)
+    def _update(self, totals: DataFrame, batch_id: int) -> None:
+        def reassess(alerts: DataFrame, changed: DataFrame) -> DataFrame:
+            budget = self._budget.where(F.col(MONTH_PARTITION).isin(seen.get["months"])).drop(MONTH_PARTITION)
+            raised = with_variance(changed.join(budget, list(GRAIN))).where(beyond_threshold())
+            return alerts.join(changed, list(GRAIN), "anti").unionByName(raised)
+
+        # The months are known by the time of the reassessment, since a merge first stores its changes.
+        seen = Observation()
+        observed = totals.observe(seen, F.collect_set(month_label("periode")).alias("months"))
+        merge_batch(self._alerts, batch_id, observed, reassess)
 
 
 class MonthlyDrift(StreamJob):

@@ -62,25 +62,26 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
 def test_a_late_sale_restates_its_month_and_leaves_the_others_files_alone(spark, tmp_path, sales):
     table = MonthlyActuals(spark, str(tmp_path))
     assert table.deliver("first", sales(sale(1, "2025-01-31"), sale(2, "2025-02-01")))
-    february = sorted(tmp_path.glob("table/*2025-02-01/part-*"))
+    february = sorted(tmp_path.glob("table/*2025-02-01/*/part-*"))
     assert table.deliver("late/1", sales(sale(3, "2025-01-02"), sale(0)))
     assert not table.deliver("late/1", sales(sale(3, "2025-01-02"), sale(0)))
-    assert february and february == sorted(tmp_path.glob("table/*2025-02-01/part-*"))
+    assert february and february == sorted(tmp_path.glob("table/*2025-02-01/*/part-*"))
     assert_same_rows(table.read(), [(date(2025, 1, 1), 2, 1, 200, 2), (date(2025, 2, 1), 2, 1, 100, 1)])
 
 
-@pytest.mark.parametrize("stop", ["before the plan", "before the copy", "after the copy"])
+@pytest.mark.parametrize("stop", ["before the receipt", "before the commit", "after the commit"])
 def test_a_stopped_merge_counts_once_even_if_another_delivery_comes_first(spark, tmp_path, sales, stop):
     table = MonthlyActuals(spark, str(tmp_path))
     table.deliver("one", sales(sale(1)))
     step = {
-        "before the plan": (Files, "write_json"),
-        "before the copy": (MergedTable, "_copy_pending"),
-        "after the copy": (MergedTable, "_copy_pending", True),
+        "before the receipt": (Files, "write_json"),
+        "before the commit": (MergedTable, "_commit"),
+        "after the commit": (MergedTable, "_commit", True),
     }
     with stopped_at(*step[stop]):
         table.deliver("two", sales(sale(2)))
     restarted = MonthlyActuals(spark, str(tmp_path))
+    assert restarted.read().first().sale_count == (2 if stop == "after the commit" else 1)
     restarted.deliver("three", sales(sale(3)))
     restarted.deliver("two", sales(sale(2)))
     assert_same_rows(restarted.read(), [(date(2025, 7, 1), 2, 1, 300, 3)])
