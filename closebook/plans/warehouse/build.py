@@ -46,16 +46,21 @@ CONTROL_AMOUNTS = {
 }
 
 
-def staging_views(lake: Lake) -> Tables:
-    """The ten staging views over the stored raw and migrated tables, by source table name."""
-    views = {flow.table: stage_raw(lake.raw.read(flow.raw_table), flow) for flow in LANDED_FLOWS}
-    return views | {LEGACY_LINES.table: loadable_lines(lake.migration.read(MIGRATED_LINES_TABLE))}
+def landed_views(lake: Lake) -> Tables:
+    """The staging views over the stored raw tables, by source table name."""
+    return {flow.table: stage_raw(lake.raw.read(flow.raw_table), flow) for flow in LANDED_FLOWS}
 
 
-def parsed_once(staging: Tables) -> Tables:
-    """The same views for several readers: those that both the marts and the tests read are parsed and stored."""
-    shared = [flow.table for flow in LANDED_FLOWS if not flow.document]
-    return {**staging, **dict(zip(shared, materialize_all(*(staging[name] for name in shared))))}
+def parse_landed(lake: Lake) -> Tables:
+    """The same views for several readers: those that both the marts and the tests read are parsed once and stored."""
+    views, shared = landed_views(lake), [flow.table for flow in LANDED_FLOWS if not flow.document]
+    return {**views, **dict(zip(shared, materialize_all(*(views[name] for name in shared))))}
+
+
+def staging_views(lake: Lake, landed: Tables | None = None) -> Tables:
+    """All ten staging views: the ``landed`` ones, and the one over the migrated legacy lines."""
+    legacy_sales = loadable_lines(lake.migration.read(MIGRATED_LINES_TABLE))
+    return {**(landed or landed_views(lake)), LEGACY_LINES.table: legacy_sales}
 
 
 def stage_sources(sources: Sources, lake: Lake, salt: str) -> tuple[Tables, DataFrame]:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,11 @@ from closebook.plans.ingestion.bronze import load_raw
 from closebook.plans.ingestion.exports import Source, ingest_source, stored_rows
 from closebook.plans.migration.customers import store_reconciliation
 from closebook.plans.migration.lines import migrate
-from closebook.plans.warehouse.build import control_totals
+from closebook.plans.warehouse.build import LANDED_FLOWS, Tables, control_totals, parse_landed
 from closebook.plans.warehouse.suites import build_and_check, stored_results
 from closebook.session import in_parallel
 from closebook.sources.bronze import RUN_STAMP_FORMAT, new_run_stamp
-from closebook.sources.flows import CUSTOMERS, FLOWS, LEGACY_CUSTOMERS, Flow
+from closebook.sources.flows import CUSTOMERS, FLOWS, LEGACY_CUSTOMERS, LEGACY_LINES, Flow
 from closebook.sources.lake import Lake
 from closebook.sources.store import literal_table
 from closebook.sources.tables import TRIAL_SALT
@@ -36,7 +37,7 @@ def run_all(sources: Mapping[str, Source], lake: Lake, salt: str, run_ts: str) -
     """Ingest, migrate, land, build and test; return the stored variance mart.
 
     ``sources`` gives the place and format of each of the ``SOURCE_TABLES``. Each is read once, and
-    all later steps work from bronze.
+    all later steps work from bronze. The legacy ERP is migrated while the other flows are landed.
 
     Every stage replaces its own output and is recorded once it ends. After a stop, call this again
     with the same stamp: finished stages are skipped and the interrupted one is redone. Failed data
@@ -45,7 +46,7 @@ def run_all(sources: Mapping[str, Source], lake: Lake, salt: str, run_ts: str) -
     if missing := [table for table in SOURCE_TABLES if table not in sources]:
         raise ValueError(f"No source is given for {missing}")
     spark, files, built_at = lake.spark, Files(lake.spark), datetime.strptime(run_ts, RUN_STAMP_FORMAT)
-    progress_file = f"{lake.root}/_progress.json"
+    progress_file, recording = f"{lake.root}/_progress.json", Lock()
     progress = files.read_json(progress_file)
     if progress is None or progress["run_ts"] != run_ts:
         # Recorded at once: this run is about to replace what an earlier one had finished.
@@ -57,24 +58,30 @@ def run_all(sources: Mapping[str, Source], lake: Lake, salt: str, run_ts: str) -
             log.info("Run %s: %s is already done", run_ts, name)
             return
         in_parallel(spark, jobs)
-        progress["finished"].append(name)
-        files.write_json(progress_file, progress)
+        with recording:
+            progress["finished"].append(name)
+            files.write_json(progress_file, progress)
 
-    def ingest(flow: Flow) -> None:
-        ingest_source(sources[flow.table], flow, lake.bronze, salt, run_ts)
+    def ingestion_of(*flows: Flow) -> list[Callable[[], object]]:
+        return [partial(ingest_source, sources[flow.table], flow, lake.bronze, salt, run_ts) for flow in flows]
 
     def customers_of(flow: Flow) -> DataFrame:
         # Rejected customers are matched too, so long as their key could be read.
-        ingest(flow)
         return stored_rows(lake.bronze, flow, run_ts).drop("motif_rejet").dropna(subset=flow.contract.fields[0].name)
 
-    def reconcile() -> None:
-        lists = in_parallel(spark, [partial(customers_of, LEGACY_CUSTOMERS), partial(customers_of, CUSTOMERS)])
-        store_reconciliation(lake, *lists)
+    def legacy_branch() -> None:
+        reconcile = partial(store_reconciliation, lake, customers_of(LEGACY_CUSTOMERS), customers_of(CUSTOMERS))
+        stage("reconcile", reconcile, *ingestion_of(LEGACY_LINES))
+        stage("migrate", partial(migrate, lake), partial(load_raw, lake, [LEGACY_LINES]))
+
+    def landed_branch() -> Tables | None:
+        stage("ingest", *ingestion_of(*(flow for flow in LANDED_FLOWS if flow is not CUSTOMERS)))
+        stage("land", partial(load_raw, lake, LANDED_FLOWS))
+        return None if "build" in progress["finished"] else parse_landed(lake)
 
-    stage("ingest", reconcile, *(partial(ingest, flow) for flow in FLOWS if flow is not CUSTOMERS))
-    stage("load", partial(migrate, lake), partial(load_raw, lake))
-    stage("build", partial(build_and_check, lake, built_at))
+    stage("customers", *ingestion_of(CUSTOMERS, LEGACY_CUSTOMERS))
+    _, landed = in_parallel(spark, [legacy_branch, landed_branch])
+    stage("build", partial(build_and_check, lake, built_at, landed))
 
     for results in stored_results(lake).values():
         for test in results.where("status = 'fail'").collect():

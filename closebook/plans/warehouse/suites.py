@@ -12,7 +12,7 @@ from closebook.plans.warehouse.build import (
     Tables,
     build_marts,
     build_warehouse,
-    parsed_once,
+    parse_landed,
     stage_sources,
     staging_views,
 )
@@ -70,9 +70,12 @@ def check_marts(marts: Tables, lake: Lake, built_at: datetime | None = None) ->
     return _store_results(MART_RESULTS, marts, MART_SUITE, lake, built_at)
 
 
-def build_and_check(lake: Lake, built_at: datetime | None = None) -> None:
-    """Build the marts from the lake's stored tables, and run both suites. Each payload is parsed once."""
-    staging, built_at = parsed_once(staging_views(lake)), built_at or utc_now()
+def build_and_check(lake: Lake, built_at: datetime | None = None, landed: Tables | None = None) -> None:
+    """Build the marts from the lake's stored tables, and run both suites.
+
+    Each payload is parsed once, here or by whoever passes the result of ``parse_landed``.
+    """
+    staging, built_at = staging_views(lake, landed or parse_landed(lake)), built_at or utc_now()
     in_parallel(
         lake.spark,
         [
