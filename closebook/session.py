@@ -18,6 +18,8 @@ def build_session(app_name: str = "closebook", settings: dict[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Accounting rows are narrow, so even a fraction of a megabyte is worth a core that would be idle.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A run is a hundred jobs or more: keep their generated code, and build their plans without tracing.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
