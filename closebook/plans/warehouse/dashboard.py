@@ -93,7 +93,9 @@ def export_audit_dashboard(lake: Lake) -> DataFrame:
         "access": lambda: access.orderBy("profile"),
     }
     write_document(lake.spark, f"{lake.root}/audit.json", document)
-    tables = storage.selectExpr("'table' AS section", "table_name AS name", "* EXCEPT (table_name, partition_count)")
+    tables = storage.selectExpr(
+        "'table' AS section", "table_name AS name", "row_count", "size_mib", "partitioned_by", "retention_days"
+    )
     profiles = access.selectExpr(
         "'profile' AS section", "profile AS name", "lignes_visibles AS row_count", "montant_visible"
     )

@@ -189,6 +189,8 @@ def test_the_audit_report_is_stamped_with_the_build_and_measures_each_profile(sp
     passed = sum(test[-1] == "pass" for suite in ("staging_tests", "mart_tests") for test in awkward.expected(suite)[1])
     assert len(rows) == 7 and {row[7:] for row in rows.values()} == {(47, passed, 21, datetime(2026, 9, 1, 2))}
     assert rows["fct_ecarts_reel_budget"].row_count == rows["pdg-viewer"].row_count == len(gaps)
+    size_mib, *layout = rows["fct_ecarts_reel_budget"][3:6]
+    assert size_mib > 0 and layout == ["periode", 730]
     assert rows["pdg-viewer"].montant_visible == sum(gap[3] or 0 for gap in gaps)
     assert rows["audit-viewer"][2:7] == (sum(gap[0].year == 2026 for gap in gaps), None, None, None, None)
 
