@@ -25,9 +25,12 @@ FACTORS = 8
 TELLING_TERMS = 1536
 COMMON_TERMS = 512
 # A word's first bytes stand for its stem, in any language.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = range(3, 9)
 
 _WORD = re.compile(r"\w+")
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A term's value in a text, by the number of different words that have it. It levels off at 255 words.
+_TERM_VALUES = np.log2(1 + np.arange(256, dtype=np.float32))
 _BATCH_TEXTS = 128
 _LEARNING_RATE = 1.0
 _FACTOR_RATE = 0.1
@@ -53,18 +56,20 @@ class ToxicityModel:
             return cls(np.zeros(0, np.uint32), -np.inf, np.zeros(0), np.zeros((0, factors)))
         toxic = np.array([label for label, _ in sample], bool)
         hashed = [hashed_terms(text) for _, text in sample]
-        terms = _choose_terms(hashed, toxic)
-        present = np.zeros((len(sample), len(terms)), bool)
-        for row, hashes in zip(present, hashed):
-            row[_positions(terms, hashes)] = True
-        return cls(terms, *_descend(present, toxic, factors, steps, np.random.default_rng(seed)))
+        terms = _choose_terms([hashes for hashes, _ in hashed], toxic)
+        word_counts = np.zeros((len(sample), len(terms)), np.uint8)
+        for row, found in zip(word_counts, hashed):
+            known, counts = _known_terms(terms, *found)
+            row[known] = counts
+        return cls(terms, *_descend(word_counts, toxic, factors, steps, np.random.default_rng(seed)))
 
     def score(self, text: bytes) -> float:
         """From 0 to 1, higher where a whole text is likelier to be toxic."""
-        known = _positions(self.terms, hashed_terms(text))
-        vectors = self.factors[known]
+        known, counts = _known_terms(self.terms, *hashed_terms(text))
+        values = _TERM_VALUES[counts]
+        vectors = self.factors[known] * values[:, None]
         pairs = (np.square(vectors.sum(axis=0)).sum() - np.square(vectors).sum()) / 2
-        return float(_logistic(self.bias + float(self.weights[known].sum() + pairs)))
+        return float(_logistic(self.bias + float(self.weights[known] @ values + pairs)))
 
 
 def train_toxicity_model(
@@ -92,8 +97,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from each whole text alone, and ``predicted``, which is 1 from ``threshold`` on.
 
-    A term counts once however often and wherever it occurs, so that a long text doesn't dilute an
-    insult. The model has a fixed size and nothing is shuffled.
+    A word counts once however often and wherever it occurs, so that a long text doesn't dilute an
+    insult. A stem counts by the logarithm of the different words that have it: one may be a harmless
+    look-alike, several seldom are. The model has a fixed size and nothing is shuffled.
 
     A null or empty text has no term and gets the model's base score. Repeated rows are each scored,
     no rows give no rows, and columns named like the added ones are replaced.
@@ -102,23 +108,25 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def hashed_terms(text: bytes) -> np.ndarray:
-    """The distinct 32-bit hashes of a text's lower-cased words and their stems."""
-    hashes = set()
+def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted 32-bit hashes of a text's lower-cased words and stems, and how many different words have each."""
+    words = set()
     for block in blocks(text):
         distinct = " ".join(set(block.decode().lower().split()))
-        words = " ".join(_WORD.findall(distinct)).encode().split()
-        hashes.update([zlib.crc32(word, 1) for word in words])
-        for length in STEM_BYTES:
-            hashes.update([zlib.crc32(word[:length]) for word in words if len(word) >= length])
-    return np.fromiter(hashes, np.uint32, len(hashes))
+        words.update(" ".join(_WORD.findall(distinct)).encode().split())
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    openings = np.fromiter(words, "S8", len(words)).view("<u8")
+    stems = np.concatenate([openings[lengths >= length] & np.uint64(256**length - 1) for length in STEM_BYTES])
+    found = [np.fromiter(map(zlib.crc32, words), np.uint32, len(words)), stems * _HASH_MULTIPLIER >> 32]
+    hashes, counts = np.unique(np.concatenate(found, dtype=np.uint32), return_counts=True)
+    return hashes, np.minimum(counts, len(_TERM_VALUES) - 1).astype(np.uint8)
 
 
-def _positions(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Where the known ones among ``hashes`` stand in the sorted ``terms``, in ascending order."""
+def _known_terms(terms: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the known ones among ``hashes`` stand in the sorted ``terms``, and their counts."""
     places = terms.searchsorted(hashes)
-    inside = places < len(terms)
-    return np.sort(places[inside][terms[places[inside]] == hashes[inside]])
+    known = places < terms.searchsorted(hashes, "right")
+    return places[known], counts[known]
 
 
 def _choose_terms(hashed: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
@@ -134,7 +142,7 @@ def _choose_terms(hashed: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 def _descend(
-    present: np.ndarray, toxic: np.ndarray, factors: int, steps: int, random: np.random.Generator
+    word_counts: np.ndarray, toxic: np.ndarray, factors: int, steps: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimise the logistic loss by proximal AdaGrad on mini-batches.
 
@@ -142,13 +150,13 @@ def _descend(
     nothing to exactly zero; otherwise their noise would add up over a long text. The vectors'
     penalty sets in gradually, because vectors that are all zero have no slope to leave by.
     """
-    texts, terms = present.shape
+    texts, terms = word_counts.shape
     bias, weights = 0.0, np.zeros(terms, np.float32)
     vectors = random.normal(0, 0.01, (terms, factors)).astype(np.float32)
     bias_energy, weight_energy, vector_energy = 1e-4, np.full(terms, 1e-4, np.float32), np.full(terms, 1e-4, np.float32)
     for step in range(steps):
         batch = random.integers(texts, size=_BATCH_TEXTS)
-        x = present[batch].astype(np.float32)
+        x = _TERM_VALUES.take(word_counts[batch])
         sums = x @ vectors
         logits = bias + x @ (weights - np.square(vectors).sum(axis=1) / 2) + np.square(sums).sum(axis=1) / 2
         error = (_logistic(logits) - toxic[batch]) / _BATCH_TEXTS

@@ -86,6 +86,17 @@ def test_factors_learn_pairs_that_no_additive_weights_can():
     assert accuracy(factors=0) < 0.65
 
 
+def test_several_forms_of_an_insult_tell_more_than_one_look_alike():
+    def text(seed, forms):
+        endings = random.Random(seed).sample(range(10_000), forms)
+        return " ".join([prose(40, seed), *(f"grob{ending}" for ending in endings)]).encode()
+
+    model = ToxicityModel.fit([(seed % 3 == 2, text(seed, (0, 1, 4)[seed % 3])) for seed in range(300)])
+    for forms, toxic in [(0, False), (1, False), (4, True), (400, True)]:
+        assert {model.score(text(seed, forms)) >= 0.5 for seed in range(1000, 1030)} == {toxic}
+    assert model.score(b" ".join([text(1000, 1)] * 2000)) == model.score(text(1000, 1))
+
+
 def test_an_insult_is_found_anywhere_and_odd_rows_are_scored(spark):
     insults = ["grobnik", "snerkle", "blatzo"]
     texts = [f"{prose(60, seed)} {insults[seed % 3] if seed % 4 == 0 else ''}" for seed in range(400)] + [None]
