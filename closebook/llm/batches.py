@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from closebook.files import Files
+
 SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 1 << 17
 # Where a UTF-8 text may be cut.
@@ -68,6 +70,11 @@ def blocks(text: bytes, boundary: re.Pattern = BETWEEN_WORDS) -> Iterator[bytes]
         start = end
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which PyArrow, in a task, reaches what Spark knows as ``path``."""
+    return re.sub("^s3[an]:", "s3:", Files(spark).uri(path))
+
+
 def _slices(values: pa.Array | pa.RecordBatch, slice_bytes: int) -> Iterator[pa.Array | pa.RecordBatch]:
     if len(values) <= 1 or values.nbytes <= slice_bytes:
         yield values

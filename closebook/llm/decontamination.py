@@ -3,29 +3,36 @@
 import math
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, chain, groupby, islice
+from itertools import chain, islice
 
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import blocks, over_slices
+from closebook.llm.batches import arrow_uri, blocks, over_slices
 from closebook.llm.columns import fresh_name, utf8, with_fields
+from closebook.llm.item_screen import ItemScreen
 from closebook.llm.suffix_automaton import SuffixAutomaton
+from closebook.scratch import scratch_path
 
 SPAN_WORDS = 10
 MAX_HIT_SHARE = 0.5
 # An automaton takes about 120 times the text of its items. Raise this with the executors' memory.
 AUTOMATON_BYTES = 2 << 20
-# The items' text is sent to every executor.
-MAX_BENCHMARK_BYTES = 256 << 20
+# The most items that are sent to every executor, and that a task screens at once.
+SUITE_BYTES = 64 << 20
 
+Item = tuple[str | None, bytes]
 Span = tuple[int, int]
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 # Lower-cases A to Z and turns every byte outside a word into a space.
 _NORMALIZED = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
 _BYTES_PER_ITEM = 100
+_ITEMS_PER_READ = 1024
 _SLICE_BYTES = 32 << 20
 _FINDINGS = """
     n_words long, n_hit long, spans array<struct<start: long, end: long>>, item_ids array<string>, clean_text string"""
@@ -38,32 +45,44 @@ class Benchmark:
     A match leaks when it reaches ``span_words`` consecutive words of an item, or ``item_coverage``
     of the item's words: by default an item shorter than ``span_words`` must occur whole.
 
-    Items beyond ``automaton_bytes`` are split over several automata, which a task builds and runs
-    one after the other, so that the corpus is still read once and memory stays bounded.
+    Items within ``automaton_bytes`` form one automaton, through which every text streams. Larger
+    benchmarks are screened first, ``suite_bytes`` at a time: automata are then built only of the
+    items that a batch of texts might quote. The findings are the same at every size, the corpus is
+    read once, and memory stays bounded.
     """
 
     def __init__(
         self,
-        items: Iterable[tuple[str | None, bytes]],
+        items: Iterable[Item],
         span_words: int = SPAN_WORDS,
         item_coverage: float = 1.0,
         automaton_bytes: int = AUTOMATON_BYTES,
+        suite_bytes: int = SUITE_BYTES,
     ):
         if span_words < 1 or not 0 < item_coverage <= 1:
             raise ValueError("span_words must be at least 1, and item_coverage above 0 and at most 1")
         self._span_words, self._item_coverage = span_words, item_coverage
-        items = list(items)
-        placed = zip(items, accumulate(len(text) for _, text in items))
-        self._shards = [[item for item, _ in shard] for _, shard in groupby(placed, lambda p: p[1] // automaton_bytes)]
+        self._automaton_bytes, self._suite_bytes = automaton_bytes, suite_bytes
+        stored = isinstance(items, _StoredItems)
+        self._items = items if stored else list(items)
+        self._size = items.size if stored else sum(map(_item_bytes, self._items))
 
     @classmethod
-    def from_table(cls, items: DataFrame, id_col: str = "item_id", text_col: str = "text", **limits) -> "Benchmark":
-        """Fetch a table of items, once its size is checked. Items without a word match nothing."""
+    def from_table(
+        cls, items: DataFrame, id_col: str = "item_id", text_col: str = "text", suite_bytes: int = SUITE_BYTES, **limits
+    ) -> "Benchmark":
+        """Take a table of items of any size. Items without a word match nothing.
+
+        Up to ``suite_bytes`` they travel with the tasks. More than that are stored in the shared
+        folder, from which tasks stream them through PyArrow: it must be mounted, HDFS, S3 or GCS.
+        """
         rows = items.select(F.col(id_col).cast("string").alias("id"), utf8(text_col).alias("text")).distinct()
         size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
-        if size > MAX_BENCHMARK_BYTES:
-            raise ValueError(f"The items take {size} bytes, over {MAX_BENCHMARK_BYTES}: apply them suite by suite")
-        return cls(((row.id, bytes(row.text)) for row in rows.collect()), **limits)
+        if size <= suite_bytes:
+            return cls(((row.id, bytes(row.text)) for row in rows.collect()), suite_bytes=suite_bytes, **limits)
+        folder = scratch_path(items.sparkSession, "benchmark")
+        rows.write.parquet(folder)
+        return cls(_StoredItems(arrow_uri(items.sparkSession, folder), size), suite_bytes=suite_bytes, **limits)
 
     def examine(self, texts: list[bytes]) -> list[tuple]:
         """Per text: its words, those hit, their spans, the items' ids, and the text without them if any."""
@@ -83,28 +102,67 @@ class Benchmark:
 
     def _find(self, texts: list[bytes]) -> list[tuple[list[Span], set[str]]]:
         found = [([], set()) for _ in texts]
-        for shard in self._shards:
-            automaton = self._only_automaton if len(self._shards) == 1 else self._automaton(shard)
-            for text, (spans, ids) in zip(texts, found):
-                covered, numbers = automaton.find(_words(text))
+        for items, automaton, quoting in self._searches(texts):
+            for number in quoting:
+                spans, ids = found[number]
+                covered, quoted = automaton.find(_words(texts[number]))
                 spans += covered
-                ids.update(shard[number][0] for number in numbers)
+                ids.update(items[item][0] for item in quoted)
         return [(_merged(spans), ids - {None}) for spans, ids in found]
 
+    def _searches(self, texts: list[bytes]) -> Iterator[tuple[list[Item], SuffixAutomaton, Iterable[int]]]:
+        """Some items, their automaton and the positions of the texts to stream through it, until no leak is left."""
+        if self._size <= min(self._automaton_bytes, self._suite_bytes):
+            yield self._items, self._only_automaton, range(len(texts))
+            return
+        for suite, screen in self._screens():
+            quoting, quoted = screen.suspects(map(_word_blocks, texts))
+            for items in _in_shares((suite[number] for number in quoted), self._automaton_bytes):
+                yield items, self._automaton(items), quoting
+
+    def _screens(self) -> Iterable[tuple[list[Item], ItemScreen]]:
+        if self._size <= self._suite_bytes:
+            return [(self._items, self._only_screen)]
+        return ((suite, ItemScreen(self._windowed(suite))) for suite in _in_shares(self._items, self._suite_bytes))
+
+    @cached_property
+    def _only_screen(self) -> ItemScreen:
+        return ItemScreen(self._windowed(self._items))
+
     @cached_property
     def _only_automaton(self) -> SuffixAutomaton:
-        return self._automaton(self._shards[0])
+        return self._automaton(self._items)
+
+    def _automaton(self, items: list[Item]) -> SuffixAutomaton:
+        windowed = list(self._windowed(items))
+        return SuffixAutomaton([words for words, _ in windowed], [window for _, window in windowed])
+
+    def _windowed(self, items: list[Item]) -> Iterator[tuple[list[bytes], int]]:
+        """Each item's words, and how many of them in a row make a leak."""
+        for _, text in items:
+            words = text.translate(_NORMALIZED).split()
+            yield words, min(self._span_words, math.ceil(self._item_coverage * len(words)))
+
+
+@dataclass(frozen=True)
+class _StoredItems:
+    """Items in a Parquet folder, read anew each time that they are gone through."""
 
-    def _automaton(self, shard: list[tuple[str | None, bytes]]) -> SuffixAutomaton:
-        sequences = [list(_words(text)) for _, text in shard]
-        windows = [min(self._span_words, math.ceil(self._item_coverage * len(words))) for words in sequences]
-        return SuffixAutomaton(sequences, windows)
+    uri: str
+    size: int
+
+    def __iter__(self) -> Iterator[Item]:
+        stored = ds.dataset(self.uri)
+        for path in stored.files:
+            with pq.ParquetFile(path, filesystem=stored.filesystem) as file:
+                for batch in file.iter_batches(_ITEMS_PER_READ, use_threads=False):
+                    yield from zip(batch["id"].to_pylist(), batch["text"].to_pylist())
 
 
 def find_leaks(docs: DataFrame, benchmark: Benchmark, text_col: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``clean_text`` to every document.
 
-    Every word streams through the benchmark's automaton, in one scan and without a shuffle.
+    Whole texts are matched against the benchmark's automata, in one scan and without a shuffle.
     ``spans`` are the leaked stretches as (start, end) in words from 0, ``n_hit`` counts their words,
     and ``item_ids`` names their items as sorted, distinct strings. ``clean_text`` has a line break
     in the place of each span, and holds no leak.
@@ -142,12 +200,33 @@ def _findings(text_col: str, benchmark: Benchmark) -> Column:
     return over_slices(lambda texts: benchmark.examine(texts.to_pylist()), utf8(text_col), _FINDINGS, _SLICE_BYTES)
 
 
+def _item_bytes(item: Item) -> int:
+    return len(item[1]) + _BYTES_PER_ITEM
+
+
+def _in_shares(items: Iterable[Item], share_bytes: int) -> Iterator[list[Item]]:
+    """All items, in lists that end once they take ``share_bytes``."""
+    share, size = [], 0
+    for item in items:
+        share.append(item)
+        size += _item_bytes(item)
+        if size >= share_bytes:
+            yield share
+            share, size = [], 0
+    if share:
+        yield share
+
+
+def _word_blocks(text: bytes) -> Iterator[list[bytes]]:
+    return (block.split() for block in blocks(text.translate(_NORMALIZED)))
+
+
 def _words(text: bytes) -> Iterator[bytes]:
-    return chain.from_iterable(block.split() for block in blocks(text.translate(_NORMALIZED)))
+    return chain.from_iterable(_word_blocks(text))
 
 
 def _count_words(text: bytes) -> int:
-    return sum(len(block.split()) for block in blocks(text.translate(_NORMALIZED)))
+    return sum(map(len, _word_blocks(text)))
 
 
 def _merged(spans: list[Span]) -> list[Span]:

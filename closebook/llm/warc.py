@@ -5,7 +5,6 @@ through PyArrow, so the folder must be on a file system that it knows: mounted,
 """
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -17,8 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.files import Files
-from closebook.llm.batches import over_rows
+from closebook.llm.batches import arrow_uri, over_rows
 from closebook.llm.columns import utf8
 from closebook.llm.warc_records import RESPONSE, Page, Record, pack, scan, unpack
 from closebook.operators.skew import salted_join, shuffle_partitions
@@ -162,7 +160,7 @@ def coalesce_reads(locations: Iterable[Location], limits: ReadLimits) -> Iterato
 
 
 def _archive_folder(spark: SparkSession, folder: str) -> str:
-    return re.sub("^s3[an]:", "s3:", Files(spark).uri(f"{folder}/archives"))
+    return arrow_uri(spark, f"{folder}/archives")
 
 
 def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:

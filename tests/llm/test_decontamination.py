@@ -1,22 +1,27 @@
 """Benchmark decontamination, against a search for every window. Items and documents are made up."""
 
+import pickle
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closebook.llm import decontamination
+from closebook.llm.batches import BLOCK_BYTES
 from closebook.llm.decontamination import Benchmark, find_leaks, remove_leaks
+from closebook.llm.item_screen import ItemScreen
 from tests.llm.support import bag, by_id, documents, leaks, prose, table, with_clashing_columns, words_of
 
 ITEMS = "item_id long, text string"
 TEXTS = st.lists(st.sampled_from(["a ", "A.", "b ", "é\n", "c_"]), max_size=25).map("".join)
+LIMITS = {"one automaton": {}, "screened": {"automaton_bytes": 20}, "several suites": {"suite_bytes": 250}}
 
 
+@pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
 @settings(max_examples=400, deadline=None)
-@given(st.lists(TEXTS, max_size=5), TEXTS, st.integers(1, 6), st.sampled_from([20, 1000]))
-def test_the_automaton_finds_what_brute_force_finds(items, text, span_words, automaton_bytes):
+@given(st.lists(TEXTS, max_size=5), TEXTS, st.integers(1, 6))
+def test_the_automaton_finds_what_brute_force_finds(limits, items, text, span_words):
     encoded = [(str(number), item.encode()) for number, item in enumerate(items)]
-    benchmark = Benchmark(encoded, span_words, automaton_bytes=automaton_bytes)
+    benchmark = Benchmark(encoded, span_words, **limits)
     [(n_words, n_hit, spans, ids, clean)] = benchmark.examine([text.encode()])
     hit, expected_ids = leaks(text, enumerate(items), span_words)
     assert (n_words, n_hit, ids) == (len(words_of(text)), len(hit), sorted(expected_ids))
@@ -31,11 +36,34 @@ def test_a_match_that_covers_enough_of_an_item_leaks():
     assert [found[1] for found in Benchmark(items).examine(texts)] == [0, 0]
 
 
-def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark):
+@pytest.mark.parametrize("span_words", [7, 8, 10, 13])
+def test_the_screen_misses_no_window_of_an_item(span_words):
+    words = [b"w%d" % number for number in range(30)]
+    texts = [b" ".join(words[start:end]) for end in range(31) for start in range(end)]
+    screened = Benchmark([("q", b" ".join(words))], span_words, automaton_bytes=20).examine(texts)
+    assert all(n_hit == (n_words if n_words >= span_words else 0) for n_words, n_hit, *_ in screened)
+
+
+def test_the_screen_sees_a_leak_across_two_blocks_of_a_text():
+    item = b"q0 q1 q2 q3 q4 q5 q6 q7 q8 q9"
+    texts = [b"x" * (BLOCK_BYTES - shift) + b" " + item for shift in range(len(item))]
+    assert {found[1] for found in Benchmark([("q", item)], automaton_bytes=20).examine(texts)} == {10}
+
+
+def test_the_screen_passes_only_the_texts_and_items_that_share_words():
+    items = [prose(30, seed).encode().split() for seed in range(2000)]
+    texts = [[prose(200, seed).encode().split()] for seed in range(5000, 5100)]
+    texts[40].append(items[1234][9:19])
+    assert ItemScreen((words, 10) for words in items).suspects(texts) == ([40], [1234])
+
+
+@pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
+def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, limits):
     item, long = prose(14, 1), prose(200_000)
     items = [(10, item), (9, item), (9, item), (None, "Short, SECRET!"), (3, None), (4, "...")]
     texts = [None, "", f"{long}. {item.upper()}", *["a short secret here"] * 2, " ".join(item.split()[:9])]
-    found = find_leaks(with_clashing_columns(documents(spark, texts)), Benchmark.from_table(table(spark, items, ITEMS)))
+    benchmark = Benchmark.from_table(table(spark, items, ITEMS), **limits)
+    found = find_leaks(with_clashing_columns(documents(spark, texts)), benchmark)
     assert [(r.n_words, r.n_hit, list(map(tuple, r.spans)), r.item_ids, r.clean_text) for r in by_id(found)] == [
         (0, 0, [], [], None),
         (0, 0, [], [], ""),
@@ -61,7 +89,11 @@ def test_no_documents_and_no_items(spark):
     assert bag(remove_leaks(documents(spark, ["some text"]), nothing)) == bag([(0, "some text")])
 
 
-def test_items_too_large_to_send_to_executors_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 1000)
-    with pytest.raises(ValueError, match="suite by suite"):
-        Benchmark.from_table(table(spark, [(1, prose(500))], ITEMS))
+def test_items_too_large_to_send_to_executors_are_read_from_the_shared_folder(spark):
+    items = table(spark, [(seed, prose(40, seed)) for seed in range(1000)], ITEMS)
+    docs = documents(spark, [f"{prose(30, -seed)} {prose(40, 37 * seed)}" for seed in range(1, 40)])
+    stored = Benchmark.from_table(items, suite_bytes=20_000)
+    assert len(pickle.dumps(stored)) < 1000
+    found = by_id(find_leaks(docs, stored))
+    assert [row.item_ids for row in found] == [[str(37 * seed)] if 37 * seed < 1000 else [] for seed in range(1, 40)]
+    assert found == by_id(find_leaks(docs, Benchmark.from_table(items)))
