@@ -25,6 +25,8 @@ _BYTES_PER_ROW = 16
 # Spark gives a task at least this many bytes of files, so a smaller input is read by one task.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SPREAD_BYTES_PER_TASK = 128 << 10
+# Parquet writers fill a row group to about this size, and tasks can't share one.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -45,6 +47,14 @@ def spread(rows: DataFrame, bytes_per_task: int = _SPREAD_BYTES_PER_TASK) -> Dat
     return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
 
 
+def spread_row_groups(table: DataFrame, bytes_per_task: int = _SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """Deal out a Parquet table whose few row groups would leave most cores idle. No other is shuffled."""
+    size = estimated_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    too_few = tasks > 2 * (size // _ROW_GROUP_BYTES) and tasks > 2 * len(table.inputFiles())
+    return table.repartition(tasks) if too_few else table
+
+
 def prefilter(rows: DataFrame, wanted_keys: DataFrame, key_count: int) -> DataFrame:
     """Drop, without a shuffle, the rows that a later join to the counted ``wanted_keys`` would drop anyway.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.operators.ordering import in_older_half, successive_values, with_rows_before
-from closebook.operators.skew import MAX_PREFILTER_KEYS, prefilter, salted_join, spread, tiled_join
+from closebook.operators.skew import MAX_PREFILTER_KEYS, prefilter, salted_join, spread, spread_row_groups, tiled_join
 from closebook.plans.migration.lines import migrate_lines
 from closebook.sources.tables import SCHEMAS
 from tests.support.awkward import legacy_line
@@ -73,6 +73,17 @@ def test_only_small_inputs_are_spread(spark):
     assert spread(small).rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism <= 2
 
 
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, files in (("one", 1), ("many", cores)):
+        spark.range(20_000, numPartitions=files).write.parquet(f"{tmp_path}/{name}")
+    one, many = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("one", "many"))
+    assert spread_row_groups(many, bytes_per_task=1) is many and spread_row_groups(one) is one
+    dealt = spread_row_groups(one, bytes_per_task=1)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == cores or cores <= 2
+    assert_same_rows(dealt, one.collect())
+
+
 def test_running_weights_span_the_ranges(spark, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1000).selectExpr("id", "id % 4 AS weight")
