@@ -25,6 +25,7 @@ from closebook.llm.tokenizer import ByteBpe
 from closebook.llm.toxicity import score_toxicity, train_toxicity_model
 from closebook.llm.url_filter import judge_urls
 from closebook.llm.warc import read_records, write_archives
+from closebook.operators.skew import spread_row_groups
 from closebook.scratch import materialize, scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -46,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a corpus folder, on all cores even if they come as a single row group."""
+    return spread_row_groups(read_table(spark, data_dir, "documents"))
+
+
 def held_out(remainder: int, modulus: int) -> Column:
     """Whether a document belongs to the fold that is kept for testing."""
     return F.crc32(F.col("doc_id").cast("string")) % modulus == remainder
@@ -80,7 +86,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states, and where the phrases stand that name one outright."""
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"), BASE_PHRASES + NOTICES)
+    scanned = scan_licenses(read_documents(spark, data_dir), BASE_PHRASES + NOTICES)
     base = F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))
     return scanned.select(
         "doc_id",
@@ -97,7 +103,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat a benchmark item, which items, and what is left without them."""
     benchmark = Benchmark.from_table(read_table(spark, data_dir, "benchmark"))
-    return find_leaks(read_table(spark, data_dir, "documents").select("doc_id", "text"), benchmark).select(
+    return find_leaks(read_documents(spark, data_dir).select("doc_id", "text"), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -110,7 +116,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     identified = identify_languages(docs.select("doc_id", "text"), learn_languages(docs))
     is_held_out = held_out(*LANGUAGE_TEST_FOLD)
     return identified.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "rejected")
@@ -118,7 +124,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id among those that near fingerprints tie it to."""
-    return find_near_copies(read_table(spark, data_dir, "documents")).selectExpr(
+    return find_near_copies(read_documents(spark, data_dir)).selectExpr(
         "row_key.id AS doc_id",
         "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint",
         "keep_id AS component_id",
@@ -136,7 +142,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic, learned from four fifths of the labels."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     is_held_out = held_out(*TOXICITY_TEST_FOLD)
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
     return score_toxicity(docs, model).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
@@ -161,7 +167,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return encode_texts(docs, load_tokenizer(tokenizer_dir), packed=True, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -15,7 +15,7 @@ from closebook.llm.bpe import encode_texts
 from closebook.llm.decontamination import Benchmark, remove_leaks
 from closebook.llm.exact_dedup import drop_copies
 from closebook.llm.language_id import drop_unidentified
-from closebook.llm.queries import learn_languages, load_tokenizer, read_table
+from closebook.llm.queries import learn_languages, load_tokenizer, read_documents, read_table
 from closebook.llm.simhash import drop_near_copies
 from closebook.scratch import materialize
 from closebook.session import build_session
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a corpus folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
