@@ -34,13 +34,13 @@ def encode_texts(
     tokenizer: ByteBpe,
     text_col: str = "text",
     packed: bool = False,
-    decoded: bool = False,
+    decoded_col: str | None = None,
     reused_bytes: int = REUSED_BYTES,
 ) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` to every document: exactly the tokens of its whole text encoded at once.
 
     ``ids`` is an array or, if ``packed``, little-endian 32-bit integers as data loaders map them.
-    With ``decoded``, a column of that name gets the text that the ids decode to, in the same pass.
+    With ``decoded_col``, a column of that name gets the text that the ids decode to, in the same pass.
 
     A first scan counts the chunks of all documents by hash, a second encodes the shared ones, and
     the third assembles each document where it lies. Only hashes and shared chunks are shuffled.
@@ -52,12 +52,14 @@ def encode_texts(
     """
     reused = encode_shared_chunks(docs, tokenizer, text_col, reused_bytes)
 
-    def encode(text: bytes) -> dict:
+    def encode(text: bytes) -> tuple:
         ids = assemble(text, tokenizer, reused).astype("<i4")
-        encoded = {"ids": ids.tobytes() if packed else ids, "n_tokens": len(ids)}
-        return encoded | {"decoded": tokenizer.decode(ids)} if decoded else encoded
+        encoded = ids.tobytes() if packed else ids, len(ids)
+        return (*encoded, tokenizer.decode(ids)) if decoded_col else encoded
 
-    returns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long" + (", decoded string" if decoded else "")
+    returns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    if decoded_col:
+        returns += f", `{decoded_col}` string"
     return with_fields(docs, over_values(encode, utf8(text_col), returns))
 
 

@@ -168,7 +168,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return encode_texts(docs, load_tokenizer(tokenizer_dir), packed=True, decoded=True).select(
+    return encode_texts(docs, load_tokenizer(tokenizer_dir), packed=True, decoded_col="decoded").select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.bpe import encode_texts
+from closebook.llm.columns import fresh_name
 from closebook.llm.decontamination import Benchmark, remove_leaks
 from closebook.llm.exact_dedup import drop_copies
 from closebook.llm.language_id import drop_unidentified
@@ -22,29 +23,51 @@ from closebook.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language a model of the labelled ones can't tell."""
+    """Drop the documents whose language a model of the labelled ones can't tell.
+
+    A text that is null, empty or without a letter goes; any other is judged whole, and repeated rows
+    alike. A row with a null id or language is judged but not learned from, and with nothing to learn
+    from all texts with a letter stay. No rows give no rows, and every column stays as it is.
+    """
     return drop_unidentified(docs, learn_languages(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that are equal but for white space."""
+    """Keep one of each group of documents that are equal but for white space.
+
+    The longest stays, then the smallest id, null ids last; of repeated rows one stays. Texts are compared
+    whole, and null and blank ones form one group. No rows give no rows, and every column stays as it is.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that near SimHash fingerprints connect."""
+    """Keep one of each group of documents that near SimHash fingerprints connect.
+
+    The smallest id stays, null ids last; of repeated rows one stays. A fingerprint covers the whole text,
+    and null and blank texts share one. No rows give no rows, and every column stays as it is.
+    """
     return drop_near_copies(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and drop the documents that are mostly such passages."""
+    """Cut benchmark passages out of the texts, and drop the documents that are mostly such passages.
+
+    Texts are searched whole, and one that is cut gets a new ``n_chars``. Clean, null and empty texts
+    and all other columns stay as they are. Repeated rows are treated alike, and no rows give no rows.
+    """
     return remove_leaks(docs, Benchmark.from_table(read_table(spark, sf_dir, "benchmark")), length_col="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's token ids and their number, and whether they decode to its text."""
-    encoded = encode_texts(docs, load_tokenizer(), decoded=True)
-    return encoded.withColumn("round_trip", F.expr("decoded = coalesce(text, '')")).drop("decoded")
+    """Add the token ``ids`` of each whole text, ``n_tokens``, and as ``round_trip`` whether they decode to it.
+
+    A null or empty text has no tokens. Repeated rows are each encoded, and no rows give no rows.
+    Columns with those three names are replaced; all others stay as they are.
+    """
+    decoded = fresh_name()
+    encoded = encode_texts(docs, load_tokenizer(), decoded_col=decoded)
+    return encoded.withColumn("round_trip", F.col(decoded) == F.coalesce("text", F.lit(""))).drop(decoded)
 
 
 STAGES = [

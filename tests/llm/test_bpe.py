@@ -59,7 +59,7 @@ def test_odd_documents_encode_and_decode_as_in_the_library(spark, tokenizer, lib
 
 
 def test_ids_can_be_packed_and_decoded_in_the_same_pass(spark, tokenizer):
-    rows = by_id(encode_texts(documents(spark, [None, "a<|endoftext|>"]), tokenizer, packed=True, decoded=True))
+    rows = by_id(encode_texts(documents(spark, [None, "a<|endoftext|>"]), tokenizer, packed=True, decoded_col="back"))
     assert [row[2:] for row in rows] == [(b"", 0, ""), (struct.pack("<2I", 64, 50256), 2, "a<|endoftext|>")]
 
 

@@ -89,6 +89,30 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert item not in tokenized[35].text and tokenized[35].n_chars == len(tokenized[35].text)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [0, 0, 1, 2, 3]),
+        ("exact_dedup", [0, 2, 3, 7]),
+        ("simhash_near_dedup", [0, 2, 3, 5]),
+        ("benchmark_decontamination", [0, *range(8)]),
+        ("bpe_encoding", [0, *range(8)]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_removed(spark, tmp_path, name, kept):
+    rows = [(1, prose(80), "en", "web", 1), (None, prose(80), "en", "web", 1), (1, prose(80, 1), "en", None, None)]
+    rows += [(2, prose(40_000, 2), None, "web", 1), (None,) * 5]
+    rows += [(3, None, "en", "web", 0), (4, "", "en", "web", 0), (5, " \n", "en", "web", 2)]
+    items = [(1, prose(15, 500)), (None, None), (2, "")]
+    table(spark, items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = with_clashing_columns(table(spark, [rows[0], *rows], DOCUMENTS))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    width = len(docs.columns)
+    assert result.columns[:width] == docs.columns
+    assert bag(row[:5] for row in result.collect()) == bag(rows[at] for at in kept)
+    assert {value for row in result.drop("ids").collect() for value in row[5 : width - 1]} == {"mine"}
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
