@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Each stage works on all that the one before kept. Its result is stored as Parquet in the shared
-folder and read again, so a lost executor costs no more than one stage.
+folder and read again, so a lost executor costs no more than one stage. The command stores the
+stages in the output folder instead, and given that folder again it resumes after the last finished one.
 """
 
 import argparse
@@ -18,6 +19,7 @@ from closebook.llm.exact_dedup import drop_copies
 from closebook.llm.language_id import drop_unidentified
 from closebook.llm.queries import learn_languages, load_tokenizer, read_documents, read_table
 from closebook.llm.simhash import drop_near_copies
+from closebook.llm.stage_runs import run_stages
 from closebook.scratch import materialize
 from closebook.session import build_session
 
@@ -88,12 +90,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run or resume the pipeline from the command line, and list what each stage kept and where."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the tokenized documents")
+    parser.add_argument("output", help="folder for the result of every stage; that of a stopped run resumes it")
     arguments = parser.parse_args()
-    run(build_session("closebook-corpus"), arguments.corpus).write.parquet(arguments.output)
+    docs = read_documents(build_session("closebook-corpus"), arguments.corpus)
+    for result in run_stages(docs, STAGES, arguments.corpus, arguments.output):
+        print(f"{result.name}: {result.documents:,} documents in {arguments.output}/{result.subfolder}")
 
 
 if __name__ == "__main__":
