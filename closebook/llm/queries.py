@@ -19,19 +19,24 @@ from closebook.llm.groups import row_key
 from closebook.llm.language_id import LanguageModel, identify_languages, train_language_model
 from closebook.llm.license_templates import BASE_PHRASES, NOTICES
 from closebook.llm.licenses import scan_licenses
+from closebook.llm.neighbours import NeighbourIndex
+from closebook.llm.periodic_runs import find_runs
+from closebook.llm.prefix_trie import build_trie
 from closebook.llm.simhash import find_near_copies
 from closebook.llm.template_compiler import unescape
 from closebook.llm.tokenizer import ByteBpe
 from closebook.llm.toxicity import score_toxicity, train_toxicity_model
 from closebook.llm.url_filter import judge_urls
 from closebook.llm.warc import read_records, write_archives
-from closebook.operators.skew import spread_row_groups
+from closebook.operators.skew import salted_join, spread_row_groups
 from closebook.scratch import materialize, scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Documents whose id hashes to this remainder of this modulus are never learned from.
 LANGUAGE_TEST_FOLD = (2, 4)
 TOXICITY_TEST_FOLD = (0, 5)
+# The neighbours are sought of the vectors whose id is a multiple of this.
+QUERY_EVERY = 20
 URL_RULES = (
     {"verdict": "block", "host": "net", "path": "/"},
     {"verdict": "allow", "host": "example.net", "path": "/en/"},
@@ -173,6 +178,40 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one that repeats most often, and a digest of the words that stay."""
+
+    def beats(run: Column, best: Column) -> Column:
+        return run["length"] * best["period"] > best["length"] * run["period"]
+
+    steepest = F.aggregate("runs", F.get("runs", 0), lambda best, run: F.when(beats(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return find_runs(docs.select("doc_id", "text").fillna({"text": ""})).withColumn("steepest", steepest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "steepest.*",
+        F.expr("1000 * steepest.length DIV steepest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.trim(F.regexp_replace("collapsed_text", r"\s{2,}|[\t-\r]", " ")), 256).alias("collapsed_sha256"),
+    )
+
+
+def trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, named by its smallest member and its depth."""
+    trie = build_trie(turns, conversations)
+    parents = trie.nodes.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id")
+    return salted_join(trie.nodes, parents, ["parent"], "left").join(trie.end_digests(), "node", "left").select(
+        *"conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split(),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others found to have the largest inner product with it."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def _read_back(segments: Iterable[dict]) -> tuple[int, str, int, str, int]:
     n_turns, turns_digest, loss_chars, loss_digest, characters = 0, hashlib.sha256(), 0, hashlib.sha256(), 0
     for segment in segments:

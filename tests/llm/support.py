@@ -1,9 +1,11 @@
 """Made-up prose, small tables, and the plainest possible versions of the operators to compare with."""
 
+import hashlib
 import random
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -87,3 +89,61 @@ def smallest_connected(values: Sequence[int], max_distance: int) -> list[int]:
     while ((lowest := np.where(near, labels, len(values)).min(axis=1)) != labels).any():
         labels = lowest
     return labels.tolist()
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def runs_of(words: Sequence, min_words: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """Every run as (start, length, period), by comparing the words with themselves at every shift."""
+    numbers = np.unique(np.array(words, object), return_inverse=True)[1]
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        long_enough = lengths >= max(min_words, min_repeats * period)
+        for stretch in zip(starts[long_enough].tolist(), lengths[long_enough].tolist()):
+            periods.setdefault(stretch, period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence, runs: Iterable[tuple[int, int, int]]) -> list:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def run_report(words: Sequence[bytes]) -> tuple:
+    """A document's row in the report on runs, without its id."""
+    runs = runs_of(words)
+    steepest = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    about = (*steepest, 1000 * steepest[1] // steepest[2]) if steepest else (None,) * 4
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    return len(runs), *about, sha256(listed), sha256(b" ".join(without_repeats(words, runs)).decode())
+
+
+def trie_report(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[tuple]:
+    """The report on the trie of some lists of (role, text), from a list of all their prefixes."""
+    members, children = defaultdict(list, {(): []}), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children.update(prefix[:-1] for prefix in members if prefix)
+    leaves, saved = Counter(), Counter()
+    for prefix, ids in members.items():
+        for depth in range(len(prefix) + 1):
+            leaves[prefix[:depth]] += not children[prefix]
+            saved[prefix[:depth]] += (len(ids) - 1) * len(prefix[-1][1].encode().split()) if prefix else 0
+    return [
+        (
+            min(ids, default=None),
+            len(prefix),
+            members[prefix[:-1]][0] if prefix else None,
+            len(ids),
+            children[prefix],
+            leaves[prefix],
+            saved[prefix],
+            sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))),
+        )
+        for prefix, ids in members.items()
+    ]
