@@ -6,8 +6,8 @@ may fall inside a word, so the tokens around each join are then repaired.
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,43 +16,35 @@ from pyspark.sql import functions as F
 from closebook.functions import ColumnOrName, as_column
 from closebook.llm.batches import BETWEEN_CHARACTERS, blocks, over_slices, over_values
 from closebook.llm.columns import utf8, with_fields
+from closebook.llm.row_notes import PlacedRows
 from closebook.llm.tokenizer import ByteBpe
+from closebook.operators.skew import salted_join
+from closebook.scratch import materialize
 
 MEAN_CHUNK_BYTES = 256
-# The tokens of this much shared text are sent to every executor.
-REUSED_BYTES = 32 << 20
 
 _MIN_CHUNK_BYTES = 64
-# What a shared chunk costs to keep, besides its tokens.
-_BYTES_PER_CHUNK = 128
 _INSIDE_CHARACTER = range(0x80, 0xC0)
 _GEAR = np.random.default_rng(0).integers(1 << 32, size=256, dtype=np.uint32)
 
 
 def encode_texts(
-    docs: DataFrame,
-    tokenizer: ByteBpe,
-    text_col: str = "text",
-    packed: bool = False,
-    decoded_col: str | None = None,
-    reused_bytes: int = REUSED_BYTES,
+    docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text", packed: bool = False, decoded_col: str | None = None
 ) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` to every document: exactly the tokens of its whole text encoded at once.
 
     ``ids`` is an array or, if ``packed``, little-endian 32-bit integers as data loaders map them.
     With ``decoded_col``, a column of that name gets the text that the ids decode to, in the same pass.
 
-    A first scan counts the chunks of all documents by hash, a second encodes the shared ones, and
-    the third assembles each document where it lies. Only hashes and shared chunks are shuffled.
-    If shared chunks exceed ``reused_bytes``, those that save most work are reused and the rest are
-    encoded with the text around them; the tokens are the same either way.
+    A first scan lists the chunks of all documents by hash, a second encodes each recurring one where it
+    first stands, and the third assembles each document where it lies. Every recurring chunk is reused,
+    however many there are. Only hashes and their tokens are shuffled, and nothing is broadcast.
 
-    A null or empty text has no tokens. Repeated rows are each encoded, no rows give no rows, and
-    columns named like the added ones are replaced.
+    A null or empty text has no tokens, and a long one is encoded whole. Repeated rows are each
+    encoded, no rows give no rows, and columns named like the added ones are replaced.
     """
-    reused = encode_shared_chunks(docs, tokenizer, text_col, reused_bytes)
 
-    def encode(text: bytes) -> tuple:
+    def encode(text: bytes, reused: list[tuple]) -> tuple:
         ids = assemble(text, tokenizer, reused).astype("<i4")
         encoded = ids.tobytes() if packed else ids, len(ids)
         return (*encoded, tokenizer.decode(ids)) if decoded_col else encoded
@@ -60,7 +52,9 @@ def encode_texts(
     returns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
     if decoded_col:
         returns += f", `{decoded_col}` string"
-    return with_fields(docs, over_values(encode, utf8(text_col), returns))
+    placed = PlacedRows(docs)
+    encoded = placed.over_notes(encode, utf8(text_col), encode_shared_chunks(placed, tokenizer, text_col), returns)
+    return placed.unplaced(with_fields(placed.rows, encoded))
 
 
 def decode_ids(ids: ColumnOrName, tokenizer: ByteBpe) -> Column:
@@ -83,54 +77,44 @@ def chunks(text: bytes) -> Iterator[bytes]:
         yield from (block[start:end] for start, end in pairwise([0, *cuts, len(block)]))
 
 
-def chunk_key(chunk: bytes) -> bytes:
-    """A 128-bit hash that stands for a chunk."""
-    return hashlib.sha256(chunk).digest()[:16]
-
-
-def encode_shared_chunks(
-    docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text", reused_bytes: int = REUSED_BYTES
-) -> dict[bytes, bytes]:
-    """The packed ids, by key, of the chunks that several documents hold, as far as ``reused_bytes`` go."""
-
-    def tags_of(text: bytes) -> list[tuple[bytes, int]]:
-        return list({(chunk_key(chunk), len(chunk)) for chunk in chunks(text) if len(chunk) >= _MIN_CHUNK_BYTES})
-
-    tags = docs.select(over_values(tags_of, utf8(text_col), "array<struct<key: binary, size: long>>").alias("tags"))
-    shared = tags.select(F.inline("tags")).groupBy("key", "size").count().where("count > 1")
-    saved_bytes = (F.col("count") - 1) * F.col("size")
-    most = reused_bytes // (_MIN_CHUNK_BYTES + _BYTES_PER_CHUNK)
-    best = shared.orderBy(saved_bytes.desc(), "key").limit(most).select("key", "size").toArrow()
-    wanted, room = set(), reused_bytes
-    for key, size in zip(best["key"].to_pylist(), best["size"].to_pylist()):
-        if size + _BYTES_PER_CHUNK <= room:
-            wanted.add(key)
-            room -= size + _BYTES_PER_CHUNK
-    if not wanted:
-        return {}
-
-    def wanted_in(text: bytes) -> list[bytes]:
-        return [chunk for chunk in chunks(text) if chunk_key(chunk) in wanted]
-
-    def entry_for(chunk: bytes) -> tuple[bytes, bytes]:
-        return chunk_key(chunk), tokenizer.encode(chunk).tobytes()
-
-    held = docs.select(over_values(wanted_in, utf8(text_col), "array<binary>").alias("chunks"))
-    distinct = held.select(F.explode("chunks").alias("chunk")).distinct()
-    entries = distinct.select(over_values(entry_for, F.col("chunk"), "key binary, ids binary").alias("entry"))
-    encoded = entries.select("entry.*").toArrow()
-    return dict(zip(encoded["key"].to_pylist(), encoded["ids"].to_pylist()))
-
-
-def assemble(text: bytes, tokenizer: ByteBpe, reused: Mapping[bytes, bytes]) -> np.ndarray:
-    """The ids of a text, from those of its reused chunks and of the stretches between them."""
-    parts = []
-    looked_up = ((chunk, reused.get(chunk_key(chunk))) for chunk in chunks(text))
-    for is_new, run in groupby(looked_up, lambda entry: entry[1] is None):
-        if is_new:
-            parts.append(tokenizer.encode(b"".join(chunk for chunk, _ in run)))
-        else:
-            parts += [np.frombuffer(packed, tokenizer.id_type) for _, packed in run]
+def list_chunks(text: bytes) -> list[tuple[bytes, int, int]]:
+    """The 128-bit hash, start and end of each chunk that is long enough to be worth its two joins."""
+    listed, start = [], 0
+    for chunk in chunks(text):
+        if len(chunk) >= _MIN_CHUNK_BYTES:
+            listed.append((hashlib.sha256(chunk).digest()[:16], start, start + len(chunk)))
+        start += len(chunk)
+    return listed
+
+
+def encode_shared_chunks(placed: PlacedRows, tokenizer: ByteBpe, text_col: str = "text") -> DataFrame:
+    """Rows of (place, start, end, ids) for every occurrence of a recurring chunk, each such chunk encoded once."""
+
+    def encode(text: bytes, own: list[tuple]) -> list[tuple[bytes, bytes]]:
+        return [(key, tokenizer.encode(text[start:end]).tobytes()) for key, start, end in own]
+
+    listed = over_values(list_chunks, utf8(text_col), "array<struct<key: binary, start: int, end: int>>")
+    per_text = placed.rows.select(placed.place.alias("place"), listed.alias("listed"))
+    occurrences = materialize(per_text.select("place", F.inline("listed")))
+    recurring = materialize(occurrences.groupBy("key").count().where("count > 1").select("key"))
+    shared = materialize(salted_join(occurrences, recurring, ["key"]))
+
+    firsts = shared.groupBy("key").agg(F.min(F.struct("place", "start", "end")).alias("first")).select("key", "first.*")
+    encoded = placed.over_notes(encode, utf8(text_col), firsts, "array<struct<key: binary, ids: binary>>")
+    tokens = materialize(placed.rows.select(encoded.alias("encoded")).select(F.inline("encoded")))
+    return salted_join(shared, tokens, ["key"]).select("place", "start", "end", "ids")
+
+
+def assemble(text: bytes, tokenizer: ByteBpe, reused: Iterable[tuple[int, int, bytes]]) -> np.ndarray:
+    """The ids of a text, from those of its reused chunks (start, end, ids) and of the stretches between them."""
+    parts, done = [], 0
+    for start, end, packed in sorted(reused):
+        if done < start:
+            parts.append(tokenizer.encode(text[done:start]))
+        parts.append(np.frombuffer(packed, tokenizer.id_type))
+        done = end
+    if done < len(text):
+        parts.append(tokenizer.encode(text[done:]))
     if len(parts) > 1:
         return _repair_joins(text, parts, tokenizer)
     return parts[0] if parts else np.zeros(0, tokenizer.id_type)

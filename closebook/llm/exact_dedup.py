@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.groups import elect, keep_elected, row_key, store_members
-from closebook.operators.skew import prefilter, salted_join
-from closebook.scratch import materialize, materialize_measured
+from closebook.llm.groups import elect, store_members
+from closebook.llm.row_notes import PlacedRows
+from closebook.operators.skew import salted_join
+from closebook.scratch import materialize
 
 PREFIX_BYTES = 256
 
@@ -25,55 +26,56 @@ def find_copies(
     text_col: str = "text",
     normalize: Normalizer = without_white_space,
     prefix_bytes: int = PREFIX_BYTES,
+    **carried: Column,
 ) -> DataFrame:
-    """Rows of (row_key, keep_id, group_size, kept), one per row of ``docs``; ``row_key.id`` is its id.
+    """Rows of (id, keep_id, group_size, kept) and any ``carried`` columns, one per row of ``docs``.
 
     Documents are copies when their normalised texts are equal. Of a group, the row with the most
     characters before normalisation stays, then the smallest id.
 
     A first scan notes each text's length and prefix hash. Documents alone at their length are
-    settled, then those alone at their length and prefix. Only the survivors are read again for a
-    SHA-256 of their full text, which is taken at the scan: no text is ever shuffled. Survivors too
-    many to broadcast are picked out just after hashing instead of just before.
+    settled, then those alone at their length and prefix. A second scan picks out the survivors by
+    their places, however many they are, and takes a SHA-256 of their full text. No text is shuffled.
 
     Null and blank texts are copies of each other. A null id loses against any other. Repeated rows
     are copies of which one is kept. No rows give no rows, and other columns are ignored.
     """
-    content = normalize(F.col(text_col)).cast("binary")
+    placed, content = PlacedRows(docs), normalize(F.col(text_col)).cast("binary")
     members = store_members(
-        docs,
+        placed.rows,
         id_col,
-        text_col,
+        own_place=placed.place,
         characters=F.coalesce(F.char_length(text_col), F.lit(0)),
         length=F.octet_length(content),
         prefix=F.xxhash64(F.substring(content, 1, prefix_bytes)),
+        **carried,
     )
-    survivors, _ = _not_alone(members, ["length"])
-    survivors, count = _not_alone(survivors, ["length", "prefix"])
+    narrow = members.drop(*carried).withColumnRenamed("own_place", "place")
+    survivors = _not_alone(_not_alone(narrow, ["length"]), ["length", "prefix"])
 
-    texts = docs.select(row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
-    wanted = prefilter(texts, survivors.select("row_key"), count)
-    digests = wanted.select("row_key", F.unhex(F.sha2(normalize(F.col("text")), 256)).alias("digest")).distinct()
-    hashed = materialize(salted_join(survivors, digests, ["row_key"]))
+    digests = placed.only(survivors).select(placed.place.alias("place"), F.unhex(F.sha2(content, 256)).alias("digest"))
+    hashed = materialize(survivors.join(digests, "place"))
 
     elected = elect(hashed, "digest", -F.col("characters")).select("serial", "keep_id", "group_size", "kept")
     return members.join(elected, "serial", "left").selectExpr(
-        "row_key",
-        "if(group_size IS NULL, row_key.id, keep_id) AS keep_id",
+        "id",
+        "if(group_size IS NULL, id, keep_id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
         "coalesce(kept, true) AS kept",
+        *carried,
     )
 
 
 def drop_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", normalize: Normalizer = without_white_space
 ) -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns unchanged."""
-    return keep_elected(docs, find_copies(docs, id_col, text_col, normalize), id_col, text_col)
+    """The rows that ``find_copies`` keeps, with all their columns unchanged. The others are skipped at the scan."""
+    placed = PlacedRows(docs)
+    verdicts = find_copies(placed.rows, id_col, text_col, normalize, place=placed.place)
+    return placed.unplaced(placed.without(verdicts.where("NOT kept")))
 
 
-def _not_alone(members: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
-    """The members that share their keys with another, and their number."""
+def _not_alone(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The members that share their keys with another."""
     shared = materialize(members.groupBy(keys).count().where("count > 1").select(keys))
-    survivors, seen = materialize_measured(salted_join(members, shared, keys), survivors="count(*)")
-    return survivors, seen["survivors"]
+    return materialize(salted_join(members, shared, keys))

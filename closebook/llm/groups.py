@@ -1,21 +1,15 @@
-"""Choosing the one document that stays of each group of copies, and removing the others."""
+"""Choosing the one document that stays of each group of copies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.columns import fresh_name
-from closebook.operators.skew import MAX_PREFILTER_KEYS, salted_join
-from closebook.scratch import materialize, materialize_measured
+from closebook.operators.skew import salted_join
+from closebook.scratch import materialize
 
 
-def row_key(id_col: str, text_col: str) -> Column:
-    """What finds a document again in a later scan, even where ids are null or repeated."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
-
-
-def store_members(docs: DataFrame, id_col: str, text_col: str, **columns: Column) -> DataFrame:
-    """One stored, narrow row per document: its ``row_key``, a unique ``serial`` and the given columns."""
-    members = docs.select(row_key(id_col, text_col).alias("row_key"), *(c.alias(name) for name, c in columns.items()))
+def store_members(docs: DataFrame, id_col: str, **columns: Column) -> DataFrame:
+    """One stored, narrow row per document: its ``id``, a unique ``serial`` and the given columns."""
+    members = docs.select(F.col(id_col).alias("id"), *(column.alias(name) for name, column in columns.items()))
     return materialize(members.withColumn("serial", F.monotonically_increasing_id()))
 
 
@@ -25,8 +19,8 @@ def elect(members: DataFrame, group: str, *preferences: Column) -> DataFrame:
     The member with the smallest ``preferences`` stays, then the one with the smallest id, null
     ids last. Exactly one row of a group is kept, even if it is repeated.
     """
-    doc_id = F.col("row_key.id")
-    rank = F.struct(*preferences, doc_id.isNull().alias("anonymous"), doc_id.alias("id"), "serial")
+    doc_id = F.col("id")
+    rank = F.struct(*preferences, doc_id.isNull().alias("anonymous"), "id", "serial")
     winners = members.groupBy(group).agg(F.min(rank).alias("winner"), F.count("*").alias("group_size"))
     judged = salted_join(members, materialize(winners.where("group_size > 1")), [group], "left")
     return judged.select(
@@ -35,24 +29,3 @@ def elect(members: DataFrame, group: str, *preferences: Column) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("winner.serial") == F.col("serial"), F.lit(True)).alias("kept"),
     )
-
-
-def keep_elected(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (row_key, kept) keep, with all their columns.
-
-    While the rows that go are few enough to broadcast their keys, no text is shuffled.
-    """
-    fates = verdicts.groupBy("row_key").agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
-    touched, seen = materialize_measured(fates.where("NOT all_stay"), keys="count(*)", repeated="count_if(one_stays)")
-    key = fresh_name()
-    keyed = docs.withColumn(key, row_key(id_col, text_col))
-
-    def keys_of(rows: DataFrame, count: int) -> DataFrame:
-        keys = rows.select(F.col("row_key").alias(key))
-        return F.broadcast(keys) if count <= MAX_PREFILTER_KEYS else keys
-
-    kept = keyed.join(keys_of(touched, seen["keys"]), key, "anti")
-    if seen["repeated"]:
-        repeated = keyed.join(keys_of(touched.where("one_stays"), seen["repeated"]), key, "semi")
-        kept = kept.union(repeated.dropDuplicates([key]))
-    return kept.drop(key)

@@ -15,7 +15,6 @@ from closebook.llm.chat import format_conversations, read_tagged_turns, tagged_t
 from closebook.llm.columns import constant
 from closebook.llm.decontamination import Benchmark, find_leaks
 from closebook.llm.exact_dedup import find_copies, without_white_space
-from closebook.llm.groups import row_key
 from closebook.llm.language_id import LanguageModel, identify_languages, train_language_model
 from closebook.llm.license_templates import BASE_PHRASES, NOTICES
 from closebook.llm.licenses import scan_licenses
@@ -81,12 +80,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those that equal it but for white space."""
-    docs = read_table(spark, data_dir, "documents")
-    digests = docs.select(
-        row_key("doc_id", "text").alias("row_key"), F.sha2(without_white_space(F.col("text")), 256).alias("text_sha256")
-    )
-    reported = find_copies(docs).join(digests.distinct(), "row_key")
-    return reported.selectExpr("row_key.id AS doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    digest = F.sha2(without_white_space(F.col("text")).cast("binary"), 256)
+    return find_copies(read_table(spark, data_dir, "documents"), text_sha256=digest).withColumnRenamed("id", "doc_id")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +101,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document repeat a benchmark item, which items, and what is left without them."""
+    """How many words of every document repeat a benchmark item, which items, and what is left without them.
+
+    An item without an id counts in ``n_items`` and adds nothing to the digest of the ids.
+    """
     benchmark = Benchmark.from_table(read_table(spark, data_dir, "benchmark"))
     return find_leaks(read_documents(spark, data_dir).select("doc_id", "text"), benchmark).select(
         "doc_id",
@@ -130,7 +128,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id among those that near fingerprints tie it to."""
     return find_near_copies(read_documents(spark, data_dir)).selectExpr(
-        "row_key.id AS doc_id",
+        "id AS doc_id",
         "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint",
         "keep_id AS component_id",
         "group_size",

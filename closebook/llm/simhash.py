@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from closebook.functions import ColumnOrName
 from closebook.llm.batches import blocks, over_values
 from closebook.llm.columns import utf8
-from closebook.llm.groups import elect, keep_elected, store_members
+from closebook.llm.groups import elect, store_members
 from closebook.llm.hamming import hamming_links
+from closebook.llm.row_notes import PlacedRows
 from closebook.operators.components import connected_components
 from closebook.operators.skew import salted_join
 from closebook.scratch import materialize
@@ -37,8 +38,9 @@ def find_near_copies(
     text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
+    **carried: Column,
 ) -> DataFrame:
-    """Rows of (row_key, fingerprint, keep_id, group_size, kept), one per row of ``docs``.
+    """Rows of (id, fingerprint, keep_id, group_size, kept) and any ``carried`` columns, one per row of ``docs``.
 
     Documents are linked when their fingerprints differ in at most ``max_distance`` bits. A group
     is all that links connect, and its smallest id stays. Equal fingerprints are searched once,
@@ -47,12 +49,13 @@ def find_near_copies(
     Texts without a word have fingerprint zero and are linked like any other. A null id loses
     against any other. Of repeated rows one is kept. No rows give no rows, and other columns are ignored.
     """
-    members = store_members(docs, id_col, text_col, fingerprint=simhash(text_col, shingle_words))
+    members = store_members(docs, id_col, fingerprint=simhash(text_col, shingle_words), **carried)
     components = connected_components(hamming_links(members, max_distance)).toDF("fingerprint", "component")
     grouped = salted_join(members, components, ["fingerprint"], "left").selectExpr(
         *members.columns, "coalesce(component, fingerprint) AS component"
     )
-    return elect(materialize(grouped), "component").select("row_key", "fingerprint", "keep_id", "group_size", "kept")
+    elected = elect(materialize(grouped), "component")
+    return elected.select("id", "fingerprint", "keep_id", "group_size", "kept", *carried)
 
 
 def drop_near_copies(
@@ -62,9 +65,10 @@ def drop_near_copies(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """The rows that ``find_near_copies`` keeps, with all their columns unchanged."""
-    verdicts = find_near_copies(docs, id_col, text_col, shingle_words, max_distance)
-    return keep_elected(docs, verdicts, id_col, text_col)
+    """The rows that ``find_near_copies`` keeps, with all their columns unchanged. No text is shuffled."""
+    placed = PlacedRows(docs)
+    verdicts = find_near_copies(placed.rows, id_col, text_col, shingle_words, max_distance, place=placed.place)
+    return placed.unplaced(placed.without(verdicts.where("NOT kept")))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

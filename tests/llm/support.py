@@ -21,7 +21,7 @@ SYLLABLES = {
     "fr": "eau oi é è que ment eux aux elle ier tre ré ç ai ou vi".split(),
 }
 # Names that the operators use for their own columns, and two that need quoting.
-CLASHING_NAMES = "score count key row_key serial kept hash label rule ids spans part content decoded a.b `c`".split()
+CLASHING_NAMES = "score count key place serial kept hash label rule ids spans part content decoded a.b `c`".split()
 
 
 def prose(words: int, seed: int = 0, language: str = "en") -> str:

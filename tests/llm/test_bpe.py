@@ -2,17 +2,19 @@
 
 import json
 import struct
-from itertools import pairwise
+from collections import Counter
+from itertools import accumulate, pairwise
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closebook.llm import bpe
-from closebook.llm.bpe import assemble, chunk_key, chunks, decode_ids, encode_shared_chunks, encode_texts
+from closebook.llm.bpe import assemble, chunks, decode_ids, encode_shared_chunks, encode_texts, list_chunks
+from closebook.llm.row_notes import PlacedRows
 from closebook.llm.tokenizer import ByteBpe
-from tests.llm.support import by_id, documents, prose, table, with_clashing_columns
+from tests.llm.support import by_id, documents, plan_of, prose, table, with_clashing_columns
 
 PIECES = [" ", "  ", "\n", "\n\n", "\u00a0", "\u2003", "'", "ll", "'s", " the", "re", "12", "é", " é", "😀"]
 PIECES += ["<|endoftext|>", "<|"]
@@ -24,11 +26,12 @@ TEXTS = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), min_siz
 def test_joins_are_repaired_wherever_the_cuts_fall(tokenizer, library_tokenizer, text, cuts):
     bounds = [0, *sorted(cut for cut in cuts if cut < len(text)), len(text)]
     parts = [text[start:end].encode() for start, end in pairwise(bounds)]
-    reused = {chunk_key(part): tokenizer.encode(part).tobytes() for part in parts}
-    with patch.object(bpe, "chunks", lambda _: iter(parts)):
-        ids = assemble(text.encode(), tokenizer, reused)
-    assert ids.tolist() == library_tokenizer.encode(text).ids
-    assert tokenizer.decode(ids) == text
+    spans = pairwise(accumulate(map(len, parts), initial=0))
+    reused = [(*span, tokenizer.encode(part).tobytes()) for span, part in zip(spans, parts)]
+    for some in (reused, reused[1::2]):
+        ids = assemble(text.encode(), tokenizer, some)
+        assert ids.tolist() == library_tokenizer.encode(text).ids
+        assert tokenizer.decode(ids) == text
 
 
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
@@ -38,21 +41,31 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     assert len(set(alone) - set(inside)) <= 3
 
 
-def test_shared_chunks_are_encoded_once_and_little_around_their_joins_again(spark, tokenizer):
-    shared, private = prose(3000), prose(3000, 1)
-    reused = encode_shared_chunks(documents(spark, [f"One {shared}", f"Another one {shared}", private]), tokenizer)
-    assert not any(chunk_key(chunk) in reused for chunk in chunks(private.encode()))
+def test_every_recurring_chunk_is_encoded_once_without_any_broadcast(spark, tokenizer, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [f"{prose(80, -number)} {prose(400, number % 150)}" for number in range(1, 450)]
+    counts = Counter(key for text in texts for key, _, _ in list_chunks(text.encode()))
+    recurring = [count for count in counts.values() if count > 1]
+    calls = spark.sparkContext.accumulator(0)
+    counting = SimpleNamespace(encode=lambda chunk: calls.add(1) or tokenizer.encode(chunk))
+    assert encode_shared_chunks(PlacedRows(documents(spark, texts)), counting).count() == sum(recurring)
+    assert calls.value == len(recurring) > 1000
+    assert "Exchange" not in plan_of(encode_texts(documents(spark, texts), tokenizer))
+
+
+def test_little_around_the_joins_of_reused_chunks_is_encoded_again(tokenizer):
+    text = prose(3000).encode()
+    reused = [(start, end, tokenizer.encode(text[start:end]).tobytes()) for _, start, end in list_chunks(text)]
     with patch.object(tokenizer, "encode", wraps=tokenizer.encode) as encode:
-        assemble(f"A third {shared}".encode(), tokenizer, reused)
-    assert sum(len(call.args[0]) for call in encode.call_args_list) < len(shared) / 5
+        assemble(text, tokenizer, reused)
+    assert sum(len(call.args[0]) for call in encode.call_args_list) < len(text) / 5
 
 
-@pytest.mark.parametrize("reused_bytes", [1 << 20, 3000])
-def test_odd_documents_encode_and_decode_as_in_the_library(spark, tokenizer, library_tokenizer, reused_bytes):
+def test_odd_documents_encode_and_decode_as_in_the_library(spark, tokenizer, library_tokenizer):
     passage = prose(2000, 0, "de")
     texts = [None, "", " ", passage, passage, f"x{passage}<|endoftext|>{passage}", prose(110_000), "天気" * 3000]
     texts += [passage.replace(" ", "")] * 2 + ["\n" * 1_100_000 + "end"]
-    encoded = encode_texts(with_clashing_columns(documents(spark, texts)), tokenizer, reused_bytes=reused_bytes)
+    encoded = encode_texts(with_clashing_columns(documents(spark, texts)), tokenizer)
     rows = by_id(encoded.withColumn("decoded", decode_ids("ids", tokenizer)))
     for row, expected in zip(rows, library_tokenizer.encode_batch([text or "" for text in texts]), strict=True):
         assert (row.ids, row.n_tokens, row.decoded) == (expected.ids, len(expected), row.text or "")

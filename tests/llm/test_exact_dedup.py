@@ -1,13 +1,34 @@
 """Exact deduplication, on made-up texts."""
 
+import random
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
-from closebook.llm import exact_dedup, groups
-from closebook.llm.exact_dedup import drop_copies, find_copies
+from closebook.llm.exact_dedup import drop_copies, find_copies, without_white_space
+from closebook.llm.row_notes import PlacedRows
+from closebook.llm.simhash import drop_near_copies
 from closebook.operators import skew
-from tests.llm.support import CLASHING_NAMES, bag, documents, prose, table, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, bag, documents, plan_of, prose, table, with_clashing_columns
+
+VERDICT = ("id", "keep_id", "group_size", "kept")
+
+
+@pytest.fixture
+def without_broadcasts(monkeypatch, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_PREFILTER_KEYS", 0)
 
-VERDICT = ("row_key.id", "keep_id", "group_size", "kept")
+
+def test_groups_equal_those_of_a_plain_dictionary(spark):
+    draw, groups = random.Random(4), defaultdict(list)
+    texts = ["".join(draw.choices("aé \n", k=draw.randint(0, 9))) for _ in range(600)]
+    for number, text in enumerate(texts):
+        groups["".join(text.split())].append(number)
+    winners = [(min(ids, key=lambda number: -len(texts[number])), ids) for ids in groups.values()]
+    found = find_copies(documents(spark, texts), normalize=without_white_space, prefix_bytes=2)
+    assert bag(found) == bag((number, winner, len(ids), number == winner) for winner, ids in winners for number in ids)
 
 
 def test_the_longest_original_stays_then_the_smallest_id(spark):
@@ -20,23 +41,29 @@ def test_the_longest_original_stays_then_the_smallest_id(spark):
     )
 
 
-def test_only_groups_that_survive_length_and_prefix_are_hashed_in_full(spark, monkeypatch):
-    hashed = []
+def test_only_groups_that_survive_length_and_prefix_are_hashed_in_full(spark, monkeypatch, without_broadcasts):
+    hashed, only = [], PlacedRows.only
 
     def watched(*arguments):
-        wanted = skew.prefilter(*arguments)
+        wanted = only(*arguments)
         hashed.extend(row.text for row in wanted.collect())
         return wanted
 
-    monkeypatch.setattr(exact_dedup, "prefilter", watched)
+    monkeypatch.setattr(PlacedRows, "only", watched)
     find_copies(documents(spark, ["alone at its length", "abcdX", "abcdY", "zzzzX"]), prefix_bytes=4)
     assert sorted(hashed) == ["abcdX", "abcdY"]
 
 
-def test_null_ids_repeated_rows_and_clashing_columns_without_any_broadcast(spark, monkeypatch, session_settings):
-    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "MAX_PREFILTER_KEYS", 0)
-    monkeypatch.setattr(groups, "MAX_PREFILTER_KEYS", 0)
+@pytest.mark.parametrize("drop", [drop_copies, drop_near_copies])
+def test_copies_are_skipped_at_the_scan_of_the_original_files(spark, tmp_path, without_broadcasts, drop):
+    documents(spark, [prose(30, number % 50) for number in range(200)]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = drop(docs.where("doc_id > 0"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 51)) and kept.columns == docs.columns
+    assert "Exchange" not in plan_of(kept) and sorted(kept.inputFiles()) == sorted(docs.inputFiles())
+
+
+def test_null_ids_repeated_rows_and_clashing_columns_without_any_broadcast(spark, without_broadcasts):
     rows = [(1, "twice"), (1, "twice"), (None, "twice"), (1, "other"), (None, "lone"), (None, None), (None, None)]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"))
     kept = drop_copies(docs)

@@ -51,7 +51,7 @@ def test_a_dense_cluster_costs_far_fewer_links_than_it_has_pairs(spark):
 def test_fingerprints_and_groups_equal_brute_force(spark):
     edited = [f"{prose(400, seed % 5)} {prose(seed % 9, seed)}" for seed in range(60)]
     texts = [None, "", " \n", "one", "One  TWO\x0bthree", "É é a\u00a0b c d", "a b c d e", prose(150_000), *edited]
-    found = by_id(find_near_copies(documents(spark, texts)).select("row_key.id", "fingerprint", "keep_id", "kept"))
+    found = by_id(find_near_copies(documents(spark, texts)).select("id", "fingerprint", "keep_id", "kept"))
     expected = [fingerprint(text) for text in texts]
     assert [row.fingerprint % 2**64 for row in found] == expected
     assert [row.keep_id for row in found] == smallest_connected(expected, 4)
