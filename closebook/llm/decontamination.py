@@ -1,39 +1,40 @@
 """Finding and removing benchmark passages in training text, with a suffix automaton of the test items."""
 
 import math
-import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 
-import pyarrow.dataset as ds
-import pyarrow.parquet as pq
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import arrow_uri, blocks, over_slices
+from closebook.llm.batches import blocks, over_slices, over_values
 from closebook.llm.columns import fresh_name, utf8, with_fields
-from closebook.llm.item_screen import ItemScreen
+from closebook.llm.item_screen import ItemScreen, item_runs, text_runs
+from closebook.llm.remains import NORMALIZED, Remains
+from closebook.llm.row_notes import PlacedRows
 from closebook.llm.suffix_automaton import SuffixAutomaton
-from closebook.scratch import scratch_path
+from closebook.operators.reshape import union_all
+from closebook.operators.skew import salted_join
+from closebook.scratch import materialize, materialize_measured
 
 SPAN_WORDS = 10
 MAX_HIT_SHARE = 0.5
 # An automaton takes about 120 times the text of its items. Raise this with the executors' memory.
 AUTOMATON_BYTES = 2 << 20
-# The most items that are sent to every executor, and that a task screens at once.
+# The most items that are sent to every executor.
 SUITE_BYTES = 64 << 20
 
 Item = tuple[str | None, bytes]
 Span = tuple[int, int]
 
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-# Lower-cases A to Z and turns every byte outside a word into a space.
-_NORMALIZED = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
 _BYTES_PER_ITEM = 100
-_ITEMS_PER_READ = 1024
 _SLICE_BYTES = 32 << 20
+# The bitmap of a stored benchmark's runs has 2^7 bits or more for each, up to 2^28 in all: 32 MiB.
+_BITMAP_BITS_PER_RUN = 7
+_MOST_BITMAP_BITS = 28
 _FINDINGS = """
     n_words long, n_hit long, spans array<struct<start: long, end: long>>, item_ids array<string>, clean_text string"""
 
@@ -45,10 +46,9 @@ class Benchmark:
     A match leaks when it reaches ``span_words`` consecutive words of an item, or ``item_coverage``
     of the item's words: by default an item shorter than ``span_words`` must occur whole.
 
-    Items within ``automaton_bytes`` form one automaton, through which every text streams. Larger
-    benchmarks are screened first, ``suite_bytes`` at a time: automata are then built only of the
-    items that a batch of texts might quote. The findings are the same at every size, the corpus is
-    read once, and memory stays bounded.
+    Items within ``automaton_bytes`` form one automaton, through which every text streams. More are
+    screened first: automata are then built only of the items that a batch of texts might quote.
+    The findings are the same at every size.
     """
 
     def __init__(
@@ -57,127 +57,179 @@ class Benchmark:
         span_words: int = SPAN_WORDS,
         item_coverage: float = 1.0,
         automaton_bytes: int = AUTOMATON_BYTES,
-        suite_bytes: int = SUITE_BYTES,
     ):
         if span_words < 1 or not 0 < item_coverage <= 1:
             raise ValueError("span_words must be at least 1, and item_coverage above 0 and at most 1")
-        self._span_words, self._item_coverage = span_words, item_coverage
-        self._automaton_bytes, self._suite_bytes = automaton_bytes, suite_bytes
-        stored = isinstance(items, _StoredItems)
-        self._items = items if stored else list(items)
-        self._size = items.size if stored else sum(map(_item_bytes, self._items))
+        self._span_words, self._item_coverage, self._automaton_bytes = span_words, item_coverage, automaton_bytes
+        self._items = list(items)
+        self._size = sum(map(_item_bytes, self._items))
 
     @classmethod
     def from_table(
         cls, items: DataFrame, id_col: str = "item_id", text_col: str = "text", suite_bytes: int = SUITE_BYTES, **limits
-    ) -> "Benchmark":
+    ) -> "Benchmark | StoredBenchmark":
         """Take a table of items of any size. Items without a word match nothing.
 
-        Up to ``suite_bytes`` they travel with the tasks. More than that are stored in the shared
-        folder, from which tasks stream them through PyArrow: it must be mounted, HDFS, S3 or GCS.
+        Up to ``suite_bytes`` they travel with the tasks. More than that stay a table, which is indexed once.
         """
         rows = items.select(F.col(id_col).cast("string").alias("id"), utf8(text_col).alias("text")).distinct()
-        size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
-        if size <= suite_bytes:
-            return cls(((row.id, bytes(row.text)) for row in rows.collect()), suite_bytes=suite_bytes, **limits)
-        folder = scratch_path(items.sparkSession, "benchmark")
-        rows.write.parquet(folder)
-        return cls(_StoredItems(arrow_uri(items.sparkSession, folder), size), suite_bytes=suite_bytes, **limits)
+        if (rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0) > suite_bytes:
+            return StoredBenchmark(rows, **limits)
+        return cls(((row.id, bytes(row.text)) for row in rows.collect()), **limits)
+
+    def with_findings(self, docs: DataFrame, text_col: str, name: str) -> DataFrame:
+        """Add, as the struct ``name``, what ``examine`` finds in each text."""
+        findings = over_slices(lambda texts: self.examine(texts.to_pylist()), utf8(text_col), _FINDINGS, _SLICE_BYTES)
+        return docs.withColumn(name, findings)
 
     def examine(self, texts: list[bytes]) -> list[tuple]:
         """Per text: its words, those hit, their spans, the items' ids, and the text without them if any."""
         found = self._find(texts)
-        remains = {number: _cut(texts[number], spans) for number, (spans, _) in enumerate(found) if spans}
-        # A cut brings new neighbours together, and they might form a passage in turn.
-        changed = list(remains)
-        while changed:
-            again = zip(changed, self._find([remains[number] for number in changed]))
-            cuts = {number: _cut(remains[number], spans) for number, (spans, _) in again if spans}
-            remains |= cuts
-            changed = list(cuts)
+        remains = {number: Remains(texts[number]) for number, (spans, _) in enumerate(found) if spans}
+        cuts = {number: [range(*span) for span in found[number][0]] for number in remains}
+        # A cut brings new neighbours together, and they might form a passage in turn. Only they are searched again.
+        while cuts:
+            reach = self._span_words - 1
+            joins = [(n, words) for n in cuts for words in remains[n].cut(chain.from_iterable(cuts[n]), reach)]
+            cuts = {}
+            for (number, words), (spans, _) in zip(joins, self._find([remains[n].spelled(at) for n, at in joins])):
+                for start, end in spans:
+                    cuts.setdefault(number, []).append(words[start:end])
+        clean = {number: left.text() for number, left in remains.items()}
         return [
-            (_count_words(text), sum(end - start for start, end in spans), spans, sorted(ids), remains.get(number))
-            for number, (text, (spans, ids)) in enumerate(zip(texts, found))
+            (_count_words(text), sum(end - start for start, end in spans), spans, _ids(items), clean.get(number))
+            for number, (text, (spans, items)) in enumerate(zip(texts, found))
         ]
 
-    def _find(self, texts: list[bytes]) -> list[tuple[list[Span], set[str]]]:
+    def windowed(self, texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], int]]:
+        """Each item's words, and how many of them in a row make a leak."""
+        for text in texts:
+            words = text.translate(NORMALIZED).split()
+            yield words, min(self._span_words, math.ceil(self._item_coverage * len(words)))
+
+    def _find(self, texts: list[bytes]) -> list[tuple[list[Span], set[Item]]]:
         found = [([], set()) for _ in texts]
         for items, automaton, quoting in self._searches(texts):
             for number in quoting:
-                spans, ids = found[number]
+                spans, sources = found[number]
                 covered, quoted = automaton.find(_words(texts[number]))
                 spans += covered
-                ids.update(items[item][0] for item in quoted)
-        return [(_merged(spans), ids - {None}) for spans, ids in found]
+                sources.update(items[item] for item in quoted)
+        return [(_merged(spans), sources) for spans, sources in found]
 
     def _searches(self, texts: list[bytes]) -> Iterator[tuple[list[Item], SuffixAutomaton, Iterable[int]]]:
         """Some items, their automaton and the positions of the texts to stream through it, until no leak is left."""
-        if self._size <= min(self._automaton_bytes, self._suite_bytes):
+        if self._size <= self._automaton_bytes:
             yield self._items, self._only_automaton, range(len(texts))
             return
-        for suite, screen in self._screens():
-            quoting, quoted = screen.suspects(map(_word_blocks, texts))
-            for items in _in_shares((suite[number] for number in quoted), self._automaton_bytes):
-                yield items, self._automaton(items), quoting
-
-    def _screens(self) -> Iterable[tuple[list[Item], ItemScreen]]:
-        if self._size <= self._suite_bytes:
-            return [(self._items, self._only_screen)]
-        return ((suite, ItemScreen(self._windowed(suite))) for suite in _in_shares(self._items, self._suite_bytes))
+        quoting, quoted = self._screen.suspects(map(_word_blocks, texts))
+        for items in _in_shares((self._items[number] for number in quoted), self._automaton_bytes):
+            yield items, self._automaton(items), quoting
 
     @cached_property
-    def _only_screen(self) -> ItemScreen:
-        return ItemScreen(self._windowed(self._items))
+    def _screen(self) -> ItemScreen:
+        return ItemScreen(self.windowed(text for _, text in self._items))
 
     @cached_property
     def _only_automaton(self) -> SuffixAutomaton:
         return self._automaton(self._items)
 
     def _automaton(self, items: list[Item]) -> SuffixAutomaton:
-        windowed = list(self._windowed(items))
+        windowed = list(self.windowed(text for _, text in items))
         return SuffixAutomaton([words for words, _ in windowed], [window for _, window in windowed])
 
-    def _windowed(self, items: list[Item]) -> Iterator[tuple[list[bytes], int]]:
-        """Each item's words, and how many of them in a row make a leak."""
-        for _, text in items:
-            words = text.translate(_NORMALIZED).split()
-            yield words, min(self._span_words, math.ceil(self._item_coverage * len(words)))
-
-
-@dataclass(frozen=True)
-class _StoredItems:
-    """Items in a Parquet folder, read anew each time that they are gone through."""
 
-    uri: str
-    size: int
-
-    def __iter__(self) -> Iterator[Item]:
-        stored = ds.dataset(self.uri)
-        for path in stored.files:
-            with pq.ParquetFile(path, filesystem=stored.filesystem) as file:
-                for batch in file.iter_batches(_ITEMS_PER_READ, use_threads=False):
-                    yield from zip(batch["id"].to_pylist(), batch["text"].to_pylist())
+class StoredBenchmark:
+    """A ``Benchmark`` too large to send to executors: a table of items (id, text), and one of their hashed runs.
 
+    A scan emits those runs of each text that pass a bitmap of bounded size. A join with the stored runs tells
+    which items a text might quote, and only those reach the task that holds it, as its automaton. The work
+    grows with corpus plus benchmark, and no text is shuffled but what is left of those that leak.
+    """
 
-def find_leaks(docs: DataFrame, benchmark: Benchmark, text_col: str = "text") -> DataFrame:
+    def __init__(self, items: DataFrame, **limits):
+        windowed = Benchmark([], **limits).windowed
+
+        def runs_of(texts: pa.Array) -> pa.Array:
+            runs, widths, owners = item_runs(windowed(texts.to_pylist()))
+            entries = pa.StructArray.from_arrays([runs.view(np.int64), widths.astype(np.int32)], ["run", "width"])
+            return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(texts) + 1)), entries)
+
+        self._limits, self._items = limits, materialize(items.withColumn("item", F.xxhash64("text")))
+        runs = over_slices(runs_of, F.col("text"), "array<struct<run: long, width: int>>")
+        listed = self._items.select("item", runs.alias("runs")).select("item", F.inline("runs"))
+        self._runs, seen = materialize_measured(listed, runs="count(*)", widths="collect_set(width)")
+        self._widths, bits = set(seen["widths"]), seen["runs"].bit_length() + _BITMAP_BITS_PER_RUN
+        self._shift = 64 - min(bits, _MOST_BITMAP_BITS)
+        slots = self._runs.selectExpr(f"shiftrightunsigned(run, {self._shift}) AS slot")
+        filled = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+        self._bitmap = np.zeros(1 << 58 - self._shift, np.uint64)
+        self._bitmap[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
+
+    def with_findings(self, docs: DataFrame, text_col: str, name: str) -> DataFrame:
+        """Add, as the struct ``name``, what ``Benchmark.examine`` finds in each text."""
+        placed = PlacedRows(docs)
+        found, unsettled = self._leaking(placed, text_col, placed.place)
+        remains, settled = found.select("origin", "findings.clean_text"), []
+        # The new neighbours at a cut might quote an item that wasn't in the text's automaton.
+        while unsettled:
+            again, unsettled = self._leaking(PlacedRows(remains), "clean_text", F.col("origin"))
+            settled.append(remains.join(again, "origin", "anti"))
+            remains = again.select("origin", "findings.clean_text")
+        notes = found.join(union_all([remains, *settled]), "origin").select(
+            F.col("origin").alias("place"), F.col("findings").withField("clean_text", F.col("clean_text")).alias("all")
+        )
+
+        def findings(text: bytes, own: list[tuple]) -> tuple:
+            return tuple(own[0][0].values()) if own else (_count_words(text), 0, [], [], None)
+
+        column = placed.over_notes(findings, utf8(text_col), notes, _FINDINGS)
+        return placed.unplaced(placed.rows.withColumn(name, column))
+
+    def _leaking(self, placed: PlacedRows, text_col: str, origin: Column) -> tuple[DataFrame, int]:
+        """Rows of (origin, findings) for the texts that leak, and their number."""
+        bitmap, shift, widths, limits = self._bitmap, self._shift, self._widths, self._limits
+
+        def passing_runs(text: bytes) -> list[int]:
+            passed = set()
+            for runs in text_runs(_word_blocks(text), widths):
+                slots = runs >> shift
+                passed.update(runs[bitmap[slots >> 6] >> (slots & 63) & 1 == 1].view(np.int64).tolist())
+            return list(passed)
+
+        def examine(text: bytes, suspects: list[Item]) -> tuple | None:
+            return Benchmark(suspects, **limits).examine([text])[0] if suspects else None
+
+        passing = over_values(passing_runs, utf8(text_col), "array<long>").alias("runs")
+        runs = placed.rows.select(placed.place.alias("place"), passing).selectExpr("place", "explode(runs) AS run")
+        pairs = materialize(salted_join(materialize(runs), self._runs, ["run"]).select("place", "item").distinct())
+        suspects = salted_join(pairs, self._items, ["item"]).select("place", "id", "text")
+        findings = placed.over_notes(examine, utf8(text_col), suspects, _FINDINGS)
+        examined = placed.rows.select(origin.alias("origin"), findings.alias("findings"))
+        leaking, seen = materialize_measured(examined.where("findings.n_hit > 0"), texts="count(*)")
+        return leaking, seen["texts"]
+
+
+def find_leaks(docs: DataFrame, benchmark: Benchmark | StoredBenchmark, text_col: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``clean_text`` to every document.
 
-    Whole texts are matched against the benchmark's automata, in one scan and without a shuffle.
+    Whole texts are matched against the benchmark's automata, in time proportional to their length.
     ``spans`` are the leaked stretches as (start, end) in words from 0, ``n_hit`` counts their words,
     and ``item_ids`` names their items as sorted, distinct strings. ``clean_text`` has a line break
     in the place of each span, and holds no leak.
 
-    A null text has no words and stays null. An item with a null id is removed but not named.
-    Repeated rows are each examined, no rows give no rows, an empty benchmark finds nothing, and
-    columns named like the added ones are replaced.
+    A null text has no words and stays null. Each item without an id is a null at the end of
+    ``item_ids``. Repeated rows are each examined, no rows give no rows, an empty benchmark finds
+    nothing, and columns named like the added ones are replaced.
     """
-    examined = with_fields(docs, _findings(text_col, benchmark))
+    name = fresh_name()
+    examined = with_fields(benchmark.with_findings(docs, text_col, name), F.col(name)).drop(name)
     return examined.withColumn("clean_text", F.coalesce("clean_text", text_col))
 
 
 def remove_leaks(
     docs: DataFrame,
-    benchmark: Benchmark,
+    benchmark: Benchmark | StoredBenchmark,
     text_col: str = "text",
     length_col: str | None = None,
     max_hit_share: float = MAX_HIT_SHARE,
@@ -189,15 +241,17 @@ def remove_leaks(
     """
     name = fresh_name()
     found = F.col(name)
-    examined = docs.withColumn(name, _findings(text_col, benchmark))
+    examined = benchmark.with_findings(docs, text_col, name)
     changes = {text_col: F.coalesce(found["clean_text"], text_col)}
     if length_col:
         changes[length_col] = F.coalesce(F.char_length(found["clean_text"]), length_col)
     return examined.where(found["n_hit"] <= max_hit_share * found["n_words"]).withColumns(changes).drop(name)
 
 
-def _findings(text_col: str, benchmark: Benchmark) -> Column:
-    return over_slices(lambda texts: benchmark.examine(texts.to_pylist()), utf8(text_col), _FINDINGS, _SLICE_BYTES)
+def _ids(items: set[Item]) -> list[str | None]:
+    """The distinct ids in order, then a null for each item that has none."""
+    ids = [item_id for item_id, _ in items]
+    return sorted(set(ids) - {None}) + [None] * ids.count(None)
 
 
 def _item_bytes(item: Item) -> int:
@@ -218,7 +272,7 @@ def _in_shares(items: Iterable[Item], share_bytes: int) -> Iterator[list[Item]]:
 
 
 def _word_blocks(text: bytes) -> Iterator[list[bytes]]:
-    return (block.split() for block in blocks(text.translate(_NORMALIZED)))
+    return (block.split() for block in blocks(text.translate(NORMALIZED)))
 
 
 def _words(text: bytes) -> Iterator[bytes]:
@@ -237,14 +291,3 @@ def _merged(spans: list[Span]) -> list[Span]:
         else:
             merged.append((start, end))
     return merged
-
-
-def _cut(text: bytes, spans: list[Span]) -> bytes:
-    """The text with a line break in the place of each span of words."""
-    words, pieces, passed, resume = _WORD.finditer(text), [], 0, 0
-    for start, end in spans:
-        first = next(islice(words, start - passed, None))
-        last = next(islice(words, end - start - 2, None)) if end - start > 1 else first
-        pieces.append(text[resume : first.start()])
-        passed, resume = end, last.end()
-    return b"\n".join([*pieces, text[resume:]])

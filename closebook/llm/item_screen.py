@@ -1,8 +1,12 @@
-"""Narrowing a large benchmark down to the items that some texts might quote, without ever missing one."""
+"""Narrowing a large benchmark down to the items that some texts might quote, without ever missing one.
+
+Short runs of each item's words are hashed, spaced so closely that every window holds a whole run. A text that
+has none of an item's runs can't hold one of its windows.
+"""
 
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -12,49 +16,53 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ItemScreen:
-    """The hashes of short runs of each item's words, spaced so closely that every window holds a whole run.
-
-    A text that has none of an item's runs can't hold one of its windows. Unlike an automaton, the
-    screen takes less memory than the items' text, and its cost per word hardly grows with their number.
-    """
+    """The runs of some items, in less memory than their text. Its cost per word hardly grows with their number."""
 
     def __init__(self, items: Iterable[tuple[Sequence[bytes], int]]):
         """Index items given as (words, window)."""
-        words, starts, widths, owners = array("I"), array("I"), array("B"), array("I")
-        for number, (item, window) in enumerate(items):
-            width = min(window, RUN_WORDS)
-            places = range(len(words), len(words) + len(item) - width + 1, window - width + 1) if item else ()
-            starts.extend(places)
-            widths.extend([width] * len(places))
-            owners.extend([number] * len(places))
-            words.extend(map(zlib.crc32, item))
-        words, starts, widths, self._owners = map(np.asarray, (words, starts, widths, owners))
-        runs = np.zeros(len(starts), np.uint64)
-        for offset in range(RUN_WORDS):
-            longer = widths > offset
-            runs[longer] = (runs[longer] + words[starts[longer] + offset]) * _HASH_MULTIPLIER
-        self._widths = set(np.unique(widths).tolist())
-        self._runs, self._run_numbers = np.unique(runs, return_inverse=True)
+        runs, widths, owners = item_runs(items)
+        order = runs.argsort()
+        self._runs, self._owners, self._widths = runs[order], owners[order], set(np.unique(widths).tolist())
 
     def suspects(self, texts: Iterable[Iterable[Sequence[bytes]]]) -> tuple[list[int], list[int]]:
         """The positions of the texts, each given in blocks of words, and of the items that share a run."""
-        quoting, quoted = set(), np.zeros(len(self._runs), bool)
-        for number, text in enumerate(texts if self._widths else ()):
-            for runs in self._runs_of(text):
+        quoting, quoted = set(), set()
+        for number, text in enumerate(texts):
+            for runs in text_runs(text, self._widths):
                 places = self._runs.searchsorted(runs)
                 shared = places[self._runs.take(places, mode="clip") == runs]
                 if len(shared):
                     quoting.add(number)
-                    quoted[shared] = True
-        return sorted(quoting), np.unique(self._owners[quoted[self._run_numbers]]).tolist()
-
-    def _runs_of(self, text: Iterable[Sequence[bytes]]) -> Iterator[np.ndarray]:
-        """The hashes of all runs of a text that are as wide as some item's."""
-        words = np.zeros(0, np.uint64)
-        for block in text:
-            words = np.concatenate([words[1 - RUN_WORDS :], np.fromiter(map(zlib.crc32, block), np.uint64, len(block))])
-            runs = np.zeros(len(words) + 1, np.uint64)
-            for width in range(1, max(self._widths) + 1):
-                runs = (runs[:-1] + words[width - 1 :]) * _HASH_MULTIPLIER
-                if width in self._widths:
-                    yield runs
+                    quoted.update(shared.tolist())
+        owners = (self._owners[first : self._runs.searchsorted(self._runs[first], "right")] for first in quoted)
+        return sorted(quoting), sorted({owner for some in owners for owner in some.tolist()})
+
+
+def item_runs(items: Iterable[tuple[Sequence[bytes], int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For items given as (words, window): the hash of each run, its width and the position of its item."""
+    words, starts, widths, owners = array("I"), array("I"), array("B"), array("I")
+    for number, (item, window) in enumerate(items):
+        width = min(window, RUN_WORDS)
+        places = range(len(words), len(words) + len(item) - width + 1, window - width + 1) if item else ()
+        starts.extend(places)
+        widths.extend([width] * len(places))
+        owners.extend([number] * len(places))
+        words.extend(map(zlib.crc32, item))
+    words, starts, widths, owners = map(np.asarray, (words, starts, widths, owners))
+    runs = np.zeros(len(starts), np.uint64)
+    for offset in range(RUN_WORDS):
+        longer = widths > offset
+        runs[longer] = (runs[longer] + words[starts[longer] + offset]) * _HASH_MULTIPLIER
+    return runs, widths, owners
+
+
+def text_runs(text: Iterable[Sequence[bytes]], widths: Collection[int]) -> Iterator[np.ndarray]:
+    """The hashes of all runs of the given widths in a text, which comes in blocks of words."""
+    words = np.zeros(0, np.uint64)
+    for block in text:
+        words = np.concatenate([words[1 - RUN_WORDS :], np.fromiter(map(zlib.crc32, block), np.uint64, len(block))])
+        runs = np.zeros(len(words) + 1, np.uint64)
+        for width in range(1, max(widths, default=0) + 1):
+            runs = (runs[:-1] + words[width - 1 :]) * _HASH_MULTIPLIER
+            if width in widths:
+                yield runs

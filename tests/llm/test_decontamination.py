@@ -1,19 +1,19 @@
 """Benchmark decontamination, against a search for every window. Items and documents are made up."""
 
-import pickle
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closebook.llm.batches import BLOCK_BYTES
-from closebook.llm.decontamination import Benchmark, find_leaks, remove_leaks
+from closebook.llm.decontamination import Benchmark, StoredBenchmark, find_leaks, remove_leaks
 from closebook.llm.item_screen import ItemScreen
 from tests.llm.support import bag, by_id, documents, leaks, prose, table, with_clashing_columns, words_of
 
 ITEMS = "item_id long, text string"
 TEXTS = st.lists(st.sampled_from(["a ", "A.", "b ", "é\n", "c_"]), max_size=25).map("".join)
-LIMITS = {"one automaton": {}, "screened": {"automaton_bytes": 20}, "several suites": {"suite_bytes": 250}}
+LIMITS = {"one automaton": {}, "screened": {"automaton_bytes": 20}}
 
 
 @pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
@@ -58,6 +58,14 @@ def test_the_screen_passes_only_the_texts_and_items_that_share_words():
 
 
 @pytest.mark.parametrize("limits", LIMITS.values(), ids=LIMITS)
+def test_deeply_nested_halves_of_an_item_take_linear_time(limits):
+    opening, closing = b"q0 q1 q2 q3 q4 ", b"q5 q6 q7 q8 q9 "
+    started = time.process_time()
+    [found] = Benchmark([("q", opening + closing)], **limits).examine([b"a " + opening * 20_000 + closing * 20_000])
+    assert found == (200_001, 10, [(99_996, 100_006)], ["q"], b"a \n ") and time.process_time() - started < 30
+
+
+@pytest.mark.parametrize("limits", [*LIMITS.values(), {"suite_bytes": 250}], ids=[*LIMITS, "stored"])
 def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, limits):
     item, long = prose(14, 1), prose(200_000)
     items = [(10, item), (9, item), (9, item), (None, "Short, SECRET!"), (3, None), (4, "...")]
@@ -68,7 +76,7 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_very_long_text(spark, limits):
         (0, 0, [], [], None),
         (0, 0, [], [], ""),
         (200_014, 14, [(200_000, 200_014)], ["10", "9"], f"{long}. \n"),
-        *[(4, 2, [(1, 3)], [], "a \n here")] * 2,
+        *[(4, 2, [(1, 3)], [None], "a \n here")] * 2,
         (9, 0, [], [], texts[5]),
     ]
 
@@ -89,11 +97,14 @@ def test_no_documents_and_no_items(spark):
     assert bag(remove_leaks(documents(spark, ["some text"]), nothing)) == bag([(0, "some text")])
 
 
-def test_items_too_large_to_send_to_executors_are_read_from_the_shared_folder(spark):
+def test_items_too_large_to_send_to_executors_are_indexed_once_and_joined(spark):
     items = table(spark, [(seed, prose(40, seed)) for seed in range(1000)], ITEMS)
-    docs = documents(spark, [f"{prose(30, -seed)} {prose(40, 37 * seed)}" for seed in range(1, 40)])
+    texts = [f"{prose(30, -seed)} {prose(40, 37 * seed)}" for seed in range(1, 40)]
+    outer = prose(40, 1).split()
+    docs = documents(spark, [*texts, " ".join(["a", *outer[:5], prose(40, 2), *outer[5:10], "b"])])
     stored = Benchmark.from_table(items, suite_bytes=20_000)
-    assert len(pickle.dumps(stored)) < 1000
-    found = by_id(find_leaks(docs, stored))
+    assert isinstance(stored, StoredBenchmark)
+    *found, nested = by_id(find_leaks(docs, stored))
     assert [row.item_ids for row in found] == [[str(37 * seed)] if 37 * seed < 1000 else [] for seed in range(1, 40)]
-    assert found == by_id(find_leaks(docs, Benchmark.from_table(items)))
+    assert (nested.item_ids, nested.clean_text) == (["2"], "a \n b")
+    assert [*found, nested] == by_id(find_leaks(docs, Benchmark.from_table(items)))
