@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 
 from closebook.llm.batches import blocks, over_values
 from closebook.llm.columns import utf8
+from closebook.llm.factorization import Machine, TermMatrix
 from closebook.llm.samples import SampleLimits, draw_sample, text_tag
 
 THRESHOLD = 0.5
-TRAINING_STEPS = 1500
+TRAINING_STEPS = 1000
 
 FACTORS = 8
-# The model keeps the terms that tell most on their own, and the commonest ones, which may tell only in pairs.
-TELLING_TERMS = 1536
-COMMON_TERMS = 512
 # A word's first bytes stand for its stem, in any language.
 STEM_BYTES = range(3, 9)
 
@@ -31,45 +29,34 @@ _WORD = re.compile(r"\w+")
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A term's value in a text, by the number of different words that have it. It levels off at 255 words.
 _TERM_VALUES = np.log2(1 + np.arange(256, dtype=np.float32))
-_BATCH_TEXTS = 128
-_LEARNING_RATE = 1.0
-_FACTOR_RATE = 0.1
-_WEIGHT_PENALTY = 0.5
-_FACTOR_PENALTY = 4.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known terms, with a weight and a row of ``factors`` for each."""
+    """A machine, and the sorted hashes of its terms. All other terms have come out at exactly zero."""
 
     terms: np.ndarray
-    bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+    machine: Machine
 
     @classmethod
     def fit(
         cls, sample: Sequence[tuple[bool, bytes]], factors: int = FACTORS, steps: int = TRAINING_STEPS, seed: int = 0
     ) -> "ToxicityModel":
-        """Train on (is toxic, text) pairs. With no pair at all, every text scores 0."""
+        """Train on all terms of some (is toxic, text) pairs. With no pair at all, every text scores 0."""
         if not sample:
-            return cls(np.zeros(0, np.uint32), -np.inf, np.zeros(0), np.zeros((0, factors)))
-        toxic = np.array([label for label, _ in sample], bool)
-        hashed = [hashed_terms(text) for _, text in sample]
-        terms = _choose_terms([hashes for hashes, _ in hashed], toxic)
-        word_counts = np.zeros((len(sample), len(terms)), np.uint8)
-        for row, found in zip(word_counts, hashed):
-            known, counts = _known_terms(terms, *found)
-            row[known] = counts
-        return cls(terms, *_descend(word_counts, toxic, factors, steps, np.random.default_rng(seed)))
+            return cls(np.zeros(0, np.uint32), Machine(-np.inf, np.zeros(0), np.zeros((0, factors))))
+        shuffled = [sample[number] for number in np.random.default_rng(seed).permutation(len(sample))]
+        matrix, terms = TermMatrix.of([hashed_terms(text) for _, text in shuffled])
+        toxic = np.array([label for label, _ in shuffled], np.float32)
+        machine, used = Machine.fit(matrix, toxic, terms % 2 == 1, factors, steps, seed)
+        return cls(terms[used], machine)
 
     def score(self, text: bytes) -> float:
         """From 0 to 1, higher where a whole text is likelier to be toxic."""
-        known, counts = _known_terms(self.terms, *hashed_terms(text))
-        values = _TERM_VALUES[counts]
-        vectors = self.factors[known] * values[:, None]
-        pairs = (np.square(vectors.sum(axis=0)).sum() - np.square(vectors).sum()) / 2
-        return float(_logistic(self.bias + float(self.weights[known] @ values + pairs)))
+        hashes, values = hashed_terms(text)
+        places = self.terms.searchsorted(hashes)
+        known = places < self.terms.searchsorted(hashes, "right")
+        return float(self.machine.only(places[known]).chances(values[known].astype(float)))
 
 
 def train_toxicity_model(
@@ -99,7 +86,7 @@ def score_toxicity(
 
     A word counts once however often and wherever it occurs, so that a long text doesn't dilute an
     insult. A stem counts by the logarithm of the different words that have it: one may be a harmless
-    look-alike, several seldom are. The model has a fixed size and nothing is shuffled.
+    look-alike, several seldom are. The sample bounds the model's size, and nothing is shuffled.
 
     A null or empty text has no term and gets the model's base score. Repeated rows are each scored,
     no rows give no rows, and columns named like the added ones are replaced.
@@ -109,7 +96,7 @@ def score_toxicity(
 
 
 def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted 32-bit hashes of a text's lower-cased words and stems, and how many different words have each."""
+    """The sorted 32-bit hashes of a text's lower-cased words (odd) and stems (even), and their values."""
     words = set()
     for block in blocks(text):
         distinct = " ".join(set(block.decode().lower().split()))
@@ -117,68 +104,7 @@ def hashed_terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     openings = np.fromiter(words, "S8", len(words)).view("<u8")
     stems = np.concatenate([openings[lengths >= length] & np.uint64(256**length - 1) for length in STEM_BYTES])
-    found = [np.fromiter(map(zlib.crc32, words), np.uint32, len(words)), stems * _HASH_MULTIPLIER >> 32]
-    hashes, counts = np.unique(np.concatenate(found, dtype=np.uint32), return_counts=True)
-    return hashes, np.minimum(counts, len(_TERM_VALUES) - 1).astype(np.uint8)
-
-
-def _known_terms(terms: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the known ones among ``hashes`` stand in the sorted ``terms``, and their counts."""
-    places = terms.searchsorted(hashes)
-    known = places < terms.searchsorted(hashes, "right")
-    return places[known], counts[known]
-
-
-def _choose_terms(hashed: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms most associated with the label, by chi-square, and the commonest ones."""
-    terms, counts = np.unique(np.concatenate(hashed), return_counts=True)
-    toxic_counts = np.zeros(len(terms))
-    for number in np.flatnonzero(toxic):
-        toxic_counts[terms.searchsorted(hashed[number])] += 1
-    association = np.square(toxic_counts - counts * toxic.mean()) / (counts * (len(toxic) + 1 - counts))
-    telling = np.argsort(-association, kind="stable")[:TELLING_TERMS]
-    common = np.argsort(-counts, kind="stable")[:COMMON_TERMS]
-    return terms[np.union1d(telling, common)]
-
-
-def _descend(
-    word_counts: np.ndarray, toxic: np.ndarray, factors: int, steps: int, random: np.random.Generator
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Minimise the logistic loss by proximal AdaGrad on mini-batches.
-
-    Lasso penalties on each weight and on each vector as a whole take the terms that explain
-    nothing to exactly zero; otherwise their noise would add up over a long text. The vectors'
-    penalty sets in gradually, because vectors that are all zero have no slope to leave by.
-    """
-    texts, terms = word_counts.shape
-    bias, weights = 0.0, np.zeros(terms, np.float32)
-    vectors = random.normal(0, 0.01, (terms, factors)).astype(np.float32)
-    bias_energy, weight_energy, vector_energy = 1e-4, np.full(terms, 1e-4, np.float32), np.full(terms, 1e-4, np.float32)
-    for step in range(steps):
-        batch = random.integers(texts, size=_BATCH_TEXTS)
-        x = _TERM_VALUES.take(word_counts[batch])
-        sums = x @ vectors
-        logits = bias + x @ (weights - np.square(vectors).sum(axis=1) / 2) + np.square(sums).sum(axis=1) / 2
-        error = (_logistic(logits) - toxic[batch]) / _BATCH_TEXTS
-        weight_slope = error @ x
-        vector_slope = x.T @ (error[:, None] * sums) - weight_slope[:, None] * vectors
-
-        bias_energy += float(error.sum()) ** 2
-        bias -= _LEARNING_RATE * float(error.sum()) / bias_energy**0.5
-        weight_energy += np.square(weight_slope)
-        rate = _LEARNING_RATE / np.sqrt(weight_energy)
-        weights = _shrunk((weights - rate * weight_slope)[:, None], rate * _WEIGHT_PENALTY / texts)[:, 0]
-        vector_energy += np.square(vector_slope).sum(axis=1)
-        rate = _FACTOR_RATE / np.sqrt(vector_energy)
-        vectors = _shrunk(vectors - rate[:, None] * vector_slope, rate * _FACTOR_PENALTY / texts * (step + 1) / steps)
-    return bias, weights, vectors
-
-
-def _shrunk(rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """Shorten each row by its amount, down to zero."""
-    lengths = np.linalg.norm(rows, axis=1)
-    return rows * (1 - amounts / np.maximum(lengths, amounts))[:, None]
-
-
-def _logistic(logits: np.ndarray | float) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
+    whole = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    found = np.concatenate([whole | 1, stems * _HASH_MULTIPLIER >> 33 << 1], dtype=np.uint32)
+    hashes, counts = np.unique(found, return_counts=True)
+    return hashes, _TERM_VALUES.take(counts, mode="clip")
