@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.batches import BETWEEN_CHARACTERS, blocks, over_values
+from closebook.llm.batches import BETWEEN_CHARACTERS, BLOCK_BYTES, blocks, over_values
 from closebook.llm.columns import utf8, with_fields
+from closebook.llm.familiarity import Familiarity
 from closebook.llm.samples import SampleLimits, draw_sample, text_tag
 
 UNDETERMINED = "und"
@@ -34,13 +35,15 @@ class LanguageModel:
     """Subword embeddings and a softmax over ``languages`` and a last class that means none of them.
 
     An average forgets how much text it rests on, so the logits are scaled by ``sharpness`` times
-    the number of subwords to the power ``length_power``. Calibration fits those two.
+    the number of subwords to the power ``length_power``. Calibration fits those two. A softmax only
+    ranks the classes that it knows, so its chances are multiplied by that of being in a learned language at all.
     """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    familiarity: Familiarity
     sharpness: float = 1.0
     length_power: float = 0.0
 
@@ -57,7 +60,8 @@ class LanguageModel:
         random = np.random.default_rng(seed)
         weights = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages) + 1)).astype(np.float32)
         embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
-        model = cls(languages, embeddings, weights, np.zeros(len(languages) + 1, np.float32))
+        familiarity = Familiarity.fit(training, _subwords_by_block, 1 << BUCKET_BITS)
+        model = cls(languages, embeddings, weights, np.zeros(len(languages) + 1, np.float32), familiarity)
         if not languages:
             return model
         model._descend(training, min(steps, 200 * len(sample)), random)
@@ -69,9 +73,11 @@ class LanguageModel:
             return UNDETERMINED, 0.0, True
         if not self.languages:
             return UNDETERMINED, 0.0, False
-        chances = self._chances(*self._logits(_subwords_by_block(text)))[:-1]
+        kept = list(_subwords_by_block(text)) if len(text) <= BLOCK_BYTES else None
+        chances = self._chances(*self._logits(kept or _subwords_by_block(text)))[:-1]
         best = chances.argmax()
-        return self.languages[best], float(chances[best]), bool(chances[best] < min_score)
+        score = float(chances[best]) * self.familiarity.chance(best, kept or _subwords_by_block(text))
+        return self.languages[best], score, score < min_score
 
     def _logits(self, parts: Iterable[np.ndarray]) -> tuple[np.ndarray, int]:
         total, count = np.zeros(DIMENSIONS), 0

@@ -2,11 +2,15 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from closebook.llm.language_id import drop_unidentified, identify_languages, train_language_model
+from closebook.llm.factorization import Machine
+from closebook.llm.language_id import LanguageModel, drop_unidentified, identify_languages, train_language_model
 from closebook.llm.samples import SampleLimits, draw_sample, text_tag
 from closebook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tests.llm.support import SYLLABLES, bag, by_id, documents, prose, table, with_clashing_columns
@@ -22,6 +26,12 @@ def language_model(spark):
     return train_language_model(table(spark, rows + odd, LABELLED), steps=6000)
 
 
+@pytest.fixture(scope="module")
+def corpus(data_dir):
+    rows = pq.read_table(data_dir / "sf0.1" / "documents.parquet", columns=["lang", "text"]).to_pylist()
+    return [(row["lang"], row["text"].encode()) for row in rows]
+
+
 def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     rows = [("en", prose(20, seed)) for seed in range(600)] + [("de", prose(20, seed, "de")) for seed in range(60)]
     rows += [("en", "one copy")] * 400 + [("fr", "rare"), (None, "unlabelled")]
@@ -44,6 +54,35 @@ def test_unseen_texts_get_their_language(language_model):
         assert {(found, rejected) for found, _, rejected in predictions} == {(language, False)}
 
 
+def test_a_prediction_is_the_softmax_of_the_mean_embedding_of_the_listed_subwords(language_model):
+    model, text = language_model, f"{prose(2, 7, 'de').upper()}, 42 {prose(2, 7)}!"
+    words = [f" {word} " for word in text.lower().replace(", 42", "").removesuffix("!").split()]
+    subwords = [word[at : at + size] for word in words for size in range(1, 5) for at in range(len(word) - size + 1)]
+    buckets = [
+        sum(ord(letter) * 0x9E3779B1**power for power, letter in enumerate(reversed(subword), 1)) % 2**32 >> 15
+        for subword in subwords
+        if subword != " "
+    ]
+    logits = np.mean([model.embeddings[bucket] for bucket in buckets], axis=0) @ model.weights + model.bias
+    powers = np.exp(logits * model.sharpness * (len(buckets) / 1000) ** model.length_power)
+    best = powers[:-1].argmax()
+    score = powers[best] / powers.sum() * model.familiarity.chance(best, [np.array(buckets)])
+    assert model.predict(text.encode())[:2] == (model.languages[best], pytest.approx(score, rel=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(language_model):
+    undecided = replace(language_model, weights=language_model.weights * 0, bias=language_model.bias * 0)
+    assert undecided.predict(prose(30, 5, "fr").encode())[::2] == ("de", True)
+
+
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_a_language_that_was_never_learned_is_rejected(corpus, left_out):
+    model = LanguageModel.fit([pair for pair in corpus[:800] if pair[0] != left_out], steps=3000)
+    verdicts = [(language == left_out, model.predict(text)[2]) for language, text in corpus[800:1400]]
+    assert np.mean([rejected for foreign, rejected in verdicts if foreign]) > 0.9
+    assert np.mean([rejected for foreign, rejected in verdicts if not foreign]) < 0.01
+
+
 def test_scores_are_calibrated_on_single_words(language_model):
     cases = [(language, prose(1, seed, language)) for language in SYLLABLES for seed in range(1000, 1300)]
     predictions = [(language, *language_model.predict(text.encode())) for language, text in cases]
@@ -86,6 +125,39 @@ def test_factors_learn_pairs_that_no_additive_weights_can():
     assert accuracy(factors=0) < 0.65
 
 
+def test_chances_and_slopes_equal_those_of_an_explicit_sum_over_pairs():
+    draw = np.random.default_rng(3)
+    x, labels = draw.choice([0, 1, 2.5], (6, 5)), draw.integers(2, size=6)
+    machine = Machine(0.3, draw.normal(0, 0.3, 5), draw.normal(0, 0.3, (5, 3)))
+
+    def chances(vectors):
+        pairs = sum(x[:, a] * x[:, b] * (vectors[a] @ vectors[b]) for a, b in combinations(range(5), 2))
+        return 1 / (1 + np.exp(-machine.bias - x @ machine.weights - pairs))
+
+    def loss(vectors):
+        return -np.log(np.where(labels, chances(vectors), 1 - chances(vectors))).sum()
+
+    assert machine.chances(x) == pytest.approx(chances(machine.vectors))
+    nudges = 1e-6 * np.eye(15).reshape(15, 5, 3)
+    numeric = [(loss(machine.vectors + nudge) - loss(machine.vectors - nudge)) / 2e-6 for nudge in nudges]
+    assert machine.slopes(x, labels).vectors.ravel() == pytest.approx(numeric, abs=1e-5)
+
+
+def test_eighty_words_that_tell_only_in_pairs_are_found_in_whole_documents(corpus):
+    draw, cases = random.Random(6), []
+    words = ["".join(draw.choices("bcdfgkpvwxz", k=7)).encode() for _ in range(80)]
+    for _, text in corpus[5000:]:
+        insult, group = draw.randrange(40), draw.randrange(40, 80)
+        cases.append((insult % 2 == group % 2, b" ".join([words[insult], text, words[group]])))
+
+    def accuracy(factors):
+        model = ToxicityModel.fit(cases[:4000], factors)
+        return np.mean([(model.score(text) >= 0.5) == toxic for toxic, text in cases[4000:]])
+
+    assert accuracy(factors=8) > 0.95
+    assert accuracy(factors=0) < 0.6
+
+
 def test_several_forms_of_an_insult_tell_more_than_one_look_alike():
     def text(seed, forms):
         endings = random.Random(seed).sample(range(10_000), forms)
