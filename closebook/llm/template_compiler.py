@@ -120,8 +120,8 @@ def _fold_expression(expression: Expression, known: Mapping[str, Any]) -> Expres
             return Constant(known[name])
         case Choice(test, then, otherwise):
             if isinstance(test := _fold_expression(test, known), Constant):
-                return _fold_expression(then if test.value else otherwise, known)
-            return Choice(test, _fold_expression(then, known), _fold_expression(otherwise, known))
+                return _fold_expression((then if test.value else otherwise) or test, known)
+            return Choice(test, *(part and _fold_expression(part, known) for part in (then, otherwise)))
         case Apply(function, arguments):
             arguments = tuple(_fold_expression(argument, known) for argument in arguments)
             if not all(isinstance(argument, Constant) for argument in arguments):
@@ -176,6 +176,12 @@ def _generate_expression(expression: Expression, names: set[str]) -> Callable[[d
         case Apply(function, arguments):
             left, right = (_generate_expression(argument, names) for argument in arguments)
             return lambda scope: function(left(scope), right(scope))
+        case Choice(test, None, otherwise):
+            left, right = (_generate_expression(part, names) for part in (test, otherwise))
+            return lambda scope: left(scope) or right(scope)
+        case Choice(test, then, None):
+            left, right = (_generate_expression(part, names) for part in (test, then))
+            return lambda scope: left(scope) and right(scope)
         case Choice(test, then, otherwise):
             holds, if_so, if_not = (_generate_expression(part, names) for part in (test, then, otherwise))
             return lambda scope: if_so(scope) if holds(scope) else if_not(scope)

@@ -49,11 +49,11 @@ class Apply:
 
 @dataclass(frozen=True)
 class Choice:
-    """One of two expressions, the other not being evaluated."""
+    """One of two expressions, the other not being evaluated. None stands for the value of the test itself."""
 
     test: "Expression"
-    then: "Expression"
-    otherwise: "Expression"
+    then: "Expression | None"
+    otherwise: "Expression | None"
 
 
 @dataclass(frozen=True)
@@ -167,11 +167,11 @@ class _Tokens:
 
     def _either(self) -> Expression:
         left = self._both()
-        return Choice(left, Constant(True), Apply(bool, (self._either(),))) if self.accept("or") else left
+        return Choice(left, None, self._either()) if self.accept("or") else left
 
     def _both(self) -> Expression:
         left = self._negation()
-        return Choice(left, Apply(bool, (self._both(),)), Constant(False)) if self.accept("and") else left
+        return Choice(left, self._both(), None) if self.accept("and") else left
 
     def _negation(self) -> Expression:
         return Apply(operator.not_, (self._negation(),)) if self.accept("not") else self._binary(0)

@@ -35,6 +35,7 @@ def in_loop(body):
         ("{{ m['content'] | trim | length }}{{ ',' if not loop.last }}", "2,3"),
         ("{% if loop.index0 % 2 == 1 %}odd{% elif 'h' in m.content %}h{% else %}no{% endif %}", "hodd"),
         ("{{ loop.first or m.role == 'x' and false }}{{ n_turns - (1 + 1) }}", "True0False0"),
+        ("{{ m.content or 'empty' }}{{ m.name or '?' }}{{ loop.index0 and m.role }}{{ 0 or 7 }}", " hi ?07yes?bot7"),
         ("a \n {#- note -#} b {{- '}}\\n' -}} c", "ab}}\nc" * 2),
         ("{{ m.__class__ }}{{ m.content.upper }}{{ none }}", ""),
     ],
