@@ -30,6 +30,23 @@ _GNU_WORDINGS = (
     "under the terms of the {{%s}} as published by the Free Software Foundation, either {{%s}} of the License",
 )
 
+# The SPDX identifiers of the licences below, by label.
+_SPDX_IDS = {
+    "mit": "MIT",
+    "apache-2": "Apache-2.0",
+    "bsd": "BSD",
+    "isc": "ISC",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "lgpl-2.1": "LGPL-2.1",
+    "lgpl-3": "LGPL-3.0",
+    "agpl-3": "AGPL-3.0",
+}
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_ATTRIBUTION_WORDINGS = ("{{CC BY %s}}", "{{Creative Commons Attribution %s}} License")
+
 # The opening words of well-known public licences and their usual notices.
 NOTICES = (
     Template(
@@ -37,6 +54,7 @@ NOTICES = (
         "{{Permission is hereby granted, free of charge}}, to any person obtaining a copy of this software and "
         "associated documentation files (the Software), to deal in the Software {{without restriction}}",
     ),
+    Template("apache-2", "{{Apache License 2.0}}"),
     Template("apache-2", "a copy of the License at http://www.{{apache.org/licenses/LICENSE-2.0}}"),
     Template(
         "bsd",
@@ -51,13 +69,16 @@ NOTICES = (
     Template("mpl-2", "subject to the terms of the {{Mozilla Public License}}, v. {{2.0}}"),
     Template("unlicense", "This is {{free and unencumbered software}} released into the {{public domain}}"),
     Template("cc0", "{{CC0 1.0}} Universal"),
-    Template("cc-by", "{{CC BY 4.0}}"),
-    Template("cc-by", "{{Creative Commons Attribution 4.0}} International License"),
+    *(Template("cc-by", text % version) for version in _CREATIVE_COMMONS_VERSIONS for text in _ATTRIBUTION_WORDINGS),
+    Template("cc-by-nd", "{{CC BY-ND}}"),
+    Template("cc-by-nd", "{{Creative Commons Attribution-NoDerivatives}} License"),
+    Template("cc-by-nd", "{{Creative Commons Attribution-NoDerivs}} License"),
     Template("cc-by-sa", "{{CC BY-SA}}"),
     Template("cc-by-sa", "{{Creative Commons Attribution-ShareAlike}} License"),
     Template("cc-by-nc", "{{Creative Commons Attribution-NonCommercial}} License"),
     Template("all-rights-reserved", "{{All rights reserved}}"),
     *(Template(label, text % (name, version)) for label, name, version in _GNU_LICENCES for text in _GNU_WORDINGS),
+    *(Template(label, "{{SPDX-License-Identifier: %s}}" % identifier) for label, identifier in _SPDX_IDS.items()),
 )
 
 TEMPLATES = BASE_PHRASES + NOTICES

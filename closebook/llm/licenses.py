@@ -44,8 +44,9 @@ def scan_licenses(
     the template's position in ``templates``, and the IDF-weighted share of its words found around
     there, at least ``min_score``. ``labels`` is distinct and sorted; ``score`` is the best, or 0.
 
-    A null or empty text has no words and no match. Repeated rows are each scanned, no rows give no
-    rows, and columns named like the added ones are replaced.
+    A null or empty text has no words and no match. A long one is scanned whole, in time and memory
+    proportional to its words. Repeated rows are each scanned, no rows give no rows, and columns named
+    like the added ones are replaced.
     """
     words = F.regexp_extract_all(ascii_lower(F.coalesce(text_col, F.lit(""))), F.lit(_WORD), 0)
     vocabulary = sorted({word for template in templates for word in _words(template.text)})

@@ -33,8 +33,9 @@ def judge_urls(
     host may hold any share of the pages. Rules beyond ``rules_per_pass`` take further passes.
 
     A URL that is null or has no ``://`` has an empty host and path, which no rule fits. Rules
-    without a host or a verdict are ignored, and a null path fits every path. Repeated pages are
-    each judged, no pages give no rows, and columns named like the added ones are replaced.
+    without a host or a verdict are ignored, and a null path fits every path. A very long URL
+    has no more keys than the rules have shapes. Repeated pages are each judged, no pages give no
+    rows, and columns named like the added ones are replaced.
     """
     listed, seen = materialize_measured(_rule_keys(rules), rules="count(*)", unknown="max(unknown_verdict)")
     if unknown := {default, seen["unknown"]} - {None, *VERDICTS}:

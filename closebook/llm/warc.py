@@ -66,8 +66,9 @@ def write_archives(
     An archive appears only once complete, under a name derived from its bytes, and counts only if
     the index names it. Spark commits the index, so a retried task can't lose or double a record.
 
-    Null html is an empty payload. A page with a null id is never referred to. Repeated rows each
-    get the same record. No pages give an empty index, and other columns are ignored.
+    Null html is an empty payload. A very long page is one record, even beyond ``archive_bytes``. A page
+    with a null id is never referred to. Repeated rows each get the same record. No pages give an empty
+    index, and other columns are ignored.
     """
     spark = pages.sparkSession
     target = _archive_folder(spark, folder)

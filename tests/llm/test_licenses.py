@@ -27,6 +27,17 @@ def test_each_template_finds_its_own_label_and_no_other(spark):
     assert not re.search("Join|Exchange|Python", plan_of(scanned))
 
 
+def test_the_commonest_short_notices(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "Apache License 2.0": "apache-2",
+        "CC BY-ND 4.0": "cc-by-nd",
+        "(CC BY 3.0)": "cc-by",
+    }
+    assert {row.text: row.labels[0] for row in scan_licenses(documents(spark, notices)).collect()} == notices
+
+
 def test_a_notice_may_be_reworded_but_not_in_its_key_phrases(spark):
     notice = "under the terms of the GNU General Public License as published by the Free Software Foundation"
     notice += ", either version 3"
