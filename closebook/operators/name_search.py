@@ -19,10 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators import name_traces
-from closebook.operators.name_score import REMOTE_BEYOND, SHARED_WORD_SCORE, UNEVEN_FROM, comparable, with_name_score
+from closebook.operators.name_offers import (
+    Scorer,
+    as_matches,
+    best_of,
+    distinct_names,
+    identical,
+    scored,
+    sharing_a_word,
+)
+from closebook.operators.name_score import SHARED_WORD_SCORE
 from closebook.operators.overlap import Balancing, overlap_join
 from closebook.operators.reshape import union_all
-from closebook.operators.skew import salted_join, spread
+from closebook.operators.skew import spread
 from closebook.scratch import materialize, materialize_measured
 from closebook.session import in_parallel
 
@@ -41,7 +50,11 @@ _NAME_BYTES_PER_TASK = 24 << 10
 
 
 def best_matches(
-    wanted: DataFrame, master: DataFrame, threshold: float = MATCH_THRESHOLD, balancing: Balancing = Balancing()
+    wanted: DataFrame,
+    master: DataFrame,
+    threshold: float = MATCH_THRESHOLD,
+    balancing: Balancing = Balancing(),
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """Match the normalised names in ``wanted`` (name) to those in ``master`` (name, id).
 
@@ -51,14 +64,16 @@ def best_matches(
 
     The search is exact at every threshold; a higher one lets fewer pairs meet. ``master`` is read
     twice, so it should come from storage.
+
+    A ``scorer`` takes the place of the built-in score, and the threshold applies to it. It sees every
+    pair that the built-in score would accept for more than one shared word. Identical names score 100.
     """
     if not MATCH_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The search is built for thresholds from {MATCH_THRESHOLD} to 100, got {threshold}")
     (names, unknown, known), gram_counts = in_parallel(
-        master.sparkSession, [partial(_distinct_names, wanted, master), partial(name_traces.common_grams, master)]
+        master.sparkSession, [partial(distinct_names, wanted, master), partial(name_traces.common_grams, master)]
     )
-    identical = names.where("wanted AND NOT on_left")
-    found = [identical.selectExpr("name", "name AS match", "last_id AS match_id", "100D AS score")]
+    found, search = [identical(names)], partial(_search, balancing=balancing, scorer=scorer)
     if not unknown * known:
         return found[0]
 
@@ -75,25 +90,12 @@ def best_matches(
     for floor in strict:
         if unknown <= MANY_NAMES and not _draws_many(_allowed(traces, allowances[threshold]), unknown, known):
             break
-        found.append(_search(_allowed(traces, allowances[floor]), floor, unknown * known, balancing))
+        found.append(search(_allowed(traces, allowances[floor]), floor, unknown * known))
         unsettled, seen = materialize_measured(
             traces.where("on_left").join(found[-1], "name", "anti"), names="count_if(role = 'outer')"
         )
         traces, unknown = traces.where("NOT on_left").unionByName(unsettled), seen["names"]
-    return union_all([*found, _search(_allowed(traces, allowances[threshold]), threshold, unknown * known, balancing)])
-
-
-def _distinct_names(wanted: DataFrame, master: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each name once, ``on_left`` if no master carries it; then the numbers of such names and of the others."""
-    both = union_all([wanted.selectExpr("name", "true AS wanted"), master.select("name", "id")])
-    distinct = both.groupBy("name").agg(
-        F.expr("count(wanted) > 0 AS wanted"),
-        F.expr("count(id) = 0 AS on_left"),
-        F.expr("min(id) AS first_id"),
-        F.expr("max(id) AS last_id"),
-    )
-    names, seen = materialize_measured(distinct, unknown="count_if(on_left AND name != '')", known="count(first_id)")
-    return names.where("name != ''"), seen["unknown"], seen["known"]
+    return union_all([*found, search(_allowed(traces, allowances[threshold]), threshold, unknown * known)])
 
 
 def _allowed(traces: DataFrame, allowance: str) -> DataFrame:
@@ -107,39 +109,10 @@ def _draws_many(rows: DataFrame, unknown: int, known: int) -> bool:
     return overlap_join(trial, name_traces.screen()).count() / (left * right) > MANY_CANDIDATES_PER_NAME * unknown
 
 
-def _search(rows: DataFrame, floor: float, possible_pairs: int, balancing: Balancing) -> DataFrame:
+def _search(rows: DataFrame, floor: float, pair_count: int, balancing: Balancing, scorer: Scorer | None) -> DataFrame:
     """The best match of each unknown name that has one at ``floor`` or above."""
-    offers = _scored(
-        overlap_join(rows, name_traces.screen(), balancing if possible_pairs > balancing.from_pairs else None)
-    )
-    if floor <= SHARED_WORD_SCORE:
-        offers = offers.unionByName(_sharing_a_word(rows.where("role = 'outer'")))
-    return materialize(_best_of(offers, floor))
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    candidates = pairs.selectExpr(
-        "left_name AS name", "right_name AS match", "right_first_id AS first_id", "right_last_id AS match_id"
-    )
-    return with_name_score(candidates, "name", "match")
-
-
-def _sharing_a_word(names: DataFrame) -> DataFrame:
-    """Offer each unknown name, per word and uneven length, the first master name that has that word."""
-    words = names.selectExpr("*", "explode(array_distinct(split(name, ' '))) AS word")
-    firsts = (
-        words.where("NOT on_left")
-        .groupBy("word", F.expr("length(name) AS match_length"))
-        .agg(F.expr("min(struct(first_id, last_id AS match_id, name AS match)) AS first"))
-    )
-    stretch = "greatest(length(name), match_length) / least(length(name), match_length)"
-    offers = salted_join(words.where("on_left").select("name", "word"), firsts, ["word"])
-    offers = offers.where(f"{stretch} BETWEEN {UNEVEN_FROM} AND {REMOTE_BEYOND}")
-    return offers.selectExpr("name", "first.*", f"{SHARED_WORD_SCORE}D AS score")
-
-
-def _best_of(offers: DataFrame, floor: float) -> DataFrame:
-    """Each name's best offer, if it reaches ``floor``."""
-    ranked = offers.withColumn("behind", -comparable())
-    best = ranked.groupBy("name").agg(F.expr("min(struct(behind, first_id, match, match_id, score)) AS best"))
-    return best.where(f"-best.behind >= {floor}").select("name", "best.match", "best.match_id", "best.score")
+    pairs = overlap_join(rows, name_traces.screen(), balancing if pair_count > balancing.from_pairs else None)
+    offers = scored(pairs, scorer)
+    if floor <= SHARED_WORD_SCORE and not scorer:
+        offers = offers.unionByName(sharing_a_word(rows.where("role = 'outer'")))
+    return materialize(as_matches(best_of(offers, floor)))

@@ -1,19 +1,24 @@
 """Matching legacy customers (cdcli, rscli, siret) to the CRM (client_id, libelle, siret)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.text import normalize_name
+from closebook.operators.name_forest import quick_matches
 from closebook.operators.name_score import with_name_score
-from closebook.operators.name_search import MATCH_THRESHOLD, best_matches
+from closebook.operators.name_search import best_matches
+from closebook.operators.nearest_names import nearest_names
 from closebook.operators.reshape import aggregate_rows
 from closebook.operators.skew import salted_join, spread, tiled_join
 from closebook.scratch import materialize_all
 from closebook.sources.tables import Sources
 
 MINIMUM_PRECISION = 0.75
-# The quick search leaves out the matches that rest on one shared word, which score just below this.
-QUICK_THRESHOLD = 86
+
+# From wanted names and master names to their matches: ``best_matches``, ``quick_matches`` or ``nearest_names``.
+NameSearch = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def with_business_id_match(legacy: DataFrame, master: DataFrame) -> DataFrame:
@@ -27,20 +32,20 @@ def with_business_id_match(legacy: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def with_name_match(
-    legacy: DataFrame, master: DataFrame, only: str = "true", threshold: float = MATCH_THRESHOLD
+    legacy: DataFrame, master: DataFrame, only: str = "true", search: NameSearch = best_matches
 ) -> DataFrame:
     """Add ``by_name``, its normalised name ``match`` and ``name_score`` to the rows that meet ``only``."""
     named, known = materialize_all(
         legacy.withColumn("name", normalize_name(F.expr(f"IF({only}, rscli, NULL)"))),
         spread(master).select(normalize_name("libelle").alias("name"), F.expr("client_id AS id")),
     )
-    matches = best_matches(named, known, threshold).withColumnsRenamed({"match_id": "by_name", "score": "name_score"})
+    matches = search(named, known).withColumnsRenamed({"match_id": "by_name", "score": "name_score"})
     return salted_join(named, matches, ["name"], "left").drop("name")
 
 
-def reconcile(legacy: DataFrame, master: DataFrame) -> DataFrame:
+def reconcile(legacy: DataFrame, master: DataFrame, search: NameSearch = best_matches) -> DataFrame:
     """Add ``client_id``, ``methode`` and ``score``: by business id first, by name for the rest."""
-    matched = with_name_match(with_business_id_match(legacy, master), master, only="by_siret IS NULL")
+    matched = with_name_match(with_business_id_match(legacy, master), master, "by_siret IS NULL", search)
     return matched.selectExpr(
         *legacy.columns,
         "coalesce(by_siret, by_name) AS client_id",
@@ -49,6 +54,19 @@ def reconcile(legacy: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(reconciliation: DataFrame, master: DataFrame) -> DataFrame:
+    """For each code that has no ``client_id``, the CRM customer with the best name score, however low.
+
+    A code whose name scores 0 against all, such as an empty one, has that score and no customer.
+    """
+    unmatched = reconciliation.where("client_id IS NULL").select("cdcli", "rscli")
+    labels = master.selectExpr("client_id AS by_name", "libelle AS nearest_libelle")
+    nearest = with_name_match(unmatched, master, search=nearest_names)
+    return salted_join(nearest, labels, ["by_name"], "left").selectExpr(
+        "cdcli", "rscli", "by_name AS nearest_client_id", "nearest_libelle", "coalesce(name_score, 0) AS score"
+    )
+
+
 def measure_matching(checked: DataFrame, strategies: dict[str, str]) -> DataFrame:
     """Precision, recall and F1 of each strategy's proposal (SQL) against the truth in ``client_crm_id``.
 
@@ -115,8 +133,8 @@ def match_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_by_name_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match names faster by giving up the matches below 86. Every better one is found, with its exact score."""
-    return _matched_codes(with_name_match(*customer_tables(spark, data_dir), threshold=QUICK_THRESHOLD))
+    """Match names in near-linear time, giving up the matches below 86 and a few of the weakest above."""
+    return _matched_codes(with_name_match(*customer_tables(spark, data_dir), search=quick_matches))
 
 
 def reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +142,12 @@ def reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*customer_tables(spark, data_dir)).select("cdcli", "client_id", "methode", "score")
 
 
+def unmatched_nearest_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each legacy code without a match its nearest CRM name, to tell a near miss from a stranger."""
+    legacy, master = customer_tables(spark, data_dir)
+    return near_misses(reconcile(legacy, master), master)
+
+
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure matching by business id, by name and by both against the hand-checked codes."""
     legacy, master = customer_tables(spark, data_dir)

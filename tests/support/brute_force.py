@@ -74,14 +74,14 @@ def score(a: str | None, b: str | None) -> float:
 
 
 def best_matches(
-    wanted: Iterable[str | None], master: Iterable[tuple[int, str | None]]
+    wanted: Iterable[str | None], master: Iterable[tuple[int, str | None]], threshold: float = 85
 ) -> dict[str, tuple[int, float]]:
-    """For each wanted name that scores 85 or more against some master name: (id, score)."""
+    """For each wanted name that reaches the threshold against some master name: (id, score)."""
     last_ids = {name: customer for customer, name in sorted(master) if name}
     matches = {}
     for name in filter(None, set(wanted)):
         best = name if name in last_ids else max(last_ids, key=lambda other: round(score(name, other), 6), default=None)
-        if round(score(name, best), 6) >= 85:
+        if round(score(name, best), 6) >= threshold:
             matches[name] = last_ids[best], score(name, best)
     return matches
 

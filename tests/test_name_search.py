@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from closebook.functions.subsequence import batch_ratio, batch_window_ratio
 from closebook.operators import name_search, name_traces
+from closebook.operators.name_forest import candidates, quick_matches
+from closebook.operators.name_offers import distinct_names
 from closebook.operators.name_score import with_name_score
 from closebook.operators.name_search import best_matches
 from closebook.operators.overlap import Balancing, overlap_join
@@ -189,3 +191,70 @@ def test_quick_search_keeps_long_names_with_several_typos(spark, tmp_path):
     strong = [(name, key, score) for name, (key, score) in best.items() if round(score, 6) >= 86]
     assert len(strong) > 100
     assert_same_rows(match_by_name_approx(spark, str(write_tables(tmp_path, tables))), strong)
+
+
+def company_names(spark, count: int, mistyped: int) -> tuple:
+    """Names of few syllables and common words, a third in one family; and some of them with one to four typos."""
+    draw, syllables = random.Random(count), ["".join(pair) for pair in product("BCDFGLMPRST", ["A", "E", "I", "OU"])]
+
+    def word() -> str:
+        return "".join(draw.choices(syllables, k=draw.randint(2, 4)))
+
+    def with_typos(name: str, typos: int) -> str:
+        for _ in range(typos):
+            at, letter = draw.randrange(len(name) - 1), draw.choice("ABCDEFGILMOPRSTU")
+            first, second = name[at : at + 2]
+            typo = draw.choice([second, letter + second, second + first, first + letter + second])
+            name = name[:at] + typo + name[at + 2 :]
+        return " ".join(name.split())
+
+    openings = ["GROUPE ALPHA AGENCE"] * 2 + ["ATELIERS", None, None, None]
+    known = [f"{draw.choice(openings) or word()} {word()}" for _ in range(count)]
+    wanted = [with_typos(name, 1 + number % 4) for number, name in enumerate(draw.sample(known, mistyped))]
+    tables = pa.table({"name": wanted}), pa.table({"id": range(count), "name": known})
+    return wanted, known, *map(spark.createDataFrame, tables)
+
+
+def lost_share(found, best: dict[str, float]) -> float:
+    scores = {row.name: row.score for row in found.collect()}
+    strong = [name for name, score in best.items() if round(score, 6) > 86]
+    return sum(scores.get(name, 0) < best[name] - 1e-6 for name in strong) / len(strong)
+
+
+def test_quick_search_loses_under_3_percent_of_what_brute_force_finds_with_up_to_four_typos(spark):
+    wanted, known, *tables = company_names(spark, 400, 200)
+    best = {name: score for name, (_, score) in brute_force.best_matches(wanted, enumerate(known)).items()}
+    found = quick_matches(*tables)
+    assert len(best) > 120 and lost_share(found, best) <= 0.03
+    assert_same_rows(quick_matches(*(table.repartition(5) for table in tables)), found.collect())
+
+
+def test_quick_search_holds_that_bound_among_many_more_names(spark):
+    _, _, *tables = company_names(spark, 30_000, 600)
+    best = {row.name: row.score for row in best_matches(*tables, threshold=86).collect()}
+    assert lost_share(quick_matches(*tables), best) <= 0.03
+
+
+@pytest.mark.parametrize("letters", ALPHABETS)
+def test_quick_search_finds_reordered_cut_and_extended_names(spark, letters):
+    wanted, master = names_near_the_threshold(letters, masters=80, wanted=300)
+    best = {name: score for name, (_, score) in brute_force.best_matches(wanted, master).items()}
+    tables = spark.createDataFrame(zip(wanted), "name string"), spark.createDataFrame(master, "id bigint, name string")
+    assert lost_share(quick_matches(*tables), best) <= 0.03
+
+
+def test_candidates_of_the_quick_search_grow_in_step_with_the_names(spark):
+    per_name = []
+    for count in (2000, 6000, 18_000):
+        names, unknown, _ = distinct_names(*company_names(spark, count, count // 4)[2:])
+        per_name.append(candidates(names).count() / unknown)
+    assert per_name[2] < 1.25 * per_name[1] < 1.7 * per_name[0], per_name
+
+
+@pytest.mark.parametrize("search", [best_matches, quick_matches])
+def test_a_scorer_of_the_callers_ranks_the_candidates(spark, search):
+    wanted = spark.createDataFrame([("VOLUBRINE ZINTRAC",), ("PLIMOUX QUORVANE",)], "name string")
+    master = [(1, "ZINTRAC VOLUBRINE"), (2, "VOLUBRINE ZINTRUK"), (3, "QUORVANE PLIMOUX")]
+    master = spark.createDataFrame(master, "id bigint, name string")
+    by_edits = search(wanted, master, scorer=lambda name, other: 100 - 5 * F.levenshtein(name, other))
+    assert_same_rows(by_edits, [("VOLUBRINE ZINTRAC", "VOLUBRINE ZINTRUK", 2, 90.0)])
