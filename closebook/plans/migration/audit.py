@@ -44,9 +44,13 @@ def look_up_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``kind`` is 'numpce' or 'cdcli'. A request without a line gives one row with ``found`` false.
     """
-    keys = ["kind", "search_value"]
-    asked, seen = materialize_measured(requests.select(keys), requests="count(*)")
+    asked, seen = materialize_measured(requests.select("kind", "search_value"), requests="count(*)")
     entries = ", ".join(f"'{kind}', {kind}" for kind in SEARCH_KINDS)
-    stacked = lines.selectExpr(f"stack({len(SEARCH_KINDS)}, {entries}) AS (kind, search_value)", "true AS found", "*")
-    wanted = prefilter(stacked.where("search_value IS NOT NULL"), asked, seen["requests"])
-    return salted_join(wanted, asked, keys, "right").fillna(False, ["found"])
+    stacked = lines.selectExpr(f"stack({len(SEARCH_KINDS)}, {entries}) AS (kind, search_value)", "*")
+    return answer_requests(prefilter(stacked.where("search_value IS NOT NULL"), asked, seen["requests"]), asked)
+
+
+def answer_requests(entries: DataFrame, asked: DataFrame) -> DataFrame:
+    """Pair the requests with the lines that are filed under their (kind, search_value)."""
+    found = entries.selectExpr("true AS found", "*")
+    return salted_join(found, asked, ["kind", "search_value"], "right").fillna(False, ["found"])

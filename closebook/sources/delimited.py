@@ -1,11 +1,13 @@
 """CSV exports. Every field is read as text, so that no malformed value can stop a run."""
 
+import codecs
 import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions import sql_name
 from closebook.operators.contracts import Contract, Field
 
 # A header line, quotes doubled inside quotes, and padding left as it is.
@@ -19,23 +21,32 @@ _PLAIN_CSV = {
 }
 FINANCE_CSV = _PLAIN_CSV | {"sep": ",", "encoding": "UTF-8"}
 LEGACY_CSV = _PLAIN_CSV | {"sep": ";", "encoding": "ISO-8859-1"}
+WINDOWS_CSV = LEGACY_CSV | {"encoding": "windows-1252"}
 
 RAW_LINE = "_ligne"
 LINE_FAULT = "_defaut_ligne"
 
+# Python's names for the one-byte extensions of ASCII that Spark refuses: Windows, DOS and Mac pages, and ISO 8859.
+_CODE_PAGES = re.compile(r"cp(125\d|437|85\d)|mac-roman|iso8859-([2-9]|1\d)")
 _NUMBER_SHAPES = {"integer": r"^[+-]?\d+\z", "number": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"}
 
 
-def read_export(spark: SparkSession, path: str, contract: Contract, dialect: Mapping[str, str]) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, contract: Contract, dialect: Mapping[str, str], keep_damaged: bool = False
+) -> DataFrame:
     """Read the contract's columns as text, by the names in the header, in any order and case. Blanks are empty.
 
     A header that doesn't name exactly those columns, or differs between files, is refused. A line
-    with more or fewer fields than the header can't be trusted in any: its columns are null, it
-    comes whole as ``RAW_LINE``, and ``LINE_FAULT`` says what is wrong with it.
+    with more or fewer fields than the header can't be trusted in any: its columns are null unless
+    ``keep_damaged``, it comes whole as ``RAW_LINE``, and ``LINE_FAULT`` says what is wrong with it.
 
     ``dialect`` holds Spark's CSV options. Files are split across tasks, unless it sets
-    ``multiLine`` for exports that have line breaks inside quoted fields.
+    ``multiLine`` for exports that have line breaks inside quoted fields. Its encoding may also
+    be a code page such as windows-1252; the header must then be in ASCII.
     """
+    misread, meant = code_page(dialect.get("encoding", "UTF-8"))
+    if misread:
+        dialect = {**dialect, "encoding": "ISO-8859-1"}
     declared = {field.name.lower(): field for field in contract.fields}
     header = [name.lower() for name in spark.read.options(**dialect).csv(path).columns] or list(declared)
     if sorted(header) != sorted(declared):
@@ -44,15 +55,31 @@ def read_export(spark: SparkSession, path: str, contract: Contract, dialect: Map
     schema = ", ".join(f"{declared[name].column} string" for name in header) + f", {RAW_LINE} string"
     checks = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_LINE, "enforceSchema": "false"}
     lines = spark.read.schema(schema).options(**{**dialect, **checks}).csv(path)
+    if misread:
+        lines = lines.withColumns({name: F.translate(sql_name(name), misread, meant) for name in lines.columns})
 
     separator, is_aligned = re.escape(dialect["sep"]), F.isnull(RAW_LINE)
     unquoted = F.regexp_replace(RAW_LINE, f'(^|{separator})"(?:[^"]++|"")*+"', "$1")
     has_surplus = F.regexp_count(unquoted, F.lit(separator)) >= len(header)
     fault = F.when(has_surplus, "$:additionalProperties").when(~is_aligned, "$:required")
-    texts = (F.when(is_aligned, F.coalesce(field.column, F.lit(""))).alias(field.name) for field in contract.fields)
+    is_kept = is_aligned | F.lit(keep_damaged)
+    texts = (F.when(is_kept, F.coalesce(field.column, F.lit(""))).alias(field.name) for field in contract.fields)
     return lines.select(*texts, RAW_LINE, fault.alias(LINE_FAULT))
 
 
+def code_page(encoding: str) -> tuple[str, str]:
+    """Where a code page differs from Latin-1: its bytes read as Latin-1, and the characters that they mean.
+
+    Reading as Latin-1 and translating needs no session setting, and leaves files splittable. A byte that the
+    page doesn't define stays as Latin-1 has it. Both texts are empty for an encoding that Spark reads itself.
+    """
+    if not _CODE_PAGES.fullmatch(codecs.lookup(encoding).name):
+        return "", ""
+    meant = {chr(byte): bytes([byte]).decode(encoding, "ignore") for byte in range(0x80, 0x100)}
+    differing = {misread: character for misread, character in meant.items() if character not in ("", misread)}
+    return "".join(differing), "".join(differing.values())
+
+
 def read_value(field: Field) -> Column:
     """A text column in its declared type. Blank or unreadable numbers, such as an id of 1.5, are null."""
     text = F.col(field.column)
