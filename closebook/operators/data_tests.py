@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from closebook.functions import sql_literal
 from closebook.operators.reshape import union_all
+from closebook.operators.skew import prefilter, salted_join
+from closebook.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,68 @@ def run_tests(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) ->
     Failures are null rows, values that occur more than once, distinct unlisted values, or rows
     without a parent. Only the not-null test looks at nulls.
     """
+    outcomes = ", ".join(
+        f"struct({sql_literal(tests.table)} AS table_name, {sql_literal(tests.column)} AS column_name,"
+        f" '{test}' AS test, coalesce(sum(IF(probe = {index}, {failures}, 0)), 0) AS failures)"
+        for index, tests in enumerate(suite)
+        for test, failures in tests.failures().items()
+    )
+    return (
+        _value_counts(tables, suite)
+        .selectExpr(f"array({outcomes}) AS outcomes")
+        .selectExpr("inline(outcomes)")
+        .selectExpr("*", "IF(failures = 0, 'pass', 'fail') AS status")
+    )
+
+
+def failing_rows(
+    tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests], row_ids: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per test and table row that fails it: table_name, column_name, test, row_id, failed_value, record.
+
+    Every occurrence of a repeated value fails, the first one too. ``record`` is the whole row as JSON. ``row_id``
+    is the table's SQL in ``row_ids``, or else its column that is tested for being unique.
+
+    The failing values are found as ``run_tests`` counts them. Only tables that have some are scanned again.
+    """
+    verdicts = ", ".join(
+        f"IF(probe = {index} AND {failures} > 0, '{test}', NULL)"
+        for index, tests in enumerate(suite)
+        for test, failures in tests.failures().items()
+    )
+    # In a struct null values are equal, so one join serves all four kinds of test.
+    values = _value_counts(tables, suite)
+    judged = values.selectExpr("struct(probe, value) AS cell", f"concat_ws(' ', {verdicts}) AS tests")
+    failed, seen = materialize_measured(judged.where("tests != ''"), cells="count(*)", probes="collect_set(cell.probe)")
+    row_ids = {tests.table: tests.column for tests in suite if tests.unique} | dict(row_ids or {})
+
+    def rows_of(table: str) -> DataFrame:
+        probes = [index for index in seen["probes"] if suite[index].table == table]
+        cells = ", ".join(
+            f"{sql_literal(suite[index].column)}, struct({index} AS probe, string({suite[index].column}) AS value)"
+            for index in probes
+        )
+        stacked = tables[table].selectExpr(
+            f"string({row_ids.get(table, 'NULL')}) AS row_id",
+            "struct(*) AS record",
+            f"stack({len(probes)}, {cells}) AS (column_name, cell)",
+        )
+        return salted_join(prefilter(stacked, failed.select("cell"), seen["cells"]), failed, ["cell"]).selectExpr(
+            f"{sql_literal(table)} AS table_name",
+            "column_name",
+            "explode(split(tests, ' ')) AS test",
+            "row_id",
+            "cell.value AS failed_value",
+            "to_json(record, map('ignoreNullFields', 'false')) AS record",
+        )
+
+    names = ("table_name", "column_name", "test", "row_id", "failed_value", "record")
+    none = failed.limit(0).selectExpr(*(f"tests AS {name}" for name in names))
+    return union_all([none, *map(rows_of, sorted({suite[index].table for index in seen["probes"]}))])
+
+
+def _value_counts(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> DataFrame:
+    """Per position in the suite (``probe``) and ``value``: its ``row_count``, and whether it ``has_parent``."""
     probes = defaultdict(list)
     for index, tests in enumerate(suite):
         nulls_only = set(tests.failures()) == {"not_null"}
@@ -64,19 +128,8 @@ def run_tests(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) ->
         tables[table].selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (probe, value, weight)")
         for table, entries in probes.items()
     )
-    values = (
+    return (
         union_all(observed)
         .groupBy("probe", "value")
         .agg(F.expr("sum(weight) AS row_count"), F.expr("min(weight) = 0 AS has_parent"))
     )
-    outcomes = ", ".join(
-        f"struct({sql_literal(tests.table)} AS table_name, {sql_literal(tests.column)} AS column_name,"
-        f" '{test}' AS test, coalesce(sum(IF(probe = {index}, {failures}, 0)), 0) AS failures)"
-        for index, tests in enumerate(suite)
-        for test, failures in tests.failures().items()
-    )
-    return (
-        values.selectExpr(f"array({outcomes}) AS outcomes")
-        .selectExpr("inline(outcomes)")
-        .selectExpr("*", "IF(failures = 0, 'pass', 'fail') AS status")
-    )

@@ -6,9 +6,11 @@ A catalog has one row per table (node) and snapshot, with the table's columns ne
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.operators.inclusion import find_inclusions
 from closebook.operators.ordering import successive_values
 from closebook.operators.skew import salted_join, spread
 from closebook.scratch import materialize_measured
+from closebook.sources.flows import FLOWS, LEGACY_CUSTOMERS
 from closebook.sources.store import read_or_empty
 from closebook.sources.tables import Sources
 
@@ -177,6 +179,12 @@ def infer_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return guess_foreign_keys(latest_snapshot(Sources(spark, data_dir).catalog()))
 
 
+def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find relationships between the source tables from their values: which columns lie in which keys."""
+    sources, tabular = Sources(spark, data_dir), [flow for flow in (*FLOWS, LEGACY_CUSTOMERS) if not flow.document]
+    return find_inclusions({flow.table: sources.table(flow.table) for flow in tabular})
+
+
 def tag_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag the catalog's tables that hold an email column as personal data."""
     return personal_data_tags(Sources(spark, data_dir).catalog())

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators.data_tests import ColumnTests, primary_key, run_tests
+from closebook.operators.data_tests import ColumnTests, failing_rows, primary_key, run_tests
 from closebook.operators.reshape import union_all
 from closebook.plans.warehouse.build import (
     Tables,
@@ -25,6 +26,9 @@ from closebook.sources.tables import TRIAL_SALT, Sources
 STAGING_RESULTS = "staging_tests"
 MART_RESULTS = "mart_tests"
 RESULT_TABLES = {"staging": STAGING_RESULTS, "mart": MART_RESULTS}
+FAILING_ROWS = "data_test_failures"
+# What names a row of the one tested table that has no key.
+ROW_IDS = {"fct_ecarts_reel_budget": "concat(centre_cout_id, '|', compte_id)"}
 
 STAGING_SUITE = (
     primary_key("crm_client", "client_id"),
@@ -85,6 +89,14 @@ def build_and_check(lake: Lake, built_at: datetime | None = None, landed: Tables
     )
 
 
+def store_failing_rows(staging: Tables, marts: Tables, lake: Lake) -> DataFrame:
+    """Run both suites, and replace the stored list of the rows that fail them."""
+    layers = {"staging": (staging, STAGING_SUITE), "mart": (marts, MART_SUITE)}
+    failing = in_parallel(lake.spark, (partial(failing_rows, *tested, ROW_IDS) for tested in layers.values()))
+    labelled = (rows.selectExpr(f"'{layer}' AS layer", "*") for layer, rows in zip(layers, failing))
+    return lake.reports.replace(FAILING_ROWS, union_all(labelled))
+
+
 def stored_results(lake: Lake) -> dict[str, DataFrame]:
     """The latest results of the suites that have run, by the layer they test."""
     return {layer: lake.reports.read(name) for layer, name in RESULT_TABLES.items() if lake.reports.exists(name)}
@@ -116,6 +128,13 @@ def mart_tests(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> Da
     return check_marts(build_marts(*stage_sources(Sources(spark, data_dir), lake, salt), lake.marts), lake)
 
 
+def data_test_failures(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
+    """List the rows behind every failed staging and mart test, so that data owners can mend them."""
+    lake = Lake.temporary(spark)
+    staging, reconciliation = stage_sources(Sources(spark, data_dir), lake, salt)
+    return store_failing_rows(staging, build_marts(staging, reconciliation, lake.marts), lake)
+
+
 def _store_results(
     name: str, tables: Tables, suite: Sequence[ColumnTests], lake: Lake, built_at: datetime | None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ BY_BRUTE_FORCE = ("normalize_names", "name_similarity", "match_by_name")
 PARTLY_STATED = {
     "ingest_to_bronze": ("ingested_counts", ["sample_reason"]),
     "storage_report": ("stored_row_counts", ["size_mib"]),
+    "data_test_failures": ("failing_test_rows", ["record"]),
     "status_summary": ("test_status_summary", []),
 }
 STATED = {name: (name, []) for name in REPORTS if name in Statements() or name in BY_BRUTE_FORCE} | PARTLY_STATED
