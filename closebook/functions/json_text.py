@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions import ColumnOrName
 
-# Document stores allow this many levels. Members that follow a deeper value aren't found.
+# The patterns follow this many levels, which is all that document stores allow.
 MAX_DEPTH = 100
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -21,18 +21,43 @@ MEMBER = rf'(?:{_STRING}|[^"\[\]{{}},]++|{_NESTED})*+(?=[,}}])'
 
 
 def without_member(document: ColumnOrName, key: str) -> Column:
-    """The object less every top-level member of that key, wherever it stands."""
+    """The object less every top-level member of that key, wherever it stands and however deep the others are."""
     named = _key_pattern(key)
     others = rf"(?:^\s*\{{{MEMBER})?(?:,(?!{named}){MEMBER})*+"
     past_the_first = F.regexp_replace(document, rf"\G({others}),{named}{MEMBER}", "$1")
-    return F.regexp_replace(past_the_first, rf"^(\s*\{{){named}{MEMBER},?", "$1")
+    by_pattern = F.regexp_replace(past_the_first, rf"^(\s*\{{){named}{MEMBER},?", "$1")
+    kept = F.array_join(F.filter(_members(document), lambda member: ~member.rlike(f"^{named}")), ",")
+    may_be_deeper = F.regexp_count(document, F.lit(r"[\[{]")) > MAX_DEPTH
+    return F.when(may_be_deeper, F.concat(F.lit("{"), kept, F.lit("}"))).otherwise(by_pattern)
 
 
 def member_text(document: ColumnOrName, key: str) -> Column:
-    """The value of the last top-level member of that key, as written; empty if there is none."""
+    """The value of the last top-level member of that key, as written; empty if there is none.
+
+    This is meant for flat objects, such as those that meet a contract: it stops at a value beyond ``MAX_DEPTH``.
+    """
     return F.regexp_extract(document, rf"^\s*\{{(?:(?:{_key_pattern(key)}\s*({MEMBER})|{MEMBER})[,}}])*+", 1)
 
 
+def _members(document: ColumnOrName) -> Column:
+    """An object's members as written, by counting brackets. That follows any depth, but is far slower."""
+    inside = F.regexp_extract(document, r"(?s)\{(.*)\}", 1)
+    pieces = F.regexp_extract_all(F.concat(inside, F.lit(",")), F.lit(rf'(?:{_STRING}|[^"\[\]{{}},]++)++|.'), 0)
+
+    def state(depth: Column, start: Column, end: Column, members: Column) -> Column:
+        return F.struct(depth.alias("depth"), start.alias("start"), end.alias("end"), members.alias("members"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        depth, start, end, members = (so_far[name] for name in ("depth", "start", "end", "members"))
+        deeper = depth + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        closed = state(depth, end + 1, end + 1, F.array_append(members, inside.substr(start, end - start)))
+        going_on = state(deeper, start, end + F.length(piece), members)
+        return F.when((piece == ",") & (depth == 0), closed).otherwise(going_on)
+
+    opening = state(F.lit(0), F.lit(1), F.lit(1), F.array().cast("array<string>"))
+    return F.aggregate(pieces, opening, step)["members"]
+
+
 def _key_pattern(key: str) -> str:
     """A key and its colon. Each of its characters may be written as an escape."""
     return r'\s*"' + "".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in key) + r'"\s*:'

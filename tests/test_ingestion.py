@@ -247,6 +247,14 @@ def test_exported_documents_lose_the_key_of_their_store_wherever_it_stands(lake,
     ]
 
 
+def test_the_stores_key_is_dropped_beside_values_of_any_depth(lake, tmp_path):
+    deep = '[{"_id": ' * 200 + r'"],\"{"' + "}]" * 200
+    document = event()[:-1] + f', "message": {deep}}}'
+    (tmp_path / "events").write_text(f'{{"_id": {deep},{document[1:-1]}, "_id": 2}}')
+    ingest_collection_export(str(tmp_path / "events"), flows.EVENTS, lake.bronze, MONDAY)
+    assert stored_records(lake, flows.EVENTS, "rejected") == [{"doc": document, "_motif_rejet": "message:type"}]
+
+
 @pytest.mark.parametrize("outliers", [[], [-(2**63), 2**63 - 1, None]])
 def test_database_reads_are_whole_and_even_however_the_ids_are_spread(spark, tmp_path, outliers):
     # Derby ships with Spark and runs inside this process, without a server.
