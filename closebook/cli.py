@@ -9,26 +9,36 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from closebook.plans.controlling.variance import alerts, export_close
+from closebook.operators.variance import monthly_actuals
+from closebook.plans.controlling.deliveries import deliver, store_alerts
+from closebook.plans.controlling.variance import export_close
 from closebook.plans.governance.access import audit_access, store_profile_datasets
 from closebook.plans.governance.publishing import publish_from_marts
 from closebook.plans.ingestion.bronze import load_raw
-from closebook.plans.ingestion.exports import Source
+from closebook.plans.ingestion.exports import Source, stored_rows
 from closebook.plans.ingestion.replay import replay_rejects
-from closebook.plans.migration.lines import migrate
+from closebook.plans.migration.archive import RecordArchive
+from closebook.plans.migration.audit import SEARCH_KINDS
+from closebook.plans.migration.customers import RECONCILIATION_TABLE
+from closebook.plans.migration.database_load import TARGET_SCHEMA, load_migration
+from closebook.plans.migration.lines import MIGRATED_LINES_TABLE, migrate
+from closebook.plans.migration.matching import near_misses
 from closebook.plans.monitoring.drift import store_drift_report
 from closebook.plans.monitoring.forecast import store_backtest, store_forecast
 from closebook.plans.warehouse.build import staging_views
 from closebook.plans.warehouse.dashboard import export_audit_dashboard, export_dashboards
 from closebook.plans.warehouse.lineage import capture_lineage, capture_times, compare_captures
 from closebook.plans.warehouse.run import parquet_sources, run_all
-from closebook.plans.warehouse.suites import build_and_check
+from closebook.plans.warehouse.suites import build_and_check, store_failing_rows
 from closebook.reports import available_reports
 from closebook.scratch import materialize
 from closebook.session import build_session
 from closebook.sources.bronze import new_run_stamp
+from closebook.sources.database import Database
+from closebook.sources.delimited import WINDOWS_CSV
+from closebook.sources.flows import CUSTOMERS
 from closebook.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -62,6 +72,50 @@ def rebuild(arguments: argparse.Namespace) -> None:
     build_and_check(lake)
 
 
+def failures(arguments: argparse.Namespace) -> None:
+    """List the rows behind the failed data tests, in reports/data_test_failures."""
+    lake = _lake(arguments)
+    store_failing_rows(staging_views(lake), lake.marts.read_all(), lake)
+
+
+def review(arguments: argparse.Namespace) -> None:
+    """Give each unmatched legacy customer its nearest CRM name, in reports/near_misses."""
+    lake = _lake(arguments)
+    newest = lake.bronze.latest_run(CUSTOMERS)
+    if newest is None:
+        raise SystemExit("The lake holds no CRM customers; fill it with the run command")
+    master = stored_rows(lake.bronze, CUSTOMERS, newest.run_ts).dropna(subset="client_id")
+    lake.reports.replace("near_misses", near_misses(lake.migration.read(RECONCILIATION_TABLE), master))
+
+
+def load(arguments: argparse.Namespace) -> None:
+    """Load the two migration tables, or some marts, into a database: all of them or none."""
+    lake, database = _lake(arguments), Database(**json.loads(arguments.database.read_text("utf-8")))
+    if arguments.marts:
+        tables = {f"{arguments.schema or 'marts'}.{name}": lake.marts.read(name) for name in arguments.marts}
+        database.replace_all(tables, keep_definitions=arguments.keep_definitions)
+    else:
+        lines, reconciliation = map(lake.migration.read, (MIGRATED_LINES_TABLE, RECONCILIATION_TABLE))
+        load_migration(lines, reconciliation, database, arguments.schema or TARGET_SCHEMA, arguments.keep_definitions)
+
+
+def archive(arguments: argparse.Namespace) -> None:
+    """Replace the searchable archive of raw legacy lines, under archive/, by an export."""
+    dialect = WINDOWS_CSV | {"encoding": arguments.encoding}
+    RecordArchive(_session(), f"{arguments.lake}/archive").store(arguments.export, dialect)
+
+
+def search(arguments: argparse.Namespace) -> None:
+    """Find raw legacy lines in the archive by document number or customer code."""
+    _present(RecordArchive(_session(), f"{arguments.lake}/archive").search(arguments.kind, arguments.values), arguments)
+
+
+def deliveries(arguments: argparse.Namespace) -> None:
+    """Deliver the closing pack, the alerts, the publication and its forecast from the marts."""
+    marts, target = _lake(arguments).marts.root, arguments.target or arguments.lake
+    deliver(_session(), marts, target, arguments.month, arguments.as_of)
+
+
 def dashboard(arguments: argparse.Namespace) -> None:
     """Export the dashboards' data to dashboard.json."""
     lake = _lake(arguments)
@@ -76,8 +130,7 @@ def audit(arguments: argparse.Namespace) -> None:
 def alert(arguments: argparse.Namespace) -> None:
     """Store a worded alert for every variance beyond 20 percent, in reports/budget_alerts."""
     lake = _lake(arguments)
-    tables = map(lake.marts.read, ("fct_ecarts_reel_budget", "dim_centre_cout", "dim_compte"))
-    lake.reports.replace("budget_alerts", alerts(*tables))
+    store_alerts(lake.marts, lake.reports)
 
 
 def close(arguments: argparse.Namespace) -> None:
@@ -89,7 +142,7 @@ def close(arguments: argparse.Namespace) -> None:
 def publish_variances(arguments: argparse.Namespace) -> None:
     """Publish the unexpired variances, audit the access policy, and write each profile's dataset."""
     lake = _lake(arguments)
-    published = publish_from_marts(lake, arguments.as_of)
+    published = publish_from_marts(lake.marts, lake.published, arguments.as_of)
     lake.reports.replace("access_audit", audit_access(published))
     store_profile_datasets(published, lake.profiles)
 
@@ -98,7 +151,7 @@ def forecast(arguments: argparse.Namespace) -> None:
     """Publish the three-month trend forecast, and store its backtest."""
     lake = _lake(arguments)
     sales = lake.marts.read("fct_ventes_reel")
-    store_forecast(sales, lake)
+    store_forecast(monthly_actuals(sales), lake)
     store_backtest(sales, lake)
 
 
@@ -126,11 +179,7 @@ def report(arguments: argparse.Namespace) -> None:
     """Run one report on the sources; show its first rows, or write them all to a new folder."""
     function = available_reports()[arguments.name]
     secrets = {"salt": _salt()} if "salt" in inspect.signature(function).parameters else {}
-    rows = function(_session(), arguments.source, **secrets)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
-    else:
-        rows.show(truncate=False)
+    _present(function(_session(), arguments.source, **secrets), arguments)
 
 
 def list_reports(_: argparse.Namespace) -> None:
@@ -160,11 +209,28 @@ def build_parser() -> argparse.ArgumentParser:
     one_replay.add_argument("--run-ts", required=True, help="the stamp of the run whose rejects are replayed")
     one_replay.add_argument("--replay-ts", default=new_run_stamp(), help="the new run's UTC stamp; default now")
     add("rebuild", rebuild)
+    add("failures", failures)
+    add("review", review)
+    one_load = add("load", load)
+    one_load.add_argument("--database", type=Path, required=True, help="a JSON file with the JDBC url and properties")
+    one_load.add_argument("--marts", nargs="+", help="the marts to load in place of the migration tables")
+    one_load.add_argument("--schema", help=f"default {TARGET_SCHEMA}, or marts for marts")
+    one_load.add_argument("--keep-definitions", action="store_true", help="keep the tables' grants, indexes and views")
+    one_archive = add("archive", archive)
+    one_archive.add_argument("--export", required=True, help="the semicolon-separated file, or a folder of them")
+    one_archive.add_argument("--encoding", default=WINDOWS_CSV["encoding"])
+    one_search = add("search", search)
+    one_search.add_argument("kind", choices=SEARCH_KINDS)
+    one_search.add_argument("values", nargs="+")
+    delivery = add("deliver", deliveries)
+    delivery.add_argument("--target", help="the folder to deliver to; default the lake")
     add("dashboard", dashboard)
     add("audit", audit)
     add("alert", alert)
-    add("close", close).add_argument("--month", required=True, help="the closing month, as YYYY-MM")
-    add("publish", publish_variances).add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    for closing in (add("close", close), delivery):
+        closing.add_argument("--month", required=True, help="the closing month, as YYYY-MM")
+    for publishing in (add("publish", publish_variances), delivery):
+        publishing.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     add("forecast", forecast)
     add("drift", drift)
     add("lineage", lineage)
@@ -173,7 +239,8 @@ def build_parser() -> argparse.ArgumentParser:
     one_report = add("report", report, lake=False)
     one_report.add_argument("--source", required=True, help="the folder of source tables")
     one_report.add_argument("name", choices=available_reports(), metavar="name")
-    one_report.add_argument("--output", help="a folder that doesn't exist yet, for the rows as Parquet")
+    for listing in (one_search, one_report):
+        listing.add_argument("--output", help="a folder that doesn't exist yet, for the rows as Parquet")
     return parser
 
 
@@ -185,6 +252,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(arguments)
 
 
+def _present(rows: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        rows.write.parquet(arguments.output)
+    else:
+        rows.show(truncate=False)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -10,6 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 16
+_MADE_IN_THIS_RUN: set[str] = set()
 
 
 class Files:
@@ -103,6 +104,22 @@ class Files:
         system.deleteOnExit(location)
         return folder
 
+    def make_folder(self, folder: str) -> bool:
+        """Create a folder. False if it was there already."""
+        system, location = self._locate(folder)
+        if system.exists(location):
+            return False
+        system.mkdirs(location)
+        _MADE_IN_THIS_RUN.add(folder)
+        return True
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder if ``make_folder`` created it in this run. Any other is left alone."""
+        if folder in _MADE_IN_THIS_RUN:
+            system, location = self._locate(folder)
+            system.delete(location, True)
+            _MADE_IN_THIS_RUN.remove(folder)
+
     def _hadoop(self, class_name: str) -> Any:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{class_name}")
 

@@ -1,5 +1,7 @@
 """Publishing tables for consumers, with monthly partitions and a retention period."""
 
+import logging
+from collections import Counter
 from datetime import date, timedelta
 from functools import partial
 
@@ -8,16 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.dates import month_label
-from closebook.functions.money import AMOUNT, TOTAL
+from closebook.functions.money import AMOUNT, TOTAL, total
 from closebook.operators.reshape import union_all
 from closebook.plans.controlling.variance import budget_variance
 from closebook.plans.warehouse.marts import centre_dimension
 from closebook.scratch import materialize
 from closebook.session import in_parallel
 from closebook.sources.lake import Lake
-from closebook.sources.store import MONTH_PARTITION, TableStore
+from closebook.sources.store import MONTH_PARTITION, TableStore, literal_table
 from closebook.sources.tables import TRIAL_SALT, Sources
 
+log = logging.getLogger(__name__)
+
 RETENTION_DAYS = 730
 PUBLISHED_VARIANCE = "fct_ecarts_reel_budget"
 PUBLISHED_VARIANCE_SCHEMA = f"""periode date, centre_cout_id bigint, compte_id bigint,
@@ -33,31 +37,57 @@ def oldest_month_kept(as_of: date, retention_days: int) -> date:
 
 def publish_by_month(
     store: TableStore, name: str, rows: DataFrame, day: str, as_of: date, retention_days: int = RETENTION_DAYS
-) -> DataFrame:
-    """Replace a table by the unexpired ``rows``, partitioned by the month of the column ``day``.
+) -> dict[str, str]:
+    """Make a table hold the unexpired ``rows``, by the month of the column ``day``; tell what became of each month.
 
-    The whole table is replaced, so nothing remains of a month that has expired since the last time.
+    Only new and restated months are written, and no row remains in the table of one that has expired.
+    ``rows`` is read twice, so it should come from storage.
     """
     kept = rows.where(F.col(day) >= oldest_month_kept(as_of, retention_days))
     monthly = kept.select(month_label(day).alias(MONTH_PARTITION), "*")
-    return store.supersede(name, monthly, by_month=day, partitioned_by=day, retention_days=retention_days)
+    actions = store.replace_months(name, monthly, by_month=day, partitioned_by=day, retention_days=retention_days)
+    log.info("Published %s as of %s; months: %s", name, as_of, dict(Counter(actions.values())))
+    if unused := store.unused_folders(name):
+        log.warning("No longer part of %s, and yours to delete: %s", name, ", ".join(unused))
+    return actions
 
 
-def publish(store: TableStore, gaps: DataFrame, centres: DataFrame, as_of: date) -> DataFrame:
-    """Publish the variance mart, in its fixed schema, and the centre dimension. Returns the former."""
+def publish_variance(store: TableStore, gaps: DataFrame, as_of: date) -> dict[str, str]:
+    """Publish the variance mart in its fixed schema, and tell what became of each month."""
     fixed = gaps.to(StructType.fromDDL(PUBLISHED_VARIANCE_SCHEMA))
-    jobs = [
-        partial(publish_by_month, store, PUBLISHED_VARIANCE, fixed, "periode", as_of),
-        partial(store.replace, "dim_centre_cout", centres),
-    ]
-    return in_parallel(store.spark, jobs)[0]
+    return publish_by_month(store, PUBLISHED_VARIANCE, fixed, "periode", as_of)
+
+
+def publish(store: TableStore, gaps: DataFrame, centres: DataFrame, as_of: date) -> DataFrame:
+    """Publish the variance mart and the centre dimension. Returns the former."""
+    jobs = [partial(publish_variance, store, gaps, as_of), partial(store.replace, "dim_centre_cout", centres)]
+    in_parallel(store.spark, jobs)
+    return store.read(PUBLISHED_VARIANCE)
 
 
-def publish_from_marts(lake: Lake, as_of: date) -> DataFrame:
-    """Publish from the lake's stored marts, reading only the months that haven't expired."""
+def publish_from_marts(marts: TableStore, published: TableStore, as_of: date) -> DataFrame:
+    """Publish from stored marts, reading only the months that haven't expired."""
     unexpired = F.col(MONTH_PARTITION) >= oldest_month_kept(as_of, RETENTION_DAYS).strftime("%Y-%m")
-    gaps = lake.marts.read("fct_ecarts_reel_budget", unexpired)
-    return publish(lake.published, gaps, lake.marts.read("dim_centre_cout"), as_of)
+    return publish(published, marts.read("fct_ecarts_reel_budget", unexpired), marts.read("dim_centre_cout"), as_of)
+
+
+def republish(store: TableStore, gaps: DataFrame, as_of: date) -> DataFrame:
+    """Bring the published variances up to date, and account for it to their consumers.
+
+    Gives a row per month that was or is there: its action, and its stored rows and variance before and after.
+    """
+
+    def measured(when: str) -> DataFrame:
+        totals = F.count("*").alias(f"rows_{when}"), total("ecart").alias(f"ecart_{when}")
+        stored = store.read(PUBLISHED_VARIANCE) if store.exists(PUBLISHED_VARIANCE) else gaps.limit(0)
+        return materialize(stored.groupBy(month_label("periode").alias("mois")).agg(*totals))
+
+    before = measured("before")
+    actions = ({"mois": month, "action": action} for month, action in publish_variance(store, gaps, as_of).items())
+    months = literal_table(store.spark, actions, "mois string, action string")
+    both = months.join(before, "mois", "left").join(measured("after"), "mois", "left")
+    counts = ["rows_before", "rows_after"]
+    return both.fillna(0, counts).select("mois", "action", *counts, "ecart_before", "ecart_after")
 
 
 def measure_storage(store: TableStore) -> DataFrame:
@@ -65,7 +95,7 @@ def measure_storage(store: TableStore) -> DataFrame:
 
     def measure(name: str) -> DataFrame:
         properties = store.properties(name)
-        files = store.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store.path(name))
+        files = store.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store.folders(name))
         months = F.count_distinct(MONTH_PARTITION) if "partitioned_by" in properties else F.lit(None).cast("bigint")
         counted = store.read(name).agg(F.count("*").alias("row_count"), months.alias("partition_count"))
         return counted.select(

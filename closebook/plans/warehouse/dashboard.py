@@ -123,7 +123,7 @@ def audit_dashboard_export(
     lake = Lake.temporary(spark)
     load_without_bronze(Sources(spark, data_dir), lake, salt)
     build_and_check(lake, built_at)
-    publish_from_marts(lake, built_at.date() + timedelta(days=1))
+    publish_from_marts(lake.marts, lake.published, built_at.date() + timedelta(days=1))
     return export_audit_dashboard(lake)
 
 

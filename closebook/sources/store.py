@@ -1,7 +1,9 @@
-"""Named Parquet tables under one folder, each replaced as a whole."""
+"""Named Parquet tables under one folder, each replaced as a whole or month by month."""
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import partial
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.files import Files
+from closebook.functions import sql_name
 from closebook.functions.dates import month_label
+from closebook.session import in_parallel
 
 MONTH_PARTITION = "mois"
 
+_SLOTS = "months"
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of settings or counts as a DataFrame, without starting Python workers."""
@@ -33,6 +39,9 @@ class TableStore:
 
     A replacement is written over the older version, and only then named in ``_table.json``. So a
     failed write leaves the table as it was, and readers of the former version can finish.
+
+    A table that is replaced month by month has ``months/slot=<n>/`` instead of the two versions. Its
+    ``_table.json`` gives each month's slot and the fingerprint of its rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,7 +50,7 @@ class TableStore:
         self._files = Files(spark)
 
     def path(self, name: str) -> str:
-        """The Parquet folder of a table's current version."""
+        """The Parquet folder of a table's current version, or of its months."""
         return f"{self._folder(name)}/{self._describe(name)['version']}"
 
     def replace(self, name: str, rows: DataFrame, by_month: str | None = None, **properties: Any) -> DataFrame:
@@ -70,6 +79,52 @@ class TableStore:
             rows = self.replace(name, rows, by_month, **properties)
         return self.replace(name, rows, by_month, **properties)
 
+    def replace_months(self, name: str, rows: DataFrame, by_month: str, **properties: Any) -> dict[str, str]:
+        """Make ``rows`` the table's whole content, but write only the months that differ from the stored ones.
+
+        Returns what became of each month: 'added', 'replaced', 'kept' or 'expired'. A month is kept, with its
+        files untouched, if it has the same rows equally often and the schema is the same. Rows without a date
+        in ``by_month`` are refused. ``rows`` is read twice, the second time only for the months that changed.
+
+        Expired months leave the table first. New rows are written over their slots, then over other free ones,
+        and all come into the table together. After a stop, call this again. A freed slot is removed if this
+        run made it; any other keeps its files until it is reused, and is listed by ``unused_folders``.
+        """
+        current = self._files.read_json(self._record(name)) or {}
+        stored, monthly = current.get("months", {}), rows.withColumn(MONTH_PARTITION, month_label(by_month))
+        fingerprints = dict(monthly.groupBy(MONTH_PARTITION).agg(_fingerprint(rows)).collect())
+        if None in fingerprints:
+            raise ValueError(f"Rows without a date in {by_month} belong to no month of {name}")
+        self._files.require_replaceable(self._folder(name), besides=("a", "b", _SLOTS))
+        staying = {month: entry for month, entry in stored.items() if month in fingerprints}
+        if staying != stored:
+            self._files.write_json(self._record(name), current | {"months": staying})
+
+        kept = {month: entry for month, entry in staying.items() if entry["rows"] == fingerprints[month]}
+        taken = {entry["slot"]: month for month, entry in stored.items()}
+        vacated = [slot for slot, month in taken.items() if month not in staying]
+        free = chain(vacated, (slot for slot in count() if slot not in taken))
+        slots = dict(zip(sorted(fingerprints.keys() - kept.keys()), free))
+        self._fill_slots(name, monthly, slots)
+        months = kept | {month: {"slot": slot, "rows": fingerprints[month]} for month, slot in slots.items()}
+        description = {"version": _SLOTS, "schema": rows.schema.jsonValue(), "by_month": by_month, "months": months}
+        self._files.write_json(self._record(name), description | {"properties": properties})
+        for folder in self.unused_folders(name):
+            self._files.remove_if_own(folder)
+
+        written = {month: "replaced" if month in stored else "added" for month in slots}
+        return dict.fromkeys(stored, "expired") | dict.fromkeys(kept, "kept") | written
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's rows."""
+        return self._in_use(name, self._describe(name))
+
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's slots and versions that hold files but none of its rows. Their owner may delete them."""
+        folder = self._folder(name)
+        slots = (f"{folder}/{_SLOTS}/{slot}" for slot in self._files.names(f"{folder}/{_SLOTS}"))
+        return sorted(filter(self._files.names, {f"{folder}/a", f"{folder}/b", *slots}.difference(self.folders(name))))
+
     def read(self, name: str, months: Column | None = None) -> DataFrame:
         """A stored table, with the schema it was written with.
 
@@ -108,12 +163,51 @@ class TableStore:
             raise FileNotFoundError(f"No complete table {name!r} under {self.root}")
         return description
 
+    def _in_use(self, name: str, description: Mapping[str, Any]) -> list[str]:
+        """The folders that hold the rows of a table as described."""
+        folder = f"{self._folder(name)}/{description.get('version')}"
+        if "months" not in description:
+            return [folder]
+        return [f"{folder}/slot={entry['slot']}" for entry in description["months"].values()]
+
+    def _fill_slots(self, name: str, monthly: DataFrame, slots: Mapping[str, int]) -> None:
+        """Write each month to its slot: those with a new slot in one job, the others each over its slot's content."""
+        root = f"{self._folder(name)}/{_SLOTS}"
+        fresh = {month: slot for month, slot in slots.items() if self._files.make_folder(f"{root}/slot={slot}")}
+
+        def of_months(*months: str) -> DataFrame:
+            return monthly.where(F.col(MONTH_PARTITION).isin(*months)).hint("rebalance", MONTH_PARTITION)
+
+        def fill_fresh() -> None:
+            slot = F.create_map(*map(F.lit, chain(*fresh.items())))[F.col(MONTH_PARTITION)]
+            writer = of_months(*fresh).withColumn("slot", slot).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(root, "overwrite", ["slot", MONTH_PARTITION])
+
+        def refill(month: str) -> None:
+            self._files.require_replaceable(folder := f"{root}/slot={slots[month]}")
+            writer = of_months(month).write.option("partitionOverwriteMode", "static")
+            writer.parquet(folder, "overwrite", MONTH_PARTITION)
+
+        refills = [partial(refill, month) for month in slots if month not in fresh]
+        in_parallel(self.spark, [fill_fresh, *refills] if fresh else refills)
+
     def _scan(self, name: str, description: Mapping[str, Any], months: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(description["schema"])
         columns = list(schema.names)
         if description["by_month"] and MONTH_PARTITION not in columns:
             schema.add(MONTH_PARTITION, "string")
-        stored = self.spark.read.schema(schema).parquet(f"{self._folder(name)}/{description['version']}")
+        folders = self._in_use(name, description)
+        base = {"basePath": f"{self._folder(name)}/{_SLOTS}"} if description.get("months") else {}
+        stored = self.spark.read.schema(schema).options(**base).parquet(*folders)
         if months is not None:
             stored = stored.where(months)
         return stored if stored.columns == columns else stored.select(*columns)
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """An aggregate that stands for a multiset of rows and their types: their number, and two sums of 64-bit hashes."""
+    # A hash skips nulls, so it is also told where they stand.
+    values = [F.lit(rows.schema.simpleString())]
+    values += [part for name in map(sql_name, rows.columns) for part in (F.isnull(name), F.col(name))]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28,0)")) for seed in range(2))
+    return F.concat_ws(":", F.count("*"), *sums)

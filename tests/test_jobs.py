@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from closebook import cli
 from closebook.operators.policies import AccessDenied, AccessPolicy, Grant
+from closebook.plans.controlling import deliveries
 from closebook.plans.controlling.variance import budget_alerts, export_close
 from closebook.plans.governance.access import AMOUNTS, VARIANCE_POLICY, audit_access
 from closebook.plans.governance.lineage import column_origins
 from closebook.plans.governance.publishing import oldest_month_kept
 from closebook.plans.migration import lines
+from closebook.plans.migration.archive import FIELDS
 from closebook.plans.migration.audit import look_up_lines
+from closebook.plans.migration.database_load import read_migration
 from closebook.plans.warehouse import build, run
 from closebook.plans.warehouse.dashboard import audit_dashboard_export
 from closebook.plans.warehouse.lineage import (
@@ -30,6 +33,7 @@ from closebook.plans.warehouse.lineage import (
 )
 from closebook.scratch import materialize
 from closebook.sources import bronze, flows
+from closebook.sources.database import Database
 from closebook.sources.lake import Lake
 from closebook.sources.tables import Sources
 from tests.support.datasets import assert_same_rows
@@ -239,6 +243,47 @@ def test_monitoring_jobs_store_their_results(awkward, lake):
     assert lake.reports.exists("budget_alerts") and not lake.published.read("ml_forecast_reel").isEmpty()
 
 
+def test_a_stopped_delivery_is_finished_from_the_marts_alone(spark, awkward, lake, tmp_path):
+    options = ["--target", str(tmp_path), "--month", "2026-08", "--as-of", "2026-09-02"]
+    target = Lake(spark, str(tmp_path))
+    with stopped_at(deliveries, "store_forecast"):
+        job(lake, "deliver", *options)
+    published = sorted(target.published.read("fct_ecarts_reel_budget").inputFiles())
+    with counted_scans(spark) as scans:
+        job(lake, "deliver", *options)
+    assert scans(lake.root) == scans(lake.marts.root) > 0 == scans(awkward.folder)
+    assert sorted(target.published.read("fct_ecarts_reel_budget").inputFiles()) == published
+    awkward.assert_agrees(target.reports.read("deliveries"), "marts_to_deliveries_run")
+
+
+def test_failing_rows_and_near_misses_come_from_the_stored_tables(awkward, lake):
+    job(lake, "failures")
+    awkward.assert_agrees(lake.reports.read("data_test_failures").drop("record"), "failing_test_rows")
+    job(lake, "review")
+    unmatched = [row[:1] for row in awkward.expected("reconcile_customers")[1] if row[1] is None]
+    assert_same_rows(lake.reports.read("near_misses").where("score < 85").select("cdcli"), unmatched)
+
+
+def test_the_migration_and_some_marts_are_loaded_into_a_database(spark, awkward, lake, tmp_path):
+    # Derby ships with Spark and runs inside this process, without a server.
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    database, settings = Database("jdbc:derby:memory:target;create=true"), tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": database.url}))
+    job(lake, "load", "--database", str(settings))
+    awkward.assert_agrees(read_migration(spark, database)["fact_ventes_erp_migre"], "erp_migration")
+    job(lake, "load", "--database", str(settings), "--marts", "dim_date", "fct_ecarts_reel_budget")
+    gaps = database.read(spark, "marts.fct_ecarts_reel_budget", "periode")
+    assert_same_rows(gaps, awkward.expected("source_to_variance_run")[1])
+
+
+def test_an_export_is_archived_and_searched(lake, tmp_path, capsys):
+    # A made-up line of the legacy export.
+    (tmp_path / "LIGNES.CSV").write_text(";".join(FIELDS) + "\n0010;V000001;00007;Cœur" + ";" * 8, "cp1252")
+    job(lake, "archive", "--export", str(tmp_path / "LIGNES.CSV"))
+    job(lake, "search", "cdcli", "00007")
+    assert "Cœur" in capsys.readouterr().out
+
+
 def test_alerts_come_by_falling_percentage(spark, sample):
     percentages = [abs(row.ecart_pct) for row in budget_alerts(spark, sample.folder).collect()]
     assert percentages and percentages == sorted(percentages, reverse=True)
