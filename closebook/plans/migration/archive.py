@@ -10,7 +10,6 @@ search opens only the files whose range holds its value. A frequent value fills
 """
 
 from collections.abc import Collection, Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +82,7 @@ class RecordArchive:
         folder, wanted = self._current(), F.lit(list(values)).cast("array<string>")
         index = self.spark.read.schema(_INDEX_SCHEMA).parquet(f"{folder}/index").where(F.col("kind") == kind)
         holding = index.where(F.exists(wanted, lambda value: value.between(F.col("first"), F.col("last"))))
-        files = (f"{folder}/lines/kind={kind}/{unquote(row.file)}" for row in holding.select("file").collect())
+        files = (f"{folder}/lines/kind={kind}/{row.file}" for row in holding.select("file").collect())
         return self.spark.read.schema(_LINE_SCHEMA).parquet(*files).where(F.col(kind).isin(list(values)))
 
     def look_up(self, requests: DataFrame) -> DataFrame:

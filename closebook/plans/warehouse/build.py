@@ -14,7 +14,7 @@ from closebook.plans.ingestion.staging import stage, stage_raw
 from closebook.plans.migration.customers import RECONCILIATION_TABLE, golden_records, store_reconciliation
 from closebook.plans.migration.lines import MIGRATED_LINES_TABLE, loadable_lines, migrate_lines
 from closebook.plans.warehouse.marts import allocate_unassigned, date_dimension, unify_sales, with_unassigned_member
-from closebook.scratch import materialize_all
+from closebook.scratch import materialize
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.flows import FLOWS, LEGACY_LINES, Flow
@@ -35,7 +35,12 @@ PASSTHROUGH_MARTS = {
     "fct_forecast": "fin_forecast",
 }
 # The marts that are partitioned by the month of a date, so that readers can skip months.
-MONTHLY_MARTS = {"fct_ventes_reel": "date_vente", "fct_ecarts_reel_budget": "periode"}
+MONTHLY_MARTS = {
+    "fct_ventes_reel": "date_vente",
+    "fct_budget": "periode",
+    "fct_forecast": "periode_cible",
+    "fct_ecarts_reel_budget": "periode",
+}
 # The amount that serves as each fact's control total.
 CONTROL_AMOUNTS = {
     "fct_budget": "montant_budget",
@@ -52,9 +57,19 @@ def landed_views(lake: Lake) -> Tables:
 
 
 def parse_landed(lake: Lake) -> Tables:
-    """The same views for several readers: those that both the marts and the tests read are parsed once and stored."""
+    """The same views for several readers: those that both the marts and the tests read are parsed once and stored.
+
+    A view that passes into a mart unchanged is stored as that mart, and the others in the scratch folder.
+    """
     views, shared = landed_views(lake), [flow.table for flow in LANDED_FLOWS if not flow.document]
-    return {**views, **dict(zip(shared, materialize_all(*(views[name] for name in shared))))}
+    marts = {view: mart for mart, view in PASSTHROUGH_MARTS.items()}
+
+    def store(view: str) -> DataFrame:
+        if view in marts:
+            return lake.marts.replace(marts[view], views[view], MONTHLY_MARTS.get(marts[view]))
+        return materialize(views[view])
+
+    return {**views, **dict(zip(shared, in_parallel(lake.spark, (partial(store, view) for view in shared))))}
 
 
 def staging_views(lake: Lake, landed: Tables | None = None) -> Tables:
@@ -74,8 +89,11 @@ def stage_sources(sources: Sources, lake: Lake, salt: str) -> tuple[Tables, Data
     return views | {LEGACY_LINES.table: legacy_sales}, reconciliation
 
 
-def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore) -> Tables:
-    """Replace the eleven marts and return them as stored. Those that don't read each other run together."""
+def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore, parsed: bool = False) -> Tables:
+    """Replace the eleven marts and return them as stored. Those that don't read each other run together.
+
+    With ``parsed``, the views come from ``parse_landed``, which has stored the pass-through marts already.
+    """
 
     def store_all(**definitions: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         def build(name: str) -> DataFrame:
@@ -84,12 +102,13 @@ def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore) -
         return dict(zip(definitions, in_parallel(store.spark, (partial(build, name) for name in definitions))))
 
     centres, accounts = staging["fin_centre"], staging["fin_compte"]
-    marts = store_all(
+    passed = {mart: staging[view] for mart, view in PASSTHROUGH_MARTS.items()}
+    marts = passed | store_all(
         fct_ventes_reel=lambda: unify_sales(staging["crm_vente"], staging["erp_ligne"], centres, accounts),
         dim_client=lambda: golden_records(staging["crm_client"], reconciliation),
         dim_centre_cout=lambda: with_unassigned_member(centres),
         dim_date=lambda: date_dimension(store.spark),
-        **{mart: partial(staging.get, view) for mart, view in PASSTHROUGH_MARTS.items()},
+        **{mart: partial(passed.get, mart) for mart in passed if not parsed},
     )
     return marts | store_all(
         fct_ecarts_reel_budget=lambda: variance(marts["fct_ventes_reel"], marts["fct_budget"]),
@@ -97,11 +116,11 @@ def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore) -
     )
 
 
-def build_warehouse(lake: Lake, staging: Tables) -> Tables:
+def build_warehouse(lake: Lake, staging: Tables, parsed: bool = False) -> Tables:
     """Build the marts from the lake's staging views, and offer those as ``stg_*`` to SQL."""
     for name, view in staging.items():
         view.createOrReplaceTempView(f"stg_{name}")
-    return build_marts(staging, lake.migration.read(RECONCILIATION_TABLE), lake.marts)
+    return build_marts(staging, lake.migration.read(RECONCILIATION_TABLE), lake.marts, parsed)
 
 
 def load_without_bronze(sources: Sources, lake: Lake, salt: str) -> None:

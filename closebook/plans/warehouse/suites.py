@@ -83,7 +83,7 @@ def build_and_check(lake: Lake, built_at: datetime | None = None, landed: Tables
     in_parallel(
         lake.spark,
         [
-            lambda: check_marts(build_warehouse(lake, staging), lake, built_at),
+            lambda: check_marts(build_warehouse(lake, staging, parsed=True), lake, built_at),
             lambda: check_staging(staging, lake, built_at),
         ],
     )
