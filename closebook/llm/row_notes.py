@@ -111,6 +111,8 @@ def _is_parquet_scan(rows: DataFrame) -> bool:
     if step.nodeName() != "LogicalRelation" or not plan.deterministic():
         return False
     try:
-        return "row_index" in rows.select(rows.metadataColumn("_metadata")).schema[0].dataType.names
+        origin = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType
     except AnalysisException:
         return False
+    # A relation lists a file twice if its path was given twice.
+    return "row_index" in origin.names and len(step.relation().inputFiles()) == len(rows._jdf.inputFiles())

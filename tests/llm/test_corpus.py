@@ -1,6 +1,8 @@
 """The reports and the pipeline on the sample corpus, and the pipeline on made-up odd rows."""
 
+import base64
 import hashlib
+from collections import defaultdict
 
 import duckdb
 import numpy as np
@@ -10,7 +12,18 @@ import corpus_pipeline
 from closebook.llm import queries
 from closebook.scratch import materialize
 from closebook.statements import Statements
-from tests.llm.support import bag, by_id, fingerprint, prose, smallest_connected, table, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    by_id,
+    fingerprint,
+    prose,
+    run_report,
+    sha256,
+    smallest_connected,
+    table,
+    trie_report,
+    with_clashing_columns,
+)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 STATED = {
@@ -25,7 +38,7 @@ STATED = {
 @pytest.fixture(scope="module")
 def duck(sample):
     connection = duckdb.connect()
-    for name in ("documents", "pages", "benchmark", "labels"):
+    for name in ("documents", "pages", "benchmark", "labels", "conversations"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{sample.folder}/{name}.parquet'")
     return connection
 
@@ -35,6 +48,14 @@ def texts(duck):
     return [text for (text,) in duck.execute("SELECT text FROM documents ORDER BY doc_id").fetchall()]
 
 
+@pytest.fixture(scope="module")
+def conversations(duck):
+    turns = defaultdict(list)
+    for conv_id, role, text in duck.execute("SELECT conv_id, role, text FROM conversations ORDER BY turn").fetchall():
+        turns[conv_id].append((role, text or ""))
+    return turns
+
+
 @pytest.mark.parametrize("statement", STATED)
 def test_report_agrees_with_its_statement(spark, sample, duck, statement):
     expected = duck.execute(Statements().text(statement))
@@ -42,6 +63,39 @@ def test_report_agrees_with_its_statement(spark, sample, duck, statement):
     assert bag(STATED[statement](spark, sample.folder).select(columns)) == bag(expected.fetchall())
 
 
+def test_archived_pages_equal_a_plain_dictionary_of_payloads(spark, duck, tmp_path):
+    pages = duck.execute("SELECT page_id, url, html FROM pages").fetchall()
+    pages += [(-1 - page_id, url, html if page_id % 2 else None) for page_id, url, html in pages[::3]]
+    table(spark, pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    first_ids, expected = {}, []
+    for page_id, url, html in sorted(pages):
+        payload = (html or "").encode()
+        first, digest = first_ids.setdefault(payload, page_id), base64.b32encode(hashlib.sha1(payload).digest())
+        link = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), digest.decode(), *link, url))
+    assert bag(queries.archived_pages(spark, str(tmp_path))) == bag(expected)
+
+
+def test_formatted_conversations_read_back_as_they_were(spark, sample, conversations):
+    expected = []
+    for conv_id, turns in conversations.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), sha256(whole), len(loss), sha256(loss)))
+    report = queries.conversation_digests(queries.read_table(spark, sample.folder, "conversations"))
+    assert bag(report.drop("formatted_chars")) == bag(expected)
+
+
+def test_the_trie_equals_a_list_of_all_prefixes(spark, sample, conversations):
+    report = queries.trie_digests(queries.read_table(spark, sample.folder, "conversations"))
+    assert bag(report) == bag(trie_report(conversations))
+
+
+def test_runs_equal_those_of_every_shift(spark, sample, texts):
+    rows = by_id(queries.run_digests(queries.read_documents(spark, sample.folder)))
+    assert [row[1:] for row in rows] == [run_report(text.encode().split()) for text in texts]
+
+
 def test_near_copies_equal_brute_force(spark, sample, texts):
     found, expected = by_id(queries.near_copies(spark, sample.folder)), [fingerprint(text) for text in texts]
     assert [row.fingerprint for row in found] == [f"{value:016x}" for value in expected]

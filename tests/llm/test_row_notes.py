@@ -24,6 +24,8 @@ def test_rows_that_are_no_plain_scan_get_places_of_their_own(spark, tmp_path):
     for placed in map(PlacedRows, [exploded, spark.read.json(f"{tmp_path}/json")]):
         seconds = placed.rows.where("twin = 1").select(placed.place.alias("place"))
         assert bag(placed.unplaced(placed.without(seconds))) == bag([(0, 0), (1, 0), (2, 0)])
+    twice = PlacedRows(spark.read.parquet(*[f"{tmp_path}/parquet"] * 2))
+    assert twice.rows.select(twice.place).distinct().count() == 6
 
 
 def test_a_folder_that_a_task_cannot_see_is_an_error_not_an_absence_of_notes(tmp_path):
