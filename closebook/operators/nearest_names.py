@@ -15,6 +15,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.subsequence import ratio
 from closebook.operators.name_offers import as_matches, best_of, distinct_names, identical, scored, sharing_a_word
 from closebook.operators.name_score import PARTIAL, REMOTE, REMOTE_BEYOND, REORDERED, SCORE_PLACES, UNEVEN_FROM
 from closebook.operators.skew import salted_join, spread, tiled_join
@@ -27,6 +28,7 @@ GUESS_LISTS = 2
 GUESS_NAMES = 12
 
 _NAME_BYTES_PER_TASK = 24 << 10
+_FORMS = ("name", "sorted", "once")
 _LAST_PLACE = 10**-SCORE_PLACES
 
 
@@ -52,7 +54,9 @@ def nearest_names(wanted: DataFrame, master: DataFrame) -> DataFrame:
         met = met_in(due.where(f"floor IS NULL OR ceiling >= floor - {_LAST_PLACE}"))
         # Only an older master name can win a tie.
         needed = F.expr(f"coalesce(floor, 0) + IF(right_first_id >= floor_id, {_LAST_PLACE} / 4, -{_LAST_PLACE})")
-        contenders = met.where(ceiling("pairs", "tokens - pairs") >= needed)
+        possible = met.where(ceiling("pairs", "tokens - pairs") >= needed)
+        measured = possible.withColumn("in_order", _once(_letters_in_order()))
+        contenders = measured.where(ceiling("pairs", "in_order") >= needed)
         best = materialize(best_of(scored(contenders).unionByName(best), 0))
     return identical(names).union(as_matches(best))
 
@@ -84,7 +88,10 @@ def ceiling(pairs: str, letters: str) -> Column:
 
 
 def _profiles(names: DataFrame) -> DataFrame:
-    """Add ``length``, ``span`` and ``tokens``: a number per pair (above 0) or letter (below) and occurrence, and 0."""
+    """Add the word lists ``sorted`` and ``once``, ``length``, ``span`` and ``tokens``.
+
+    Those are a number for each occurrence of a pair (above 0) or of a letter (below), with a 0 between them.
+    """
 
     def numbered(codes: str, sign: str) -> str:
         return f"transform({codes}, (code, at) -> {sign}(code + 16384 * (at + 2 - array_position({codes}, code))))"
@@ -97,14 +104,16 @@ def _profiles(names: DataFrame) -> DataFrame:
     )
     return grams.selectExpr(
         *names.columns,
+        "concat_ws(' ', sort_array(split(name, ' '))) AS sorted",
+        "concat_ws(' ', array_distinct(split(sorted, ' '))) AS once",
         "length(name) AS length",
-        "length(concat_ws(' ', array_distinct(split(name, ' ')))) AS span",
+        "length(once) AS span",
         f"concat({numbered('pairs', '+')}, array(0L), {numbered('letters', '-')}) AS tokens",
     )
 
 
 def _side(profiles: DataFrame, side: str) -> DataFrame:
-    kept = ("name", "length", "span", "tokens", *(("first_id", "last_id") if side == "right" else ()))
+    kept = (*_FORMS, "length", "span", "tokens", *(("first_id", "last_id") if side == "right" else ()))
     return profiles.selectExpr(*(f"{column} AS {side}_{column}" for column in kept))
 
 
@@ -112,7 +121,7 @@ def _plan_visits(unknown: DataFrame, lists: DataFrame) -> list[DataFrame]:
     """Every list that a name could visit, with its step and ceiling; and each name with its tokens in that order."""
     directory = materialize(lists.groupBy("list", "token", "right_length", "right_span").count())
     frequencies = directory.groupBy("token").agg(F.sum("count").alias("frequency"))
-    own = unknown.selectExpr("left_name", "left_length", "left_span", "explode(left_tokens) AS token")
+    own = unknown.selectExpr("* EXCEPT (left_tokens)", "explode(left_tokens) AS token")
     in_order = Window.partitionBy("left_name").orderBy(F.col("token") < 0, "frequency", "token")
     from_here = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     steps = materialize(
@@ -126,7 +135,7 @@ def _plan_visits(unknown: DataFrame, lists: DataFrame) -> list[DataFrame]:
     )
     visits = salted_join(steps, directory, ["token"]).withColumn("ceiling", ceiling("pairs", "letters"))
     ordered = "sort_array(collect_list(struct(step, token)) FILTER (WHERE token {} 0)).token"
-    seekers = steps.groupBy("left_name", "left_length", "left_span").agg(
+    seekers = steps.groupBy(own.columns[:-1]).agg(
         F.expr(f"concat({ordered.format('>')}, array(0L), {ordered.format('<')}) AS left_tokens")
     )
     return materialize_all(visits.select("left_name", "list", "token", "step", "ceiling"), seekers)
@@ -134,8 +143,25 @@ def _plan_visits(unknown: DataFrame, lists: DataFrame) -> list[DataFrame]:
 
 def _first_meetings(met: DataFrame) -> DataFrame:
     """The pairs of names that meet in no earlier list, with how many ``pairs`` and ``tokens`` they share."""
-    # A generator keeps the optimizer from copying the intersection into every place that reads it.
-    shared = met.selectExpr("*", "explode(array(array_intersect(left_tokens, right_tokens))) AS shared")
-    return shared.where("token = IF(shared[0] = 0, shared[1], shared[0])").selectExpr(
-        "*", "inline(array(struct(array_position(shared, 0L) - 1 AS pairs, size(shared) - 1 AS tokens)))"
-    )
+    shared = met.withColumn("shared", _once(F.array_intersect("left_tokens", "right_tokens")))
+    first = shared.where("token = IF(shared[0] = 0, shared[1], shared[0])")
+    counts = {"pairs": _once(F.expr("array_position(shared, 0L) - 1")), "tokens": F.size("shared") - 1}
+    return first.withColumns(counts).drop("shared", "left_tokens", "right_tokens")
+
+
+def _letters_in_order() -> Column:
+    """The most letters that any comparison of a pair can match: a sharper bound, at a tenth of the score's cost.
+
+    No window has a longer common subsequence than the whole text. Shared words are moved, so then all letters count.
+    """
+    lengths = [F.expr("IF(arrays_overlap(split(left_name, ' '), split(right_name, ' ')), tokens - pairs, 0)")]
+    for before, form in pairwise([None, *_FORMS]):
+        is_new = f"left_{form} != left_{before} OR right_{form} != right_{before}" if before else "true"
+        left, right = (F.expr(f"IF({is_new}, {side}_{form}, '')") for side in ("left", "right"))
+        lengths.append(F.floor(ratio(left, right) * (F.length(left) + F.length(right)) / 200 + 0.5))
+    return F.greatest(*lengths)
+
+
+def _once(value: Column) -> Column:
+    """The value as a generator, which the optimizer doesn't copy into every place that reads it."""
+    return F.explode(F.array(value))
