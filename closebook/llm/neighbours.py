@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import over_slices
@@ -20,7 +20,9 @@ from closebook.llm.reranking import Ranking, Vectors, as_matrix
 from closebook.llm.stable_hashing import MAX_HASHES, HashFamily
 from closebook.operators.skew import salted_join, shuffle_partitions
 from closebook.scratch import materialize, materialize_measured
+from closebook.sources.store import TableStore
 
+_TABLE = "entries"
 _OFFER = "query_id long, vec_id long, score double"
 _TILE = ("table", "cell", "stored_strip", "query_strip")
 _QUERY_SLICE_BYTES = 128 << 10
@@ -84,6 +86,22 @@ class NeighbourIndex:
         entries = stored.withColumn("buckets", over_slices(buckets_of, F.col("vector"), "array<long>"))
         return cls(materialize(entries), seen["size"], family, settings)
 
+    def save(self, folder: str) -> None:
+        """Store the index under a folder, in one step, for other applications to ``load``."""
+        family = {name: np.asarray(value).tolist() for name, value in vars(self.family).items()}
+        about = {"size": self.size, "family": family, "shape": self.family.directions.shape}
+        store = TableStore(self.entries.sparkSession, folder)
+        store.replace(_TABLE, self.entries, settings=vars(self.settings), **about)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NeighbourIndex":
+        """The index that ``save`` stored."""
+        store = TableStore(spark, folder)
+        about = store.properties(_TABLE)
+        shapes = {"directions": about["shape"], "offsets": about["shape"][:2], "multipliers": about["shape"][:2]}
+        family = about["family"] | {name: np.reshape(about["family"][name], shape) for name, shape in shapes.items()}
+        return cls(store.read(_TABLE), about["size"], HashFamily(**family), IndexSettings(**about["settings"]))
+
     def search(self, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
         """Rows of (query_id, rank, vec_id, score): each query's k nearest found, ties to the smaller id.
 
@@ -143,7 +161,9 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def _fitted(family: HashFamily, stored: DataFrame, size: int, settings: IndexSettings) -> HashFamily:
     """The family tuned on the true neighbours of a sample of the stored vectors."""
     dimensions, k = family.dimensions, settings.k
-    drawn = stored.orderBy(F.xxhash64("id", "vector")).limit(max(settings.sample_vectors, settings.sample_queries))
+    wanted, lot = max(settings.sample_vectors, settings.sample_queries), F.xxhash64("id", "vector")
+    # Without the filter, every task would send the driver a whole sample of its own.
+    drawn = stored.where(F.pmod(lot, F.lit(max(size, 1))) < 2 * wanted).orderBy(lot).limit(wanted)
     sample = Vectors.of(drawn.toArrow(), dimensions)
     queries = Vectors(*(part[: settings.sample_queries] for part in sample))
 

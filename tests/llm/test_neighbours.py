@@ -69,12 +69,13 @@ def test_recall_on_the_sample(spark, data_dir, size):
     assert recall_of(found, vectors, [key for key in vectors if key % 20 == 0]) >= 0.93
 
 
-def test_clustered_vectors_are_found_by_looking_at_few(spark):
+def test_clustered_vectors_are_found_by_looking_at_few_in_a_stored_index(spark, tmp_path):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(150, 16)).repeat(40, axis=0) + random.normal(0, 0.12, (6000, 16))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     vectors, rows = embeddings(spark, matrix)
-    index, queries = NeighbourIndex.build(rows), rows.where("vec_id % 100 = 0")
+    NeighbourIndex.build(rows).save(str(tmp_path))
+    index, queries = NeighbourIndex.load(spark, str(tmp_path)), rows.where("vec_id % 100 = 0")
     recall = recall_of(index.search(queries), vectors, range(0, 6000, 100))
     assert recall >= 0.9 and index.recall(queries) == pytest.approx(recall)
     buckets, sequences = index.family.buckets(matrix), index.family.probe_sequences(matrix[::100])
