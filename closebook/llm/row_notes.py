@@ -25,7 +25,7 @@ from closebook.operators.skew import shuffle_partitions
 from closebook.scratch import materialize, scratch_path
 
 # The notes on a file's rows lie together as long as their positions agree but for this many bits.
-_STRETCH_BITS = 16
+_STRETCH_BITS = 11
 _ROW_GROUP_BYTES = 1 << 20
 _ONE_ROW_EACH = ("Project", "Filter", "SubqueryAlias")
 
