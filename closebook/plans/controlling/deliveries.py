@@ -12,7 +12,7 @@ from closebook.operators.reshape import union_all
 from closebook.operators.variance import GRAIN
 from closebook.plans.controlling.variance import alerts, export_close
 from closebook.plans.governance.publishing import publish_from_marts
-from closebook.plans.monitoring.forecast import store_forecast
+from closebook.plans.monitoring.forecast import store_monthly_forecast
 from closebook.plans.warehouse.build import build_marts, stage_sources
 from closebook.session import in_parallel
 from closebook.sources.lake import Lake
@@ -42,7 +42,7 @@ def deliver(spark: SparkSession, marts_dir: str, target_dir: str, month: str, as
     def publish_and_forecast() -> tuple[DataFrame, DataFrame]:
         published = publish_from_marts(marts, target.published, as_of)
         # Every budget line of a key repeats its actual.
-        return published, store_forecast(published.select(*GRAIN, "montant_reel").distinct(), target)
+        return published, store_monthly_forecast(published.select(*GRAIN, "montant_reel").distinct(), target)
 
     close = partial(export_close, marts.read(VARIANCE_MART), target_dir, month)
     pack, flagged, (published, forecast) = in_parallel(

@@ -62,8 +62,13 @@ def backtest_series(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFra
     )
 
 
-def store_forecast(actuals: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the published forecast by that of some monthly actuals; its properties count the skipped series."""
+def store_forecast(sales: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the published forecast table; its properties tell how many series were forecast and skipped."""
+    return store_monthly_forecast(monthly_actuals(sales), lake)
+
+
+def store_monthly_forecast(actuals: DataFrame, lake: Lake) -> DataFrame:
+    """The same from actuals that are summed already, one row per month, centre and account."""
     series, counts = materialize_measured(
         collect_series(actuals),
         series_forecast=f"count_if(size(points) >= {MINIMUM_POINTS})",
@@ -87,7 +92,7 @@ def store_backtest(sales: DataFrame, lake: Lake) -> DataFrame:
 
 def holt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next three months of actuals for every centre and account with a fitted trend."""
-    return store_forecast(monthly_actuals(Sources(spark, data_dir).sales()), Lake.temporary(spark)).drop("genere_le")
+    return store_forecast(Sources(spark, data_dir).sales(), Lake.temporary(spark)).drop("genere_le")
 
 
 def holt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

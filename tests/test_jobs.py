@@ -246,7 +246,7 @@ def test_monitoring_jobs_store_their_results(awkward, lake):
 def test_a_stopped_delivery_is_finished_from_the_marts_alone(spark, awkward, lake, tmp_path):
     options = ["--target", str(tmp_path), "--month", "2026-08", "--as-of", "2026-09-02"]
     target = Lake(spark, str(tmp_path))
-    with stopped_at(deliveries, "store_forecast"):
+    with stopped_at(deliveries, "store_monthly_forecast"):
         job(lake, "deliver", *options)
     published = sorted(target.published.read("fct_ecarts_reel_budget").inputFiles())
     with counted_scans(spark) as scans:
