@@ -14,8 +14,8 @@ import numpy as np
 
 from closebook.llm.pair_search import Incidence, pair_direction
 
-# The standard deviations by which a term's slope must exceed chance.
-TERM_EVIDENCE = 4.0
+# As in Schwarz's criterion, a term's chi-square must exceed this many times the logarithm of the number of texts.
+TERM_EVIDENCE = 1.5
 
 _BLOCK_TEXTS = 128
 _LEARNING_RATE = 0.5
@@ -90,23 +90,24 @@ class Machine:
         spread = np.sqrt(np.maximum(matrix.per_term(ones, 2) - matrix.per_term(ones) ** 2 / texts, 0))
         odds = (labels.sum() + 0.5) / (texts - labels.sum() + 0.5)
         machine = cls(float(np.log(odds)), np.zeros(0, np.float32), np.zeros((0, factors), np.float32))
-        in_play, errors = np.zeros(terms, bool), labels - labels.mean(dtype=float)
+        (in_play, tried), errors = np.zeros((2, terms), bool), labels - labels.mean(dtype=float)
         words, free_factors = matrix.only(pairable).incidence(), list(range(factors))
         while True:
+            by_chance = np.sqrt(TERM_EVIDENCE * np.log(texts) * errors.var()) * spread
             # A slope of 1 is what a single text can give.
-            slopes = np.abs(matrix.per_term(errors - errors.mean()))
-            entering = ~in_play & (slopes > np.maximum(TERM_EVIDENCE * errors.std() * spread, 1))
+            telling = np.abs(matrix.per_term(errors - errors.mean())) > np.maximum(by_chance, 1)
             loadings = np.zeros(terms)
-            if free_factors and not entering.any():
-                loadings[pairable] = pair_direction(words, errors, random)
-            if not entering.any() and not loadings.any():
-                used = (machine.weights != 0) | machine.vectors.any(axis=1)
-                return machine.only(used), np.flatnonzero(in_play)[used]
-            before, in_play = in_play, in_play | entering | (loadings != 0)
-            machine = machine._widened(before[in_play], random)
+            if tried[telling].all():
+                loadings[pairable] = pair_direction(words, errors, random) if free_factors else 0
+                if not loadings.any():
+                    return machine, np.flatnonzero(in_play)
+            before, in_play = in_play, in_play | telling | (loadings != 0)
+            machine, tried = machine._widened(before[in_play], random), tried | in_play
             if loadings.any():
                 machine.vectors[:, free_factors.pop()] = loadings[in_play]
             errors = machine._descend(matrix.only(in_play), labels, steps)
+            used = (machine.weights != 0) | machine.vectors.any(axis=1)
+            machine, in_play[np.flatnonzero(in_play)] = machine.only(used), used
 
     def only(self, terms: np.ndarray) -> "Machine":
         """The machine of some of the terms."""

@@ -48,7 +48,8 @@ class Incidence:
 def pair_direction(incidence: Incidence, errors: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A loading per word whose products explain the ``errors`` (label minus chance); zeros if there is none."""
     loadings, unseen = np.zeros(incidence.shape[1]), np.arange(len(errors)) % _UNSEEN_EVERY == 0
-    variances = np.maximum(np.abs(errors) * (1 - np.abs(errors)), 1e-9)
+    # The floor keeps a single mislabelled text from passing for evidence.
+    variances = np.abs(errors) * np.maximum(1 - np.abs(errors), 0.5) + 1e-9
     if (np.square(errors) / variances)[unseen].sum() <= FACTOR_EVIDENCE**2:
         return loadings
     ranks = np.argsort(-np.bincount(incidence.words, minlength=len(loadings)), kind="stable").argsort()
