@@ -32,6 +32,7 @@ _NODE = """node binary, parent binary, depth long, tokens long, is_top boolean,
 _SHARE_PER_BATCH = 4
 # Ids that agree but for this many bits are listed as one row.
 _ID_CHUNK_BITS = 14
+_TIE_CHARACTERS = 40
 
 
 @dataclass(frozen=True)
@@ -91,20 +92,22 @@ def build_trie(
 ) -> PrefixTrie:
     """The trie of the conversations in ``turns`` (conv_id, turn, role, text); see ``PrefixTrie``.
 
-    Turns are equal when role and text are. Only their hashes are shuffled, so a text may have any length.
+    Turns are equal when role and text are. They are compared by hash, so a text may have any length.
     One opening, one group of copies or one conversation may hold any share of the rows. ``conversations``
     (conv_id) may name further members that have no turn; they end at the root.
 
     A null role or text is empty, and a row with a null id takes no part. Null turn numbers come first, and
-    equal ones go by the hash of role and text. A repeated row is one more turn. No rows give only the
-    root, with no member and a null ``conv_id``. Other columns are ignored.
+    equal ones go by role and the start of the text, then by their hash. A repeated row is one more turn.
+    No rows give only the root, with no member and a null ``conv_id``. Other columns are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role).cast("string"), role, text), 256)).alias("digest")
+    framed = F.concat_ws(":", F.octet_length(role).cast("string"), role, text)
+    digest = F.unhex(F.sha2(framed, 256).substr(1, 2 * len(ROOT_KEY))).alias("digest")
     conv_id = F.col("conv_id").cast("long")
     known = turns.where(conv_id.isNotNull())
-    narrow = known.select(conv_id, "turn", digest, count_tokens(text).cast("long").alias("tokens"))
-    numbered = materialize(with_depth(narrow, "turn", "digest").drop("turn"))
+    opening = F.concat_ws("\0", role, text).substr(1, _TIE_CHARACTERS).alias("opening")
+    narrow = known.select(conv_id, "turn", opening, digest, count_tokens(text).cast("long").alias("tokens"))
+    numbered = materialize(with_depth(narrow, "turn", "opening", "digest").drop("turn", "opening"))
     members = numbered.where("depth = 1").select("conv_id")
     if conversations is not None:
         members = members.union(conversations.select(conv_id).dropna()).distinct()

@@ -7,8 +7,6 @@ hash, that can be taken in parts: a strand needs only the totals of the strands
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.operators.ordering import with_rows_before
-from closebook.operators.skew import salted_join
 from closebook.scratch import materialize
 
 ROOT_KEY = bytes(16)
@@ -27,9 +25,13 @@ def with_depth(turns: DataFrame, *order: str) -> DataFrame:
     The rows are ranked in sorted ranges, so one conversation, or one turn number, may hold any share of them.
     """
     serialed = materialize(turns.withColumn("serial", F.monotonically_increasing_id()))
-    ranked = materialize(with_rows_before(serialed, F.struct("conv_id", *order, "serial"), "rank"))
-    firsts = ranked.groupBy("conv_id").agg(F.min("rank").alias("first_rank"))
-    return salted_join(ranked, firsts, ["conv_id"]).selectExpr(*turns.columns, "rank - first_rank + 1 AS depth")
+    keys = "conv_id", *order, "serial"
+    in_order = serialed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranked = materialize(in_order.withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}))
+    # A conversation has one piece in each range that it reaches into.
+    pieces = ranked.groupBy("conv_id", "part").agg(F.count("*").alias("turns"), F.max("at").alias("last_at"))
+    pieces = pieces.withColumn("last_depth", F.sum("turns").over(Window.partitionBy("conv_id").orderBy("part")))
+    return ranked.join(pieces, ["conv_id", "part"]).selectExpr(*turns.columns, "last_depth - (last_at - at) AS depth")
 
 
 def strands_of(turns: DataFrame, members: DataFrame, strand_turns: int) -> DataFrame:
