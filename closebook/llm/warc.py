@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.batches import arrow_uri, over_rows
-from closebook.llm.columns import utf8
+from closebook.llm.columns import utf8, with_fields
+from closebook.llm.row_notes import PlacedRows
 from closebook.llm.warc_records import RESPONSE, Page, Record, pack, scan, unpack
 from closebook.operators.skew import salted_join, shuffle_partitions
 from closebook.scratch import materialize, materialize_measured
@@ -166,16 +167,19 @@ def _archive_folder(spark: SparkSession, folder: str) -> str:
 
 def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the id and URL of the page that each one repeats. SHA-256 decides, since SHA-1 can be forged."""
-    hashed = captures.withColumns({"content": F.unhex(F.sha2("payload", 256)), "page": F.struct("page_id")})
+    placed, content = PlacedRows(captures), F.unhex(F.sha2("payload", 256))
+    hashed = placed.unplaced(placed.rows.withColumns({"content": content, "place": placed.place}))
     eligible = materialize(hashed.where(F.octet_length("payload") >= min_revisit_bytes).drop("payload"))
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original")
     originals = materialize(eligible.groupBy("content").agg(first, F.count("*").alias("copies")).where("copies > 1"))
     revisits = (
         salted_join(eligible, originals, ["content"])
         .where("original IS NOT NULL AND NOT page_id <=> original.page_id")
-        .selectExpr("page", "content", "original.page_id AS original_id", "original.url AS original_url")
+        .select("place", "original.*")
     )
-    return hashed.join(materialize(revisits.distinct()), ["page", "content"], "left")
+    returns = "original_id long, original_url string"
+    original = placed.over_notes(lambda _, own: own[0] if own else None, F.col("page_id"), revisits, returns)
+    return with_fields(placed.rows, original)
 
 
 def _write_archive(target: str, records: Iterator[tuple[Record, bytes]], archive_bytes: int) -> Iterator[tuple]:
