@@ -100,13 +100,13 @@ class TableStore:
         if staying != stored:
             self._files.write_json(self._record(name), current | {"months": staying})
 
-        kept = {month: entry for month, entry in staying.items() if entry["rows"] == fingerprints[month]}
+        kept = {month: entry for month, entry in staying.items() if entry["fingerprint"] == fingerprints[month]}
         taken = {entry["slot"]: month for month, entry in stored.items()}
         vacated = [slot for slot, month in taken.items() if month not in staying]
         free = chain(vacated, (slot for slot in count() if slot not in taken))
         slots = dict(zip(sorted(fingerprints.keys() - kept.keys()), free))
         self._fill_slots(name, monthly, slots)
-        months = kept | {month: {"slot": slot, "rows": fingerprints[month]} for month, slot in slots.items()}
+        months = kept | {month: {"slot": slot, "fingerprint": fingerprints[month]} for month, slot in slots.items()}
         description = {"version": _SLOTS, "schema": rows.schema.jsonValue(), "by_month": by_month, "months": months}
         self._files.write_json(self._record(name), description | {"properties": properties})
         for folder in self.unused_folders(name):

@@ -20,46 +20,12 @@ from closebook.plans.migration.matching import match_by_name_approx
 from tests.support import brute_force
 from tests.support.awkward import write_tables
 from tests.support.datasets import assert_same_rows
+from tests.support.names import ALPHABETS, company_names, distorted, made_up_name, names_near_the_threshold
 
-ALPHABETS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ0123-", "ABC"]
 TEXTS = st.text("AB C", max_size=12) | st.text("ABCD", min_size=60, max_size=70)
 EAGER_BALANCING = Balancing(from_pairs=0, pairs_per_row=2, tile_rows=15)
 
 
-def made_up_name(draw: random.Random, letters: str) -> str:
-    words = ["".join(draw.choices(letters, k=draw.randint(1, 11))) for _ in range(draw.choice([1, 1, 2, 2, 3, 5]))]
-    return " ".join(words)
-
-
-def distorted(draw: random.Random, name: str, letters: str) -> str:
-    """Mistype, reorder, repeat, cut or extend a name, so that its score lands around the threshold."""
-    for _ in range(draw.randint(1, 3)):
-        words, at, other = name.split(), draw.randrange(len(name)), made_up_name(draw, letters)
-        changed = draw.choice(
-            [
-                name[:at] + draw.choice(letters + " ") + name[at + draw.randint(0, 1) :],
-                "".join(letter for letter in name if draw.random() > 0.15),
-                "".join(letter + draw.choice(letters) * (draw.random() < 0.2) for letter in name),
-                " ".join(draw.sample(words, len(words))),
-                " ".join(words + [draw.choice(words)] * draw.randint(1, 3)),
-                " ".join(sorted(words, key=len)[1:] + other.split()[:1]),
-                " ".join(reversed(" ".join(sorted(words))[2:-2].split())),
-                name[at:] + other,
-                other + name + other,
-                name[at : at + draw.randint(1, 20)],
-            ]
-        )
-        name = " ".join(changed.split()) or name
-    return name
-
-
-def names_near_the_threshold(letters: str, masters: int, wanted: int) -> tuple[list[str], list[tuple[int, str]]]:
-    draw = random.Random(letters)
-    known = [made_up_name(draw, letters) for _ in range(masters)]
-    known += [distorted(draw, name, letters) for name in known[: masters // 4]] + known[:5]
-    return [distorted(draw, draw.choice(known), letters) for _ in range(wanted)], list(enumerate(known))
-
-
 @pytest.fixture(scope="module")
 def scored_pairs(spark):
     """Distorted pairs with their scores, and their traces in buckets of the pair's own."""
@@ -193,28 +159,6 @@ def test_quick_search_keeps_long_names_with_several_typos(spark, tmp_path):
     assert_same_rows(match_by_name_approx(spark, str(write_tables(tmp_path, tables))), strong)
 
 
-def company_names(spark, count: int, mistyped: int) -> tuple:
-    """Names of few syllables and common words, a third in one family; and some of them with one to four typos."""
-    draw, syllables = random.Random(count), ["".join(pair) for pair in product("BCDFGLMPRST", ["A", "E", "I", "OU"])]
-
-    def word() -> str:
-        return "".join(draw.choices(syllables, k=draw.randint(2, 4)))
-
-    def with_typos(name: str, typos: int) -> str:
-        for _ in range(typos):
-            at, letter = draw.randrange(len(name) - 1), draw.choice("ABCDEFGILMOPRSTU")
-            first, second = name[at : at + 2]
-            typo = draw.choice([second, letter + second, second + first, first + letter + second])
-            name = name[:at] + typo + name[at + 2 :]
-        return " ".join(name.split())
-
-    openings = ["GROUPE ALPHA AGENCE"] * 2 + ["ATELIERS", None, None, None]
-    known = [f"{draw.choice(openings) or word()} {word()}" for _ in range(count)]
-    wanted = [with_typos(name, 1 + number % 4) for number, name in enumerate(draw.sample(known, mistyped))]
-    tables = pa.table({"name": wanted}), pa.table({"id": range(count), "name": known})
-    return wanted, known, *map(spark.createDataFrame, tables)
-
-
 def lost_share(found, best: dict[str, float]) -> float:
     scores = {row.name: row.score for row in found.collect()}
     strong = [name for name, score in best.items() if round(score, 6) > 86]

@@ -12,7 +12,7 @@ from closebook.operators.nearest_names import ceiling, nearest_names
 from closebook.plans.migration.matching import unmatched_nearest_customer
 from tests.support import brute_force
 from tests.support.datasets import assert_same_rows
-from tests.test_name_search import ALPHABETS, company_names, distorted, made_up_name, names_near_the_threshold
+from tests.support.names import ALPHABETS, company_names, distorted, made_up_name, names_near_the_threshold
 
 ABOVE_ZERO = 1e-6
 
