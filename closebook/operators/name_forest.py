@@ -1,8 +1,8 @@
-"""Name matching whose work grows in step with the names, at the price of a few weak matches.
+"""Name matching whose work grows nearly in step with the names, at the price of a few weak matches.
 
 All names are filed under some keys and sorted once. An unknown name's candidates are the few master names that
-stand next to it under each key, so their number depends on its length, never on how many names there are or
-how crowded its family is. A score above 86 comes about in one of two ways, and each has its keys:
+stand next to it under each key, so their number grows only with the logarithm of the master names, however
+crowded its family is. A score above 86 comes about in one of two ways, and each has its keys:
 
 * The names are alike. Their keys are MinHash bands, and neighbours share the longest start of a band: a band is
   thus as long as its place is crowded (the LSH forest of Bawa, Condie and Ganesan, 2005).
@@ -23,14 +23,17 @@ from closebook.operators.name_offers import Scorer, as_matches, best_of, distinc
 from closebook.operators.name_score import REMOTE_BEYOND
 from closebook.operators.ordering import with_rows_before
 from closebook.operators.skew import salted_join, shuffle_partitions, spread
-from closebook.scratch import materialize
+from closebook.scratch import materialize, materialize_measured
 
 # The matches that rest on one shared word score just below this, and aren't sought.
 QUICK_THRESHOLD = 86
+CROWDED_FROM = 20_000
 
 # A shorter name scores under the threshold as soon as one of its characters is missing in the other.
 _SHORTEST_INEXACT = 12
 _KEY_CHARACTERS = 32
+# A key's first byte is its band, or 255 for a suffix.
+_MOST_BANDS = 255
 # Typos make the rarest pairs, which mustn't outweigh the rest of a name.
 _MOST_WEIGHT = 3
 _NAME_BYTES_PER_TASK = 24 << 10
@@ -38,14 +41,24 @@ _NAME_BYTES_PER_TASK = 24 << 10
 
 @dataclass(frozen=True)
 class Forest:
-    """How many ``bands`` a name is filed under, and how many ``neighbours`` it gets per key. More find more."""
+    """How many ``bands`` a name is filed under, and how many ``neighbours`` it gets per key. More find more.
+
+    Among more names, more strangers stand between a name and its match. So each doubling of the master names
+    beyond ``CROWDED_FROM`` adds ``bands_per_doubling``.
+    """
 
     bands: int = 32
+    bands_per_doubling: int = 14
     neighbours: int = 8
 
     def __post_init__(self) -> None:
-        if not (0 < self.bands <= 250 and self.neighbours > 0 and self.neighbours % 4 == 0):
-            raise ValueError("A forest has 1 to 250 bands, and its neighbours are a positive multiple of 4")
+        if self.bands < 1 or self.neighbours < 1 or self.neighbours % 4:
+            raise ValueError("A forest has at least one band, and its neighbours are a positive multiple of 4")
+
+    def bands_for(self, master_names: int) -> int:
+        """The number of bands among so many master names."""
+        doublings = math.log2(max(master_names / CROWDED_FROM, 1))
+        return min(self.bands + round(self.bands_per_doubling * doublings), _MOST_BANDS)
 
 
 def quick_matches(
@@ -70,8 +83,10 @@ def candidates(names: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The distinct pairs of an unknown and a master name, of ``distinct_names``, that are worth scoring."""
     mask = gram_set(F.expr("concat(' ', name, ' ')"), F.lit(2), [])
     named = spread(names, _NAME_BYTES_PER_TASK).withColumns({"id": F.monotonically_increasing_id(), "mask": mask})
-    named = materialize(named.select(*names.columns, "id", "mask.low", "mask.high"))
-    ids = _neighbours(_filed(named, forest.bands), forest.neighbours).union(_holding_short_names(named))
+    flat = named.select(*names.columns, "id", "mask.low", "mask.high")
+    named, seen = materialize_measured(flat, known="count(first_id)")
+    filed = _filed(named, forest.bands_for(seen["known"]))
+    ids = _neighbours(filed, forest.neighbours).union(_holding_short_names(named))
     # Pairs of ids are few in bytes but costly to follow up, so their tasks mustn't be merged.
     pairs = ids.repartition(shuffle_partitions(names.sparkSession), *ids.columns).distinct()
     sides = (named.toDF(*(f"{side}_{column}" for column in named.columns)) for side in ("left", "right"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.subsequence import batch_ratio, batch_window_ratio
 from closebook.operators import name_search, name_traces
-from closebook.operators.name_forest import candidates, quick_matches
+from closebook.operators.name_forest import CROWDED_FROM, Forest, candidates, quick_matches
 from closebook.operators.name_offers import distinct_names
 from closebook.operators.name_score import with_name_score
 from closebook.operators.name_search import best_matches
@@ -193,6 +193,7 @@ def test_candidates_of_the_quick_search_grow_in_step_with_the_names(spark):
         names, unknown, _ = distinct_names(*company_names(spark, count, count // 4)[2:])
         per_name.append(candidates(names).count() / unknown)
     assert per_name[2] < 1.25 * per_name[1] < 1.7 * per_name[0], per_name
+    assert [Forest().bands_for(times * CROWDED_FROM) for times in (0, 1, 2, 1024)] == [32, 32, 46, 172]
 
 
 @pytest.mark.parametrize("search", [best_matches, quick_matches])
