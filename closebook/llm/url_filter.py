@@ -12,6 +12,8 @@ VERDICTS = ("allow", "block")
 RULES_PER_PASS = MAX_LISTED_KEYS * 9 // 10
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# This many prefixes of a path are probed sooner than a cascade of the hosts with rules could be built.
+_FEW_PATH_LENGTHS = 4
 
 
 def judge_urls(
@@ -28,9 +30,11 @@ def judge_urls(
     none fits, ``rule`` is null and the verdict is ``default``.
 
     A URL's keys are its host's suffixes joined to its path's prefixes, in the shapes that rules
-    have. One scan of the URLs builds a cascade that is exact for all those keys, so ``pages`` must
-    give the same rows each time it is read. The verdicts then take no join and no shuffle, and a
-    host may hold any share of the pages. Rules beyond ``rules_per_pass`` take further passes.
+    have. Scanning the URLs builds a cascade that is exact for all those keys, so ``pages`` must
+    give the same rows each time it is read. Where the rules' paths have many lengths, a cascade of
+    their hosts comes first, and only the suffixes that have rules get keys. The verdicts take no
+    join and no shuffle, and a host may hold any share of the pages. Rules beyond ``rules_per_pass``
+    take further passes.
 
     A URL that is null or has no ``://`` has an empty host and path, which no rule fits. Rules
     without a host or a verdict are ignored, and a null path fits every path. A very long URL
@@ -70,15 +74,28 @@ def _rule_keys(rules: DataFrame) -> DataFrame:
     )
 
 
-def _apply_rules(judged: DataFrame, listed: DataFrame) -> DataFrame:
-    """Let a bounded share of the rules compete with each page's best rule so far."""
-    shapes = [shape.asDict() for shape in listed.select("labels", "path_length").distinct().collect()]
+def _url_keys(judged: DataFrame, listed: DataFrame) -> Column:
+    """The keys of each page that could be listed: its host's suffixes, each joined to its path's prefixes."""
+    lengths = listed.groupBy("labels").agg(F.collect_set("path_length").alias("path_lengths")).collect()
+    shapes = constant([row.asDict() for row in lengths], "array<struct<labels: int, path_lengths: array<int>>>")
+
+    def domain(shape: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+
+    def keys_in(shape: Column) -> Column:
+        within_path = F.filter(shape["path_lengths"], lambda length: length <= F.octet_length("path"))
+        return F.transform(within_path, lambda length: F.concat(domain(shape), F.left("path", length)))
 
-    def key_in(shape: Column) -> Column:
-        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return F.concat(domain, F.left("path", shape["path_length"]))
+    if any(len(row.path_lengths) > _FEW_PATH_LENGTHS for row in lengths):
+        domains = judged.select(F.explode(F.transform(shapes, domain)).alias("key"))
+        has_rules = BloomCascade.build(listed.select(F.substring_index("key", "/", 1).alias("key")), universe=domains)
+        shapes = F.filter(shapes, lambda shape: has_rules.contains(domain(shape)))
+    return F.flatten(F.transform(shapes, keys_in))
 
-    keys = F.transform(constant(shapes, "array<struct<labels: int, path_length: int>>"), key_in)
+
+def _apply_rules(judged: DataFrame, listed: DataFrame) -> DataFrame:
+    """Let a bounded share of the rules compete with each page's best rule so far."""
+    keys = _url_keys(judged, listed)
     is_rule = BloomCascade.build(listed, universe=judged.select(F.explode(keys).alias("key")))
     blocks = BloomCascade.build(listed.where("blocks"), universe=listed)
 

@@ -72,6 +72,25 @@ def test_random_rules_equal_brute_force(spark, rules_per_pass):
     assert [(row.rule, row.verdict) for row in by_id(judged)] == [best(*place) for place in places]
 
 
+def test_only_hosts_with_rules_get_path_keys(spark, monkeypatch):
+    rules = [("ruled.org", "/" + "p" * length, "block" if length % 2 else "allow") for length in range(40)]
+    strangers = [f"http://www.site{number}.org/" + "p" * 50 for number in range(500)]
+    ruled = ["http://www.ruled.org/" + "p" * length + "é" for length in range(50)]
+    universes, build = [], BloomCascade.build
+
+    def counting_build(listed, universe):
+        universes.append(universe.count())
+        return build(listed, universe)
+
+    monkeypatch.setattr(BloomCascade, "build", counting_build)
+    judged = judge_urls(pages(spark, [*ruled, *strangers, None]), table(spark, rules, RULES))
+    longest = [rules[min(length, 39)] for length in range(50)]
+    expected = [(host + path, verdict) for host, path, verdict in longest] + [(None, "allow")] * 501
+    assert [(row.rule, row.verdict) for row in by_id(judged)] == expected
+    assert max(universes) <= len(ruled) * len(rules)
+    assert not re.search("Join|Exchange|Python", plan_of(judged))
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages(spark, []), table(spark, [("net", "/", "allow")], RULES)).collect() == []
     unruled = judge_urls(pages(spark, ["a://b.net/"]), table(spark, [], RULES))
