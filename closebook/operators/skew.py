@@ -71,17 +71,20 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Equal to ``rows.join(lookup, keys, how)``, but one key may hold any share of ``rows``.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
     which rules out joins to an aggregate, and never splits a full outer join. Here one job first
     looks for hot keys, the null key included. If there are any, their rows are dealt over several
-    salts and their lookup rows are copied to each; otherwise the join stays plain.
+    salts and their lookup rows are copied to each; otherwise the join stays plain. A known
+    ``row_count`` spares that job where all rows together couldn't make a key hot.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"how must be inner, left, right or full, got {how!r}")
-    salts = _salts_per_hot_key(rows, keys, hot_key_rows)
+    too_few = row_count is not None and row_count <= hot_key_rows
+    salts = None if too_few else _salts_per_hot_key(rows, keys, hot_key_rows)
     if salts is None:
         return rows.join(lookup, list(keys), how)
 

@@ -54,14 +54,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def migrate_lines(accepted: DataFrame, reconciliation: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def migrate_lines(
+    accepted: DataFrame, reconciliation: DataFrame, hot_key_rows: int = HOT_KEY_ROWS, line_count: int | None = None
+) -> DataFrame:
     """Type every accepted line and attach its customer. Only an unknown centre makes a line invalid.
 
-    A customer code with more than ``hot_key_rows`` lines is dealt over several tasks.
+    A customer code with more than ``hot_key_rows`` lines is dealt over several tasks. Give ``line_count``
+    where it is known, so that too few lines aren't searched for such a code.
     """
     # The inner rounding removes floating-point noise, which could tip a score that ends in 5.
     crosswalk = reconciliation.selectExpr("cdcli", "client_id", "methode", "round(round(score, 9), 1) AS score")
-    return parse_lines(salted_join(accepted, crosswalk, ["cdcli"], "left", hot_key_rows)).selectExpr(
+    return parse_lines(salted_join(accepted, crosswalk, ["cdcli"], "left", hot_key_rows, line_count)).selectExpr(
         "cdsoc",
         "numpce",
         "cdcli",
@@ -100,7 +103,8 @@ def migrate(lake: Lake) -> DataFrame:
 
     def load_lines() -> DataFrame:
         accepted = unpack(lake.bronze.records(LEGACY_LINES, run.run_ts), LEGACY_LINES)
-        stored = lake.migration.replace(MIGRATED_LINES_TABLE, migrate_lines(accepted, reconciliation))
+        migrated = migrate_lines(accepted, reconciliation, line_count=run.accepted)
+        stored = lake.migration.replace(MIGRATED_LINES_TABLE, migrated)
         counts = stored.selectExpr("count_if(ligne_valide) AS valid", "count_if(NOT ligne_valide) AS invalid")
         lake.reports.replace("migrated_line_counts", counts)
         return stored

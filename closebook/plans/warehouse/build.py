@@ -1,6 +1,6 @@
 """Building the star schema: ten typed staging views, then six dimensions and five facts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ PASSTHROUGH_MARTS = {
     "fct_budget": "fin_budget",
     "fct_forecast": "fin_forecast",
 }
+# The staging views that both the marts and the data tests read.
+SHARED_VIEWS = tuple(flow.table for flow in LANDED_FLOWS if not flow.document)
 # The marts that are partitioned by the month of a date, so that readers can skip months.
 MONTHLY_MARTS = {
     "fct_ventes_reel": "date_vente",
@@ -56,13 +58,12 @@ def landed_views(lake: Lake) -> Tables:
     return {flow.table: stage_raw(lake.raw.read(flow.raw_table), flow) for flow in LANDED_FLOWS}
 
 
-def parse_landed(lake: Lake) -> Tables:
-    """The same views for several readers: those that both the marts and the tests read are parsed once and stored.
+def parse_landed(lake: Lake, shared: Collection[str] = SHARED_VIEWS) -> Tables:
+    """The same views for several readers: the ``shared`` ones are parsed once and stored.
 
     A view that passes into a mart unchanged is stored as that mart, and the others in the scratch folder.
     """
-    views, shared = landed_views(lake), [flow.table for flow in LANDED_FLOWS if not flow.document]
-    marts = {view: mart for mart, view in PASSTHROUGH_MARTS.items()}
+    views, marts = landed_views(lake), {view: mart for mart, view in PASSTHROUGH_MARTS.items()}
 
     def store(view: str) -> DataFrame:
         if view in marts:
@@ -123,20 +124,27 @@ def build_warehouse(lake: Lake, staging: Tables, parsed: bool = False) -> Tables
     return build_marts(staging, lake.migration.read(RECONCILIATION_TABLE), lake.marts, parsed)
 
 
-def load_without_bronze(sources: Sources, lake: Lake, salt: str) -> None:
-    """Fill the raw and migration tables straight from the sources, keeping no run history."""
+def land_sources(sources: Sources, lake: Lake, salt: str) -> None:
+    """Fill the raw tables straight from the sources."""
     run_ts = new_run_stamp()
 
     def land_flow(flow: Flow) -> None:
         rows = flow.pseudonymize(spread(sources.accepted(flow)), salt)
         land(lake, flow, rows.select(flow.payload().alias("data")), run_ts)
 
-    def migrate_legacy() -> None:
-        reconciliation = store_reconciliation(lake, sources.table("erp_client"), sources.table("crm_client"))
-        lines = spread(sources.accepted(LEGACY_LINES))
-        lake.migration.replace(MIGRATED_LINES_TABLE, migrate_lines(lines, reconciliation))
+    in_parallel(sources.spark, (partial(land_flow, flow) for flow in LANDED_FLOWS))
+
+
+def migrate_sources(sources: Sources, lake: Lake) -> None:
+    """Fill the migration tables straight from the sources."""
+    reconciliation = store_reconciliation(lake, sources.table("erp_client"), sources.table("crm_client"))
+    lines = spread(sources.accepted(LEGACY_LINES))
+    lake.migration.replace(MIGRATED_LINES_TABLE, migrate_lines(lines, reconciliation))
+
 
-    in_parallel(sources.spark, [migrate_legacy, *(partial(land_flow, flow) for flow in LANDED_FLOWS)])
+def load_without_bronze(sources: Sources, lake: Lake, salt: str) -> None:
+    """Fill the raw and migration tables straight from the sources, keeping no run history."""
+    in_parallel(sources.spark, [partial(migrate_sources, sources, lake), partial(land_sources, sources, lake, salt)])
 
 
 def control_totals(marts: Tables) -> DataFrame:
@@ -154,6 +162,12 @@ def control_totals(marts: Tables) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
     """Build the star schema from raw and migrated tables; return each mart's rows and control total."""
-    lake = Lake.temporary(spark)
-    load_without_bronze(Sources(spark, data_dir), lake, salt)
-    return control_totals(build_warehouse(lake, staging_views(lake)))
+    sources, lake = Sources(spark, data_dir), Lake.temporary(spark)
+
+    def landed_branch() -> Tables:
+        land_sources(sources, lake, salt)
+        return parse_landed(lake, PASSTHROUGH_MARTS.values())
+
+    # Matching customers is a chain of small steps, so the marts that don't need it are built meanwhile.
+    _, landed = in_parallel(spark, [partial(migrate_sources, sources, lake), landed_branch])
+    return control_totals(build_warehouse(lake, staging_views(lake, landed), parsed=True))
