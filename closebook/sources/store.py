@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping
 from functools import partial
 from itertools import chain, count
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,13 @@ MONTH_PARTITION = "mois"
 _SLOTS = "months"
 
 
+class Month(NamedTuple):
+    """How many rows a month has, and a text that stands for those rows and their types."""
+
+    row_count: int
+    fingerprint: str
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of settings or counts as a DataFrame, without starting Python workers."""
     records = F.lit(json.dumps(list(rows), default=str))
@@ -133,6 +140,17 @@ class TableStore:
         """
         return self._scan(name, self._describe(name), months)
 
+    def months(self, name: str) -> dict[str, Month]:
+        """The months that ``replace_months`` last gave a table, as YYYY-MM and in order. Reads no rows."""
+        fingerprints = {month: entry["fingerprint"] for month, entry in self._describe_monthly(name)["months"].items()}
+        return {month: Month(int(text.partition(":")[0]), text) for month, text in sorted(fingerprints.items())}
+
+    def read_months(self, name: str, months: Iterable[str]) -> DataFrame:
+        """Some of a table's ``months``, with the column ``MONTH_PARTITION``. No other folder is even listed."""
+        description = self._describe_monthly(name)
+        chosen = self._scan(name, description | {"months": {month: description["months"][month] for month in months}})
+        return chosen.withColumn(MONTH_PARTITION, month_label(description["by_month"]))
+
     def properties(self, name: str) -> dict[str, Any]:
         """The properties recorded with a table."""
         return self._describe(name)["properties"]
@@ -163,6 +181,12 @@ class TableStore:
             raise FileNotFoundError(f"No complete table {name!r} under {self.root}")
         return description
 
+    def _describe_monthly(self, name: str) -> dict[str, Any]:
+        description = self._describe(name)
+        if "months" not in description:
+            raise ValueError(f"The table {name!r} under {self.root} isn't replaced month by month")
+        return description
+
     def _in_use(self, name: str, description: Mapping[str, Any]) -> list[str]:
         """The folders that hold the rows of a table as described."""
         folder = f"{self._folder(name)}/{description.get('version')}"

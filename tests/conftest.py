@@ -1,11 +1,13 @@
 """One Spark session for the whole test run, and the folders of tables that plans are checked on."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from closebook.session import build_session
+from closebook.sources.database import Database
 from tests.support.awkward import awkward_tables, write_tables
 from tests.support.datasets import Dataset
 
@@ -42,6 +44,14 @@ def session_settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """Derby, inside this process. Its collation ignores case and accents, so its order is far from Spark's."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    french = "territory=fr_FR;collation=TERRITORY_BASED:PRIMARY"
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true;{french}")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     if "TEST_DATA_DIR" not in os.environ:
