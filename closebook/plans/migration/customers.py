@@ -7,6 +7,7 @@ from closebook.operators.components import connected_components
 from closebook.operators.ordering import with_rows_before
 from closebook.operators.skew import salted_join
 from closebook.plans.migration.matching import customer_records, customer_tables, reconcile
+from closebook.plans.migration.review import DECISIONS_TABLE, apply_decisions
 from closebook.scratch import materialize
 from closebook.sources import flows
 from closebook.sources.lake import Lake
@@ -20,12 +21,13 @@ def store_reconciliation(lake: Lake, legacy: DataFrame, master: DataFrame) -> Da
     """Replace the reconciliation table: each legacy customer with its match.
 
     It also records ``last_crm_id``. The warehouse sees only the accepted CRM customers, and
-    mustn't hand out the id of a rejected one.
+    mustn't hand out the id of a rejected one. Decisions that are stored in the lake overrule the matching.
     """
+    matched = reconcile(legacy, master)
+    if lake.migration.exists(DECISIONS_TABLE):
+        matched = apply_decisions(matched, lake.migration.read(DECISIONS_TABLE), master)
     last_crm_id = master.agg(F.max("client_id")).scalar()
-    return lake.migration.replace(
-        RECONCILIATION_TABLE, reconcile(legacy, master).withColumn("last_crm_id", last_crm_id)
-    )
+    return lake.migration.replace(RECONCILIATION_TABLE, matched.withColumn("last_crm_id", last_crm_id))
 
 
 def golden_records(customers: DataFrame, reconciliation: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from closebook.plans.ingestion.bronze import ingest_flow
 from closebook.plans.ingestion.staging import unpack
 from closebook.plans.migration.customers import RECONCILIATION_TABLE, store_reconciliation
 from closebook.plans.migration.matching import customer_tables, measure_matching, reconcile, reconcile_customers
+from closebook.plans.migration.review import PROPOSED_ID
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.flows import LEGACY_LINES
@@ -109,7 +110,9 @@ def migrate(lake: Lake) -> DataFrame:
         lake.reports.replace("migrated_line_counts", counts)
         return stored
 
-    quality = measure_matching(reconciliation.where("revu"), {"siret_puis_nom": "client_id"})
+    # The matching gets no credit for what people have corrected.
+    proposal = PROPOSED_ID if PROPOSED_ID in reconciliation.columns else "client_id"
+    quality = measure_matching(reconciliation.where("revu"), {"siret_puis_nom": proposal})
     migrated, _ = in_parallel(lake.spark, [load_lines, partial(lake.reports.replace, "match_quality", quality)])
     log.info("Migrated run %s; see the reports under %s", run.run_ts, lake.reports.root)
     return migrated

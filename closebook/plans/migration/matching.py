@@ -80,7 +80,12 @@ def measure_matching(checked: DataFrame, strategies: dict[str, str]) -> DataFram
         }
         for strategy, proposal in strategies.items()
     }
-    rates = aggregate_rows(checked, "strategy", tallies).selectExpr(
+    return with_match_rates(aggregate_rows(checked, "strategy", tallies))
+
+
+def with_match_rates(tallies: DataFrame) -> DataFrame:
+    """Add precision, recall, F1 and whether the precision suffices to rows of ``tp``, ``fp`` and ``fn``."""
+    rates = tallies.selectExpr(
         "*",
         "coalesce(try_divide(tp, tp + fp), 0) AS match_precision",
         "coalesce(try_divide(tp, tp + fn), 0) AS match_recall",

@@ -33,6 +33,11 @@ def parquet_sources(folder: str) -> dict[str, Source]:
     return {table: Source(f"{folder}/{table}.parquet") for table in SOURCE_TABLES}
 
 
+def stored_customers(lake: Lake, flow: Flow, run_ts: str) -> DataFrame:
+    """The customers of a bronze run that take part in matching: rejected ones too, if their key could be read."""
+    return stored_rows(lake.bronze, flow, run_ts).drop("motif_rejet").dropna(subset=flow.contract.fields[0].name)
+
+
 def run_all(sources: Mapping[str, Source], lake: Lake, salt: str, run_ts: str) -> DataFrame:
     """Ingest, migrate, land, build and test; return the stored variance mart.
 
@@ -65,13 +70,9 @@ def run_all(sources: Mapping[str, Source], lake: Lake, salt: str, run_ts: str) -
     def ingestion_of(*flows: Flow) -> list[Callable[[], object]]:
         return [partial(ingest_source, sources[flow.table], flow, lake.bronze, salt, run_ts) for flow in flows]
 
-    def customers_of(flow: Flow) -> DataFrame:
-        # Rejected customers are matched too, so long as their key could be read.
-        return stored_rows(lake.bronze, flow, run_ts).drop("motif_rejet").dropna(subset=flow.contract.fields[0].name)
-
     def legacy_branch() -> None:
-        reconcile = partial(store_reconciliation, lake, customers_of(LEGACY_CUSTOMERS), customers_of(CUSTOMERS))
-        stage("reconcile", reconcile, *ingestion_of(LEGACY_LINES))
+        legacy, master = (stored_customers(lake, flow, run_ts) for flow in (LEGACY_CUSTOMERS, CUSTOMERS))
+        stage("reconcile", partial(store_reconciliation, lake, legacy, master), *ingestion_of(LEGACY_LINES))
         stage("migrate", partial(migrate, lake), partial(load_raw, lake, [LEGACY_LINES]))
 
     def landed_branch() -> Tables | None:

@@ -51,6 +51,10 @@ class Dataset:
             [("CRM", str(key), name) for key, name in crm.items()] + [("ERP", *entry) for entry in legacy.items()],
         )
         self._provide("match_by_name", scored, [(code, *best[name]) for code, name in legacy.items() if name in best])
+        nearest = best | brute_force.best_matches(set(legacy.values()) - best.keys(), crm.items(), 1e-6)
+        self._provide(
+            "nearest_by_name", scored, [(code, *nearest[name]) for code, name in legacy.items() if name in nearest]
+        )
         self._provide(
             "name_similarity", scored, [(code, key, brute_force.score(legacy[code], crm[key])) for code, key in same_id]
         )
