@@ -14,22 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.plans.controlling.deliveries import deliver, store_alerts
 from closebook.plans.controlling.variance import export_close
 from closebook.plans.governance.access import audit_access, store_profile_datasets
-from closebook.plans.governance.publishing import publish_from_marts
+from closebook.plans.governance.publishing import PUBLISHED_VARIANCE, publish_from_marts
 from closebook.plans.ingestion.bronze import load_raw
-from closebook.plans.ingestion.exports import Source, stored_rows
+from closebook.plans.ingestion.exports import Source
 from closebook.plans.ingestion.replay import replay_rejects
 from closebook.plans.migration.archive import RecordArchive
 from closebook.plans.migration.audit import SEARCH_KINDS
-from closebook.plans.migration.customers import RECONCILIATION_TABLE
+from closebook.plans.migration.customers import RECONCILIATION_TABLE, store_reconciliation
 from closebook.plans.migration.database_load import TARGET_SCHEMA, load_migration
 from closebook.plans.migration.lines import MIGRATED_LINES_TABLE, migrate
 from closebook.plans.migration.matching import near_misses
+from closebook.plans.migration.review import DECISIONS_TABLE, read_decisions
 from closebook.plans.monitoring.drift import store_drift_report
 from closebook.plans.monitoring.forecast import store_backtest, store_forecast
 from closebook.plans.warehouse.build import staging_views
 from closebook.plans.warehouse.dashboard import export_audit_dashboard, export_dashboards
 from closebook.plans.warehouse.lineage import capture_lineage, capture_times, compare_captures
-from closebook.plans.warehouse.run import parquet_sources, run_all
+from closebook.plans.warehouse.run import parquet_sources, run_all, stored_customers
 from closebook.plans.warehouse.suites import build_and_check, store_failing_rows
 from closebook.reports import available_reports
 from closebook.scratch import materialize
@@ -37,8 +38,9 @@ from closebook.session import build_session
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.database import Database
 from closebook.sources.delimited import WINDOWS_CSV
-from closebook.sources.flows import CUSTOMERS
+from closebook.sources.flows import CUSTOMERS, LEGACY_CUSTOMERS, Flow
 from closebook.sources.lake import Lake
+from closebook.sources.mirror import mirror_months
 
 log = logging.getLogger(__name__)
 
@@ -80,16 +82,23 @@ def failures(arguments: argparse.Namespace) -> None:
 def review(arguments: argparse.Namespace) -> None:
     """Give each unmatched legacy customer its nearest CRM name, in reports/near_misses."""
     lake = _lake(arguments)
-    newest = lake.bronze.latest_run(CUSTOMERS)
-    if newest is None:
-        raise SystemExit("The lake holds no CRM customers; fill it with the run command")
-    master = stored_rows(lake.bronze, CUSTOMERS, newest.run_ts).dropna(subset="client_id")
+    master = _customers(lake, CUSTOMERS)
     lake.reports.replace("near_misses", near_misses(lake.migration.read(RECONCILIATION_TABLE), master))
 
 
+def decide(arguments: argparse.Namespace) -> None:
+    """Replace the decisions that overrule the customer matching; their outcomes go to reports/decisions."""
+    lake = _lake(arguments)
+    legacy, master = _customers(lake, LEGACY_CUSTOMERS), _customers(lake, CUSTOMERS)
+    decisions = lake.migration.replace(DECISIONS_TABLE, read_decisions(lake.spark, arguments.decisions))
+    outcomes = store_reconciliation(lake, legacy, master).select("cdcli", "proposed_id", "decision")
+    lake.reports.replace("decisions", decisions.join(outcomes, "cdcli", "left").fillna({"decision": "unknown_code"}))
+    log.info("The crosswalk is corrected; the rebuild command carries it into the marts")
+
+
 def load(arguments: argparse.Namespace) -> None:
     """Load the two migration tables, or some marts, into a database: all of them or none."""
-    lake, database = _lake(arguments), Database(**json.loads(arguments.database.read_text("utf-8")))
+    lake, database = _lake(arguments), _database(arguments)
     if arguments.marts:
         tables = {f"{arguments.schema or 'marts'}.{name}": lake.marts.read(name) for name in arguments.marts}
         database.replace_all(tables, keep_definitions=arguments.keep_definitions)
@@ -98,6 +107,12 @@ def load(arguments: argparse.Namespace) -> None:
         load_migration(lines, reconciliation, database, arguments.schema or TARGET_SCHEMA, arguments.keep_definitions)
 
 
+def sync(arguments: argparse.Namespace) -> None:
+    """Bring a database's copy of the published variances up to date, sending only the months that changed."""
+    table = f"{arguments.schema}.{PUBLISHED_VARIANCE}"
+    mirror_months(_lake(arguments).published, PUBLISHED_VARIANCE, _database(arguments), table)
+
+
 def archive(arguments: argparse.Namespace) -> None:
     """Replace the searchable archive of raw legacy lines, under archive/, by an export."""
     dialect = WINDOWS_CSV | {"encoding": arguments.encoding}
@@ -210,8 +225,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("rebuild", rebuild)
     add("failures", failures)
     add("review", review)
-    one_load = add("load", load)
-    one_load.add_argument("--database", type=Path, required=True, help="a JSON file with the JDBC url and properties")
+    add("decide", decide).add_argument("--decisions", required=True, help="a CSV file or folder of cdcli,client_id")
+    one_load, one_sync = add("load", load), add("sync", sync)
+    for sender in (one_load, one_sync):
+        sender.add_argument("--database", type=Path, required=True, help="a JSON file with the JDBC url and properties")
+    one_sync.add_argument("--schema", default="published")
     one_load.add_argument("--marts", nargs="+", help="the marts to load in place of the migration tables")
     one_load.add_argument("--schema", help=f"default {TARGET_SCHEMA}, or marts for marts")
     one_load.add_argument("--keep-definitions", action="store_true", help="keep the tables' grants, indexes and views")
@@ -266,6 +284,17 @@ def _lake(arguments: argparse.Namespace) -> Lake:
     return Lake(_session(), arguments.lake)
 
 
+def _database(arguments: argparse.Namespace) -> Database:
+    return Database(**json.loads(arguments.database.read_text("utf-8")))
+
+
+def _customers(lake: Lake, flow: Flow) -> DataFrame:
+    """The customers of a flow's newest run, as that run matched them."""
+    if (newest := lake.bronze.latest_run(flow)) is None:
+        raise SystemExit(f"The lake holds no {flow.table}; fill it with the run command")
+    return stored_customers(lake, flow, newest.run_ts)
+
+
 def _salt() -> str:
     if not (salt := os.environ.get(SALT_VARIABLE)):
         raise SystemExit(f"Set {SALT_VARIABLE} to the secret with which managers' names are pseudonymised")

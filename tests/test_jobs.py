@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -276,6 +277,34 @@ def test_the_migration_and_some_marts_are_loaded_into_a_database(spark, awkward,
     assert_same_rows(gaps, awkward.expected("source_to_variance_run")[1])
 
 
+def test_the_published_variances_are_synced_to_a_database(spark, database, lake, tmp_path):
+    copy, settings = Lake(spark, shutil.copytree(lake.root, str(tmp_path / "lake"))), tmp_path / "database.json"
+    settings.write_text(json.dumps({"url": database.url}))
+    for as_of in ("2026-08-21", "2028-03-15"):
+        job(copy, "publish", "--as-of", as_of)
+        job(copy, "sync", "--database", str(settings))
+        synced = database.read(spark, "published.fct_ecarts_reel_budget", "periode", connections=2)
+        assert_same_rows(synced, copy.published.read("fct_ecarts_reel_budget").collect())
+
+
+def test_a_decision_reaches_the_lines_and_outlasts_a_new_matching(spark, awkward, lake, tmp_path):
+    copy, file = Lake(spark, shutil.copytree(lake.root, str(tmp_path / "lake"))), tmp_path / "decisions.csv"
+    migrated = awkward.expected("erp_migration")[1]
+    stranger = min(line[2] for line in migrated if line[3] is None)
+    code, customer = min(line[2:4] for line in migrated if line[3] is not None)
+    [(other,)] = awkward.rows(f"SELECT max(client_id) FROM crm_client WHERE client_id <> {customer}")
+    # Decisions made up for the test.
+    file.write_text(f"cdcli,client_id\n{code},{other}\nunlisted,\n")
+    job(copy, "decide", "--decisions", str(file))
+    outcomes = [(code, other, customer, "corrected"), ("unlisted", None, None, "unknown_code")]
+    assert_same_rows(copy.reports.read("decisions"), outcomes)
+
+    lines.store_reconciliation(copy, *lines.customer_tables(spark, awkward.folder))
+    customers = dict(lines.migrate(copy).select("cdcli", "client_id").collect())
+    assert (customers[code], customers[stranger]) == (other, None)
+    assert_same_rows(copy.reports.read("match_quality"), lake.reports.read("match_quality").collect())
+
+
 def test_an_export_is_archived_and_searched(lake, tmp_path, capsys):
     # A made-up line of the legacy export.
     (tmp_path / "LIGNES.CSV").write_text(";".join(FIELDS) + "\n0010;V000001;00007;Cœur" + ";" * 8, "cp1252")
