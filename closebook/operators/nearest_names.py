@@ -1,35 +1,24 @@
 """Each name's best-scoring master name however low the score, by a best-first search on upper bounds.
 
-Master names are listed by their lengths under each character pair and letter that they hold. A name visits the
-lists of its own pairs, rarest first, then those of its letters. A master name that it first meets in some list
-has none of the earlier pairs, and what two names share puts a ceiling on their score. So ceilings fall from list
-to list while the best score rises, and a list is opened, and a pair in it scored, only while its ceiling could
-still win (the threshold algorithm of Fagin, Lotem and Naor, 2001).
+What two names share puts a ceiling on their score, and a pair is scored only if its ceiling could still win. The
+higher a name's best score so far, the fewer pairs can. So a first wave asks only for high scores, which settles
+the near misses and leaves the other names with a good guess, from which the next wave starts.
 
-The nearer a name's best match, the sooner its search ends. A complete stranger is set against a good share of
-the master names, so search only for the names that ``best_matches`` leaves over.
+A complete stranger's pairs are counted against all master names (see ``name_tiles``), so search only for the
+names that ``best_matches`` leaves over.
 """
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.subsequence import ratio
 from closebook.operators.name_offers import as_matches, best_of, distinct_names, identical, scored, sharing_a_word
-from closebook.operators.name_score import PARTIAL, REMOTE, REMOTE_BEYOND, REORDERED, SCORE_PLACES, UNEVEN_FROM
-from closebook.operators.skew import salted_join, spread, tiled_join
-from closebook.scratch import materialize, materialize_all
-
-# A name's lists are opened in waves that begin at these steps. Each starts from the best of the one before.
-WAVES = (0, 4)
-# The first starts from a guess: the best of the few names that share most pairs, in the very rarest lists.
-GUESS_LISTS = 2
-GUESS_NAMES = 12
+from closebook.operators.name_tiles import best_pairs, ceilings
+from closebook.scratch import materialize, materialize_measured
 
-_NAME_BYTES_PER_TASK = 24 << 10
-_FORMS = ("name", "sorted", "once")
-_LAST_PLACE = 10**-SCORE_PLACES
+# Each wave finds every best score from its floor up.
+WAVE_FLOORS = (80, 72, 0)
 
 
 def nearest_names(wanted: DataFrame, master: DataFrame) -> DataFrame:
@@ -37,131 +26,28 @@ def nearest_names(wanted: DataFrame, master: DataFrame) -> DataFrame:
     names, unknown, known = distinct_names(wanted, master)
     if not unknown * known:
         return identical(names)
-    profiles, best = materialize_all(_profiles(spread(names, _NAME_BYTES_PER_TASK)), best_of(sharing_a_word(names), 0))
-    lists = _side(profiles.where("NOT on_left"), "right").withColumn("token", F.explode("right_tokens"))
-    lists = materialize(lists.where("token != 0").withColumn("list", F.xxhash64("token", "right_length", "right_span")))
-    visits, seekers = _plan_visits(_side(profiles.where("on_left"), "left"), lists)
-
-    def met_in(due: DataFrame) -> DataFrame:
-        return _first_meetings(tiled_join(materialize(due.join(seekers, "left_name")), lists.drop("token"), "list"))
-
-    by_overlap = Window.partitionBy("left_name").orderBy(F.expr("-pairs / least(left_span, right_span)"), "right_name")
-    guesses = met_in(visits.where(F.col("step") < GUESS_LISTS)).withColumn("place", F.row_number().over(by_overlap))
-    best = materialize(best_of(scored(guesses.where(F.col("place") <= GUESS_NAMES)).unionByName(best), 0))
-    for first, end in pairwise([*WAVES, 1 << 31]):
-        floors = best.selectExpr("name AS left_name", f"round(score, {SCORE_PLACES}) AS floor", "first_id AS floor_id")
-        due = visits.where(f"step >= {first} AND step < {end}").join(floors, "left_name", "left")
-        met = met_in(due.where(f"floor IS NULL OR ceiling >= floor - {_LAST_PLACE}"))
-        # Only an older master name can win a tie.
-        needed = F.expr(f"coalesce(floor, 0) + IF(right_first_id >= floor_id, {_LAST_PLACE} / 4, -{_LAST_PLACE})")
-        possible = met.where(ceiling("pairs", "tokens - pairs") >= needed)
-        measured = possible.withColumn("in_order", _once(_letters_in_order()))
-        contenders = measured.where(ceiling("pairs", "in_order") >= needed)
-        best = materialize(best_of(scored(contenders).unionByName(best), 0))
+    best, unsettled = materialize(best_of(sharing_a_word(names), 0)), "true"
+    for floor in WAVE_FLOORS:
+        so_far = names.where("on_left").join(best, "name", "left").where(unsettled)
+        seekers, seen = materialize_measured(
+            so_far.selectExpr("name", f"greatest(score, {floor}D) AS floor"), names="count(*)"
+        )
+        if not seen["names"]:
+            break
+        pairs = best_pairs(seekers, names.where("NOT on_left"), seen["names"], known)
+        best, unsettled = materialize(best_of(scored(pairs).unionByName(best), 0)), f"coalesce(score, 0) < {floor}"
     return identical(names).union(as_matches(best))
 
 
 def ceiling(pairs: str, letters: str) -> Column:
-    """The most that two names score if they share at most so many character pairs and letters, repeats counted.
-
-    It reads each side's ``length``, and its ``span`` once repeated words are gone. Each character of either text
-    that isn't in their common subsequence parts at most one of its pairs, which bounds that subsequence. One way
-    to score is left out: a word shared by uneven names, for which ``sharing_a_word`` makes the offers.
-    """
-
-    def whole(measure: str) -> str:
-        left, right = f"left_{measure}", f"right_{measure}"
-        return f"200D * least({letters}, {left}, {right}, ({pairs} + {left} + {right} - 1) DIV 3) / ({left} + {right})"
-
-    def part(most: str, measure: str) -> str:
-        shorter = f"least(left_{measure}, right_{measure})"
-        common = f"greatest(0, least({letters}, {shorter}, {most.format(shorter)}))"
-        return f"200D * {common} / ({common} + {shorter})"
-
-    in_window = f"({pairs} + {{}} + 1) / 2"
-    stretch = "greatest(left_length, right_length) / least(left_length, right_length)"
-    windows = f"{part(in_window, 'length')}, {REORDERED}D * {part(in_window, 'span')}"
-    return F.expr(f"""greatest({whole("length")}, CASE
-        WHEN {stretch} < {UNEVEN_FROM} THEN {REORDERED}D * greatest({whole("span")}, {part(f"{pairs} - 1", "span")})
-        WHEN {stretch} <= {REMOTE_BEYOND} THEN {PARTIAL}D * greatest({windows})
-        ELSE {REMOTE}D * greatest({windows}, IF({pairs} > 1, {100 * REORDERED}D, 0)) END)""")
-
-
-def _profiles(names: DataFrame) -> DataFrame:
-    """Add the word lists ``sorted`` and ``once``, ``length``, ``span`` and ``tokens``.
-
-    Those are a number for each occurrence of a pair (above 0) or of a letter (below), with a 0 between them.
-    """
-
-    def numbered(codes: str, sign: str) -> str:
-        return f"transform({codes}, (code, at) -> {sign}(code + 16384 * (at + 2 - array_position({codes}, code))))"
-
-    coded = names.selectExpr("*", "transform(split(concat(' ', name, ' '), ''), letter -> ascii(letter)) AS codes")
-    grams = coded.selectExpr(
-        "*",
-        "sort_array(transform(sequence(0, length(name)), at -> 128 * codes[at] + codes[at + 1])) AS pairs",
-        "sort_array(slice(codes, 2, length(name))) AS letters",
-    )
-    return grams.selectExpr(
-        *names.columns,
-        "concat_ws(' ', sort_array(split(name, ' '))) AS sorted",
-        "concat_ws(' ', array_distinct(split(sorted, ' '))) AS once",
-        "length(name) AS length",
-        "length(once) AS span",
-        f"concat({numbered('pairs', '+')}, array(0L), {numbered('letters', '-')}) AS tokens",
-    )
-
-
-def _side(profiles: DataFrame, side: str) -> DataFrame:
-    kept = (*_FORMS, "length", "span", "tokens", *(("first_id", "last_id") if side == "right" else ()))
-    return profiles.selectExpr(*(f"{column} AS {side}_{column}" for column in kept))
-
-
-def _plan_visits(unknown: DataFrame, lists: DataFrame) -> list[DataFrame]:
-    """Every list that a name could visit, with its step and ceiling; and each name with its tokens in that order."""
-    directory = materialize(lists.groupBy("list", "token", "right_length", "right_span").count())
-    frequencies = directory.groupBy("token").agg(F.sum("count").alias("frequency"))
-    own = unknown.selectExpr("* EXCEPT (left_tokens)", "explode(left_tokens) AS token")
-    in_order = Window.partitionBy("left_name").orderBy(F.col("token") < 0, "frequency", "token")
-    from_here = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    steps = materialize(
-        salted_join(own, frequencies, ["token"]).withColumns(
-            {
-                "step": F.row_number().over(in_order) - 1,
-                "pairs": F.count_if(F.col("token") > 0).over(from_here),
-                "letters": F.count_if(F.col("token") < 0).over(from_here),
-            }
-        )
-    )
-    visits = salted_join(steps, directory, ["token"]).withColumn("ceiling", ceiling("pairs", "letters"))
-    ordered = "sort_array(collect_list(struct(step, token)) FILTER (WHERE token {} 0)).token"
-    seekers = steps.groupBy(own.columns[:-1]).agg(
-        F.expr(f"concat({ordered.format('>')}, array(0L), {ordered.format('<')}) AS left_tokens")
-    )
-    return materialize_all(visits.select("left_name", "list", "token", "step", "ceiling"), seekers)
-
-
-def _first_meetings(met: DataFrame) -> DataFrame:
-    """The pairs of names that meet in no earlier list, with how many ``pairs`` and ``tokens`` they share."""
-    shared = met.withColumn("shared", _once(F.array_intersect("left_tokens", "right_tokens")))
-    first = shared.where("token = IF(shared[0] = 0, shared[1], shared[0])")
-    counts = {"pairs": _once(F.expr("array_position(shared, 0L) - 1")), "tokens": F.size("shared") - 1}
-    return first.withColumns(counts).drop("shared", "left_tokens", "right_tokens")
-
-
-def _letters_in_order() -> Column:
-    """The most letters that any comparison of a pair can match: a sharper bound, at a tenth of the score's cost.
+    """The search's bound on a score as a column, for rows with each side's ``length`` and ``span``.
 
-    No window has a longer common subsequence than the whole text. Shared words are moved, so then all letters count.
+    ``pairs`` and ``letters`` (SQL) say how many of each the two names share; see ``name_tiles.ceilings``.
     """
-    lengths = [F.expr("IF(arrays_overlap(split(left_name, ' '), split(right_name, ' ')), tokens - pairs, 0)")]
-    for before, form in pairwise([None, *_FORMS]):
-        is_new = f"left_{form} != left_{before} OR right_{form} != right_{before}" if before else "true"
-        left, right = (F.expr(f"IF({is_new}, {side}_{form}, '')") for side in ("left", "right"))
-        lengths.append(F.floor(ratio(left, right) * (F.length(left) + F.length(right)) / 200 + 0.5))
-    return F.greatest(*lengths)
 
+    def for_batch(counts: pa.Array) -> pa.Array:
+        columns = counts.flatten().to_numpy().astype(np.int64).reshape(-1, 6).T
+        return pa.array(ceilings(*columns[:2], columns[2:4], columns[4:]))
 
-def _once(value: Column) -> Column:
-    """The value as a generator, which the optimizer doesn't copy into every place that reads it."""
-    return F.explode(F.array(value))
+    measures = F.expr(f"array({pairs}, {letters}, left_length, left_span, right_length, right_span)")
+    return F.arrow_udf(for_batch, "double")(measures)
