@@ -6,6 +6,9 @@ from closebook.scratch import scratch_path
 from closebook.sources.bronze import BronzeStore
 from closebook.sources.store import TableStore
 
+# JSON Lines repeat their keys in every record, so even the quickest codec saves most of their bytes.
+SCRATCH_COMPRESSION = "snappy"
+
 
 class Lake:
     """Data moves from ``bronze`` through ``raw`` and ``migration`` to ``marts``, then ``published``.
@@ -29,5 +32,8 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared scratch folder, for a job whose tables needn't be kept."""
-        return cls(spark, scratch_path(spark, "lake"))
+        """An empty lake in the shared scratch folder, for a job whose tables needn't be kept.
+
+        Only that job reads its bronze runs, so they are compressed.
+        """
+        return cls(spark, scratch_path(spark, "lake"), SCRATCH_COMPRESSION)
