@@ -4,8 +4,8 @@ What two names share puts a ceiling on their score, and a pair is scored only if
 higher a name's best score so far, the fewer pairs can. So a first wave asks only for high scores, which settles
 the near misses and leaves the other names with a good guess, from which the next wave starts.
 
-A complete stranger's pairs are counted against all master names (see ``name_tiles``), so search only for the
-names that ``best_matches`` leaves over.
+The lower a wave's floor, the more keys each name takes, and the last counts a name's pairs against all master names
+(see ``name_tiles``). So search only for the names that ``best_matches`` leaves over.
 """
 
 import numpy as np
@@ -18,7 +18,7 @@ from closebook.operators.name_tiles import best_pairs, ceilings
 from closebook.scratch import materialize, materialize_measured
 
 # Each wave finds every best score from its floor up.
-WAVE_FLOORS = (80, 72, 0)
+WAVE_FLOORS = (80, 76, 72, 0)
 
 
 def nearest_names(wanted: DataFrame, master: DataFrame) -> DataFrame:
