@@ -32,3 +32,10 @@ def test_a_stranger_makes_one_row_per_wave_however_many_names_it_meets(spark, mo
     strangers, master = company_names(spark, 40, 1)[3], company_names(spark, 2000, 1)[3]
     assert search.nearest_names(strangers, master).count() == 40
     assert 0 < max(counts) <= 40, counts
+
+
+@pytest.mark.parametrize(("seekers", "masters"), [(1, 1), (40_000, 560_000), (300_000, 3_400_000), (10**7, 50)])
+def test_tiles_are_bounded_and_masters_are_copied_no_more_than_that_takes(seekers, masters):
+    down, across = name_tiles.strip_counts(seekers, masters, cores=12)
+    assert (down - 1) * name_tiles.SEEKERS_PER_TILE < seekers <= down * name_tiles.SEEKERS_PER_TILE
+    assert masters <= across * name_tiles.MASTERS_PER_TILE
