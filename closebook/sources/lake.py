@@ -8,6 +8,8 @@ from closebook.sources.store import TableStore
 
 # JSON Lines repeat their keys in every record, so even the quickest codec saves most of their bytes.
 SCRATCH_COMPRESSION = "snappy"
+# Parquet's encodings do nothing for a column of JSON payloads, so there the codec alone decides the size.
+RAW_COMPRESSION = "zstd"
 
 
 class Lake:
@@ -22,7 +24,7 @@ class Lake:
         self.spark = spark
         self.root = root
         self.bronze = BronzeStore(spark, f"{root}/bronze", bronze_compression)
-        self.raw = TableStore(spark, f"{root}/raw")
+        self.raw = TableStore(spark, f"{root}/raw", RAW_COMPRESSION)
         self.migration = TableStore(spark, f"{root}/migration")
         self.marts = TableStore(spark, f"{root}/marts")
         self.published = TableStore(spark, f"{root}/published")

@@ -49,11 +49,14 @@ class TableStore:
 
     A table that is replaced month by month has ``months/slot=<n>/`` instead of the two versions. Its
     ``_table.json`` gives each month's slot and the fingerprint of its rows.
+
+    ``compression`` is the Parquet codec of the tables that are replaced whole; without one, the session's is used.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compression: str | None = None):
         self.spark = spark
         self.root = root
+        self._compression = compression
         self._files = Files(spark)
 
     def path(self, name: str) -> str:
@@ -75,7 +78,8 @@ class TableStore:
             # Rebalancing gathers each month's rows, and splits a month too large for one task.
             monthly = rows.withColumn(MONTH_PARTITION, month_label(by_month)).hint("rebalance", MONTH_PARTITION)
             writer = monthly.write.partitionBy(MONTH_PARTITION)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(folder, compression=self._compression)
         description = {"version": version, "schema": rows.schema.jsonValue(), "by_month": by_month}
         self._files.write_json(self._record(name), description | {"properties": properties})
         return self._scan(name, description)

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from closebook.plans.ingestion.bronze import land
 from closebook.sources.flows import SALES, json_record
 from closebook.sources.lake import Lake
 from tests.support.datasets import assert_same_rows
@@ -20,3 +21,13 @@ def test_a_temporary_lake_keeps_every_record_in_under_half_its_bytes(spark):
     assert_same_rows(stored, lines)
     size = sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles())
     assert size < sum(len(line) for (line,) in lines) / 2
+
+
+def test_a_raw_table_keeps_every_payload_in_far_fewer_bytes_than_a_typed_table_would(spark):
+    sales = spark.range(50_000, numPartitions=1).selectExpr("id AS vente_id", "pmod(hash(id), 9973) AS client_id")
+    lake, payloads = Lake.temporary(spark), sales.select(json_record("*").alias("data"))
+    raw = land(lake, SALES, payloads, RUN_TS)
+    assert sorted(raw.select("data").collect()) == sorted(payloads.collect())
+    tables = raw, lake.marts.replace("copy", raw)
+    sizes = [sum(Path(urlparse(file).path).stat().st_size for file in table.inputFiles()) for table in tables]
+    assert sizes[0] < 0.6 * sizes[1]
