@@ -17,9 +17,10 @@ from closebook.plans.warehouse.build import (
     stage_sources,
     staging_views,
 )
+from closebook.scratch import materialize
 from closebook.session import in_parallel
 from closebook.sources.bronze import utc_now
-from closebook.sources.flows import NATURES, SEGMENTS
+from closebook.sources.flows import LEGACY_LINES, NATURES, SEGMENTS
 from closebook.sources.lake import Lake
 from closebook.sources.tables import TRIAL_SALT, Sources
 
@@ -119,7 +120,7 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 25 tests of the staging layer and report each outcome."""
     lake = Lake.temporary(spark)
     staging, _ = stage_sources(Sources(spark, data_dir), lake, TRIAL_SALT)
-    return check_staging(staging, lake)
+    return check_staging(_with_stored_legacy_sales(staging), lake)
 
 
 def mart_tests(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
@@ -132,9 +133,15 @@ def data_test_failures(spark: SparkSession, data_dir: str, salt: str = TRIAL_SAL
     """List the rows behind every failed staging and mart test, so that data owners can mend them."""
     lake = Lake.temporary(spark)
     staging, reconciliation = stage_sources(Sources(spark, data_dir), lake, salt)
+    staging = _with_stored_legacy_sales(staging)
     return store_failing_rows(staging, build_marts(staging, reconciliation, lake.marts), lake)
 
 
+def _with_stored_legacy_sales(staging: Tables) -> Tables:
+    """Tests read a failing view again, and this one would check and match all its lines each time."""
+    return {**staging, LEGACY_LINES.table: materialize(staging[LEGACY_LINES.table])}
+
+
 def _store_results(
     name: str, tables: Tables, suite: Sequence[ColumnTests], lake: Lake, built_at: datetime | None
 ) -> DataFrame:
