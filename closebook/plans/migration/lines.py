@@ -56,16 +56,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def migrate_lines(
-    accepted: DataFrame, reconciliation: DataFrame, hot_key_rows: int = HOT_KEY_ROWS, line_count: int | None = None
+    accepted: DataFrame,
+    reconciliation: DataFrame,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    line_count: int | None = None,
+    unchecked: DataFrame | None = None,
 ) -> DataFrame:
     """Type every accepted line and attach its customer. Only an unknown centre makes a line invalid.
 
     A customer code with more than ``hot_key_rows`` lines is dealt over several tasks. Give ``line_count``
-    where it is known, so that too few lines aren't searched for such a code.
+    where it is known, so that too few lines aren't searched for such a code. Give the ``unchecked`` lines
+    where ``accepted`` is a filter on them, so that this search needn't check every line too.
     """
     # The inner rounding removes floating-point noise, which could tip a score that ends in 5.
     crosswalk = reconciliation.selectExpr("cdcli", "client_id", "methode", "round(round(score, 9), 1) AS score")
-    return parse_lines(salted_join(accepted, crosswalk, ["cdcli"], "left", hot_key_rows, line_count)).selectExpr(
+    matched = salted_join(accepted, crosswalk, ["cdcli"], "left", hot_key_rows, line_count, unchecked)
+    return parse_lines(matched).selectExpr(
         "cdsoc",
         "numpce",
         "cdcli",

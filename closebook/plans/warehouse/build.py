@@ -86,7 +86,8 @@ def stage_sources(sources: Sources, lake: Lake, salt: str) -> tuple[Tables, Data
     """
     reconciliation = store_reconciliation(lake, sources.table("erp_client"), sources.table("crm_client"))
     views = {flow.table: stage(flow.pseudonymize(sources.accepted(flow), salt), flow) for flow in LANDED_FLOWS}
-    legacy_sales = loadable_lines(migrate_lines(sources.accepted(LEGACY_LINES), reconciliation))
+    unchecked = sources.table(LEGACY_LINES.table)
+    legacy_sales = loadable_lines(migrate_lines(sources.accepted(LEGACY_LINES), reconciliation, unchecked=unchecked))
     return views | {LEGACY_LINES.table: legacy_sales}, reconciliation
 
 
@@ -138,8 +139,8 @@ def land_sources(sources: Sources, lake: Lake, salt: str) -> None:
 def migrate_sources(sources: Sources, lake: Lake) -> None:
     """Fill the migration tables straight from the sources."""
     reconciliation = store_reconciliation(lake, sources.table("erp_client"), sources.table("crm_client"))
-    lines = spread(sources.accepted(LEGACY_LINES))
-    lake.migration.replace(MIGRATED_LINES_TABLE, migrate_lines(lines, reconciliation))
+    lines, unchecked = spread(sources.accepted(LEGACY_LINES)), sources.table(LEGACY_LINES.table)
+    lake.migration.replace(MIGRATED_LINES_TABLE, migrate_lines(lines, reconciliation, unchecked=unchecked))
 
 
 def load_without_bronze(sources: Sources, lake: Lake, salt: str) -> None:

@@ -112,5 +112,6 @@ def allocate_unassigned_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _sales_fact(sources: Sources) -> DataFrame:
     reconciliation = materialize(reconcile_customers(sources.spark, sources.folder))
-    legacy_sales = loadable_lines(migrate_lines(sources.accepted(flows.LEGACY_LINES), reconciliation))
+    lines, unchecked = sources.accepted(flows.LEGACY_LINES), sources.table(flows.LEGACY_LINES.table)
+    legacy_sales = loadable_lines(migrate_lines(lines, reconciliation, unchecked=unchecked))
     return unify_sales(sources.sales(), legacy_sales, sources.accepted(flows.CENTRES), sources.accepted(flows.ACCOUNTS))
