@@ -12,18 +12,21 @@ from closebook.functions.text import normalize_name
 from closebook.operators.name_score import with_name_score
 from closebook.operators.skew import salted_join, tiled_join
 from closebook.plans.migration.matching import customer_tables, measure_matching, with_name_match
-from closebook.scratch import materialize, materialize_measured
+from closebook.plans.migration.namesakes import MAX_ID_EDITS, crowd_pairs, in_crowds
+from closebook.scratch import materialize, materialize_all, materialize_measured
 from closebook.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 ACCEPT_FROM = 0.5
+# More customers of one spelling than this are paired as a crowd. That changes the work, never the result.
+MAX_LISTED_NAMESAKES = 16
 # Checked codes that end in an even digit train the model; the other checked codes test it.
 SUBSET = r"""CASE WHEN revu IS NOT TRUE THEN 'unlabelled' WHEN cdcli RLIKE r'[02468]\z' THEN 'train' ELSE 'test' END"""
 # Features are coarse on purpose, so that training rows collapse into few weighted ones.
 FEATURES = {
     "same_business_id": "(code.business_id = customer.business_id) IS TRUE",
-    "other_business_id": "(levenshtein(code.business_id, customer.business_id) > 5) IS TRUE",
+    "other_business_id": f"(levenshtein(code.business_id, customer.business_id) > {MAX_ID_EDITS}) IS TRUE",
     "same_spelling": "(code.spelling = customer.spelling) IS TRUE",
     "name_score": "int(score) / 100",
     "plain_ratio": "int(plain_ratio) / 100",
@@ -32,13 +35,16 @@ FEATURES = {
 }
 
 
-def candidate_pairs(legacy: DataFrame, master: DataFrame) -> DataFrame:
-    """Pairs (cdcli, client_id) with their name ``score`` and their ``features``.
+def candidate_pairs(legacy: DataFrame, master: DataFrame, singled_out: DataFrame | None = None) -> DataFrame:
+    """Pairs (cdcli, client_id) with their name ``score``, their ``features`` and their ``weight``.
 
     A code is led to all customers that share its business id, its spelling, its closest
     normalised name, or the id together with either; their number becomes a feature. Customers
     alike in both id and spelling score alike, so only the first and the last entered can win, and
     those two stand for the rest. A clue that many share is cut into tiles for separate tasks.
+
+    Among many customers of one spelling, a pair stands for ``weight`` equal ones (see ``namesakes``).
+    One that is ``singled_out`` (cdcli, client_id) stands for itself alone, so that it can take a label.
     """
 
     def clues(rows: DataFrame, key: str, spelling: str, closest: Column) -> DataFrame:
@@ -58,24 +64,27 @@ def candidate_pairs(legacy: DataFrame, master: DataFrame) -> DataFrame:
     groups = customers.groupBy("clue").agg(F.expr("min(client_id) AS first_id"), F.expr("count(*) AS rivals"))
     alike = customers.groupBy("clue", "customer").agg(F.expr("array(min(client_id), max(client_id)) AS ends"))
     candidates = alike.selectExpr("clue", "customer", "explode(array_distinct(ends)) AS client_id")
+    leads = materialize(salted_join(candidates, groups, ["clue"], unfiltered=customers))
     pairs = (
-        tiled_join(codes, materialize(salted_join(candidates, groups, ["clue"])), "clue")
+        _follow_clues(codes, leads, singled_out)
         .groupBy("cdcli", "client_id", "code", "customer")
-        .agg(F.expr("min(rivals) AS rivals"), F.expr("every(client_id = first_id) AS entered_first"))
+        .agg(*map(F.expr, ("min(rivals) AS rivals", "every(is_first) AS entered_first", "max(weight) AS weight")))
     )
     scored = with_name_score(pairs, "code.name", "customer.name")
     features = ", ".join(f"double({expression})" for expression in FEATURES.values())
     return scored.withColumn("plain_ratio", ratio("code.name", "customer.name")).selectExpr(
-        "cdcli", "client_id", "score", f"array({features}) AS features"
+        "cdcli", "client_id", "score", f"array({features}) AS features", "weight"
     )
 
 
 def learn_matches(legacy: DataFrame, master: DataFrame) -> DataFrame:
     """One row (cdcli, subset, client_id, confidence) per legacy customer. Only 'train' labels are read."""
     codes = legacy.selectExpr("cdcli", f"{SUBSET} AS subset", "client_crm_id")
-    pairs = materialize(candidate_pairs(legacy.select("cdcli", "rscli", "siret"), master))
-    examples = pairs.join(codes.where("subset = 'train'"), "cdcli").selectExpr(
-        "features", "double(client_id <=> client_crm_id) AS label"
+    labels = codes.where("subset = 'train'").select("cdcli", "client_crm_id")
+    true_pairs = labels.toDF("cdcli", "client_id")
+    pairs = materialize(candidate_pairs(legacy.select("cdcli", "rscli", "siret"), master, true_pairs))
+    examples = pairs.join(labels, "cdcli").selectExpr(
+        "features", "double(client_id <=> client_crm_id) AS label", "weight"
     )
     best = (
         pairs.withColumn("confidence", _fit_confidence(examples))
@@ -104,11 +113,32 @@ def learned_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_learned_matches(Lake.temporary(spark), *customer_tables(spark, data_dir))
 
 
+def _follow_clues(codes: DataFrame, leads: DataFrame, singled_out: DataFrame | None) -> DataFrame:
+    """The customers that each code's clues lead to, with their ``rivals`` there and whether each ``is_first``."""
+    columns = ("cdcli", "client_id", "code", "customer", "rivals")
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return tiled_join(codes, rows, "clue").selectExpr(*columns, "client_id = first_id AS is_first", "1L AS weight")
+
+    # The first of a spelling differs from the others in a feature, so it is no part of their crowd.
+    namesakes = leads.where(f"clue LIKE '=%' AND rivals > {MAX_LISTED_NAMESAKES} AND client_id > first_id")
+    members, seen = materialize_measured(in_crowds(namesakes.select("client_id", "customer")), members="count(*)")
+    if not seen["members"]:
+        return listed(leads)
+    by_name = members.withColumn("clue", F.expr("explode(array('=' || customer.spelling, '~' || customer.closest))"))
+    lead = ["clue", "client_id", "customer"]
+    crowds = leads.join(by_name.where("rank = 1"), lead).select("clue", "crowd", "rivals")
+    others, visits = materialize_all(
+        leads.join(by_name, lead, "anti"),
+        codes.join(crowds, "clue").groupBy("cdcli", "code", "crowd").agg(F.expr("min(rivals) AS rivals")),
+    )
+    return listed(others).union(crowd_pairs(visits, members, singled_out).selectExpr(*columns, "false", "weight"))
+
+
 def _fit_confidence(examples: DataFrame) -> Column:
     """Fit a logistic regression and return it as an expression over ``features``."""
-    weighted, seen = materialize_measured(
-        examples.groupBy("features", "label").count(), classes="size(collect_set(label))", label="max(label)"
-    )
+    counted = examples.groupBy("features", "label").agg(F.expr("sum(weight) AS count"))
+    weighted, seen = materialize_measured(counted, classes="size(collect_set(label))", label="max(label)")
     if seen["classes"] < 2:
         return F.lit(seen["label"] or 0.0)
     regression = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5)
