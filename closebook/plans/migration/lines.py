@@ -16,6 +16,7 @@ from closebook.plans.ingestion.staging import unpack
 from closebook.plans.migration.customers import RECONCILIATION_TABLE, store_reconciliation
 from closebook.plans.migration.matching import customer_tables, measure_matching, reconcile, reconcile_customers
 from closebook.plans.migration.review import PROPOSED_ID
+from closebook.scratch import materialize
 from closebook.session import in_parallel
 from closebook.sources.bronze import new_run_stamp
 from closebook.sources.flows import LEGACY_LINES
@@ -148,9 +149,11 @@ def migration_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cdsoc", "cdcli", fault.alias("fault"))
         .agg(F.expr("count(*) AS line_count"), F.sum(net).alias("montant_ht"))
     )
-    crosswalk = reconcile_customers(spark, data_dir).select("cdcli", "client_id")
+    # The join reads the sums twice, so they are stored, and that is done while the customers are matched.
+    jobs = partial(materialize, per_customer), partial(reconcile_customers, spark, data_dir)
+    sums, crosswalk = in_parallel(spark, jobs)
     outcomes = (
-        salted_join(per_customer, crosswalk, ["cdcli"], "left")
+        salted_join(sums, crosswalk.select("cdcli", "client_id"), ["cdcli"], "left")
         .groupBy("cdsoc", F.expr("coalesce(fault, IF(client_id IS NULL, 'unmatched', 'loaded')) AS outcome"))
         .agg(F.expr("sum(line_count) AS line_count"), total_or_zero("montant_ht").alias("montant_ht"))
     )
