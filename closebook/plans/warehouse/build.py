@@ -68,7 +68,7 @@ def parse_landed(lake: Lake, shared: Collection[str] = SHARED_VIEWS) -> Tables:
     def store(view: str) -> DataFrame:
         if view in marts:
             return lake.marts.replace(marts[view], views[view], MONTHLY_MARTS.get(marts[view]))
-        return materialize(views[view])
+        return materialize(views[view], packed=True)
 
     return {**views, **dict(zip(shared, in_parallel(lake.spark, (partial(store, view) for view in shared))))}
 
@@ -143,9 +143,19 @@ def migrate_sources(sources: Sources, lake: Lake) -> None:
     lake.migration.replace(MIGRATED_LINES_TABLE, migrate_lines(lines, reconciliation, unchecked=unchecked))
 
 
-def load_without_bronze(sources: Sources, lake: Lake, salt: str) -> None:
-    """Fill the raw and migration tables straight from the sources, keeping no run history."""
-    in_parallel(sources.spark, [partial(migrate_sources, sources, lake), partial(land_sources, sources, lake, salt)])
+def load_without_bronze(sources: Sources, lake: Lake, salt: str, shared: Collection[str] = ()) -> Tables:
+    """Fill the raw and migration tables straight from the sources, keeping no run history.
+
+    Returns the views of ``parse_landed``. Matching customers is a chain of small steps that leaves cores idle,
+    so the ``shared`` views are parsed meanwhile.
+    """
+
+    def landed_branch() -> Tables:
+        land_sources(sources, lake, salt)
+        return parse_landed(lake, shared)
+
+    _, landed = in_parallel(sources.spark, [partial(migrate_sources, sources, lake), landed_branch])
+    return landed
 
 
 def control_totals(marts: Tables) -> DataFrame:
@@ -163,12 +173,6 @@ def control_totals(marts: Tables) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
     """Build the star schema from raw and migrated tables; return each mart's rows and control total."""
-    sources, lake = Sources(spark, data_dir), Lake.temporary(spark)
-
-    def landed_branch() -> Tables:
-        land_sources(sources, lake, salt)
-        return parse_landed(lake, PASSTHROUGH_MARTS.values())
-
-    # Matching customers is a chain of small steps, so the marts that don't need it are built meanwhile.
-    _, landed = in_parallel(spark, [partial(migrate_sources, sources, lake), landed_branch])
+    lake = Lake.temporary(spark)
+    landed = load_without_bronze(Sources(spark, data_dir), lake, salt, PASSTHROUGH_MARTS.values())
     return control_totals(build_warehouse(lake, staging_views(lake, landed), parsed=True))
