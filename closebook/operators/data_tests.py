@@ -5,6 +5,7 @@ value before the shuffle, and parent keys travel with them, so no join meets a h
 
 A key has as many values as rows, so it is counted in blocks of 64 neighbouring values, with a bit for each.
 Only the blocks that have more rows than bits can hold a repeat, and a second scan counts their values one by one.
+A parent's integer keys are sent to the tasks in such blocks if they fit, and then only the orphans are counted.
 """
 
 from collections import defaultdict
@@ -37,6 +38,11 @@ class ColumnTests:
         """Whether a value that isn't null can fail only by being repeated."""
         return self.unique and self.accepted_values is None and not self.parent
 
+    @property
+    def is_plain_reference(self) -> bool:
+        """Whether a value that isn't null can fail only by having no parent."""
+        return bool(self.parent) and self.accepted_values is None and not self.unique
+
     def failures(self) -> dict[str, str]:
         """By test, SQL for the failures that one ``value`` with its ``row_count`` accounts for."""
         failures = {}
@@ -167,11 +173,18 @@ def _cells(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> Dat
     """A row of ``weight`` 1 per tested cell, and 0 per parent key, with its ``number`` or, if it ``is_text``, ``text``.
 
     The one that isn't used is a constant and not null, which would keep a row out of Spark's faster hash table.
+    Cells that are seen to pass without being counted are left out.
     """
-    probes = defaultdict(list)
+    probes, scanned, parents = defaultdict(list), dict(tables), _parent_blocks(tables, suite)
     for index, tests in enumerate(suite):
         sides = [(tests.table, tests.column, 1), *([(*tests.parent, 0)] if tests.parent else [])]
         integral = all(_is_integral(tables[table], column) for table, column, _ in sides)
+        passes = "false"
+        if index in parents:
+            key, block, marks = f"bigint({tests.column})", f"_block_{index}", f"_marks_{index}"
+            blocks, in_block = F.broadcast(parents[index].toDF(block, marks)), F.expr(f"shiftright({key}, 6) = {block}")
+            scanned[tests.table] = scanned[tests.table].join(blocks, in_block, "left")
+            sides, passes = sides[:1], f"getbit({marks}, int({key} & 63)) = 1"
         for table, column, weight in sides:
             if set(tests.failures()) == {"not_null"}:
                 cell = f"IF({column} IS NULL, NULL, 0L), '', false"
@@ -179,11 +192,31 @@ def _cells(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> Dat
                 cell = f"{_key_number(tables[table], column)}, '', false"
             else:
                 cell = f"0L, string({column}), true"
-            probes[table].append(f"{index}, {cell}, {weight}")
+            probes[table].append(f"IF({passes}, -1, {index}), {cell}, {weight}")
     return union_all(
-        tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (probe, number, text, is_text, weight)")
+        scanned[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (probe, number, text, is_text, weight)")
         for table, cells in probes.items()
+    ).where("probe >= 0")
+
+
+def _parent_blocks(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> dict[int, DataFrame]:
+    """By position in the suite, the parent's keys as (block, marks), where they are integers in few enough blocks."""
+    keys = {
+        index: tables[tests.parent[0]].selectExpr(f"{index} AS probe", f"bigint({tests.parent[1]}) AS number")
+        for index, tests in enumerate(suite)
+        if tests.is_plain_reference
+        and all(_is_integral(tables[table], column) for table, column in ((tests.table, tests.column), tests.parent))
+    }
+    if not keys:
+        return {}
+    blocks, seen = materialize_measured(
+        union_all(keys.values())
+        .groupBy("probe", F.expr("shiftright(number, 6) AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS marks")),
+        blocks=_counts_by_probe(suite, "true"),
     )
+    fitting = (index for index in keys if seen["blocks"][index] * len(keys) <= MAX_PREFILTER_KEYS)
+    return {index: blocks.where(f"probe = {index}").drop("probe") for index in fitting}
 
 
 def _key_number(table: DataFrame, column: str) -> str:

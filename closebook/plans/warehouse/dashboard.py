@@ -13,7 +13,7 @@ from closebook.plans.controlling.revenue import centre_revenue, manager_revenue,
 from closebook.plans.controlling.variance import largest_variances, totals_by_nature
 from closebook.plans.governance.access import audit_access
 from closebook.plans.governance.publishing import PUBLISHED_VARIANCE, measure_storage, publish_from_marts
-from closebook.plans.warehouse.build import Tables, build_marts, load_without_bronze, stage_sources
+from closebook.plans.warehouse.build import SHARED_VIEWS, Tables, build_marts, load_without_bronze, stage_sources
 from closebook.plans.warehouse.marts import largest_allocations_first
 from closebook.plans.warehouse.suites import build_and_check, last_build
 from closebook.scratch import materialize, materialize_all
@@ -121,8 +121,8 @@ def audit_dashboard_export(
 ) -> DataFrame:
     """Build and test the warehouse, publish it a day later, and export its costs and access for audit."""
     lake = Lake.temporary(spark)
-    load_without_bronze(Sources(spark, data_dir), lake, salt)
-    build_and_check(lake, built_at)
+    landed = load_without_bronze(Sources(spark, data_dir), lake, salt, SHARED_VIEWS)
+    build_and_check(lake, built_at, landed)
     publish_from_marts(lake.marts, lake.published, built_at.date() + timedelta(days=1))
     return export_audit_dashboard(lake)
 
