@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from closebook.plans.governance.catalog import CatalogHistory, schema_changes
 from closebook.plans.migration.customers import RECONCILIATION_TABLE
 from closebook.plans.migration.lines import MIGRATED_LINES_TABLE
-from closebook.plans.warehouse.build import LANDED_FLOWS, PASSTHROUGH_MARTS, load_without_bronze, staging_views
+from closebook.plans.warehouse.build import (
+    LANDED_FLOWS,
+    PASSTHROUGH_MARTS,
+    SHARED_VIEWS,
+    load_without_bronze,
+    staging_views,
+)
 from closebook.plans.warehouse.suites import build_and_check, stored_results
 from closebook.session import in_parallel
 from closebook.sources.bronze import utc_now
@@ -149,8 +155,8 @@ def compare_captures(lake: Lake, earlier: datetime, later: datetime) -> DataFram
 def warehouse_lineage_capture(spark: SparkSession, data_dir: str, salt: str = TRIAL_SALT) -> DataFrame:
     """Build and test the warehouse, record it as a catalog snapshot, and list the snapshot by column."""
     lake = Lake.temporary(spark)
-    load_without_bronze(Sources(spark, data_dir), lake, salt)
-    build_and_check(lake)
+    landed = load_without_bronze(Sources(spark, data_dir), lake, salt, SHARED_VIEWS)
+    build_and_check(lake, landed=landed)
     columns = capture_lineage(lake).selectExpr("*", "posexplode(cols) AS (index, col)")
     return columns.selectExpr(
         "node_id",
