@@ -43,6 +43,8 @@ MONTHLY_MARTS = {
     "fct_forecast": "periode_cible",
     "fct_ecarts_reel_budget": "periode",
 }
+# The facts with a row per source record, which are mostly ids and amounts.
+PACKED_MARTS = ("fct_ventes_reel", "fct_budget", "fct_forecast")
 # The amount that serves as each fact's control total.
 CONTROL_AMOUNTS = {
     "fct_budget": "montant_budget",
@@ -53,6 +55,11 @@ CONTROL_AMOUNTS = {
 }
 
 
+def store_mart(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a mart, in the layout that suits it, and return it as stored."""
+    return store.replace(name, rows, MONTHLY_MARTS.get(name), name in PACKED_MARTS)
+
+
 def landed_views(lake: Lake) -> Tables:
     """The staging views over the stored raw tables, by source table name."""
     return {flow.table: stage_raw(lake.raw.read(flow.raw_table), flow) for flow in LANDED_FLOWS}
@@ -67,7 +74,7 @@ def parse_landed(lake: Lake, shared: Collection[str] = SHARED_VIEWS) -> Tables:
 
     def store(view: str) -> DataFrame:
         if view in marts:
-            return lake.marts.replace(marts[view], views[view], MONTHLY_MARTS.get(marts[view]))
+            return store_mart(lake.marts, marts[view], views[view])
         return materialize(views[view], packed=True)
 
     return {**views, **dict(zip(shared, in_parallel(lake.spark, (partial(store, view) for view in shared))))}
@@ -99,7 +106,7 @@ def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore, p
 
     def store_all(**definitions: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         def build(name: str) -> DataFrame:
-            return store.replace(name, definitions[name](), MONTHLY_MARTS.get(name))
+            return store_mart(store, name, definitions[name]())
 
         return dict(zip(definitions, in_parallel(store.spark, (partial(build, name) for name in definitions))))
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from closebook.files import Files
 from closebook.functions import sql_name
 from closebook.functions.dates import month_label
+from closebook.parquet import packed_numbers
 from closebook.session import in_parallel
 
 MONTH_PARTITION = "mois"
@@ -63,10 +64,13 @@ class TableStore:
         """The Parquet folder of a table's current version, or of its months."""
         return f"{self._folder(name)}/{self._describe(name)['version']}"
 
-    def replace(self, name: str, rows: DataFrame, by_month: str | None = None, **properties: Any) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, by_month: str | None = None, packed: bool = False, **properties: Any
+    ) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table.
 
         ``by_month`` names a date column by whose month the files are partitioned.
+        ``packed`` suits a long table of ids and amounts; see ``packed_numbers``.
         """
         current = self._files.read_json(self._record(name)) or {}
         version = "b" if current.get("version") == "a" else "a"
@@ -79,7 +83,7 @@ class TableStore:
             monthly = rows.withColumn(MONTH_PARTITION, month_label(by_month)).hint("rebalance", MONTH_PARTITION)
             writer = monthly.write.partitionBy(MONTH_PARTITION)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(folder, compression=self._compression)
+        writer.options(**(packed_numbers(rows.schema) if packed else {})).parquet(folder, compression=self._compression)
         description = {"version": version, "schema": rows.schema.jsonValue(), "by_month": by_month}
         self._files.write_json(self._record(name), description | {"properties": properties})
         return self._scan(name, description)

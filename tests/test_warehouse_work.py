@@ -3,6 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
+
 from closebook.plans.ingestion.bronze import land
 from closebook.plans.warehouse import build
 from closebook.plans.warehouse.suites import build_and_check
@@ -45,3 +47,12 @@ def test_parsed_sales_keep_every_value_in_fewer_bytes(spark, monkeypatch):
     parsed = build.parse_landed(lake, [SALES.table])[SALES.table]
     assert_same_rows(parsed.drop("source"), sales.collect())
     assert stored_bytes(parsed) < 0.7 * stored_bytes(materialize(parsed))
+
+
+def test_the_sales_fact_takes_fewer_bytes_and_other_engines_still_read_it(spark):
+    marts, sales = Lake.temporary(spark).marts, many_sales(spark).selectExpr("string(vente_id) AS id_ligne", "*")
+    fact = build.store_mart(marts, "fct_ventes_reel", sales)
+    files = [urlparse(file).path for file in fact.inputFiles()]
+    assert_same_rows(sales, fact.collect())
+    assert_same_rows(sales, duckdb.read_parquet(files, hive_partitioning=False).fetchall())
+    assert stored_bytes(fact) < 0.7 * stored_bytes(marts.replace("copy", sales, "date_vente"))
