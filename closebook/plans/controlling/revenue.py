@@ -37,10 +37,14 @@ def manager_revenue(per_centre: DataFrame) -> DataFrame:
     return salted_join(managed, overall, ["responsable"])
 
 
-def revenue_curve(sales: DataFrame) -> DataFrame:
-    """Revenue and the exact number of active customers per month that has sales."""
+def revenue_curve(sales: DataFrame, summed: bool = False) -> DataFrame:
+    """Revenue and the exact number of active customers per month that has sales.
+
+    Sales that are ``summed`` to one row per month and customer needn't be shuffled to tell the customers apart.
+    """
+    customers = F.count("client_id") if summed else F.count_distinct("client_id")
     months = sales.groupBy(month_start("date_vente").alias("periode")).agg(
-        total("montant_reel").alias("ca"), F.expr("count(DISTINCT client_id) AS clients_actifs")
+        total("montant_reel").alias("ca"), customers.alias("clients_actifs")
     )
     return months.select(month_label("periode").alias("mois"), "ca", "clients_actifs")
 

@@ -34,7 +34,7 @@ HEADLINES = {
 }
 ROW_COUNTS = {
     "crm_lignes": ("customer_months", "coalesce(sum(crm_lignes), 0)", "bigint"),
-    "erp_valides": ("erp_ligne", "count(*)", "bigint"),
+    "erp_valides": ("customer_months", "coalesce(sum(erp_valides), 0)", "bigint"),
     "logs_events": ("app_log", "count(*)", "bigint"),
     "budget_lignes": ("fct_budget", "count(*)", "bigint"),
     "forecast_lignes": ("fct_forecast", "count(*)", "bigint"),
@@ -55,12 +55,14 @@ def export_dashboards(staging: Tables, marts: Tables, lake: Lake) -> DataFrame:
     per_centre, figures = in_parallel(
         lake.spark, [lambda: materialize(centre_revenue(by_centre, centres)), lambda: _measure(tables)]
     )
+    # The sales mart holds every loadable legacy line or, without their account, none. Only then are they read again.
+    figures["erp_valides"] = figures["erp_valides"] or staging["erp_ligne"].count()
 
     document = {
         "executive": {
             **{name: figures[name] for name in HEADLINES},
             "revenue_by_centre": lambda: _largest_first(per_centre),
-            "revenue_by_month": lambda: revenue_curve(customer_months).orderBy("mois"),
+            "revenue_by_month": lambda: revenue_curve(customer_months, summed=True).orderBy("mois"),
         },
         "controlling": {
             "top_variances": lambda: largest_variances(gaps, centres, accounts),
@@ -137,6 +139,7 @@ def _summarize_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.expr("grouping(centre_cout_id) = 0 AS by_centre"),
             F.expr("sum(montant_reel) AS montant_reel"),
             F.expr("count_if(source = 'CRM') AS crm_lignes"),
+            F.expr("count_if(source = 'ERP_LEGACY') AS erp_valides"),
         )
     )
     return sums.where("by_centre"), sums.where("NOT by_centre")
