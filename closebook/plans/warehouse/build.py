@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.money import TOTAL
 from closebook.operators.reshape import union_all
 from closebook.operators.skew import spread
-from closebook.operators.variance import variance
+from closebook.operators.variance import monthly_actuals, variance
 from closebook.plans.ingestion.bronze import land
 from closebook.plans.ingestion.staging import stage, stage_raw
 from closebook.plans.migration.customers import RECONCILIATION_TABLE, golden_records, store_reconciliation
@@ -119,9 +119,11 @@ def build_marts(staging: Tables, reconciliation: DataFrame, store: TableStore, p
         dim_date=lambda: date_dimension(store.spark),
         **{mart: partial(passed.get, mart) for mart in passed if not parsed},
     )
+    # Both remaining marts need only sums of the sales, so the sales fact is read once for the two.
+    actuals = materialize(monthly_actuals(marts["fct_ventes_reel"])).withColumnRenamed("periode", "date_vente")
     return marts | store_all(
-        fct_ecarts_reel_budget=lambda: variance(marts["fct_ventes_reel"], marts["fct_budget"]),
-        fct_allocation_couts=lambda: allocate_unassigned(marts["fct_ventes_reel"], marts["dim_centre_cout"]),
+        fct_ecarts_reel_budget=lambda: variance(actuals, marts["fct_budget"]),
+        fct_allocation_couts=lambda: allocate_unassigned(actuals, marts["dim_centre_cout"]),
     )
 
 

@@ -56,3 +56,12 @@ def test_the_sales_fact_takes_fewer_bytes_and_other_engines_still_read_it(spark)
     assert_same_rows(sales, fact.collect())
     assert_same_rows(sales, duckdb.read_parquet(files, hive_partitioning=False).fetchall())
     assert stored_bytes(fact) < 0.7 * stored_bytes(marts.replace("copy", sales, "date_vente"))
+
+
+def test_the_variance_and_the_allocation_share_one_scan_of_the_sales_fact(spark, awkward):
+    lake = Lake.temporary(spark)
+    staged = build.stage_sources(Sources(spark, awkward.folder), lake, TRIAL_SALT)
+    with counted_scans(spark) as scans:
+        marts = build.build_marts(*staged, lake.marts)
+    assert scans("marts/fct_ventes_reel/") == 1
+    awkward.assert_agrees(build.control_totals(marts), "warehouse_build")
