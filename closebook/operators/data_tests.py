@@ -43,6 +43,14 @@ class ColumnTests:
         """Whether a value that isn't null can fail only by having no parent."""
         return bool(self.parent) and self.accepted_values is None and not self.unique
 
+    def passes_alone(self) -> str:
+        """SQL that holds for a row which passes these tests whatever the other rows and tables hold."""
+        if self.unique or self.parent:
+            return "false"
+        if self.accepted_values is None:
+            return f"{self.column} IS NOT NULL"
+        return f"string({self.column}) IN ({', '.join(sql_literal(str(value)) for value in self.accepted_values)})"
+
     def failures(self) -> dict[str, str]:
         """By test, SQL for the failures that one ``value`` with its ``row_count`` accounts for."""
         failures = {}
@@ -179,7 +187,7 @@ def _cells(tables: Mapping[str, DataFrame], suite: Sequence[ColumnTests]) -> Dat
     for index, tests in enumerate(suite):
         sides = [(tests.table, tests.column, 1), *([(*tests.parent, 0)] if tests.parent else [])]
         integral = all(_is_integral(tables[table], column) for table, column, _ in sides)
-        passes = "false"
+        passes = tests.passes_alone()
         if index in parents:
             key, block, marks = f"bigint({tests.column})", f"_block_{index}", f"_marks_{index}"
             blocks, in_block = F.broadcast(parents[index].toDF(block, marks)), F.expr(f"shiftright({key}, 6) = {block}")

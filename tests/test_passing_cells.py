@@ -31,3 +31,11 @@ def test_orphans_are_exact_whether_or_not_the_parent_fits_a_broadcast(spark, mon
     assert_same_rows(run_tests(tables, [REFERENCE]).select("test", "failures"), outcomes)
     failing = failing_rows(tables, [REFERENCE]).select("test", "failed_value")
     assert_same_rows(failing, orphans + [("not_null", None)] * 2)
+
+
+def test_listed_and_present_values_are_not_counted(spark):
+    rows = [("CRM", 1)] * 50 + [("crm", 1), ("crm", None), ("CRM ", 1), (None, 1)]
+    tables = {"sales": spark.createDataFrame(rows, "source string, day int")}
+    suite = ColumnTests("sales", "source", accepted_values=("CRM",)), ColumnTests("sales", "day", not_null=True)
+    assert data_tests._cells(tables, suite).count() == 5
+    assert_same_rows(run_tests(tables, suite).select("test", "failures"), [("accepted_values", 2), ("not_null", 1)])
